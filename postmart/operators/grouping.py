@@ -1,0 +1,114 @@
+"""Per-group selections that hold up when one group has a large share of all rows."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# How many slices a group is ranked in before the slices' winners meet in one task.
+RANKING_SLICES = 4096
+
+# A 32-bit value is split into a band and a place within it, each with at most 2**16 values.
+_BAND_BITS = 16
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the least ``order`` columns for each key."""
+    return _one_per_key(rows, key, order, F.min_by)
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` columns for each key."""
+    return _one_per_key(rows, key, order, F.max_by)
+
+
+def _one_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    choose: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """An aggregate rather than a window, so each task sends on one row per key at most."""
+    others = [name for name in rows.columns if name not in key]
+    chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
+    return rows.groupBy(*key).agg(chosen).select(*key, "_chosen.*").select(*rows.columns)
+
+
+def top_per_group(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    rank: str,
+    total: str | None = None,
+) -> DataFrame:
+    """Each group's first ``limit`` rows, numbered from 1 in the column ``rank``.
+
+    Slices of a group are ranked apart first, so the task that finishes a group sees at most
+    ``RANKING_SLICES * limit`` of its rows. If ``total`` is given, a column of that name holds
+    the size of the whole group, counted in the same pass.
+    """
+    in_slice = Window.partitionBy(*group, "_slice")
+    in_group = Window.partitionBy(*group)
+
+    sliced = rows.withColumn("_slice", F.spark_partition_id() % RANKING_SLICES)
+    sliced = sliced.withColumn("_place", F.row_number().over(in_slice.orderBy(*order)))
+    if total:
+        sliced = sliced.withColumn("_slice_size", F.count("*").over(in_slice))
+
+    finalists = sliced.where(F.col("_place") <= limit)
+    if total:
+        size_once = F.when(F.col("_place") == 1, F.col("_slice_size"))
+        finalists = finalists.withColumn(total, F.sum(size_once).over(in_group))
+    ranked = finalists.withColumn(rank, F.row_number().over(in_group.orderBy(*order)))
+    return ranked.where(F.col(rank) <= limit).drop("_slice", "_place", "_slice_size")
+
+
+def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Per group the ``row_count``, ``total`` and exact ``median`` of a 32-bit integer column.
+
+    Rows are first counted per value. The band of values that holds a middle row is found from
+    the bands' counts, and then the value within that band, so no window sees more than 2**16
+    rows however large the group is.
+    """
+    histogram = (
+        rows.groupBy(*group, value)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_band", F.shiftright(value, _BAND_BITS))
+    )
+    lower_middle = F.shiftright(F.col("row_count") + 1, 1)
+    upper_middle = F.shiftright(F.col("row_count"), 1) + 1
+    holds_middle = (F.col("_end") >= lower_middle) & (F.col("_end") - F.col("_rows") < upper_middle)
+
+    in_group = Window.partitionBy(*group)
+    middle_bands = (
+        histogram.groupBy(*group, "_band")
+        .agg(F.sum("_rows").alias("_rows"), F.sum(F.col("_rows") * F.col(value)).alias("_sum"))
+        .withColumns(
+            {
+                "row_count": F.sum("_rows").over(in_group),
+                "total": F.sum("_sum").over(in_group),
+                "_end": F.sum("_rows").over(in_group.orderBy("_band")),
+            }
+        )
+        .where(holds_middle)
+        .withColumn("_before", F.col("_end") - F.col("_rows"))
+        .select(*group, "_band", "row_count", "total", "_before")
+    )
+    in_band = Window.partitionBy(*group, "_band").orderBy(value)
+    return (
+        histogram.join(middle_bands, [*group, "_band"])
+        .withColumn("_end", F.col("_before") + F.sum("_rows").over(in_band))
+        .where(holds_middle)
+        .groupBy(*group, "row_count", "total")
+        .agg(F.avg(value).alias("median"))
+    )
+
+
+def next_row_id(stored: DataFrame) -> Column:
+    """Unique ids above every ``row_id`` of ``stored``. Gaps spare tasks from counting together.
+
+    Use it in the last step before a write, where a retried task can only renumber its own rows.
+    """
+    highest = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
+    return highest + 1 + F.monotonically_increasing_id()

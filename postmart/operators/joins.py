@@ -1,0 +1,85 @@
+"""Joins that broadcast a side only after checking its size, and that split hot keys beyond it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key with more fact rows than this is divided among several tasks.
+ROWS_PER_TASK = 1_000_000
+
+# The list of hot keys is broadcast, so it is bounded. A key that misses the list has less
+# than one part in this many of all rows, and is joined unsalted.
+MAX_HOT_KEYS = 10_000
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of ``rows``: from file sizes for stored tables, and costing no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Column | str,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Join facts to a table that has few rows per key, when one key may hold most of the facts.
+
+    A small dimension is broadcast and the facts stay where they are. Otherwise the facts of
+    each hot key are salted by the hash of ``spread_by``, in proportion to their number, and
+    only those keys' dimension rows are repeated. ``how`` is inner, left, left_semi or left_anti.
+    """
+    on = list(on)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), on, how)
+    if facts.isStreaming:
+        return facts.join(dimension, on, how)
+
+    hot_keys = F.broadcast(
+        facts.groupBy(*on)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), *on)
+        .limit(MAX_HOT_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_facts = facts.join(hot_keys, on, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(spread_by), salts)
+    )
+    salted_dimension = dimension.join(hot_keys, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted_facts.join(salted_dimension, [*on, "_salt"], how).drop("_salt", "_salts")
+
+
+def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``stored``, without the rows that cannot match ``batch`` if those are cheap to tell.
+
+    An outer or anti join from a small batch to a huge table would shuffle the table. Passing
+    the table through here first reduces that to a scan. A large batch leaves it as it is.
+    """
+    keys = batch.select(*key)
+    if not fits_broadcast(keys) or fits_broadcast(stored):
+        return stored
+    return stored.join(F.broadcast(keys), list(key), "left_semi")
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Share a small input among all cores ahead of costly work on each row.
+
+    Spark gives a few megabytes to a single task. Larger inputs are split by their scan
+    already, and are not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or planned_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
+        return rows
+    return rows.repartition(cores, by)

@@ -1,0 +1,77 @@
+"""Image files, detector results and the stored detections."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postmart.operators import detections as operators
+from postmart.operators.detectors import STAND_IN
+from postmart.plans import detections as jobs
+from postmart.queries.snapshot import AS_OF, Snapshot
+from postmart.sources.detection_csv import CSV_COLUMNS
+from postmart.sources.images import image_inventory
+from postmart.sources.table import new_label
+
+
+def image_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of the image folder, with its keys and whether it can be scored."""
+    return image_inventory(Snapshot(spark, data_dir)["image_files"]).select(
+        "file_path", "image_path", "channel_name", "message_id", "status", "is_jpg", "size_bytes"
+    )
+
+
+def detect_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the image job with the stand-in detector, and return one row per box."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    jobs.detect_images(warehouse, snapshot["image_files"], STAND_IN, AS_OF)
+    return operators.detection_rows(warehouse.image_scores.read()).select(
+        *("image_path", "channel_name", "message_id", "box_position"),
+        *("detected_class", "confidence", "image_category", "model_name"),
+    )
+
+
+def score_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the images without stored detections, and return the rows that this added."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, label = snapshot.warehouse(), new_label()
+    jobs.score_new_images(warehouse, snapshot["image_files"], STAND_IN, AS_OF, label)
+    return warehouse.raw_detections.rows_of(label).select(*CSV_COLUMNS, "detected_at")
+
+
+def classify_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category of each image that the outside detector answered for."""
+    results = Snapshot(spark, data_dir)["detector_results"].where("error_text is null")
+    return operators.classify(results).select(
+        *("result_id", "image_path", "box_count", "classes"),
+        *("has_person", "has_product", "image_category"),
+    )
+
+
+def export_detection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the detector's results as CSV, and return those rows with their result and box."""
+    snapshot = Snapshot(spark, data_dir)
+    rows = jobs.export_results(snapshot.empty_warehouse(), snapshot["detector_results"])
+    return rows.select("result_id", "box_position", *CSV_COLUMNS)
+
+
+def image_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images processed and skipped among the detector's results, and each category's share."""
+    results = Snapshot(spark, data_dir)["detector_results"]
+    return operators.category_shares(operators.outside_scores(results))
+
+
+def upsert_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the detector's results into the stored detections, and return the whole table."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    jobs.upsert_results(warehouse, snapshot["detector_results"], AS_OF)
+    return warehouse.raw_detections.read().select(
+        *CSV_COLUMNS, "detected_at", operators.change_kind().alias("change_kind")
+    )
+
+
+def load_detection_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored detections by the CSV export, and return them."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    jobs.load_csv(warehouse, snapshot["detection_csv_lines"], AS_OF)
+    return warehouse.raw_detections.read().select(*CSV_COLUMNS, "detected_at")

@@ -1,0 +1,120 @@
+"""Ingest, the lake and the loader."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postmart.operators import ingest as operators
+from postmart.operators.loading import MESSAGE_KEY, absent_records, load_accounts
+from postmart.plans import ingest as jobs
+from postmart.queries.snapshot import AS_OF, Snapshot
+from postmart.sources.lake import RECORD_COLUMNS, file_entries, only_records
+from postmart.sources.scratch import materialize
+from postmart.sources.summaries import run_totals
+from postmart.sources.table import new_label
+
+
+def shape_message_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched messages as nested lake records, with their day and clean channel name."""
+    return operators.shape_records(Snapshot(spark, data_dir)["fetched_messages"])
+
+
+def read_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat, typed records of the lake's good files."""
+    entries = file_entries(Snapshot(spark, data_dir)["lake_files"])
+    return only_records(entries).select(*RECORD_COLUMNS)
+
+
+def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the fetched messages into the lake, and return every record of it afterwards."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.lake()
+    jobs.ingest_messages(lake, snapshot["fetched_messages"])
+    return lake.records().select(
+        *("lake_day", "channel_name", "message_id", "message_date", "message_text"),
+        *("views", "forwards", "has_photo", "scraped_at"),
+        (F.col("origin") == "fetched").alias("is_new"),
+    )
+
+
+def load_lake_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lake, and return the raw message table afterwards."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    jobs.load_lake(warehouse, snapshot.lake(), AS_OF)
+    return (
+        warehouse.raw_messages.read()
+        .withColumn("is_new", F.col("origin").isNotNull())
+        .drop("row_id", "origin", "file_path", "record_position")
+    )
+
+
+def daily_ingest_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, and return the rows that it inserted with their origin."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, label = snapshot.warehouse(), new_label()
+    attempts, fetched = snapshot["scrape_attempts"], snapshot["fetched_messages"]
+    jobs.run_daily(warehouse, snapshot.lake(), attempts, fetched, AS_OF, label)
+    return warehouse.raw_messages.rows_of(label).select(
+        *("message_id", "channel_name", "message_date", "message_text", "views", "forwards"),
+        *("has_photo", "image_local_path", "scraped_at", "origin"),
+    )
+
+
+def lake_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load would do with each lake file, worked out from the records' keys alone."""
+    snapshot = Snapshot(spark, data_dir)
+    entries = file_entries(snapshot["lake_files"])
+    keys = materialize(entries.select("file_path", "status", "load_order", *MESSAGE_KEY))
+    return load_accounts(keys, absent_records(keys, snapshot["raw_messages"]))
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the lake as Parquet by day, and count each day and channel in the stored table."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    jobs.compact_lake(warehouse, snapshot.lake())
+    return (
+        warehouse.compacted_lake.read()
+        .groupBy(F.coalesce("lake_day", F.lit("")).alias("lake_day"), "channel_name")
+        .agg(
+            F.count_if(F.col("record_position") == 0).alias("source_files"),
+            F.count("*").alias("record_count"),
+            F.count_distinct("message_id").alias("distinct_ids"),
+            F.count_if("media.has_photo").alias("photo_count"),
+            F.sum(F.coalesce(F.array_size("entities"), F.lit(0))).alias("entity_count"),
+            F.sum(F.coalesce("views", F.lit(0))).alias("total_views"),
+        )
+    )
+
+
+def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a JSON summary of each ingest run, and return its entries, one per handle."""
+    return operators.document_entries(_run_documents(Snapshot(spark, data_dir)))
+
+
+def ingest_run_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per ingest run: channels succeeded and failed, messages and images."""
+    return operators.recap_runs(_run_documents(Snapshot(spark, data_dir)))
+
+
+def run_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of each stored run summary, with the latest one marked."""
+    return run_totals(Snapshot(spark, data_dir)["summary_files"])
+
+
+def pending_image_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The photos still to be fetched."""
+    snapshot = Snapshot(spark, data_dir)
+    return operators.pending_downloads(snapshot["fetched_messages"], snapshot["image_files"])
+
+
+def channel_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's ingest record, to find those that keep failing or have gone stale."""
+    snapshot = Snapshot(spark, data_dir)
+    return operators.scrape_health(snapshot["scrape_attempts"], snapshot["fetched_messages"])
+
+
+def _run_documents(snapshot: Snapshot) -> DataFrame:
+    warehouse = snapshot.warehouse()
+    jobs.write_run_summaries(warehouse, snapshot["scrape_attempts"], snapshot["fetched_messages"])
+    return warehouse.run_summaries.read()

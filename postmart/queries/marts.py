@@ -1,0 +1,117 @@
+"""Staging, the star schema, and ways to keep them current."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postmart.functions.text import clean_label
+from postmart.functions.times import instant
+from postmart.operators.dimensions import channel_dimension
+from postmart.plans import detections, incremental, marts
+from postmart.queries.snapshot import AS_OF, Snapshot
+from postmart.sources.scratch import literal_rows
+
+# Incremental jobs treat the messages loaded in this last stretch as the new batch.
+LATEST_LOADS = timedelta(days=7)
+
+CHANNEL_STATISTICS = (
+    *("channel_key", "channel_name", "channel_type", "first_post_date", "last_post_date"),
+    *("total_posts", "avg_views", "avg_forwards", "total_images", "total_text_posts"),
+)
+
+
+def stg_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging view: valid raw messages, cleaned, with the type of their channel."""
+    return marts.create_staging_view(Snapshot(spark, data_dir).warehouse(), AS_OF)
+
+
+def dim_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the channel dimension and return it, without the sums that it keeps for merging."""
+    warehouse = Snapshot(spark, data_dir).warehouse("dim_channels")
+    return warehouse.dim_channels.read().drop("view_sum", "forward_sum")
+
+
+def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the calendar dimension and return it."""
+    return Snapshot(spark, data_dir).warehouse("dim_channels", "dim_dates").dim_dates.read()
+
+
+def fct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the message fact and return it."""
+    return Snapshot(spark, data_dir).warehouse("dim_channels", "fct_messages").fct_messages.read()
+
+
+def fct_image_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the detection fact and return it."""
+    warehouse = Snapshot(spark, data_dir).warehouse("dim_channels", "fct_image_detections")
+    return warehouse.fct_image_detections.read().drop("row_id")
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and test all five models. One row per model, with the gate's verdict."""
+    report = marts.refresh_marts(Snapshot(spark, data_dir).warehouse(), AS_OF)
+    return literal_rows(spark, report.per_model(), report.SCHEMA)
+
+
+def rebuild_detection_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV export into a built warehouse, then rebuild the detection fact alone."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse(*marts.MARTS)
+    detections.load_csv(warehouse, snapshot["detection_csv_lines"], AS_OF)
+    marts.rebuild_mart(warehouse, "fct_image_detections", AS_OF)
+    return warehouse.fct_image_detections.read().select(
+        *("detection_key", "message_id", "channel_key", "date_key", "image_path"),
+        *("detected_class", "confidence_score", "image_category", "object_group", "view_count"),
+    )
+
+
+def backfill_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the earlier loads by day, add the latest ones, and tell how each day changed."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, staged = snapshot.warehouse(), snapshot.staged()
+    incremental.add_messages_by_day(warehouse, staged.where(_loaded_earlier()), "earlier-loads")
+    incremental.add_messages_by_day(warehouse, staged.where(~_loaded_earlier()), "latest-loads")
+
+    kind = F.when(F.col("rows_before") == 0, "new").when(F.col("rows_added") == 0, "untouched")
+    return (
+        warehouse.messages_by_day.read()
+        .groupBy("message_date_day")
+        .agg(
+            F.count_if(_loaded_earlier()).alias("rows_before"),
+            F.count_if(~_loaded_earlier()).alias("rows_added"),
+            F.sum("view_count").alias("total_views"),
+            F.count_distinct("channel_name").alias("channel_count"),
+        )
+        .withColumn("change_kind", kind.otherwise("extended"))
+    )
+
+
+def incremental_channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the channel dimension of the earlier loads, then merge the latest ones into it."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, staged = snapshot.warehouse(), snapshot.staged()
+    warehouse.dim_channels.replace(channel_dimension(staged.where(_loaded_earlier()), AS_OF))
+    batch = staged.where(~_loaded_earlier())
+    merged = incremental.update_channel_dimension(warehouse, batch, AS_OF)
+    return merged.select(*CHANNEL_STATISTICS, "posts_added", "change_kind")
+
+
+def refresh_engagement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update stored counters from later readings. One row per raw row that changed."""
+    snapshot = Snapshot(spark, data_dir)
+    changed = incremental.refresh_engagement(snapshot.warehouse(), snapshot["fetched_messages"])
+    return changed.select(
+        "row_id",
+        clean_label("channel_name").alias("channel_name"),
+        "message_id",
+        "old_views",
+        F.col("views").alias("new_views"),
+        "old_forwards",
+        F.col("forwards").alias("new_forwards"),
+        "fetched_at",
+    )
+
+
+def _loaded_earlier() -> Column:
+    return F.col("loaded_at").isNotNull() & (F.col("loaded_at") < instant(AS_OF - LATEST_LOADS))

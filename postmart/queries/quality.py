@@ -1,0 +1,81 @@
+"""Data tests, lists of faulty rows and reconciliations."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postmart.plans.marts import quarantine_rejects
+from postmart.quality import audits, suites
+from postmart.quality.checks import run_checks
+from postmart.queries.snapshot import AS_OF, Snapshot
+from postmart.reports.parameters import validate_requests
+from postmart.sources.detection_csv import judge_csv_files, parse_csv_lines
+from postmart.sources.images import image_inventory
+from postmart.sources.lake import file_entries
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of each of the 39 tests that gate the marts."""
+    results = run_checks(suites.model_tests(AS_OF), Snapshot(spark, data_dir).models())
+    return results.drop("severity").withColumnRenamed("table_name", "model_name")
+
+
+def detection_fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of the stricter tests of the detection fact."""
+    results = run_checks(suites.detection_fact_tests(), Snapshot(spark, data_dir).models())
+    return results.drop("table_name", "severity")
+
+
+def source_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of the tests of the raw tables."""
+    snapshot = Snapshot(spark, data_dir)
+    tables = {name: snapshot[name] for name in ("raw_messages", "raw_detections")}
+    return run_checks(suites.source_tests(AS_OF), tables).drop("severity")
+
+
+def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the raw messages that staging drops; one row per message and broken rule."""
+    warehouse = Snapshot(spark, data_dir).warehouse()
+    quarantine_rejects(warehouse, AS_OF)
+    return warehouse.quarantine.read().select(
+        "row_id", "reason", "message_id", "channel_name", "message_date", "views", "seconds_ahead"
+    )
+
+
+def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values behind the marts' failing uniqueness tests."""
+    checks = suites.model_tests(AS_OF) + suites.detection_fact_tests()
+    return audits.duplicate_keys(checks, Snapshot(spark, data_dir).models())
+
+
+def broken_reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that reach no channel or no calendar day."""
+    return audits.broken_references(Snapshot(spark, data_dir).models())
+
+
+def invalid_detection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored detections with an impossible confidence or an unknown category."""
+    return audits.invalid_detections(Snapshot(spark, data_dir)["raw_detections"])
+
+
+def validate_detection_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each detection CSV file can be loaded, and if not, why."""
+    lines = Snapshot(spark, data_dir)["detection_csv_lines"]
+    return judge_csv_files(parse_csv_lines(lines)).drop("first_bad_line")
+
+
+def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report request's status and its parameters with defaults filled in."""
+    snapshot = Snapshot(spark, data_dir)
+    return validate_requests(snapshot["report_requests"], snapshot.messages())
+
+
+def lake_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, how far the raw table is a copy of the lake."""
+    snapshot = Snapshot(spark, data_dir)
+    return audits.reconcile_lake(file_entries(snapshot["lake_files"]), snapshot["raw_messages"])
+
+
+def image_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the gaps between photo messages, image files and detections."""
+    snapshot = Snapshot(spark, data_dir)
+    inventory = image_inventory(snapshot["image_files"])
+    return audits.image_coverage(snapshot.messages(), inventory, snapshot["raw_detections"])

@@ -1,0 +1,145 @@
+"""The five standard reports, their batch forms, and further analyses of posts and images."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postmart.operators.mentions import mention_rank
+from postmart.operators.threads import thread_engagement, thread_members
+from postmart.queries.snapshot import AS_OF, Snapshot
+from postmart.reports import activity, search, terms, visual
+from postmart.reports.entities import entity_counts
+
+SEARCHED_WORD = "cream"
+
+
+def report_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most mentioned terms over all channels."""
+    return terms.top_terms(Snapshot(spark, data_dir).messages())
+
+
+def report_channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel's all-time totals and its daily activity over the last 30 days."""
+    models = Snapshot(spark, data_dir).models()
+    return activity.channel_activity(models["fct_messages"], models["dim_channels"], AS_OF)
+
+
+def report_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most viewed messages that hold ``SEARCHED_WORD``, with the full match count."""
+    models = Snapshot(spark, data_dir).models()
+    return search.search_messages(models["fct_messages"], models["dim_channels"], SEARCHED_WORD)
+
+
+def report_visual_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel's image rate, detections per category and lift in views from images."""
+    models = Snapshot(spark, data_dir).models()
+    return visual.visual_content(
+        models["fct_messages"], models["dim_channels"], models["fct_image_detections"]
+    )
+
+
+def report_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images, share, confidence and views for each image category."""
+    return visual.detection_summary(Snapshot(spark, data_dir).models()["fct_image_detections"])
+
+
+def batch_top_terms_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all waiting top-term requests."""
+    snapshot = Snapshot(spark, data_dir)
+    return terms.answer_term_requests(snapshot["report_requests"], snapshot.messages())
+
+
+def batch_activity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all waiting channel-activity requests."""
+    snapshot = Snapshot(spark, data_dir)
+    requests = snapshot["report_requests"]
+    return activity.answer_activity_requests(requests, snapshot.messages(), AS_OF)
+
+
+def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all waiting search requests."""
+    snapshot = Snapshot(spark, data_dir)
+    searches = search.SearchSet(snapshot["report_requests"])
+    return search.answer_search_requests(searches, snapshot.messages())
+
+
+def top_terms_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's ten most mentioned terms."""
+    return terms.top_terms_per_channel(Snapshot(spark, data_dir).messages())
+
+
+def top_terms_any_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty most mentioned ASCII terms, and the fifty of all other scripts."""
+    return terms.top_terms_any_script(Snapshot(spark, data_dir).messages())
+
+
+def term_message_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term with the messages, channels and views that it reached."""
+    return terms.term_reach(Snapshot(spark, data_dir).messages())
+
+
+def weekly_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's ten fastest rising terms."""
+    return terms.weekly_trends(Snapshot(spark, data_dir).messages())
+
+
+def terms_by_image_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms that most often accompany each kind of image."""
+    snapshot = Snapshot(spark, data_dir)
+    return terms.terms_by_category(snapshot.messages(), snapshot.detections())
+
+
+def entity_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each hashtag, mention and link is marked in the fetched messages."""
+    return entity_counts(Snapshot(spark, data_dir)["fetched_messages"])
+
+
+def newest_messages_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's 500 newest messages."""
+    return activity.newest_messages(Snapshot(spark, data_dir).messages())
+
+
+def channel_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's daily time series, silent days included."""
+    return activity.daily_series(Snapshot(spark, data_dir).messages())
+
+
+def calendar_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting and engagement by channel type and month, quarter, year and all time."""
+    return activity.calendar_rollup(Snapshot(spark, data_dir).staged())
+
+
+def posting_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the week each type of channel posts, and how those posts are viewed."""
+    return activity.posting_times(Snapshot(spark, data_dir).staged())
+
+
+def visual_content_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's engagement by kind of image, with every message counted once."""
+    snapshot = Snapshot(spark, data_dir)
+    return visual.views_by_content(snapshot.messages(), snapshot.detections())
+
+
+def object_class_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which objects each type of channel pictures, and how those posts perform."""
+    snapshot = Snapshot(spark, data_dir)
+    return visual.object_engagement(snapshot.staged(), snapshot.detections())
+
+
+def detector_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How image categories would change if the newest results replaced the stored ones."""
+    snapshot = Snapshot(spark, data_dir)
+    return visual.category_drift(snapshot["raw_detections"], snapshot["detector_results"])
+
+
+def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with the post that began its thread, and its depth in it."""
+    return thread_members(Snapshot(spark, data_dir).messages())
+
+
+def reply_thread_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reply thread's size, depth, duration and total engagement."""
+    return thread_engagement(Snapshot(spark, data_dir).messages())
+
+
+def channel_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels ranked by how others mention them, those not yet ingested included."""
+    return mention_rank(Snapshot(spark, data_dir).messages())

@@ -1,0 +1,33 @@
+"""The queries' results stated a second time, in DuckDB SQL over the snapshot's tables.
+
+Each file holds one SELECT, written for plainness and not for scale. A first line such as
+``-- uses: stg_messages, dim_channels`` names other files that it reads as tables.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"-- uses: (.+)")
+
+
+def names() -> set[str]:
+    """The names of all statements, helpers included."""
+    entries = (entry.name for entry in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in entries if name.endswith(".sql")}
+
+
+def statement(name: str) -> str:
+    """One self-contained statement, with all that it uses as common table expressions."""
+    parts: dict[str, str] = {}
+
+    def add(part: str) -> None:
+        text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+        uses = _USES.match(text)
+        for used in uses[1].split(", ") if uses else ():
+            if used not in parts:
+                add(used)
+        parts[part] = text
+
+    add(name)
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

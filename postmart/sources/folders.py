@@ -1,0 +1,112 @@
+"""Folders on any file system that Spark can reach, and the files in them as rows."""
+
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postmart.errors import MissingInput
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Folder:
+    """A folder's entries and small marker files. Data goes through Spark's readers instead."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_of(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
+    def require(self) -> str:
+        """The folder's path; raises ``MissingInput`` if there is nothing at it."""
+        if not self.exists():
+            raise MissingInput(f"{self.path} does not exist")
+        return self.path
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def names(self) -> list[str]:
+        """The sorted names directly in the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = f".draft-{uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        target = self._entry(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.holds(new_name) or not self._files.rename(self._entry(name), target):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
+    def make_temporary(self, prefix: str) -> str:
+        """Create a new, uniquely named subfolder that goes away when the application ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}"
+
+    def _entry(self, name: str):
+        return self._path_of(self._root, name)
+
+
+def source_path() -> Column:
+    """The path of the file a row was read from. Filters on it skip files without opening them."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """One row per file below ``folder``: file_path, modified_at, size_bytes and content.
+
+    As everywhere in Spark, empty files and names starting with ``_`` or ``.`` are not listed.
+    """
+    reader = spark.read.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _file_columns(reader.load(Folder(spark, folder).require()))
+
+
+def watch_files(
+    spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = 100_000
+) -> DataFrame:
+    """The rows of ``read_files`` as a stream: each file once, the oldest first."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    reader = reader.options(
+        recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch
+    )
+    return _file_columns(reader.load(Folder(spark, folder).require()))
+
+
+def as_text(files: DataFrame) -> DataFrame:
+    """Files with their content as text, which is null where it is not valid UTF-8."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return files.select("file_path", "modified_at", text.alias("content"))
+
+
+def _file_columns(files: DataFrame) -> DataFrame:
+    return files.select(
+        source_path().alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        "content",
+    )

@@ -1,0 +1,58 @@
+"""Intermediate results, kept where they survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from postmart.errors import WarehouseError
+from postmart.schemas import column_names
+from postmart.sources.folders import Folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = f"file://{tempfile.gettempdir()}"
+    return Folder(spark, shared).make_temporary("postmart")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table.
+
+    This cuts the lineage, and it gives later joins a measured size to plan with.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with the named aggregates taken in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few rows of settings or metrics as a DataFrame that needs no Python worker to read."""
+    if not rows:
+        return spark.createDataFrame([], schema).limit(0)
+    columns = {name: [row[name] for row in rows] for name in column_names(schema)}
+    return spark.createDataFrame(pa.table(columns), schema)

@@ -1,0 +1,195 @@
+"""A table as a folder of ordinary Spark writes, each of which counts wholly or not at all.
+
+Every write goes to a new subfolder, ``write=<number>-<mode>-<label>``, and counts once Spark
+has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job may read
+the table that it replaces, a stop while writing loses nothing, and readers never see half a
+write. A write whose label has been committed before is skipped, which makes retries safe.
+A table has one writer at a time.
+"""
+
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from postmart.errors import InvalidParameter, MissingInput
+from postmart.operators.grouping import last_per_key
+from postmart.sources.folders import Folder
+from postmart.sources.scratch import literal_rows
+
+UPSERTS_PER_COMPACTION = 16
+
+_LABEL = r"[A-Za-z0-9_.-]+"
+_WRITE_FOLDER = re.compile(rf"write=(\d+)-(replace|append|upsert)-({_LABEL})")
+
+
+class _Write(NamedTuple):
+    number: int
+    mode: str
+    label: str
+    name: str
+
+
+def new_label() -> str:
+    """A label that no earlier write has."""
+    return uuid4().hex
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table. Before its first write it holds the rows of ``seed``, or none.
+
+    Attributes:
+        key: the columns by which ``upsert`` matches rows.
+        required: columns in which a null makes the whole write fail.
+        partition_by: columns that become folders, so that one value can be read alone.
+        sort_by: the order of rows within the files of a partitioned table.
+        seed: existing Parquet data to start from. It is read in place and never changed.
+        after_write: what to call after each write, by name, such as redefining a view.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str] = ()
+    required: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    seed: str | None = None
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    after_write: dict[str, Callable[[], None]] = field(default_factory=dict)
+
+    def exists(self) -> bool:
+        return self.seed is not None or bool(self._live_writes())
+
+    def read(self) -> DataFrame:
+        """The table as it stands. Later writes do not change the returned rows."""
+        live = self._live_writes()
+        rows = self._scan([write for write in live if write.mode != "upsert"]).drop("write")
+        if self.seed and not any(write.mode == "replace" for write in live):
+            rows = self.spark.read.schema(self.schema).parquet(self.seed).unionByName(rows)
+        upserts = [write for write in live if write.mode == "upsert"]
+        if not upserts:
+            return rows
+        changes = self._scan(upserts)
+        unchanged = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+        if len(upserts) > 1:
+            changes = last_per_key(changes, self.key, ["write"])
+        return unchanged.unionByName(changes.drop("write")).select(*rows.columns)
+
+    def history(self) -> DataFrame:
+        """The rows written since the last replacement, with a ``write`` column in write order."""
+        return self._scan(self._live_writes())
+
+    def rows_of(self, label: str) -> DataFrame:
+        """The rows that the write with this label stored."""
+        return self._scan([self._require_write(label)]).drop("write")
+
+    def folder_of(self, label: str) -> str:
+        """Where the write with this label put its files."""
+        return f"{self.path}/{self._require_write(label).name}"
+
+    def has_write(self, label: str) -> bool:
+        return self._find_write(label) is not None
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, "replace", label)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``. In a table with a key, their keys must be new."""
+        self._write(rows, "append", label)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, one per key, in place of the stored rows with their keys.
+
+        Only these rows are written. Every so many upserts the table is rewritten whole, which
+        keeps reads cheap.
+        """
+        if not self.key:
+            raise InvalidParameter(f"{self.path} has no key to upsert by")
+        self._write(rows, "upsert", label)
+        if sum(write.mode == "upsert" for write in self._live_writes()) >= UPSERTS_PER_COMPACTION:
+            self.replace(self.read())
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and unfinished writes, which a retention policy may clear away."""
+        live = self._live_writes()
+        return [f"{self.path}/{write.name}" for write in self._writes() if write not in live]
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _writes(self) -> list[_Write]:
+        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
+        return sorted(_Write(int(match[1]), match[2], match[3], match[0]) for match in matches)
+
+    def _is_committed(self, write: _Write) -> bool:
+        return self._folder.holds(f"{write.name}/_SUCCESS")
+
+    def _live_writes(self) -> list[_Write]:
+        """The last committed replacement and the committed writes after it."""
+        live = []
+        for write in filter(self._is_committed, reversed(self._writes())):
+            live.append(write)
+            if write.mode == "replace":
+                break
+        return live[::-1]
+
+    def _find_write(self, label: str) -> _Write | None:
+        labelled = (write for write in self._writes() if write.label == label)
+        return next(filter(self._is_committed, labelled), None)
+
+    def _require_write(self, label: str) -> _Write:
+        write = self._find_write(label)
+        if write is None:
+            raise MissingInput(f"{self.path} has no finished write labelled {label}")
+        return write
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        schema = f"{self.schema}, write string"
+        if not writes:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = reader.options(**self.options, basePath=self.path)
+        rows = reader.load([f"{self.path}/{write.name}" for write in writes])
+        return rows.select(*self._fields.fieldNames(), "write")
+
+    def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
+        if label is not None and not re.fullmatch(_LABEL, label):
+            raise InvalidParameter(f"a label is made of letters, digits and _.- but got {label!r}")
+        if label is not None and self.has_write(label):
+            return
+        number = max((write.number for write in self._writes()), default=0) + 1
+        rows = rows.select(*map(self._stored_column, self._fields))
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and splits a huge one among tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        (
+            rows.write.format(self.file_format)
+            .options(**self.options)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*self.partition_by)
+            .save(f"{self.path}/write={number:09d}-{mode}-{label or new_label()}")
+        )
+        for follow_up in self.after_write.values():
+            follow_up()
+
+    def _stored_column(self, column: StructField) -> Column:
+        value = F.col(column.name).cast(column.dataType.simpleString())
+        if column.name in self.required:
+            value = F.coalesce(value, F.raise_error(f"{column.name} must not be null"))
+        return value.alias(column.name)

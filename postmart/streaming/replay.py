@@ -1,0 +1,43 @@
+"""Replaying a stored table through a streaming job, to fill that job's tables from history."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from postmart.sources.folders import Folder
+from postmart.sources.scratch import scratch_folder
+from postmart.streaming.runner import drain, watch_parquet
+
+DELIVERIES = 3
+
+StreamJob = Callable[[DataFrame], DataStreamWriter]
+
+
+def replay(rows: DataFrame, job: StreamJob, split_by: str, deliveries: int = DELIVERIES) -> None:
+    """Feed all rows to ``job``, unchanged, in deliveries chosen by the hash of one column."""
+    _deliver(rows, F.pmod(F.xxhash64(split_by), deliveries), job, deliveries)
+
+
+def replay_in_order(
+    rows: DataFrame, job: StreamJob, order: Sequence[str], deliveries: int = DELIVERIES
+) -> None:
+    """Feed all rows to ``job``, unchanged, so that no delivery overtakes an earlier one."""
+    ranges_each = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // deliveries + 1
+    ranges = rows.repartitionByRange(deliveries * ranges_each, *order)
+    _deliver(ranges, F.floor(F.spark_partition_id() / ranges_each), job, deliveries)
+
+
+def _deliver(rows: DataFrame, delivery: Column, job: StreamJob, deliveries: int) -> None:
+    """Land one delivery after another. The stream ends after each and resumes for the next."""
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark))
+    rows.withColumn("delivery", delivery).write.parquet(
+        f"{folder.path}/waiting", partitionBy="delivery"
+    )
+    for number in range(deliveries):
+        if folder.holds(f"waiting/delivery={number}"):
+            folder.rename(f"waiting/delivery={number}", f"landed/{number}")
+            stream = watch_parquet(spark, f"{folder.path}/landed", rows.schema)
+            drain(job(stream), f"{folder.path}/checkpoint")
