@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from postmart.functions.text import channel_of_handle
 from postmart.functions.times import format_iso, utc_day
-from postmart.operators.grouping import last_per_key
 from postmart.operators.joins import lookup
 from postmart.sources.images import image_inventory, image_path_of
 
@@ -83,7 +82,12 @@ def summarise_attempts(attempts: DataFrame, fetched: DataFrame) -> DataFrame:
         return F.when(succeeded, F.coalesce(name, nothing)).alias(name)
 
     return (
-        last_per_key(attempts, ["run_id", "channel_handle"], ["attempt_id"])
+        attempts.groupBy("run_id", "channel_handle")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("attempt_id").alias("attempt_id"),
+            F.max_by("error_reason", "attempt_id").alias("error_reason"),
+        )
         .join(figures, "attempt_id", "left")
         .select(
             "run_id",

@@ -1,0 +1,2 @@
+-- uses: merged_detections
+SELECT * EXCLUDE (change_kind) FROM merged_detections
