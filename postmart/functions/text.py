@@ -43,14 +43,22 @@ def display_name(channel: Column | str) -> Column:
     return F.array_join(F.transform(runs, capitalised), "")
 
 
-def terms(text: Column | str, pattern: str = ASCII_TERM) -> Column:
-    """The text's terms in order, lower-cased, without stop words; empty for a null text.
+def words(text: Column | str, pattern: str = ASCII_TERM) -> Column:
+    """The runs of a text that fit ``pattern``, as written; empty for a null text.
 
-    Terms are cut out before they are lower-cased, because lower-casing turns a few
-    other characters, such as the Kelvin sign, into ASCII letters.
+    Runs are cut out before they are lower-cased, because lower-casing turns a few other
+    characters, such as the Kelvin sign, into ASCII letters.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
-    return F.filter(F.transform(words, lambda word: F.lower(word)), lambda t: ~t.isin(*STOP_WORDS))
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+
+
+def is_term(lowered_word: Column) -> Column:
+    return ~lowered_word.isin(*STOP_WORDS)
+
+
+def terms(text: Column | str) -> Column:
+    """The text's terms in order: its words, lower-cased, without stop words."""
+    return F.filter(F.transform(words(text), lambda word: F.lower(word)), is_term)
 
 
 def utf16_span(units: Column, offset: Column, length: Column) -> Column:

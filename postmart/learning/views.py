@@ -31,7 +31,7 @@ def predict_views(messages: DataFrame, train_before: datetime) -> DataFrame:
     """
     is_earlier = F.col("message_date") < instant(train_before)
     shown = ("row_id", "channel_name", "message_id", "view_count")
-    read = spread(messages.where(F.col("views").isNotNull()), by="row_id")
+    read = spread(messages.where(F.col("views").isNotNull()), "row_id")
     later = read.where(~is_earlier)
     training, seen = materialize_measured(
         _with_features(read.where(is_earlier)).select(

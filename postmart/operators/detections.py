@@ -37,7 +37,7 @@ def score_images(inventory: DataFrame, detector: Detector) -> DataFrame:
         .otherwise("scored")
     )
     return (
-        spread(images, by="file_path")
+        spread(images, "file_path")
         .mapInArrow(detector.score_batches, schemas.IMAGE_SCORES)
         .withColumn("status", status)
     )

@@ -72,14 +72,20 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     return stored.join(F.broadcast(keys), list(key), "left_semi")
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are too small for their scan to occupy every core."""
+    spark = rows.sparkSession
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return largest < spark.sparkContext.defaultParallelism * spark._jconf.filesOpenCostInBytes()
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share a small input among all cores ahead of costly work on each row.
 
     Spark gives a few megabytes to a single task. Larger inputs are split by their scan
     already, and are not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or planned_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
+    if rows.isStreaming or not is_small_input(rows):
         return rows
-    return rows.repartition(cores, by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -63,7 +63,7 @@ class SearchSet:
 
     def matches(self, messages: DataFrame) -> DataFrame:
         """The messages, once for each search that they match, with its ``request_id``."""
-        texts = spread(messages.where("has_text"), by="row_id")
+        texts = spread(messages.where("has_text"), "row_id")
         texts = texts.withColumn("lowered", F.lower("message_text"))
         found = self._try_each(texts) if self._inline else self._join_by_anchor(texts)
         return found.select("request_id", *messages.columns)

@@ -1,5 +1,7 @@
 """Declared schemas, as DDL. Nothing in the library infers a schema from data."""
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 MEDIA = "struct<has_photo: boolean, local_path: string, type: string>"
@@ -146,6 +148,7 @@ LATEST_ENGAGEMENT = """
 IMAGE_SKETCHES = "image_category string, period_label string, detection_rows bigint, sketch binary"
 
 
-def column_names(schema: str) -> list[str]:
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
     """The top-level column names of a DDL schema, in order."""
-    return StructType.fromDDL(schema).fieldNames()
+    return tuple(StructType.fromDDL(schema).names)

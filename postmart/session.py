@@ -15,7 +15,10 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     # Of a repeated name in a JSON object the last one stands.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression triples planning time.
+    # The weekly job compiles several hundred classes, and streams reuse theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

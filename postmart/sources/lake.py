@@ -61,7 +61,7 @@ def parse_lake_files(files: DataFrame, with_entities: bool = False) -> DataFrame
     sound = F.coalesce(F.forall(records, _is_sound), F.lit(False))
     status = F.when(~sound, "error").when(F.size(records) == 0, "empty").otherwise("loaded")
     return (
-        spread(files.where(F.col("file_path").endswith(".json")), by="file_path")
+        spread(files.where(F.col("file_path").endswith(".json")), "file_path")
         .select("file_path", "modified_at", typed.alias("records"))
         .withColumns(
             {

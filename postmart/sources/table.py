@@ -10,16 +10,16 @@ A table has one writer at a time.
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from postmart.errors import InvalidParameter, MissingInput
 from postmart.operators.grouping import last_per_key
+from postmart.operators.joins import is_small_input, spread
 from postmart.sources.folders import Folder
 from postmart.sources.scratch import literal_rows
 
@@ -72,9 +72,12 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it stands. Later writes do not change the returned rows."""
         live = self._live_writes()
-        rows = self._scan([write for write in live if write.mode != "upsert"]).drop("write")
-        if self.seed and not any(write.mode == "replace" for write in live):
-            rows = self.spark.read.schema(self.schema).parquet(self.seed).unionByName(rows)
+        whole = [write for write in live if write.mode != "upsert"]
+        seeded = self.seed and not any(write.mode == "replace" for write in live)
+        parts = [self.spark.read.schema(self.schema).parquet(self.seed)] if seeded else []
+        if whole or not seeded:
+            parts.append(self._scan(whole).drop("write"))
+        rows = reduce(DataFrame.unionByName, parts)
         upserts = [write for write in live if write.mode == "upsert"]
         if not upserts:
             return rows
@@ -165,7 +168,7 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(schema)
         reader = reader.options(**self.options, basePath=self.path)
         rows = reader.load([f"{self.path}/{write.name}" for write in writes])
-        return rows.select(*self._fields.fieldNames(), "write")
+        return rows.selectExpr(*self._fields.names, "write") if self.partition_by else rows
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
         if label is not None and not re.fullmatch(_LABEL, label):
@@ -173,11 +176,9 @@ class Table:
         if label is not None and self.has_write(label):
             return
         number = max((write.number for write in self._writes()), default=0) + 1
-        rows = rows.select(*map(self._stored_column, self._fields))
+        rows = rows.selectExpr(*map(self._stored_column, self._fields))
         if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a huge one among tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows = self._cluster(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
         (
             rows.write.format(self.file_format)
             .options(**self.options)
@@ -188,8 +189,14 @@ class Table:
         for follow_up in self.after_write.values():
             follow_up()
 
-    def _stored_column(self, column: StructField) -> Column:
-        value = F.col(column.name).cast(column.dataType.simpleString())
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file. Rebalancing splits a huge one among several tasks."""
+        if is_small_input(rows):
+            return spread(rows, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _stored_column(self, column: StructField) -> str:
+        value = f"cast({column.name} as {column.dataType.simpleString()})"
         if column.name in self.required:
-            value = F.coalesce(value, F.raise_error(f"{column.name} must not be null"))
-        return value.alias(column.name)
+            value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
+        return f"{value} as {column.name}"

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +34,31 @@ def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_snapshot(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write all input tables to ``folder``; those not given are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Write files by their path below ``folder``."""
+    for name, content in contents.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+def files_below(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several. Times are in UTC."""
     table = (rows.select(*columns) if columns else rows).toArrow()
