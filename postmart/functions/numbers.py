@@ -30,11 +30,17 @@ def percentage(part: Column, whole: Column) -> Column:
 def round_binary(value: Column, digits: int) -> Column:
     """Round the exact binary value of a double, ties to even, like Python's ``round``.
 
-    ``bround`` would round the double's shortest decimal text instead, which differs for
-    values such as 0.28245 that lie just beside a tie.
+    ``bround`` would round the double's shortest decimal text instead, which differs for values
+    such as 0.28245 that lie just beside a tie. Scaling such a value can land on the tie, so the
+    error of that product is recovered exactly (Dekker, 1971) and decides the direction.
     """
-    pattern = F.lit("0." + "0" * digits)
-    return F.call_function("format_number", value, pattern).cast("double")
+    scale = float(10**digits)
+    scaled = value * scale
+    stretched = value * float(2**27 + 1)
+    high_bits = stretched - (stretched - value)
+    error = (high_bits * scale - scaled) + (value - high_bits) * scale
+    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) / 2).otherwise(0.0)
+    return F.when(F.abs(scaled) < 2**52, F.rint(scaled + nudge) / scale).otherwise(value)
 
 
 def is_finite(value: Column) -> Column:

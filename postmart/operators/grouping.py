@@ -80,6 +80,8 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     upper_middle = F.shiftright(F.col("row_count"), 1) + 1
     holds_middle = (F.col("_end") >= lower_middle) & (F.col("_end") - F.col("_rows") < upper_middle)
 
+    # Compared as a struct, a null in a group's columns equals itself.
+    band_key = F.struct(*group, "_band")
     in_group = Window.partitionBy(*group)
     middle_bands = (
         histogram.groupBy(*group, "_band")
@@ -93,11 +95,11 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
         )
         .where(holds_middle)
         .withColumn("_before", F.col("_end") - F.col("_rows"))
-        .select(*group, "_band", "row_count", "total", "_before")
+        .select(band_key.alias("_key"), "row_count", "total", "_before")
     )
     in_band = Window.partitionBy(*group, "_band").orderBy(value)
     return (
-        histogram.join(middle_bands, [*group, "_band"])
+        histogram.join(middle_bands, band_key == F.col("_key"))
         .withColumn("_end", F.col("_before") + F.sum("_rows").over(in_band))
         .where(holds_middle)
         .groupBy(*group, "row_count", "total")

@@ -13,7 +13,7 @@ from postmart.operators import ingest
 from postmart.operators.grouping import next_row_id
 from postmart.operators.loading import absent_records, load_accounts
 from postmart.plans.warehouse import Warehouse
-from postmart.sources.lake import Lake, parse_lake_files
+from postmart.sources.lake import Lake
 from postmart.sources.scratch import cached
 from postmart.sources.table import new_label
 
@@ -114,11 +114,10 @@ def run_daily(
 
 
 def compact_lake(warehouse: Warehouse, lake: Lake) -> None:
-    """Replace ``compacted_lake`` by the nested records of the delivered files, as Parquet by day.
+    """Replace ``compacted_lake`` by all of the lake's nested records, as Parquet by day.
 
     The files that could not be read are listed in ``bad_lake_files``.
     """
-    with cached(parse_lake_files(lake.files(), with_entities=True)) as entries:
-        records = entries.where(F.col("status") == "loaded")
-        warehouse.compacted_lake.replace(records.select("*", "record.*"))
+    with cached(lake.entries(nested=True).drop("load_order")) as entries:
+        warehouse.compacted_lake.replace(entries.where(F.col("status") == "loaded"))
         warehouse.bad_lake_files.replace(entries.where(F.col("status") == "error"))

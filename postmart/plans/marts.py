@@ -8,13 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmart import schemas
 from postmart.errors import InvalidParameter
+from postmart.functions.text import clean_label
 from postmart.operators.dimensions import channel_dimension, date_dimension
 from postmart.operators.facts import detection_fact, message_fact
 from postmart.operators.staging import rejected_messages, stage_messages
 from postmart.plans.warehouse import Warehouse
-from postmart.quality.suites import model_tests
+from postmart.quality.suites import channel_list_tests, model_tests
 from postmart.quality.verdict import Verdict, judge
+from postmart.sources.folders import Folder
 
 STAGING_VIEW = "stg_messages"
 
@@ -125,6 +128,15 @@ def refresh_marts(warehouse: Warehouse, as_of: datetime, severity: str = "error"
     return RefreshReport(count_rows(models), judge_models(models, list(models), severity))
 
 
+def set_channel_types(warehouse: Warehouse, path: str) -> None:
+    """Replace the list of known channels by a CSV with header, unless it fails its tests."""
+    reader = warehouse.spark.read.schema(schemas.CHANNEL_TYPES)
+    listed = reader.csv(Folder(warehouse.spark, path).require(), header=True, mode="FAILFAST")
+    listed = listed.withColumn("channel_name", clean_label("channel_name"))
+    judge(channel_list_tests(), {"channel_types": listed}).enforce()
+    warehouse.channel_types.replace(listed)
+
+
 def quarantine_rejects(warehouse: Warehouse, as_of: datetime) -> None:
     """Replace ``quarantine`` by the raw messages that staging drops, once per broken rule."""
     warehouse.quarantine.replace(rejected_messages(warehouse.raw_messages.read(), as_of))

@@ -76,5 +76,14 @@ def source_tests(as_of: datetime) -> list[Check]:
     ]
 
 
+def channel_list_tests() -> list[Check]:
+    """Tests of the hand-kept list of channels. A name listed twice would double its messages."""
+    return [
+        *_filled("channel_types", "channel_name", "channel_type"),
+        unique("channel_types", "channel_name"),
+        accepted_values("channel_types", "channel_type", CHANNEL_TYPES),
+    ]
+
+
 def _filled(table: str, *columns: str) -> list[Check]:
     return [not_null(table, column) for column in columns]

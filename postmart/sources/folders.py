@@ -9,6 +9,9 @@ from postmart.errors import MissingInput
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a stream passes over files dated a week before its newest one, such as restored ones.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder's entries and small marker files. Data goes through Spark's readers instead."""
@@ -92,7 +95,7 @@ def watch_files(
     """The rows of ``read_files`` as a stream: each file once, the oldest first."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     reader = reader.options(
-        recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch
+        **WATCH_OPTIONS, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch
     )
     return _file_columns(reader.load(Folder(spark, folder).require()))
 

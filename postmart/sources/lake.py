@@ -46,21 +46,27 @@ RECORD_COLUMNS = (
 )
 
 
-def parse_lake_files(files: DataFrame, with_entities: bool = False) -> DataFrame:
+def file_entries(files: DataFrame, by_arrival: bool = False, nested: bool = False) -> DataFrame:
     """One entry per record of each good ``.json`` file, and one per file without records.
 
     A file is good if it is an array of objects whose known fields all have the right type.
-    ``status`` is loaded, empty or error; ``record`` and ``record_position`` are null for the
-    last two. Entities are parsed only on request, and a wrong type there spoils no file.
+    ``status`` is loaded, empty or error, and the record's columns are null for the last two.
+
+    Args:
+        by_arrival: make ``load_order`` follow the files' times before their paths.
+        nested: keep media and entities as they are, instead of making the raw table's flat
+            columns. Only then are entities parsed; a wrong type there spoils no file.
     """
-    fields = _RECORD_FIELDS + (", entities: variant" if with_entities else "")
+    fields = _RECORD_FIELDS + (", entities: variant" if nested else "")
     parsed = parse_document(F.col("content"), f"array<struct<{fields}>>")
-    typed = F.transform(parsed, lambda record: _typed(record, with_entities))
+    typed = F.transform(parsed, lambda record: _typed(record, nested))
 
     records = F.col("records")
     sound = F.coalesce(F.forall(records, _is_sound), F.lit(False))
     status = F.when(~sound, "error").when(F.size(records) == 0, "empty").otherwise("loaded")
-    return (
+    arrival = F.unix_micros("modified_at") if by_arrival else F.lit(0)
+    order = _load_order(F.lit(""), arrival, F.col("file_path"), F.col("record_position"))
+    entries = (
         spread(files.where(F.col("file_path").endswith(".json")), "file_path")
         .select("file_path", "modified_at", typed.alias("records"))
         .withColumns(
@@ -71,34 +77,14 @@ def parse_lake_files(files: DataFrame, with_entities: bool = False) -> DataFrame
             }
         )
         .select("*", F.posexplode_outer(F.when(sound, records)).alias("record_position", "record"))
-        .drop("records")
-    )
-
-
-def flatten_entries(entries: DataFrame) -> DataFrame:
-    """Entries with their nested ``record`` spread into the raw table's columns."""
-    record = F.col("record")
-    as_read = ("message_id", "message_date", "views", "forwards", "reply_to_msg_id", "from_id")
-    return entries.withColumns(
-        {
-            **{name: record[name] for name in (*as_read, "raw_channel", "scraped_at")},
-            "message_text": F.coalesce(record["text"], F.lit("")),
-            "has_photo": F.coalesce(record["media"]["has_photo"], F.lit(False)),
-            "media_type": record["media"]["type"],
-            "image_local_path": record["media"]["local_path"],
-        }
-    ).drop("record")
-
-
-def file_entries(files: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """Flat entries of delivered files, to be loaded by path or by arrival time and then path."""
-    arrival = F.unix_micros("modified_at") if by_arrival else F.lit(0)
-    order = _load_order(F.lit(""), arrival, F.col("file_path"), F.col("record_position"))
-    return (
-        flatten_entries(parse_lake_files(files))
-        .withColumns({"origin": F.lit("lake"), "load_order": order})
-        .drop("modified_at")
+        .select(
+            *("file_path", "record_position", "lake_day", "channel_name", "status", "record.*"),
+            F.lit("lake").alias("origin"),
+            order.alias("load_order"),
+        )
+        .drop("date", "_scraped_at", "well_typed")
     )
+    return entries if nested else _flatten(entries)
 
 
 def only_records(entries: DataFrame) -> DataFrame:
@@ -143,8 +129,10 @@ class Lake:
             return literal_rows(self.spark, [], schemas.LAKE_FILES)
         return as_text(read_files(self.spark, self.root, "*.json"))
 
-    def entries(self, days: Collection[str] | None = None, channel: str | None = None) -> DataFrame:
-        """Flat entries of the whole lake, or of some days or a channel without parsing the rest.
+    def entries(
+        self, days: Collection[str] | None = None, channel: str | None = None, nested: bool = False
+    ) -> DataFrame:
+        """``file_entries`` of the whole lake, or of some days or a channel without parsing the rest.
 
         ``origin`` is lake for delivered records and fetched for ingested ones. ``load_order``
         puts the former first, by path and position, and the latter in the order of fetching.
@@ -155,11 +143,12 @@ class Lake:
             return on_day if channel is None else on_day & (name == channel)
 
         files = self.files().where(wanted(parent_folder("file_path"), file_stem("file_path")))
-        delivered = file_entries(files)
+        delivered = file_entries(files, nested=nested)
         if not self.ingested.exists():
             return delivered
-        ingested = self.ingested.history().where(wanted(F.col("lake_day"), F.col("channel_name")))
-        return delivered.unionByName(_ingested_entries(ingested), allowMissingColumns=True)
+        stored = self.ingested.history().where(wanted(F.col("lake_day"), F.col("channel_name")))
+        ingested = _ingested_entries(stored)
+        return delivered.unionByName(ingested if nested else _flatten(ingested))
 
     def records(self, days: Collection[str] | None = None, channel: str | None = None) -> DataFrame:
         """The records among ``entries``."""
@@ -167,24 +156,30 @@ class Lake:
 
 
 def _ingested_entries(stored: DataFrame) -> DataFrame:
-    record = F.struct(
-        *("message_id", "text", "views", "forwards", "reply_to_msg_id", "from_id", "media"),
+    order = _load_order(F.col("write"), F.col("attempt_id"), F.lit(""), F.col("fetch_id"))
+    return stored.select(
+        *("lake_day", "channel_name", "message_id", "text", "views", "forwards"),
+        *("reply_to_msg_id", "from_id", "media", "entities"),
         parse_iso(F.col("date")).alias("message_date"),
         F.col("_raw_channel").alias("raw_channel"),
         parse_iso(F.col("_scraped_at")).alias("scraped_at"),
+        source_path().alias("file_path"),
+        F.lit(None).cast("int").alias("record_position"),
+        F.lit("loaded").alias("status"),
+        F.lit("fetched").alias("origin"),
+        order.alias("load_order"),
     )
-    order = _load_order(F.col("write"), F.col("attempt_id"), F.lit(""), F.col("fetch_id"))
-    return flatten_entries(
-        stored.select(
-            source_path().alias("file_path"),
-            "lake_day",
-            "channel_name",
-            F.lit("loaded").alias("status"),
-            F.lit("fetched").alias("origin"),
-            order.alias("load_order"),
-            record.alias("record"),
-        )
-    )
+
+
+def _flatten(entries: DataFrame) -> DataFrame:
+    return entries.withColumns(
+        {
+            "message_text": F.coalesce("text", F.lit("")),
+            "has_photo": F.coalesce("media.has_photo", F.lit(False)),
+            "media_type": F.col("media.type"),
+            "image_local_path": F.col("media.local_path"),
+        }
+    ).drop("text", "media", "entities")
 
 
 def _load_order(volume: Column, turn: Column, path: Column, position: Column) -> Column:

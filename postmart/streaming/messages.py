@@ -24,7 +24,7 @@ from postmart.reports.terms import merge_monthly_term_counts, monthly_term_count
 from postmart.sources.lake import file_entries
 from postmart.sources.scratch import cached
 from postmart.sources.table import Table
-from postmart.streaming.runner import for_each_batch
+from postmart.streaming.runner import for_each_batch, upsert_updates
 
 
 def load_lake_files(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
@@ -50,7 +50,7 @@ def split_staging(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Data
 def track_daily_activity(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
     """Keep ``daily_activity`` current. A late message updates the row of its own day."""
     counts = daily_activity(clean_messages(raw, as_of))
-    return for_each_batch(counts, warehouse.daily_activity.upsert, "update")
+    return upsert_updates(counts, warehouse.daily_activity)
 
 
 def track_channels(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
@@ -58,7 +58,7 @@ def track_channels(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Dat
     latest = F.max(F.struct("message_date", "message_id"))["message_id"]
     staged = stage_messages(raw, warehouse.channel_types.read(), as_of)
     channels = describe_channels(channel_totals(staged, latest.alias("latest_message_id")), as_of)
-    return for_each_batch(channels, warehouse.live_channels.upsert, "update")
+    return upsert_updates(channels, warehouse.live_channels)
 
 
 def track_terms(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:

@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postmart.sources.folders import Folder
+from postmart.sources.folders import WATCH_OPTIONS, Folder
+from postmart.sources.table import Table
 
 # Spark sets this on the thread of a running stream. It stays the same across restarts from
 # one checkpoint, so a stream begun afresh never takes an earlier one's batches for its own.
@@ -31,11 +32,24 @@ def for_each_batch(
     return stream.writeStream.outputMode(output_mode).foreachBatch(labelled)
 
 
+def upsert_updates(aggregate: DataFrame, table: Table) -> DataStreamWriter:
+    """A writer that upserts the rows of a streaming aggregate that each batch changes."""
+
+    def write(changed: DataFrame, label: str) -> None:
+        if table.has_write(label):
+            # The table has this batch already, but the state only advances if it is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, label)
+
+    return for_each_batch(aggregate, write, "update")
+
+
 def watch_parquet(
     spark: SparkSession, folder: str, schema: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land below ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**WATCH_OPTIONS)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(Folder(spark, folder).require())

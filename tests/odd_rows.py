@@ -73,7 +73,7 @@ def raw_messages():
         message(8, text="older still", message_date=at("1969-12-31 23:59:59.5")),
         message(9, text="clock change", message_date=at("2025-03-09 02:30"), views=INT_MAX),
         message(10, text="x" * 499 + "💊 cream", views=INT_MAX, scraped_at=at("2025-06-30")),
-        message(LONG_MAX, glow, "crème CRÈME crème ሰላምታ Kelvin ٠٤٥٤ STRAßE", views=70_000),
+        message(LONG_MAX, glow, "crème CRÈME cre\u0300me ሰላምታ \u212aelvin ٠٤٥٤ STRAßE", views=70_000),
         message(-LONG_MAX - 1, glow, "100% off\nfoo_bar fooXbar o\nb a\\b mg/ml 💊x💊", views=1),
         message(1, glow, "that this abc @vet @vet ends with 50%", has_photo=True, views=3),
         message(1, "vet", "only photos @pharma", has_photo=True, loaded_at=at("2025-06-30")),
@@ -128,7 +128,7 @@ def fetched_messages():
         reading(1, 50, "@Pharma", "first sight", media_type=PHOTO, download_ok=False),
         reading(1, 50, "@Pharma", "again in one attempt", media_type=PHOTO, views=None),
         reading(2, 50, "\t@@pharma\n", "💊 #Tag @Vet", entities=spans, views=25, forwards=2),
-        reading(2, 51, " @pharma \x1f", None, entities=spans, media_type="Poll"),
+        reading(2, 51, "\u00a0@pharma\u2003\x1f", None, entities=spans, media_type="Poll"),
         reading(2, 52, message_date=None, media_type=PHOTO, download_ok=True),
         reading(2, 53, message_date=at("2030-01-01 00:00:00.000100"), entities=[]),
         reading(2, 54, message_date=at("2025-03-09 02:30:00.5"), media_type=PHOTO, download_ok=True),

@@ -1,20 +1,13 @@
 """Every query that has a statement in SQL gives the same rows as that statement."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from postmart.queries import images, ingest, marts, quality, reports, sql, streams
+from postmart.queries import sql
+from postmart.queries.catalog import QUERIES
 from tests.support import assert_same_rows, data_dir, duckdb_over, sql_result
 
-QUERIES = {
-    name: query
-    for module in (ingest, marts, images, reports, quality, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and name in sql.names()
-}
-
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def snapshot(request, spark, wary_spark):
@@ -33,7 +26,7 @@ def snapshot(request, spark, wary_spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
 def test_query_matches_sql(snapshot, name):
     connection, results = snapshot
     assert_same_rows(results[name].result(), sql_result(connection, name))
