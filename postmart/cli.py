@@ -21,10 +21,10 @@ from postmart.queries.catalog import QUERIES
 from postmart.reports import activity, search, terms, visual
 from postmart.reports.parameters import ACTIVITY_DAYS, SEARCH_LIMIT, TERM_LIMIT
 from postmart.session import build_session
-from postmart.sources.folders import Folder, watch_files
 from postmart.sources.lake import Lake, watch_lake_folder
 from postmart.sources.summaries import read_summary_folder, run_totals
-from postmart.sources.table import new_label
+from postmart.storage.folders import Folder, watch_files
+from postmart.storage.table import new_label
 from postmart.streaming import images, messages
 from postmart.streaming.runner import drain
 

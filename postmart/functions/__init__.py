@@ -1 +1 @@
-"""Column expressions made of Spark's built-in functions. None starts a Python worker."""
+"""Column expressions. All but ``needles`` are made of Spark's built-in functions."""

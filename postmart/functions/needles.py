@@ -1,0 +1,31 @@
+"""Finding many fixed strings in one pass over a text, which Spark has no function for."""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ids_of_needles(text: Column | str, ids_by_needle: Mapping[str, Sequence[int]]) -> Column:
+    """The ids of all needles that a non-null text contains, each once.
+
+    Every task builds an Aho-Corasick automaton, so a text costs the same however many needles
+    there are. The needles travel with the tasks; the caller bounds their number.
+    """
+
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for needle in filter(None, ids_by_needle):
+            automaton.add_word(needle, needle)
+        automaton.make_automaton()
+
+        def ids_in(haystack: str) -> list[int]:
+            found = {needle for _, needle in automaton.iter(haystack)} if automaton else ()
+            return [each for needle in ("", *found) for each in ids_by_needle.get(needle, ())]
+
+        for texts in batches:
+            yield pa.array(map(ids_in, texts.to_pylist()), pa.list_(pa.int64()))
+
+    return F.arrow_udf(find, "array<bigint>")(text)

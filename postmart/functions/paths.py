@@ -11,7 +11,7 @@ def file_name(path: Column | str) -> Column:
 
 def parent_folder(path: Column | str) -> Column:
     """The name of the folder directly holding the file; empty without one."""
-    return F.split_part(path, F.lit("/"), F.lit(-2))
+    return F.substring_index(F.substring_index(F.concat(F.lit("/"), path), "/", -2), "/", 1)
 
 
 def file_stem(path: Column | str) -> Column:

@@ -10,7 +10,7 @@ _SECONDS_PER_DAY = 86_400
 # An ISO-8601 date and time, extended or basic. The groups are year, month, day, hour, minute,
 # second, fraction and offset.
 _ISO_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 
@@ -53,13 +53,13 @@ def format_iso(timestamp: Column | str) -> Column:
     seconds = F.substring_index(utc_clock(timestamp).cast("string"), ".", 1)
     micros = F.pmod(F.unix_micros(timestamp), 1_000_000)
     fraction = F.when(micros != 0, F.lpad(micros.cast("string"), 6, "0"))
-    clock = F.translate(seconds, " ", "T")
+    clock = F.replace(seconds, F.lit(" "), F.lit("T"))
     return F.concat(F.coalesce(F.concat(clock, F.lit("."), fraction), clock), F.lit("+00:00"))
 
 
 def parse_iso(text: Column) -> Column:
     """The instant that an ISO-8601 date and time names, UTC without an offset; else null."""
-    usual = text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z")
+    usual = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z")
     extended = F.regexp_replace(text, _ISO_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
     with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
     with_zone = F.regexp_replace(with_seconds, r"(\.\d+)\z", "$1Z")

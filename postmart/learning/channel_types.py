@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from postmart.functions.text import terms
 from postmart.learning.naive_bayes import classify_documents
-from postmart.operators.joins import lookup
-from postmart.sources.scratch import materialize
+from postmart.relational.joins import lookup
+from postmart.storage.scratch import materialize
 
 # A listed channel is held out for testing if the MD5 of its name starts with one of these.
 _TEST_DIGITS = ("0", "1", "2", "3")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from postmart.functions.text import terms
 from postmart.learning.naive_bayes import classify_documents
 from postmart.operators.classes import IMAGE_CATEGORIES
-from postmart.operators.grouping import first_per_key, last_per_key
 from postmart.operators.loading import MESSAGE_KEY
-from postmart.sources.scratch import materialize
+from postmart.relational.grouping import first_per_key, last_per_key
+from postmart.storage.scratch import materialize
 
 # A scored message is held out for testing if its id is divisible by this.
 _TEST_EVERY = 5

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmart.errors import InvalidParameter
-from postmart.operators.joins import lookup
-from postmart.sources.scratch import materialize_measured
+from postmart.relational.joins import lookup
+from postmart.storage.scratch import materialize_measured
 
 # Each class is a column of the model.
 MAX_CLASSES = 1_000

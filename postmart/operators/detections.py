@@ -10,8 +10,8 @@ from postmart.functions.numbers import is_finite, percentage, round_binary
 from postmart.functions.times import instant
 from postmart.operators.classes import IMAGE_CATEGORIES, NO_DETECTION, PERSON, PRODUCT_CLASSES
 from postmart.operators.detectors import Detector
-from postmart.operators.grouping import first_per_key, next_row_id
-from postmart.operators.joins import lookup, narrow_to, spread
+from postmart.relational.grouping import first_per_key, next_row_id
+from postmart.relational.joins import lookup, narrow_to, spread
 from postmart.sources.detection_csv import CSV_COLUMNS
 from postmart.sources.images import message_of_image
 
@@ -180,15 +180,16 @@ def first_of_each_class(lines: DataFrame) -> DataFrame:
     return first_per_key(lines.select("line_id", *CSV_COLUMNS), DETECTION_KEY, ["line_id"])
 
 
-def detection_changes(stored: DataFrame, rows: DataFrame, as_of: datetime) -> DataFrame:
-    """The stored rows that new detection rows update, and the rows that they add.
+def detection_changes(stored: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
+    """The stored detections that new scores update, and those that they add.
 
     Confidence and category follow the highest ``result_id`` that has given the image and
     class. Channel, message and model stay as stored, or follow the lowest one for a pair that
     results brought in. Those two ids are stored with the row, so results may come in any
-    order and any batches. Rows with a null ``result_id`` count as the newest.
+    order and any batches. Scores with a null ``result_id`` count as the newest.
     """
     key = list(DETECTION_KEY)
+    rows = detection_rows(scores, one_per_class=True)
     incoming = rows.groupBy(*key).agg(
         F.min(F.struct("result_id", "channel_name", "message_id", "model_name")).alias("first"),
         F.max(F.struct("result_id", "confidence", "image_category")).alias("last"),
@@ -201,7 +202,7 @@ def detection_changes(stored: DataFrame, rows: DataFrame, as_of: datetime) -> Da
         return F.when(condition, value).otherwise(F.col(name)).alias(name)
 
     return (
-        incoming.join(narrow_to(stored, rows, ["image_path"]), key, "left")
+        incoming.join(narrow_to(stored, scores, ["image_path"]), key, "left")
         .where(is_earlier | is_later)
         .select(
             F.coalesce("row_id", next_row_id(stored)).alias("row_id"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmart.functions.text import clean_label
-from postmart.operators.grouping import last_per_key
 from postmart.operators.ingest import with_channel
 from postmart.operators.loading import MESSAGE_KEY
+from postmart.relational.grouping import last_per_key
 
 READING_ORDER = ("fetched_at", "fetch_id")
 

@@ -7,8 +7,11 @@ from postmart import schemas
 from postmart.functions.keys import date_key, surrogate_key
 from postmart.operators.classes import NO_DETECTION, PERSON, PRODUCT_RELATED_CLASSES
 from postmart.operators.dimensions import CALENDAR_START
-from postmart.operators.joins import lookup, narrow_to
 from postmart.operators.staging import clean_detections
+from postmart.relational.joins import lookup, narrow_to
+
+_MESSAGE = ["channel_key", "message_id"]
+_ENGAGEMENT = ["date_key", "view_count", "forward_count"]
 
 
 def message_fact(staged: DataFrame, channels: DataFrame) -> DataFrame:
@@ -35,18 +38,12 @@ def detection_fact(detections: DataFrame, channels: DataFrame, messages: DataFra
     stored detection. The one shuffle is by channel and message id, so a large channel is
     spread over all tasks.
     """
-    message = ["channel_key", "message_id"]
     detected = F.col("detected_class")
-    cleaned = clean_detections(detections)
-    engagement = narrow_to(
-        messages.select(*message, "date_key", "view_count", "forward_count"),
-        cleaned.withColumn("channel_key", surrogate_key("channel_name")),
-        message,
-    )
+    engagement = messages.select(*_MESSAGE, *_ENGAGEMENT)
     types = channels.select("channel_name", "channel_key", "channel_type")
     return (
-        lookup(cleaned, types, ["channel_name"], "left", spread_by="message_id")
-        .join(engagement, message, "left")
+        lookup(clean_detections(detections), types, ["channel_name"], "left", "message_id")
+        .join(engagement, _MESSAGE, "left")
         .withColumns(
             {
                 "detection_key": surrogate_key("image_path", "detected_class"),
@@ -59,6 +56,13 @@ def detection_fact(detections: DataFrame, channels: DataFrame, messages: DataFra
     )
 
 
+def messages_of(detections: DataFrame, messages: DataFrame) -> DataFrame:
+    """The part of the message fact that a small batch of detections can match."""
+    keyed = clean_detections(detections).withColumn("channel_key", surrogate_key("channel_name"))
+    engagement = messages.select(*_MESSAGE, *_ENGAGEMENT)
+    return narrow_to(engagement, keyed, _MESSAGE)
+
+
 def object_group(detected_class: Column) -> Column:
     """person, no_detection, product_related or other_object."""
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postmart.functions.text import channel_of_handle
 from postmart.functions.times import format_iso, utc_day
-from postmart.operators.joins import lookup
+from postmart.relational.joins import lookup
 from postmart.sources.images import image_inventory, image_path_of
 
 # The media type under which the network client hands over a photo.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.operators.grouping import first_per_key
-from postmart.operators.joins import narrow_to
+from postmart.relational.grouping import first_per_key
+from postmart.relational.joins import narrow_to
 
 MESSAGE_KEY = ("channel_name", "message_id")
 

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.operators.joins import lookup
-from postmart.sources.scratch import materialize, materialize_measured
+from postmart.relational.joins import lookup
+from postmart.storage.scratch import materialize, materialize_measured
 
 MENTION = r"@([A-Za-z0-9_-]+)"
 DAMPING = 0.85

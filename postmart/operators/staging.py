@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postmart import schemas
 from postmart.functions.text import clean_label
 from postmart.functions.times import instant, utc_day
-from postmart.operators.joins import lookup
+from postmart.relational.joins import lookup
 
 CHANNEL_TYPES = ("Pharmaceutical", "Cosmetics", "Medical")
 DEFAULT_CHANNEL_TYPE = "Medical"

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.operators.grouping import first_per_key
 from postmart.operators.loading import MESSAGE_KEY
-from postmart.sources.scratch import materialize, materialize_measured
+from postmart.relational.grouping import first_per_key
+from postmart.storage.scratch import materialize, materialize_measured
 
 # Each pass follows this many pointers, and so multiplies their reach by one more than that.
 _JUMPS_PER_PASS = 3

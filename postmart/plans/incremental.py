@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postmart.operators.dimensions import CHANNEL_GRAIN, extend_channel_dimension
 from postmart.operators.engagement import refreshed_rows
 from postmart.plans.warehouse import Warehouse
-from postmart.sources.scratch import materialize
+from postmart.storage.scratch import materialize
 
 
 def add_messages_by_day(warehouse: Warehouse, batch: DataFrame, label: str) -> None:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from postmart.errors import MissingInput
 from postmart.functions.times import instant
 from postmart.operators import ingest
-from postmart.operators.grouping import next_row_id
 from postmart.operators.loading import absent_records, load_accounts
+from postmart.plans.parallel import together
 from postmart.plans.warehouse import Warehouse
+from postmart.relational.grouping import next_row_id
 from postmart.sources.lake import Lake
-from postmart.sources.scratch import cached
-from postmart.sources.table import new_label
+from postmart.storage.scratch import cached
+from postmart.storage.table import new_label
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,22 @@ def write_run_summaries(
     warehouse.run_summaries.append(ingest.run_documents(summary), label)
 
 
+def run_ingest(
+    warehouse: Warehouse,
+    lake: Lake,
+    attempts: DataFrame,
+    fetched: DataFrame,
+    label: str | None = None,
+) -> IngestReport:
+    """Merge fetched messages into the lake and summarise the runs that fetched them."""
+    report, _ = together(
+        warehouse.spark,
+        lambda: ingest_messages(lake, fetched, label),
+        lambda: write_run_summaries(warehouse, attempts, fetched, label),
+    )
+    return report
+
+
 def load_lake(
     warehouse: Warehouse, lake: Lake, as_of: datetime, label: str | None = None
 ) -> LoadReport:
@@ -108,8 +125,7 @@ def run_daily(
     Failed channels and bad files are logged and stop nothing. Running it again under the same
     ``label`` only does what the first run left undone.
     """
-    ingested = ingest_messages(lake, fetched, label)
-    write_run_summaries(warehouse, attempts, fetched, label)
+    ingested = run_ingest(warehouse, lake, attempts, fetched, label)
     return ingested, load_lake(warehouse, lake, as_of, label)
 
 

@@ -13,11 +13,12 @@ from postmart.errors import InvalidParameter
 from postmart.functions.text import clean_label
 from postmart.operators.dimensions import channel_dimension, date_dimension
 from postmart.operators.facts import detection_fact, message_fact
-from postmart.operators.staging import rejected_messages, stage_messages
+from postmart.operators.staging import clean_messages, rejected_messages, stage_messages
+from postmart.plans.parallel import together
 from postmart.plans.warehouse import Warehouse
 from postmart.quality.suites import channel_list_tests, model_tests
 from postmart.quality.verdict import Verdict, judge
-from postmart.sources.folders import Folder
+from postmart.storage.folders import Folder
 
 STAGING_VIEW = "stg_messages"
 
@@ -83,7 +84,8 @@ class Models(Mapping[str, DataFrame]):
         if name == "dim_dates":
             return date_dimension(self["dim_channels"], self.as_of)
         if name == "fct_messages":
-            return message_fact(self[STAGING_VIEW], self["dim_channels"])
+            messages = clean_messages(self.warehouse.raw_messages.read(), self.as_of)
+            return message_fact(messages, self["dim_channels"])
         if name == "fct_image_detections":
             detections = self.warehouse.raw_detections.read()
             return detection_fact(detections, self["dim_channels"], self["fct_messages"])
@@ -110,6 +112,16 @@ def rebuild_mart(
     getattr(warehouse, name).replace(rows, label)
 
 
+def rebuild_message_marts(warehouse: Warehouse, as_of: datetime, label: str | None = None) -> None:
+    """Replace the channel dimension, then the calendar and the message fact, which read it."""
+    rebuild_mart(warehouse, "dim_channels", as_of, label)
+    together(
+        warehouse.spark,
+        lambda: rebuild_mart(warehouse, "dim_dates", as_of, label),
+        lambda: rebuild_mart(warehouse, "fct_messages", as_of, label),
+    )
+
+
 def judge_models(models: Models, names: Collection[str], severity: str) -> Verdict:
     """Run the declared tests of the named models at one severity."""
     declared = [check for check in model_tests(models.as_of) if check.table in names]
@@ -122,10 +134,15 @@ def refresh_marts(warehouse: Warehouse, as_of: datetime, severity: str = "error"
     The tables stay even if tests fail. The report's verdict says so, and its ``enforce`` raises.
     """
     create_staging_view(warehouse, as_of)
-    for name in MARTS:
-        rebuild_mart(warehouse, name, as_of)
+    rebuild_message_marts(warehouse, as_of)
+    rebuild_mart(warehouse, "fct_image_detections", as_of)
     models = Models(warehouse, as_of)
-    return RefreshReport(count_rows(models), judge_models(models, list(models), severity))
+    row_counts, verdict = together(
+        warehouse.spark,
+        lambda: count_rows(models),
+        lambda: judge_models(models, list(models), severity),
+    )
+    return RefreshReport(row_counts, verdict)
 
 
 def set_channel_types(warehouse: Warehouse, path: str) -> None:

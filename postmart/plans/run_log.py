@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from postmart.sources.folders import Folder
+from postmart.storage.folders import Folder
 
 
 class FinishedStage(NamedTuple):

@@ -8,7 +8,7 @@ from postmart import schemas
 from postmart.operators.dimensions import CHANNEL_GRAIN
 from postmart.operators.loading import MESSAGE_KEY
 from postmart.sources.detection_csv import CSV_COLUMNS, export_table
-from postmart.sources.table import Table
+from postmart.storage.table import Table
 
 
 class Warehouse:
@@ -28,7 +28,9 @@ class Warehouse:
             return Table(spark, f"{self.root}/{place}", schema, seed=seed, **layout)
 
         self.channel_types = table("raw/channel_types", schemas.CHANNEL_TYPES)
-        self.raw_messages = table("raw/raw_messages", schemas.STORED_MESSAGES, key=["row_id"])
+        self.raw_messages = table(
+            "raw/raw_messages", schemas.STORED_MESSAGES, key=["row_id"], read_mostly=True
+        )
         self.raw_detections = table(
             "raw/raw_detections", schemas.STORED_DETECTIONS, key=["row_id"], required=CSV_COLUMNS
         )

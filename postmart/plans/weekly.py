@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -12,10 +12,11 @@ from postmart.errors import RunStopped
 from postmart.operators.detections import detection_rows
 from postmart.operators.detectors import Detector
 from postmart.plans import detections, ingest, marts
+from postmart.plans.parallel import together
 from postmart.plans.run_log import FinishedStage, RunLog
 from postmart.plans.warehouse import Warehouse
 from postmart.sources.lake import Lake
-from postmart.sources.table import new_label
+from postmart.storage.table import new_label
 
 log = logging.getLogger(__name__)
 
@@ -104,9 +105,10 @@ class WeeklyRun:
         }
 
     def _ingest(self) -> Metrics:
-        report = ingest.ingest_messages(self.lake, self.fetched, self.run_id)
+        report = ingest.run_ingest(
+            self.warehouse, self.lake, self.attempts, self.fetched, self.run_id
+        )
         self._offer_stop("ingest")
-        ingest.write_run_summaries(self.warehouse, self.attempts, self.fetched, self.run_id)
         return {"total_messages": report.total_messages, "total_images": report.total_images}
 
     def _load_raw(self) -> Metrics:
@@ -115,18 +117,16 @@ class WeeklyRun:
         return {"rows_inserted": report.inserted}
 
     def _build_marts(self) -> Metrics:
+        marts.rebuild_message_marts(self.warehouse, self.as_of, self.run_id)
+        self._offer_stop("build_marts")
+        models = marts.Models(self.warehouse, self.as_of)
         counted = {
+            "staged_rows": "stg_messages",
             "channel_rows": "dim_channels",
             "date_rows": "dim_dates",
             "message_fact_rows": "fct_messages",
         }
-        for name in counted.values():
-            marts.rebuild_mart(self.warehouse, name, self.as_of, self.run_id)
-        self._offer_stop("build_marts")
-        counted["staged_rows"] = marts.STAGING_VIEW
-        tests = self._gate(*counted.values())
-        models = marts.Models(self.warehouse, self.as_of)
-        return tests | marts.count_rows({metric: models[name] for metric, name in counted.items()})
+        return self._gate(counted.values(), {key: models[name] for key, name in counted.items()})
 
     def _detect(self) -> Metrics:
         inventory = detections.list_images(self.warehouse, self.images)
@@ -146,16 +146,19 @@ class WeeklyRun:
         self._offer_stop("build_detection_fact")
         fact = self.warehouse.fct_image_detections.read()
         matched = fact.where("view_count is not null")
-        tests = self._gate(name)
-        return tests | marts.count_rows(
-            {"detection_fact_rows": fact, "matched_detection_rows": matched}
-        )
+        return self._gate([name], {"detection_fact_rows": fact, "matched_detection_rows": matched})
 
-    def _gate(self, *names: str) -> Metrics:
-        verdict = marts.judge_models(marts.Models(self.warehouse, self.as_of), names, self.severity)
+    def _gate(self, tested: Collection[str], counted: Mapping[str, DataFrame]) -> Metrics:
+        """Test some models and count some rows. Raises if a test of error severity fails."""
+        models = marts.Models(self.warehouse, self.as_of)
+        verdict, counts = together(
+            self.warehouse.spark,
+            lambda: marts.judge_models(models, tested, self.severity),
+            lambda: marts.count_rows(counted),
+        )
         verdict.enforce()
         warned = len(verdict.failed)
-        return {"tests_passed": len(verdict.results) - warned, "tests_warned": warned}
+        return counts | {"tests_passed": len(verdict.results) - warned, "tests_warned": warned}
 
     def _offer_stop(self, stage: str) -> None:
         if self.should_stop(stage):

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from postmart.functions.text import clean_label
 from postmart.operators.classes import IMAGE_CATEGORIES, NO_DETECTION
-from postmart.operators.grouping import first_per_key
-from postmart.operators.joins import lookup
 from postmart.operators.loading import MESSAGE_KEY
 from postmart.operators.staging import clean_detection_labels, usable_confidence
 from postmart.quality.checks import Check, failing_values
+from postmart.relational.grouping import first_per_key
+from postmart.relational.joins import lookup
 
 _FACT_KEYS = {"fct_messages": "message_key", "fct_image_detections": "detection_key"}
 _DIMENSION_OF = {"channel_key": "dim_channels", "date_key": "dim_dates"}

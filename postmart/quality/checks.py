@@ -4,14 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmart.errors import InvalidParameter
-from postmart.functions.times import instant
-from postmart.sources.scratch import literal_rows
+from postmart.functions.times import in_utc
+from postmart.storage.scratch import literal_rows
 
 SEVERITIES = ("error", "warn")
 
@@ -23,7 +22,7 @@ _DECLARED = """
 class Check:
     """One data test. Use the functions below to make one.
 
-    A test looks at the rows of ``table`` for which ``where`` holds, grouped by ``by``. Its
+    A test looks at the rows of ``table`` that meet the SQL ``where``, grouped by ``by``. Its
     ``kind`` says which of those groups fail, and what is counted as one failure:
 
     - rows: all of them, each row counting;
@@ -36,7 +35,7 @@ class Check:
     test: str
     column: str
     kind: str
-    where: Column
+    where: str
     by: tuple[str, ...] = ()
     parent: str | None = None
     parent_by: tuple[str, ...] = ()
@@ -49,32 +48,33 @@ class Check:
         return replace(self, severity=severity)
 
 
-def forbid(table: str, test: str, column: str, condition: Column) -> Check:
-    """Fails for every row that meets ``condition``."""
+def forbid(table: str, test: str, column: str, condition: str) -> Check:
+    """Fails for every row that meets the SQL ``condition``."""
     return Check(table, test, column, "rows", condition)
 
 
 def not_null(table: str, column: str) -> Check:
-    return forbid(table, "not_null", column, F.col(column).isNull())
+    return forbid(table, "not_null", column, f"`{column}` IS NULL")
 
 
 def non_negative(table: str, column: str) -> Check:
-    return forbid(table, "non_negative", column, F.col(column) < 0)
+    return forbid(table, "non_negative", column, f"`{column}` < 0")
 
 
 def no_future(table: str, column: str, as_of: datetime) -> Check:
-    return forbid(table, "no_future", column, F.col(column) > instant(as_of))
+    return forbid(table, "no_future", column, f"`{column}` > TIMESTAMP '{in_utc(as_of)}'")
 
 
-def in_range(table: str, column: str, low: float, high: float, only: Column | None = None) -> Check:
+def in_range(table: str, column: str, low: float, high: float, only: str = "true") -> Check:
     """Fails for values outside the bounds and for NaN, in the rows that meet ``only``."""
-    outside = ~F.col(column).between(low, high)
-    return forbid(table, "in_range", column, outside if only is None else outside & only)
+    outside = f"`{column}` NOT BETWEEN {low} AND {high}"
+    return forbid(table, "in_range", column, f"{outside} AND ({only})")
 
 
-def accepted_values(table: str, column: str, values: Sequence) -> Check:
+def accepted_values(table: str, column: str, values: Sequence[str | int | bool]) -> Check:
     """Fails once for every distinct value outside the list. Nulls pass."""
-    return Check(table, "accepted_values", column, "values", ~F.col(column).isin(*values), (column,))
+    outside = f"`{column}` NOT IN ({', '.join(map(_literal, values))})"
+    return Check(table, "accepted_values", column, "values", outside, (column,))
 
 
 def unique(table: str, column: str, within: Sequence[str] = ()) -> Check:
@@ -94,7 +94,7 @@ def relationships(
 
 def no_orphans(table: str, column: str, parent: str) -> Check:
     """Like ``relationships``, but a null fails too."""
-    return replace(relationships(table, column, parent), test="no_orphans", where=F.lit(True))
+    return replace(relationships(table, column, parent), test="no_orphans", where="true")
 
 
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -162,16 +162,20 @@ def _failing_groups(checks: Sequence[Check], tables: Mapping[str, DataFrame]) ->
 
 
 def _evidence(checks: Sequence[Check], name: str, rows: DataFrame) -> DataFrame:
-    def item(number: int, where: Column, by: Sequence[str], is_parent: bool) -> Column:
-        value = F.array(*[F.col(column).cast("string") for column in by]).cast("array<string>")
-        fields = {"check_no": F.lit(number), "value": value, "is_parent": F.lit(is_parent)}
-        return F.when(where, F.struct(*[field.alias(key) for key, field in fields.items()]))
-
-    numbered = list(enumerate(checks))
-    items = [item(no, c.where, c.by, False) for no, c in numbered if c.table == name]
-    items += [item(no, _filled(c.parent_by), c.parent_by, True) for no, c in numbered if c.parent == name]
+    def item(number: int, where: str, by: Sequence[str], is_parent: bool) -> str:
+        texts = ", ".join(f"string(`{column}`)" for column in by)
+        value = f"cast(array({texts}) AS array<string>)"
+        fields = f"{number} AS check_no, {value} AS value, {is_parent} AS is_parent"
+        return f"if({where}, struct({fields}), NULL)"
+
+    items = []
+    for number, check in enumerate(checks):
+        if check.table == name:
+            items.append(item(number, check.where, check.by, is_parent=False))
+        if check.parent == name:
+            items.append(item(number, _filled(check.parent_by), check.parent_by, is_parent=True))
     return (
-        rows.select(F.explode(F.array(*items)).alias("item"))
+        rows.selectExpr(f"explode(array({', '.join(items)})) AS item")
         .where(F.col("item").isNotNull())
         .select("item.*")
     )
@@ -191,5 +195,11 @@ def _declared(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataF
     return literal_rows(tables[checks[0].table].sparkSession, rows, _DECLARED)
 
 
-def _filled(columns: Sequence[str]) -> Column:
-    return reduce(and_, [F.col(name).isNotNull() for name in columns])
+def _filled(columns: Sequence[str]) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in columns)
+
+
+def _literal(value: str | int | bool) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)

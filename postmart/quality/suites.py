@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from postmart.operators.classes import IMAGE_CATEGORIES, NO_DETECTION
 from postmart.operators.staging import CHANNEL_TYPES
 from postmart.quality.checks import (
@@ -43,7 +41,7 @@ def model_tests(as_of: datetime) -> list[Check]:
         relationships("fct_messages", "channel_key", "dim_channels"),
         relationships("fct_messages", "date_key", "dim_dates"),
         no_orphans("fct_messages", "channel_key", "dim_channels"),
-        in_range("fct_image_detections", "confidence_score", 0, 1, only=F.col("has_detection")),
+        in_range("fct_image_detections", "confidence_score", 0, 1, only="has_detection"),
     ]
 
 
@@ -62,7 +60,7 @@ def detection_fact_tests() -> list[Check]:
 def source_tests(as_of: datetime) -> list[Check]:
     """Tests of the raw tables, where staging has not yet hidden the faults."""
     channel = ["channel_name"]
-    is_box = F.col("detected_class") != NO_DETECTION
+    is_box = f"detected_class <> '{NO_DETECTION}'"
     return [
         *_filled("raw_messages", "message_id", "channel_name", "message_date"),
         unique("raw_messages", "message_id", within=channel),

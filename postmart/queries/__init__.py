@@ -1,6 +1,6 @@
 """Every job and report as a function of ``(spark, data_dir)``, run on a snapshot of the inputs.
 
 A snapshot is a folder with one Parquet table per input; see ``snapshot.Snapshot``. Jobs write
-to a new warehouse in the shared scratch folder and never change the snapshot. The ``sql``
-folder states most results a second time, in plain DuckDB SQL, for the tests to compare with.
+to a new warehouse in the shared scratch folder and never change the snapshot. The ``.sql``
+files state most results a second time, in plain DuckDB SQL, for the tests to compare with.
 """

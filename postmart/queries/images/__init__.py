@@ -8,7 +8,7 @@ from postmart.plans import detections as jobs
 from postmart.queries.snapshot import AS_OF, Snapshot
 from postmart.sources.detection_csv import CSV_COLUMNS
 from postmart.sources.images import image_inventory
-from postmart.sources.table import new_label
+from postmart.storage.table import new_label
 
 
 def image_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

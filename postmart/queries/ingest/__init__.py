@@ -8,9 +8,9 @@ from postmart.operators.loading import MESSAGE_KEY, absent_records, load_account
 from postmart.plans import ingest as jobs
 from postmart.queries.snapshot import AS_OF, Snapshot
 from postmart.sources.lake import RECORD_COLUMNS, file_entries, only_records
-from postmart.sources.scratch import materialize
 from postmart.sources.summaries import run_totals
-from postmart.sources.table import new_label
+from postmart.storage.scratch import materialize
+from postmart.storage.table import new_label
 
 
 def shape_message_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from postmart.functions.times import instant
 from postmart.operators.dimensions import channel_dimension
 from postmart.plans import detections, incremental, marts
 from postmart.queries.snapshot import AS_OF, Snapshot
-from postmart.sources.scratch import literal_rows
+from postmart.storage.scratch import literal_rows
 
 # Incremental jobs treat the messages loaded in this last stretch as the new batch.
 LATEST_LOADS = timedelta(days=7)

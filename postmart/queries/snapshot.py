@@ -9,7 +9,7 @@ from postmart.operators.staging import clean_detections, clean_messages, stage_m
 from postmart.plans.marts import Models, rebuild_mart
 from postmart.plans.warehouse import Warehouse
 from postmart.sources.lake import Lake
-from postmart.sources.scratch import scratch_folder
+from postmart.storage.scratch import scratch_folder
 
 # The moment that jobs on a snapshot take as now.
 AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)

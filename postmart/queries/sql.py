@@ -1,19 +1,19 @@
 """The queries' results stated a second time, in DuckDB SQL over the snapshot's tables.
 
-Each file holds one SELECT, written for plainness and not for scale. A first line such as
-``-- uses: stg_messages, dim_channels`` names other files that it reads as tables.
+Each ``.sql`` file beside a query holds one SELECT, written for plainness and not for scale. A first
+line such as ``-- uses: stg_messages, dim_channels`` names other files that it reads as tables.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _USES = re.compile(r"-- uses: (.+)")
 
 
 def names() -> set[str]:
     """The names of all statements, helpers included."""
-    entries = (entry.name for entry in files(__name__).iterdir())
-    return {name.removesuffix(".sql") for name in entries if name.endswith(".sql")}
+    return set(_FILES)
 
 
 def statement(name: str) -> str:
@@ -21,7 +21,7 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+        text = _FILES[part].read_text(encoding="utf-8")
         uses = _USES.match(text)
         for used in uses[1].split(", ") if uses else ():
             if used not in parts:

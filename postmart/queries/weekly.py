@@ -9,7 +9,7 @@ from postmart.errors import RunStopped
 from postmart.operators.detectors import STAND_IN
 from postmart.plans.weekly import METRICS_SCHEMA, STAGES_SCHEMA, WeeklyRun
 from postmart.queries.snapshot import AS_OF, Snapshot
-from postmart.sources.scratch import literal_rows
+from postmart.storage.scratch import literal_rows
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ RANKING_SLICES = 4096
 # A 32-bit value is split into a band and a place within it, each with at most 2**16 values.
 _BAND_BITS = 16
 
+# More tasks than any stage has.
+_MAX_TASKS = 2**24
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the least ``order`` columns for each key."""
@@ -113,4 +116,6 @@ def next_row_id(stored: DataFrame) -> Column:
     Use it in the last step before a write, where a retried task can only renumber its own rows.
     """
     highest = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
-    return highest + 1 + F.monotonically_increasing_id()
+    # Ids interleave the tasks, so they grow with a task's rows and not by 2**33 for every task.
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    return highest + 1 + place_in_task * _MAX_TASKS + F.spark_partition_id()

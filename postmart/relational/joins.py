@@ -12,6 +12,9 @@ ROWS_PER_TASK = 1_000_000
 # than one part in this many of all rows, and is joined unsalted.
 MAX_HOT_KEYS = 10_000
 
+# The keys of a batch with up to this many rows may be broadcast.
+MAX_BATCH_KEYS = 250_000
+
 
 def planned_bytes(rows: DataFrame) -> int:
     """The optimizer's size of ``rows``: from file sizes for stored tables, and costing no job."""
@@ -64,12 +67,12 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     """``stored``, without the rows that cannot match ``batch`` if those are cheap to tell.
 
     An outer or anti join from a small batch to a huge table would shuffle the table. Passing
-    the table through here first reduces that to a scan. A large batch leaves it as it is.
+    the table through here first reduces that to a scan. The batch is counted before its keys
+    are broadcast, so it should be stored or cached. A large one leaves the table as it is.
     """
-    keys = batch.select(*key)
-    if not fits_broadcast(keys) or fits_broadcast(stored):
+    if fits_broadcast(stored) or batch.count() > MAX_BATCH_KEYS:
         return stored
-    return stored.join(F.broadcast(keys), list(key), "left_semi")
+    return stored.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
 
 
 def is_small_input(rows: DataFrame) -> bool:

@@ -9,8 +9,8 @@ from postmart.errors import UnknownChannel
 from postmart.functions.numbers import percentage
 from postmart.functions.times import day_of, day_of_week, instant, utc_clock, utc_day
 from postmart.operators.dimensions import CALENDAR_START, is_weekend
-from postmart.operators.grouping import exact_median, top_per_group
-from postmart.operators.joins import lookup
+from postmart.relational.grouping import exact_median, top_per_group
+from postmart.relational.joins import lookup
 from postmart.reports.parameters import ACTIVITY_DAYS, accepted_requests, of_channel
 
 # How many of a channel's newest messages one ingest run reads.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from postmart.functions.text import utf16_span
 from postmart.operators.engagement import READING_ORDER
-from postmart.operators.grouping import last_per_key
 from postmart.operators.ingest import with_channel
 from postmart.operators.loading import MESSAGE_KEY
+from postmart.relational.grouping import last_per_key
 
 # The network client's names for the kinds of span that are counted.
 ENTITY_TYPES = ("MessageEntityHashtag", "MessageEntityMention", "MessageEntityUrl")

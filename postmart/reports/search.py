@@ -1,19 +1,22 @@
 """Keyword search in message texts, for one query or for a batch of them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmart.functions.needles import ids_of_needles
 from postmart.functions.wildcards import fits_pattern, search_pattern
-from postmart.operators.grouping import top_per_group
-from postmart.operators.joins import lookup, spread
+from postmart.relational.grouping import top_per_group
+from postmart.relational.joins import lookup, spread
 from postmart.reports.parameters import QUERY_LENGTH, SEARCH_LIMIT, accepted_requests, of_channel
-from postmart.sources.scratch import literal_rows, materialize
+from postmart.storage.scratch import literal_rows, materialize
 
 # Matching uses the whole text; results show this much of it.
 PREVIEW_LENGTH = 500
 
-# Up to this many searches are each tried on every message. More are joined to the messages.
-MAX_INLINE_SEARCHES = 500
+# Up to this many searches are sent to every task. More are joined to the messages.
+MAX_INLINE_SEARCHES = 100_000
 
 
 def search_messages(
@@ -59,33 +62,32 @@ class SearchSet:
             F.col("channel_name").alias("only_in"),
             search_pattern("query_text").alias("pattern"),
         ).select("request_id", "only_in", "pattern.*")
-        self._inline = self.requests.count() <= max_inline
+        needles = self._searches.select("needle", "request_id").take(max_inline + 1)
+        self._ids_by_needle = _group_ids(needles) if len(needles) <= max_inline else None
 
     def matches(self, messages: DataFrame) -> DataFrame:
         """The messages, once for each search that they match, with its ``request_id``."""
         texts = spread(messages.where("has_text"), "row_id")
         texts = texts.withColumn("lowered", F.lower("message_text"))
-        found = self._try_each(texts) if self._inline else self._join_by_anchor(texts)
-        return found.select("request_id", *messages.columns)
-
-    def _try_each(self, texts: DataFrame) -> DataFrame:
-        searches = self._searches.agg(F.collect_list(F.struct("*"))).scalar()
-        fitting = F.filter("searches", _fits)
-        return texts.withColumn("searches", searches).withColumn(
-            "request_id", F.explode(fitting["request_id"])
-        )
-
-    def _join_by_anchor(self, texts: DataFrame) -> DataFrame:
-        """A message meets only the searches whose needle begins with characters that it holds."""
+        pair = self._pair_by_anchor if self._ids_by_needle is None else self._pair_by_needle
+        in_scope = F.isnull("only_in") | (F.col("only_in") == F.col("channel_name"))
+        fits = fits_pattern(F.col("lowered"), F.col("needle"), F.col("regex"))
+        return pair(texts).where(in_scope & fits).select("request_id", *messages.columns)
+
+    def _pair_by_needle(self, texts: DataFrame) -> DataFrame:
+        """Each message with the searches whose needle it contains."""
+        found = F.explode(ids_of_needles("lowered", self._ids_by_needle))
+        candidates = texts.withColumn("request_id", found)
+        return lookup(candidates, self._searches, ["request_id"], "inner", "row_id")
+
+    def _pair_by_anchor(self, texts: DataFrame) -> DataFrame:
+        """Each message with the searches whose needle begins with characters that it contains."""
         anchor = F.left("needle", F.when(F.length("needle") >= 3, 3).otherwise(1))
-        searches = self._searches.select(anchor.alias("anchor"), F.struct("*").alias("search"))
         grams = [F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{n}}})).")) for n in (1, 3)]
         anchors = F.array_distinct(F.concat(F.array(F.lit("")), *grams))
-        return (
-            lookup(texts.withColumn("anchor", F.explode(anchors)), searches, ["anchor"], "inner", "row_id")
-            .where(_fits(F.col("search")))
-            .withColumn("request_id", F.col("search.request_id"))
-        )
+        candidates = texts.withColumn("anchor", F.explode(anchors))
+        searches = self._searches.withColumn("anchor", anchor)
+        return lookup(candidates, searches, ["anchor"], "inner", "row_id")
 
 
 def answer_search_requests(searches: SearchSet, messages: DataFrame) -> DataFrame:
@@ -129,9 +131,11 @@ def summarise_matches(searches: SearchSet, matches: DataFrame) -> DataFrame:
     )
 
 
-def _fits(search: Column) -> Column:
-    in_scope = search["only_in"].isNull() | (search["only_in"] == F.col("channel_name"))
-    return in_scope & fits_pattern(F.col("lowered"), search["needle"], search["regex"])
+def _group_ids(needles: Iterable[tuple[str, int]]) -> dict[str, list[int]]:
+    ids: dict[str, list[int]] = {}
+    for needle, request_id in needles:
+        ids.setdefault(needle, []).append(request_id)
+    return ids
 
 
 def _preview() -> Column:

@@ -7,9 +7,9 @@ from postmart.functions.numbers import percentage, rounded_mean, rounded_ratio
 from postmart.functions.text import clean_label
 from postmart.operators.classes import IMAGE_CATEGORIES, NO_DETECTION
 from postmart.operators.detections import classify
-from postmart.operators.grouping import first_per_key, last_per_key
 from postmart.operators.loading import MESSAGE_KEY
-from postmart.sources.scratch import materialize
+from postmart.relational.grouping import first_per_key, last_per_key
+from postmart.storage.scratch import materialize
 
 # Confidence scores have four decimals, so they are whole numbers of this part of 1.
 _CONFIDENCE_STEPS = 10_000
@@ -82,6 +82,7 @@ def detection_summary(detection_facts: DataFrame) -> DataFrame:
         F.sum(steps).alias("steps"),
         F.count("view_count").alias("viewed_rows"),
         F.sum("view_count").alias("views"),
+        F.min("model_name").alias("model_name"),
     )
     # Whole numbers add up exactly as doubles. Only absurd confidences outgrow the decimal.
     total, scale = F.sum("steps"), F.sum("rows") * _CONFIDENCE_STEPS
@@ -92,6 +93,7 @@ def detection_summary(detection_facts: DataFrame) -> DataFrame:
             F.count("*").alias("image_count"),
             F.coalesce(mean_views, F.lit(0.0)).alias("avg_views"),
             F.coalesce(exact, total / scale).alias("avg_confidence"),
+            F.min("model_name").alias("model_name"),
         )
     )
     all_images = categories.agg(F.sum("image_count")).scalar()
@@ -102,7 +104,7 @@ def detection_summary(detection_facts: DataFrame) -> DataFrame:
         "avg_views",
         "avg_confidence",
         all_images.alias("total_images_processed"),
-        detection_facts.agg(F.min("model_name")).scalar().alias("model_used"),
+        categories.agg(F.min("model_name")).scalar().alias("model_used"),
     ).orderBy(F.desc("image_count"), "image_category")
 
 

@@ -1 +1 @@
-"""Reading and writing: the JSON lake, image folders, CSV exports and the stored tables."""
+"""The formats that come from outside: the JSON lake, run summaries, images and detection CSV."""

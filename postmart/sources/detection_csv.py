@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from postmart import schemas
 from postmart.functions.numbers import parse_double, parse_long
-from postmart.sources.folders import Folder, source_path
-from postmart.sources.table import Table
+from postmart.storage.folders import Folder, source_path
+from postmart.storage.table import Table
 
 CSV_COLUMNS = (
     "image_path",

@@ -6,6 +6,7 @@ lines sorted by channel, so that a busy day is written by many tasks and a quiet
 no file of its own. Ingest never rewrites a file.
 """
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from postmart import schemas
 from postmart.functions.paths import file_stem, parent_folder
 from postmart.functions.times import parse_iso
-from postmart.operators.joins import spread
-from postmart.sources.folders import Folder, as_text, read_files, source_path, watch_files
-from postmart.sources.scratch import literal_rows
+from postmart.relational.joins import spread
 from postmart.sources.strict_json import parse_document
-from postmart.sources.table import Table
+from postmart.storage.folders import Folder, as_text, read_files, source_path, watch_files
+from postmart.storage.scratch import literal_rows
+from postmart.storage.table import Table
 
 # Text fields are read as variants, because a string column would accept any JSON value.
 _RECORD_FIELDS = """
@@ -139,7 +140,8 @@ class Lake:
         """
 
         def wanted(day: Column, name: Column) -> Column:
-            on_day = F.lit(True) if days is None else day.isin(list(days))
+            listed = F.from_json(F.lit(json.dumps(list(days or ()))), "array<string>")
+            on_day = F.lit(True) if days is None else F.array_contains(listed, day)
             return on_day if channel is None else on_day & (name == channel)
 
         files = self.files().where(wanted(parent_folder("file_path"), file_stem("file_path")))

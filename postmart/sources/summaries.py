@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.functions.paths import file_name
-from postmart.operators.grouping import last_per_key
-from postmart.sources.folders import as_text, read_files
+from postmart.relational.grouping import last_per_key
 from postmart.sources.strict_json import parse_document
+from postmart.storage.folders import as_text, read_files
 
 # Summary files are named scrape_summary_<YYYYMMDD>_<HHMMSS>.json, so names sort by time.
 _PREFIX, _SUFFIX = "scrape_summary_", ".json"

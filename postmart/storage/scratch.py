@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postmart.errors import WarehouseError
 from postmart.schemas import column_names
-from postmart.sources.folders import Folder
+from postmart.storage.folders import Folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     return Folder(spark, shared).make_temporary("postmart")

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from postmart.errors import InvalidParameter, MissingInput
-from postmart.operators.grouping import last_per_key
-from postmart.operators.joins import is_small_input, spread
-from postmart.sources.folders import Folder
-from postmart.sources.scratch import literal_rows
+from postmart.relational.grouping import last_per_key
+from postmart.relational.joins import fits_broadcast, is_small_input, spread
+from postmart.storage.folders import Folder
+from postmart.storage.scratch import literal_rows
 
 UPSERTS_PER_COMPACTION = 16
 
@@ -47,6 +47,7 @@ class Table:
 
     Attributes:
         key: the columns by which ``upsert`` matches rows.
+        read_mostly: fold upserts in as soon as reading past them would take a shuffle.
         required: columns in which a null makes the whole write fail.
         partition_by: columns that become folders, so that one value can be read alone.
         sort_by: the order of rows within the files of a partitioned table.
@@ -58,6 +59,7 @@ class Table:
     path: str
     schema: str
     key: Sequence[str] = ()
+    read_mostly: bool = False
     required: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
@@ -119,7 +121,10 @@ class Table:
         if not self.key:
             raise InvalidParameter(f"{self.path} has no key to upsert by")
         self._write(rows, "upsert", label)
-        if sum(write.mode == "upsert" for write in self._live_writes()) >= UPSERTS_PER_COMPACTION:
+        upserts = [write for write in self._live_writes() if write.mode == "upsert"]
+        if len(upserts) >= UPSERTS_PER_COMPACTION or (
+            self.read_mostly and not fits_broadcast(self._scan(upserts).select(*self.key))
+        ):
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:

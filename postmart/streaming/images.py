@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from postmart.operators.detectors import Detector
-from postmart.operators.facts import detection_fact
+from postmart.operators.facts import detection_fact, messages_of
 from postmart.plans.detections import append_detections, store_scores, upsert_results
 from postmart.plans.warehouse import Warehouse
 from postmart.sources.images import image_inventory
@@ -39,7 +39,8 @@ def extend_detection_fact(detections: DataFrame, warehouse: Warehouse) -> DataSt
     """Append arriving detections to the fact, enriched from the marts as they stand."""
 
     def extend(batch: DataFrame, label: str) -> None:
-        rows = detection_fact(batch, warehouse.dim_channels.read(), warehouse.fct_messages.read())
+        messages = messages_of(batch, warehouse.fct_messages.read())
+        rows = detection_fact(batch, warehouse.dim_channels.read(), messages)
         warehouse.fct_image_detections.append(rows, label)
 
     return for_each_batch(detections, extend)

@@ -14,16 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postmart.operators.dimensions import channel_totals, describe_channels
 from postmart.operators.engagement import merge_reading_states, reading_states
-from postmart.operators.joins import narrow_to
 from postmart.operators.staging import clean_messages, rejected_messages, stage_messages
 from postmart.plans.ingest import load_entries
 from postmart.plans.warehouse import Warehouse
+from postmart.relational.joins import narrow_to
 from postmart.reports.activity import daily_activity
 from postmart.reports.search import SearchSet
 from postmart.reports.terms import merge_monthly_term_counts, monthly_term_counts
 from postmart.sources.lake import file_entries
-from postmart.sources.scratch import cached
-from postmart.sources.table import Table
+from postmart.storage.scratch import cached
+from postmart.storage.table import Table
 from postmart.streaming.runner import for_each_batch, upsert_updates
 
 

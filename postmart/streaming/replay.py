@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postmart.sources.folders import Folder
-from postmart.sources.scratch import scratch_folder
+from postmart.storage.folders import Folder
+from postmart.storage.scratch import scratch_folder
 from postmart.streaming.runner import drain, watch_parquet
 
 DELIVERIES = 3

@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postmart.sources.folders import WATCH_OPTIONS, Folder
-from postmart.sources.table import Table
+from postmart.storage.folders import WATCH_OPTIONS, Folder
+from postmart.storage.table import Table
 
 # Spark sets this on the thread of a running stream. It stays the same across restarts from
 # one checkpoint, so a stream begun afresh never takes an earlier one's batches for its own.

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from postmart.operators import grouping, joins
+from postmart.relational import grouping, joins
 from tests.support import frame, plan_of, rows_of
 
 

@@ -11,8 +11,8 @@ from postmart import schemas
 from postmart.operators.detectors import STAND_IN
 from postmart.operators.engagement import engagement_growth
 from postmart.queries.snapshot import AS_OF
-from postmart.sources.folders import watch_files
 from postmart.sources.lake import watch_lake_folder
+from postmart.storage.folders import watch_files
 from postmart.streaming import images, messages
 from postmart.streaming.replay import replay, replay_in_order
 from postmart.streaming.runner import drain, for_each_batch, watch_parquet

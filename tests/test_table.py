@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from postmart.errors import InvalidParameter, MissingInput, WarehouseError
-from postmart.sources import table as tables
-from postmart.sources.scratch import materialize, scratch_folder
-from postmart.sources.table import Table
+from postmart.storage import table as tables
+from postmart.storage.scratch import materialize, scratch_folder
+from postmart.storage.table import Table
 from tests.support import files_below, frame, plan_of, rows_of
 
 SCHEMA = "k int, v string"
