@@ -91,8 +91,8 @@ class Commands:
         return self._parquet(self.args.attempts, schemas.SCRAPE_ATTEMPTS)
 
     @_command(
-        *("--warehouse", "--lake", "--attempts", "--fetched"),
-        *("--images", "--detector", "--severity", "--run-id"),
+        "--warehouse", "--lake", "--attempts", "--fetched",
+        "--images", "--detector", "--severity", "--run-id",
     )
     def weekly(self):
         """Ingest, load, build and test the marts, score all images, build the detection fact."""
@@ -213,6 +213,11 @@ class Commands:
         """Total the stored summaries of ingest runs."""
         return run_totals(read_summary_folder(self.spark, self.args.logs))
 
+    @_command("--warehouse")
+    def unused_folders(self):
+        """List the folders of replaced and unfinished writes, for a retention job to clear."""
+        return "\n".join(self.warehouse.unused_folders())
+
     @_command("name", "data_dir")
     def query(self):
         """Run any job or report on a snapshot of the inputs, in a scratch warehouse."""
@@ -249,7 +254,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 for a refused parameter, missing input or failed gate."""
+    """Run one command. Exits with 1 for a refused parameter, missing input or failed gate."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postmart").setLevel(logging.INFO)

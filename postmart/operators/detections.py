@@ -27,7 +27,7 @@ def score_images(inventory: DataFrame, detector: Detector) -> DataFrame:
     costly and every action repeats it, so store the result before using it twice.
     """
     images = inventory.where(F.col("status") != "ignored").select(
-        *("file_path", "image_path", "channel_name", "message_id", "status"),
+        "file_path", "image_path", "channel_name", "message_id", "status",
         F.lit(detector.name).alias("model_name"),
         F.when(F.col("status") == "ok", F.col("content")).alias("content"),
     )

@@ -77,18 +77,16 @@ def extend_channel_dimension(dimension: DataFrame, batch: DataFrame, as_of: date
     return describe_channels(merged, as_of)
 
 
-def date_dimension(channels: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per day around the days with messages, without gaps.
-
-    The span is taken from the channel dimension, which spares a scan of the messages.
-    """
+def date_dimension(posted: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per day around the span of ``posted``'s ``message_date_day``, without gaps."""
     today = F.lit(day_of(as_of))
     calendar_end = F.date_sub(F.add_months(today, 12), 1)
     first = F.greatest(F.date_sub("first_post", DAYS_BEFORE_FIRST_POST), F.lit(CALENDAR_START))
     last = F.least(F.date_add("last_post", DAYS_AFTER_LAST_POST), calendar_end)
     days = (
-        channels.agg(
-            F.min("first_post_date").alias("first_post"), F.max("last_post_date").alias("last_post")
+        posted.agg(
+            F.min("message_date_day").alias("first_post"),
+            F.max("message_date_day").alias("last_post"),
         )
         .where(F.col("first_post").isNotNull() & (first <= last))
         .select(F.explode(F.sequence(first, last)).alias("full_date"))

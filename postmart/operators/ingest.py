@@ -114,7 +114,7 @@ def run_documents(
         F.ceil(F.count("*") / channels_per_document).alias("parts")
     )
     outcome = F.struct(
-        *("status", "reason", "total_messages", "total_images"),
+        "status", "reason", "total_messages", "total_images",
         F.col("error_count").alias("errors"),
         "dates_scraped",
     )

@@ -82,15 +82,24 @@ class Models(Mapping[str, DataFrame]):
         if name == "dim_channels":
             return channel_dimension(self[STAGING_VIEW], self.as_of)
         if name == "dim_dates":
-            return date_dimension(self["dim_channels"], self.as_of)
+            return date_dimension(self._posting_days(), self.as_of)
         if name == "fct_messages":
-            messages = clean_messages(self.warehouse.raw_messages.read(), self.as_of)
-            return message_fact(messages, self["dim_channels"])
+            return message_fact(self._messages(), self["dim_channels"])
         if name == "fct_image_detections":
             detections = self.warehouse.raw_detections.read()
             return detection_fact(detections, self["dim_channels"], self["fct_messages"])
         raise InvalidParameter(f"there is no mart {name!r}; choose from {', '.join(MARTS)}")
 
+    def _messages(self) -> DataFrame:
+        return clean_messages(self.warehouse.raw_messages.read(), self.as_of)
+
+    def _posting_days(self) -> DataFrame:
+        """Days that span all messages. A built channel dimension spares a scan for them."""
+        if not self.warehouse.dim_channels.exists():
+            return self._messages()
+        bounds = F.explode(F.array("first_post_date", "last_post_date"))
+        return self["dim_channels"].select(bounds.alias("message_date_day"))
+
 
 def create_staging_view(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Offer staging to SQL as the view ``stg_messages``, which follows this warehouse's loads."""

@@ -65,7 +65,10 @@ class Warehouse:
             "live/daily_activity", schemas.DAILY_ACTIVITY, key=["channel_name", "activity_date"]
         )
         self.monthly_terms = table(
-            "live/monthly_terms", schemas.MONTHLY_TERMS, key=["month_start_date", "term"]
+            "live/monthly_terms",
+            schemas.MONTHLY_TERMS,
+            key=["month_start_date", "term"],
+            partition_by=["month_start_date"],
         )
         self.latest_engagement = table(
             "live/latest_engagement", schemas.LATEST_ENGAGEMENT, key=MESSAGE_KEY
@@ -77,3 +80,8 @@ class Warehouse:
         self.load_log = table("logs/load_log", schemas.LOAD_LOG)
         self.bad_lake_files = table("logs/bad_lake_files", schemas.BAD_LAKE_FILES)
         self.csv_log = table("logs/csv_log", schemas.CSV_LOG)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table reads any more. The library never deletes them itself."""
+        tables = [member for member in vars(self).values() if isinstance(member, Table)]
+        return [folder for table in tables for folder in table.unused_folders()]

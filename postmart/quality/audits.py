@@ -72,7 +72,7 @@ def invalid_detections(detections: DataFrame) -> DataFrame:
         .select(
             "row_id",
             F.explode(problems).alias("problem"),
-            *("image_path", "detected_class", "confidence", "image_category"),
+            "image_path", "detected_class", "confidence", "image_category",
         )
         .where(F.col("problem").isNotNull())
     )

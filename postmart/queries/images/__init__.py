@@ -24,8 +24,8 @@ def detect_images(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot.empty_warehouse()
     jobs.detect_images(warehouse, snapshot["image_files"], STAND_IN, AS_OF)
     return operators.detection_rows(warehouse.image_scores.read()).select(
-        *("image_path", "channel_name", "message_id", "box_position"),
-        *("detected_class", "confidence", "image_category", "model_name"),
+        "image_path", "channel_name", "message_id", "box_position",
+        "detected_class", "confidence", "image_category", "model_name",
     )
 
 
@@ -41,8 +41,8 @@ def classify_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category of each image that the outside detector answered for."""
     results = Snapshot(spark, data_dir)["detector_results"].where("error_text is null")
     return operators.classify(results).select(
-        *("result_id", "image_path", "box_count", "classes"),
-        *("has_person", "has_product", "image_category"),
+        "result_id", "image_path", "box_count", "classes",
+        "has_person", "has_product", "image_category",
     )
 
 

@@ -11,6 +11,7 @@ SELECT
     found.*,
     list_contains(classes, 'person') AS has_person,
     list_has_any(classes, names) AS has_product,
-    ['other', 'lifestyle', 'product_display', 'promotional'][1 + has_person::INT + 2 * has_product::INT]
+    ['other', 'lifestyle', 'product_display', 'promotional'][
+        1 + has_person::INT + 2 * has_product::INT]
         AS image_category
 FROM found, product_classes

@@ -1,7 +1,8 @@
 -- uses: export_detection_rows
 WITH counted AS (
     SELECT
-        image_category, count(DISTINCT result_id) AS image_count, count(result_id) AS detection_rows,
+        image_category, count(DISTINCT result_id) AS image_count, count(result_id)
+            AS detection_rows,
         (SELECT count(DISTINCT result_id) FROM export_detection_rows) AS processed
     FROM (SELECT unnest(['promotional', 'product_display', 'lifestyle', 'other']) AS image_category)
     LEFT JOIN export_detection_rows USING (image_category)

@@ -21,6 +21,7 @@ SELECT
     coalesce(s.model_name, i.model_name) AS model_name,
     if(last_result_id IS NULL, detected_at, TIMESTAMPTZ '2025-07-01 00:00:00+00') AS detected_at,
     last_result_id,
-    CASE WHEN row_id IS NULL THEN 'inserted' WHEN last_result_id IS NULL THEN 'kept' ELSE 'updated' END
+    CASE WHEN row_id IS NULL THEN 'inserted' WHEN last_result_id IS NULL THEN 'kept'
+        ELSE 'updated' END
         AS change_kind
 FROM raw_detections s FULL JOIN incoming i USING (image_path, detected_class)

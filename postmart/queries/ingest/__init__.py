@@ -30,8 +30,8 @@ def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = snapshot.lake()
     jobs.ingest_messages(lake, snapshot["fetched_messages"])
     return lake.records().select(
-        *("lake_day", "channel_name", "message_id", "message_date", "message_text"),
-        *("views", "forwards", "has_photo", "scraped_at"),
+        "lake_day", "channel_name", "message_id", "message_date", "message_text",
+        "views", "forwards", "has_photo", "scraped_at",
         (F.col("origin") == "fetched").alias("is_new"),
     )
 
@@ -55,8 +55,8 @@ def daily_ingest_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts, fetched = snapshot["scrape_attempts"], snapshot["fetched_messages"]
     jobs.run_daily(warehouse, snapshot.lake(), attempts, fetched, AS_OF, label)
     return warehouse.raw_messages.rows_of(label).select(
-        *("message_id", "channel_name", "message_date", "message_text", "views", "forwards"),
-        *("has_photo", "image_local_path", "scraped_at", "origin"),
+        "message_id", "channel_name", "message_date", "message_text", "views", "forwards",
+        "has_photo", "image_local_path", "scraped_at", "origin",
     )
 
 

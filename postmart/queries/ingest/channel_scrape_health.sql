@@ -2,7 +2,8 @@
 WITH tried AS (
     SELECT *, error_reason IS NULL AS ok,
         count(*) FILTER (error_reason IS NULL)
-            OVER (PARTITION BY channel_name ORDER BY started_at DESC, attempt_id DESC) AS successes_since
+            OVER (PARTITION BY channel_name ORDER BY started_at DESC, attempt_id DESC)
+                AS successes_since
     FROM scrape_attempts JOIN handle_channels USING (channel_handle)
 ), seen AS (
     SELECT channel_name, count(DISTINCT message_id) AS messages

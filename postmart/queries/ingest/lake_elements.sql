@@ -10,7 +10,8 @@ WITH arrays AS (
     FROM arrays
 ), timed AS (
     SELECT *, [
-        CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+        CASE WHEN regexp_full_match(t,
+            '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
             THEN try_cast(if(regexp_matches(t[20:], '[Z+-]'), t, t || 'Z') AS TIMESTAMPTZ)
         END
         FOR t IN [e ->> 'date', e ->> '_scraped_at']

@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT *, string_split(file_path, '/')[-1] AS name, try(json_type(content)) IS NOT DISTINCT FROM 'OBJECT' AS readable
+    SELECT *, string_split(file_path, '/')[-1] AS name, try(json_type(content)) IS NOT DISTINCT
+        FROM 'OBJECT' AS readable
     FROM summary_files
     WHERE starts_with(name, 'scrape_summary_') AND ends_with(name, '.json')
 ), entries AS (

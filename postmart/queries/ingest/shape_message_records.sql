@@ -1,7 +1,8 @@
 -- uses: readings
 SELECT
     fetch_id, attempt_id, lake_day, channel_name, message_id,
-    replace(strftime(timezone('UTC', message_date), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS date,
+    replace(strftime(timezone('UTC', message_date), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '')
+        AS date,
     coalesce(message_text, '') AS text,
     views, forwards, reply_to_msg_id, from_id,
     {

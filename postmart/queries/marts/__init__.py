@@ -16,8 +16,8 @@ from postmart.storage.scratch import literal_rows
 LATEST_LOADS = timedelta(days=7)
 
 CHANNEL_STATISTICS = (
-    *("channel_key", "channel_name", "channel_type", "first_post_date", "last_post_date"),
-    *("total_posts", "avg_views", "avg_forwards", "total_images", "total_text_posts"),
+    "channel_key", "channel_name", "channel_type", "first_post_date", "last_post_date",
+    "total_posts", "avg_views", "avg_forwards", "total_images", "total_text_posts",
 )
 
 
@@ -34,7 +34,7 @@ def dim_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the calendar dimension and return it."""
-    return Snapshot(spark, data_dir).warehouse("dim_channels", "dim_dates").dim_dates.read()
+    return Snapshot(spark, data_dir).warehouse("dim_dates").dim_dates.read()
 
 
 def fct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,8 @@ def rebuild_detection_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     detections.load_csv(warehouse, snapshot["detection_csv_lines"], AS_OF)
     marts.rebuild_mart(warehouse, "fct_image_detections", AS_OF)
     return warehouse.fct_image_detections.read().select(
-        *("detection_key", "message_id", "channel_key", "date_key", "image_path"),
-        *("detected_class", "confidence_score", "image_category", "object_group", "view_count"),
+        "detection_key", "message_id", "channel_key", "date_key", "image_path",
+        "detected_class", "confidence_score", "image_category", "object_group", "view_count",
     )
 
 

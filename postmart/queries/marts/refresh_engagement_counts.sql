@@ -1,7 +1,9 @@
 -- uses: readings
 WITH latest AS (
     FROM readings WHERE views >= 0
-    QUALIFY row_number() OVER (PARTITION BY channel_name, message_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY channel_name, message_id ORDER BY fetched_at DESC, fetch_id DESC
+    ) = 1
 )
 SELECT
     row_id, l.channel_name, l.message_id, r.views AS old_views, l.views AS new_views,

@@ -1,7 +1,9 @@
 -- uses: lake_records
 WITH lake AS (
     FROM lake_records WHERE message_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY channel_name, message_id ORDER BY file_path, record_position) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY channel_name, message_id ORDER BY file_path, record_position
+    ) = 1
 ), raw AS (
     FROM raw_messages WHERE message_id IS NOT NULL AND channel_name IS NOT NULL
     QUALIFY row_id = min(row_id) OVER (PARTITION BY channel_name, message_id)

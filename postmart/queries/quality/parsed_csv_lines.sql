@@ -1,7 +1,8 @@
 -- CSV lines with their fields and a verdict.
 WITH cut AS (
     SELECT *,
-        regexp_full_match(line_text || ',', '(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*)?,)*') AS closed,
+        regexp_full_match(line_text || ',', '(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*)?,)*')
+            AS closed,
         [
             if(
                 starts_with(field, '"'),

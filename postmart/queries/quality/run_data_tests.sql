@@ -11,10 +11,12 @@ WITH counted(model_name, tests) AS (
         'not_null forward_count': count(*) - count(forward_count),
         'not_null has_image': count(*) - count(has_image),
         'not_null channel_type': count(*) - count(channel_type),
-        'accepted_values has_image': count(DISTINCT has_image) FILTER (has_image NOT IN (true, false)),
+        'accepted_values has_image': count(DISTINCT has_image)
+            FILTER (has_image NOT IN (true, false)),
         'accepted_values channel_type': count(DISTINCT channel_type)
             FILTER (channel_type NOT IN ('Pharmaceutical', 'Cosmetics', 'Medical')),
-        'no_future message_date': count(*) FILTER (message_date > TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+        'no_future message_date': count(*)
+            FILTER (message_date > TIMESTAMPTZ '2025-07-01 00:00:00+00'),
         'non_negative view_count': count(*) FILTER (view_count < 0)
     } FROM stg_messages
     UNION ALL

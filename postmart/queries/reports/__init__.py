@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postmart.operators.mentions import mention_rank
 from postmart.operators.threads import thread_engagement, thread_members
 from postmart.queries.snapshot import AS_OF, Snapshot
-from postmart.reports import activity, search, terms, visual
+from postmart.reports import activity, prices, search, terms, visual
 from postmart.reports.entities import entity_counts
 
 SEARCHED_WORD = "cream"
@@ -87,6 +87,11 @@ def terms_by_image_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.terms_by_category(snapshot.messages(), snapshot.detections())
 
 
+def product_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price of each offered product varies between posts and channels."""
+    return prices.price_ranges(Snapshot(spark, data_dir).messages())
+
+
 def entity_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each hashtag, mention and link is marked in the fetched messages."""
     return entity_counts(Snapshot(spark, data_dir)["fetched_messages"])

@@ -5,7 +5,9 @@ WITH latest AS (
         channel_name, message_id, entities,
         regexp_replace(message_text, '[\x{10000}-\x{10FFFF}]', '\0' || chr(65535), 'g') AS units
     FROM readings
-    QUALIFY row_number() OVER (PARTITION BY channel_name, message_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY channel_name, message_id ORDER BY fetched_at DESC, fetch_id DESC
+    ) = 1
 ), spans AS (
     SELECT *, e.offset::BIGINT + 1 AS first_unit, first_unit + e.length AS next_unit
     FROM (SELECT *, unnest(entities) AS e FROM latest)

@@ -3,7 +3,8 @@ WITH categories AS (
     SELECT
         image_category,
         count(DISTINCT image_path) AS image_count,
-        (20 * sum(view_count) + count(view_count)) // nullif(2 * count(view_count), 0) / 10 AS views,
+        (20 * sum(view_count) + count(view_count)) // nullif(2 * count(view_count), 0) / 10
+            AS views,
         (sum(round(confidence_score * 10000)::HUGEINT) + 5 * count(*)) // (10 * count(*)) / 1000
             AS avg_confidence,
         (sum(count(DISTINCT image_path)) OVER ())::BIGINT AS total

@@ -1,12 +1,14 @@
 -- uses: term_occurrences, usable_detections
 WITH members AS (
-    SELECT image_category, m.row_id, count(*) OVER (PARTITION BY image_category) AS category_messages
+    SELECT image_category, m.row_id, count(*) OVER (PARTITION BY image_category)
+        AS category_messages
     FROM valid_messages m JOIN usable_detections USING (channel_name, message_id)
     GROUP BY image_category, m.row_id
 )
 SELECT
     image_category,
-    (row_number() OVER (PARTITION BY image_category ORDER BY count(DISTINCT row_id) DESC, term))::INT
+    (row_number() OVER (PARTITION BY image_category ORDER BY count(DISTINCT row_id) DESC,
+        term))::INT
         AS term_rank,
     term,
     count(DISTINCT row_id) AS message_count,

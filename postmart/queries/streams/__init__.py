@@ -30,8 +30,8 @@ def stream_load_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         order=["modified_at", "file_path"],
     )
     return warehouse.raw_messages.history().select(
-        *("file_path", "record_position", "message_id", "channel_name", "message_date"),
-        *("message_text", "views", "forwards", "has_photo"),
+        "file_path", "record_position", "message_id", "channel_name", "message_date",
+        "message_text", "views", "forwards", "has_photo",
     )
 
 
@@ -116,8 +116,8 @@ def stream_detection_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         split_by="row_id",
     )
     return warehouse.fct_image_detections.read().select(
-        *("row_id", "detection_key", "message_id", "channel_key", "date_key", "detected_class"),
-        *("confidence_score", "image_category", "object_group", "view_count", "channel_type"),
+        "row_id", "detection_key", "message_id", "channel_key", "date_key", "detected_class",
+        "confidence_score", "image_category", "object_group", "view_count", "channel_type",
     )
 
 

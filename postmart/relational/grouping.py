@@ -37,6 +37,20 @@ def _one_per_key(
     return rows.groupBy(*key).agg(chosen).select(*key, "_chosen.*").select(*rows.columns)
 
 
+def top_rows(rows: DataFrame, least: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
+    """The ``limit`` rows with the least values of ``least``, in order, numbered from 1 in ``rank``.
+
+    Each task keeps its own best rows, and only those are merged.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct(F.struct(*least), F.struct("*").alias("row"))))
+    return (
+        rows.orderBy(*least)
+        .limit(limit)
+        .select(F.posexplode(ordered["row"]).alias("place", "row"))
+        .select((F.col("place") + 1).alias(rank), "row.*")
+    )
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[str],

@@ -64,11 +64,11 @@ def channel_activity(
         channels.withColumn("copies", F.count("*").over(same_key))
         .join(periods, "channel_key", "left")
         .select(
-            *("channel_name", "channel_type", "total_posts"),
+            "channel_name", "channel_type", "total_posts",
             F.coalesce(F.col("all_total_views") * F.col("copies"), F.lit(0)).alias("total_views"),
             F.round("avg_views", 1).cast("double").alias("avg_views_per_post"),
             F.round("avg_forwards", 1).cast("double").alias("avg_forwards_per_post"),
-            *("first_post_date", "last_post_date"),
+            "first_post_date", "last_post_date",
             percentage(F.col("all_image_count"), F.col("all_message_count")).alias(
                 "image_rate_pct"
             ),
@@ -178,9 +178,9 @@ def newest_messages(messages: DataFrame, limit: int = INGEST_WINDOW) -> DataFram
     """Each channel's newest messages: the window that one ingest run covers."""
     shown = ("row_id", "message_id", "message_date", "view_count")
     newest_first = [F.desc("message_date"), F.desc("message_id"), F.desc("row_id")]
-    return top_per_group(
-        messages.select("channel_name", *shown), ["channel_name"], newest_first, limit, "recency_rank"
-    ).select("channel_name", "recency_rank", *shown)
+    posts = messages.select("channel_name", *shown)
+    newest = top_per_group(posts, ["channel_name"], newest_first, limit, "recency_rank")
+    return newest.select("channel_name", "recency_rank", *shown)
 
 
 def _daily_figures() -> list[Column]:

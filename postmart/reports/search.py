@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postmart.functions.needles import ids_of_needles
 from postmart.functions.wildcards import fits_pattern, search_pattern
-from postmart.relational.grouping import top_per_group
+from postmart.relational.grouping import top_per_group, top_rows
 from postmart.relational.joins import lookup, spread
 from postmart.reports.parameters import QUERY_LENGTH, SEARCH_LIMIT, accepted_requests, of_channel
 from postmart.storage.scratch import literal_rows, materialize
@@ -18,6 +18,15 @@ PREVIEW_LENGTH = 500
 # Up to this many searches are sent to every task. More are joined to the messages.
 MAX_INLINE_SEARCHES = 100_000
 
+_SHOWN = (
+    "message_id", "channel_name", "message_date", "message_text", "view_count", "forward_count",
+    "has_image", "channel_type",
+)
+_TIE_BREAKS = (
+    "channel_name", "message_id", "message_date", "channel_type", "forward_count", "has_image",
+    "message_text",
+)
+
 
 def search_messages(
     facts: DataFrame,
@@ -37,19 +46,12 @@ def search_messages(
 
     fits = fits_pattern(F.lower("message_text"), F.lit(needle), F.lit(regex).cast("string"))
     names = of_channel(channels, channel).select("channel_key", "channel_name", "channel_type")
-    matches = lookup(facts.where(F.col("has_text") & fits), names, ["channel_key"], "inner", "message_id")
-    shown = matches.select(
-        *("message_id", "channel_name", "message_date"),
-        _preview(),
-        *("view_count", "forward_count", "has_image", "channel_type"),
+    found = facts.where(F.col("has_text") & fits).withColumn("message_text", _preview())
+    matches = materialize(
+        lookup(found, names, ["channel_key"], "inner", spread_by="message_id").select(*_SHOWN)
     )
-    order = [
-        F.desc("view_count"),
-        *("channel_name", "message_id", "message_date", "channel_type"),
-        *("forward_count", "has_image", "message_text"),
-    ]
-    best = top_per_group(shown, [], order, limit, "match_rank", total="total_results")
-    return best.select("match_rank", *shown.columns, "total_results").orderBy("match_rank")
+    best = top_rows(matches, [-F.col("view_count"), *_TIE_BREAKS], limit, "match_rank")
+    return best.withColumn("total_results", matches.agg(F.count("*")).scalar())
 
 
 class SearchSet:
@@ -109,7 +111,7 @@ def answer_search_requests(searches: SearchSet, messages: DataFrame) -> DataFram
         .select("request_id", "match_rank", "row_id", "total_results")
     )
     return messages.join(shown, "row_id").select(
-        *("request_id", "match_rank", "row_id", "channel_name", "message_id", "view_count"),
+        "request_id", "match_rank", "row_id", "channel_name", "message_id", "view_count",
         _preview(),
         "total_results",
     )

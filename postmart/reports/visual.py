@@ -120,7 +120,8 @@ def views_by_content(messages: DataFrame, detections: DataFrame) -> DataFrame:
     pictured = (
         posts.where("has_image")
         .join(verdicts, key, "left")
-        .select(*posts.columns, F.coalesce("image_category", F.lit("unscored")).alias("content_kind"))
+        .withColumn("content_kind", F.coalesce("image_category", F.lit("unscored")))
+        .drop("row_id", "image_category")
     )
     plain = posts.where(~F.col("has_image")).withColumn("content_kind", F.lit("no_image"))
     plain_views = F.max(F.when(F.col("content_kind") == "no_image", F.col("avg_views")))

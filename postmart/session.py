@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep their counts without a time limit, so those belong on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Image bytes reach the detector in batches bounded by size, not only by row count.
     "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     # Of a repeated name in a JSON object the last one stands.

@@ -79,7 +79,7 @@ def file_entries(files: DataFrame, by_arrival: bool = False, nested: bool = Fals
         )
         .select("*", F.posexplode_outer(F.when(sound, records)).alias("record_position", "record"))
         .select(
-            *("file_path", "record_position", "lake_day", "channel_name", "status", "record.*"),
+            "file_path", "record_position", "lake_day", "channel_name", "status", "record.*",
             F.lit("lake").alias("origin"),
             order.alias("load_order"),
         )
@@ -133,7 +133,7 @@ class Lake:
     def entries(
         self, days: Collection[str] | None = None, channel: str | None = None, nested: bool = False
     ) -> DataFrame:
-        """``file_entries`` of the whole lake, or of some days or a channel without parsing the rest.
+        """``file_entries`` of the whole lake, or of some days or a channel, parsing only those.
 
         ``origin`` is lake for delivered records and fetched for ingested ones. ``load_order``
         puts the former first, by path and position, and the latter in the order of fetching.
@@ -160,8 +160,8 @@ class Lake:
 def _ingested_entries(stored: DataFrame) -> DataFrame:
     order = _load_order(F.col("write"), F.col("attempt_id"), F.lit(""), F.col("fetch_id"))
     return stored.select(
-        *("lake_day", "channel_name", "message_id", "text", "views", "forwards"),
-        *("reply_to_msg_id", "from_id", "media", "entities"),
+        "lake_day", "channel_name", "message_id", "text", "views", "forwards",
+        "reply_to_msg_id", "from_id", "media", "entities",
         parse_iso(F.col("date")).alias("message_date"),
         F.col("_raw_channel").alias("raw_channel"),
         parse_iso(F.col("_scraped_at")).alias("scraped_at"),

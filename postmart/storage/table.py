@@ -125,7 +125,11 @@ class Table:
         if len(upserts) >= UPSERTS_PER_COMPACTION or (
             self.read_mostly and not fits_broadcast(self._scan(upserts).select(*self.key))
         ):
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one write, after which all earlier ones are unused."""
+        self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes, which a retention policy may clear away."""

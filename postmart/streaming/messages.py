@@ -5,7 +5,7 @@ grows with the vocabulary or with the messages is merged into its table batch by
 so that no executor has to hold it.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,6 @@ from postmart.reports.search import SearchSet
 from postmart.reports.terms import merge_monthly_term_counts, monthly_term_counts
 from postmart.sources.lake import file_entries
 from postmart.storage.scratch import cached
-from postmart.storage.table import Table
 from postmart.streaming.runner import for_each_batch, upsert_updates
 
 
@@ -63,10 +62,14 @@ def track_channels(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Dat
 
 def track_terms(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
     """Keep ``monthly_terms`` current, so that term reports need not read the texts again."""
+    table = warehouse.monthly_terms
 
     def count(batch: DataFrame, label: str) -> None:
         with cached(monthly_term_counts(clean_messages(batch, as_of))) as counts:
-            _merge_into(warehouse.monthly_terms, counts, merge_monthly_term_counts, label)
+            # Only the batch's months are read back. The calendar bounds their number.
+            months = counts.agg(F.collect_set("month_start_date")).first()[0]
+            stored = table.read().where(F.col("month_start_date").isin(months))
+            table.upsert(merge_monthly_term_counts(_with_stored(counts, stored, table.key)), label)
 
     return for_each_batch(raw, count)
 
@@ -89,20 +92,19 @@ def track_engagement(fetched: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     again changes nothing, however late. It is written last: if the stream stops before, the
     replayed batch finds the same readings to be new.
     """
+    table = warehouse.latest_engagement
 
     def merge(batch: DataFrame, label: str) -> None:
         seen = narrow_to(warehouse.seen_readings.read(), batch, ["fetch_id"])
         with cached(reading_states(batch).join(seen, "fetch_id", "left_anti")) as readings:
             states = readings.drop("fetch_id")
-            _merge_into(warehouse.latest_engagement, states, merge_reading_states, label)
+            stored = narrow_to(table.read(), states, table.key)
+            table.upsert(merge_reading_states(_with_stored(states, stored, table.key)), label)
             warehouse.seen_readings.append(readings, label)
 
     return for_each_batch(fetched, merge)
 
 
-def _merge_into(
-    table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str
-) -> None:
-    """Combine a batch's partial results with the stored rows of their keys, and store those."""
-    touched = table.read().join(partial.select(*table.key), list(table.key), "left_semi")
-    table.upsert(merge(partial.unionByName(touched)), label)
+def _with_stored(partial: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A batch's partial results together with the stored rows of their keys."""
+    return partial.unionByName(stored.join(partial.select(*key), list(key), "left_semi"))

@@ -61,6 +61,7 @@ def channel_types():
 
 def raw_messages():
     glow = "glow-up_9lane"
+    scripts = "crème CRÈME cre\u0300me ሰላምታ \u212aelvin \u0660\u0664\u0665\u0664 STRAßE"
     rows = [
         message(1, text="Cream CREAM cream, with 500mg @vet @Pharma @new-shop", has_photo=True),
         message(1, "Pharma", "a second spelling", views=11, has_photo=True, scraped_at=JUNE),
@@ -73,13 +74,15 @@ def raw_messages():
         message(8, text="older still", message_date=at("1969-12-31 23:59:59.5")),
         message(9, text="clock change", message_date=at("2025-03-09 02:30"), views=INT_MAX),
         message(10, text="x" * 499 + "💊 cream", views=INT_MAX, scraped_at=at("2025-06-30")),
-        message(LONG_MAX, glow, "crème CRÈME cre\u0300me ሰላምታ \u212aelvin ٠٤٥٤ STRAßE", views=70_000),
+        message(LONG_MAX, glow, scripts, views=70_000),
         message(-LONG_MAX - 1, glow, "100% off\nfoo_bar fooXbar o\nb a\\b mg/ml 💊x💊", views=1),
         message(1, glow, "that this abc @vet @vet ends with 50%", has_photo=True, views=3),
         message(1, "vet", "only photos @pharma", has_photo=True, loaded_at=at("2025-06-30")),
         message(1, "quiet", "long ago", message_date=at("2024-01-01"), views=0),
         message(2, "quiet", "long ago again", message_date=at("2024-01-15"), has_photo=True),
         message(3, "quiet", "long long long", message_date=at("2024-01-22"), views=0),
+        message(2, glow, "Gel 5ml, price 30.\r\n GEL 5ml , PRICE 010 birr\nGel, price 1,200"),
+        message(3, glow, "gel 5ml, price 10\nGel, price 9999999999\nNew: Gel, price 7"),
         message(None),
         message(None, None, message_date=None, views=-1, loaded_at=None),
         message(20, "   ", message_date=at("2025-07-01 00:00:01.999999")),
@@ -131,7 +134,7 @@ def fetched_messages():
         reading(2, 51, "\u00a0@pharma\u2003\x1f", None, entities=spans, media_type="Poll"),
         reading(2, 52, message_date=None, media_type=PHOTO, download_ok=True),
         reading(2, 53, message_date=at("2030-01-01 00:00:00.000100"), entities=[]),
-        reading(2, 54, message_date=at("2025-03-09 02:30:00.5"), media_type=PHOTO, download_ok=True),
+        reading(2, 54, message_date=at("2025-03-09 02:30"), media_type=PHOTO, download_ok=True),
         reading(4, 50, message_date=at("2025-06-11"), views=-1, fetched_at=JUNE),
         reading(4, 2, views=0, forwards=None),
         reading(4, 10, views=5),
@@ -283,7 +286,8 @@ def raw_detections():
 
 def report_requests():
     def request(report, channel=None, query=None, limit=None, days=None):
-        return dict(report=report, channel=channel, query_text=query, row_limit=limit, day_count=days)
+        parameters = dict(channel=channel, query_text=query, row_limit=limit, day_count=days)
+        return {"report": report, **parameters}
 
     queries = ["CREAM", "cream", "o_b", "0\\% o", "50\\", "a\\\\b", "mg\\/ml", "💊_💊", "crème", "%%"]
     queries += ["__", "l%g%a_a", "  ", "(.", "x" * 100, "x" * 101, "💊", "", None]

@@ -45,9 +45,8 @@ def stored(warehouse, *columns):
 def test_categories(results):
     shown = [[], ["person"], ["cup"], ["tie", "person", "tie"], ["car"], ["Person"]]
     answers = results(*[result("1.jpg", [(name, 0.25) for name in names]) for names in shown])
-    assert [category for _, category in rows_of(classify(answers), "result_id", "image_category")] == [
-        *("other", "lifestyle", "product_display", "promotional", "other", "other")
-    ]
+    expected = ["other", "lifestyle", "product_display", "promotional", "other", "other"]
+    assert rows_of(classify(answers), "result_id", "image_category") == list(enumerate(expected, 1))
 
 
 def test_a_missing_image_folder_is_an_error_and_an_empty_one_gives_no_rows(warehouse, tmp_path):

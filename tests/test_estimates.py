@@ -41,7 +41,8 @@ def test_term_reach(messages):
         .groupBy("term")
         .agg(F.count("*"), F.count_distinct("channel_name"), F.count_distinct("message_id"))
     )
-    pairs = list(zip(rows_of(estimates.term_reach_estimates(messages)), rows_of(exact), strict=True))
+    estimated = estimates.term_reach_estimates(messages)
+    pairs = list(zip(rows_of(estimated), rows_of(exact), strict=True))
     assert max(truth[3] for _, truth in pairs) > 2**estimates.TERM_SKETCH_BITS
     for found, truth in pairs:
         assert found[:2] == truth[:2]
@@ -53,7 +54,8 @@ def test_view_quantiles(messages):
     for row in estimates.view_quantiles(few).collect():
         group = few.where(f"channel_name = '{row.channel_name}' and has_image = {row.has_image}")
         views = rows_of(group, "view_count")
-        assert (row.message_count, row.min_views, row.max_views) == (len(views), views[0], views[-1])
+        assert row.message_count == len(views)
+        assert (row.min_views, row.max_views) == (views[0], views[-1])
         for level, value in ((0.5, row.views_p50), (0.9, row.views_p90), (0.99, row.views_p99)):
             low = max(math.floor((level - 0.01) * len(views)), 1)
             assert value in views[low - 1 : math.ceil((level + 0.01) * len(views))]

@@ -62,7 +62,8 @@ def test_path_parts(check):
 
 
 def test_surrogate_keys_tell_null_from_empty(apply):
-    keys = apply(lambda *_: surrogate_key("c0", "c1"), ["int", "string"], [(1, "é"), (1, ""), (1, None)])
+    parts = [(1, "é"), (1, ""), (1, None)]
+    keys = apply(lambda *_: surrogate_key("c0", "c1"), ["int", "string"], parts)
     assert keys[0] == hashlib.md5("1-é".encode()).hexdigest()
     assert len(set(keys)) == 3
 
@@ -70,7 +71,8 @@ def test_surrogate_keys_tell_null_from_empty(apply):
 def test_iso_times_are_parsed_strictly(check):
     noon = at("2025-06-01 12:00")
     valid = ["2025-06-01T12:00:00", "2025-06-01 12:00:00Z", "2025-06-01T15:00:00+03:00"]
-    valid += ["2025-06-01T12:00", "20250601T120000Z", "2025-06-01T04:00-08", "2025-06-01T15:00+0300"]
+    valid += ["2025-06-01T12:00", "20250601T120000Z"]
+    valid += ["2025-06-01T04:00-08", "2025-06-01T15:00+0300"]
     invalid = ["2025-06-01", "2025", "now", "", "2025-06-01T25:00:00", "2025-06-01T12:00:00Z\n"]
     invalid += ["2025-6-1T12:00:00", "2025-06-01T12:00:00 UTC", None]
     fractions = {f"2025-06-01T12:00:00{mark}05": at("2025-06-01 12:00:00.05") for mark in ".,"}

@@ -18,7 +18,8 @@ from tests.support import at, files_below, frame, rows_of, write_files
 
 
 def records(*ids, text="stored"):
-    return json.dumps([{"message_id": n, "date": "2025-06-10T12:00:00Z", "text": text} for n in ids])
+    shared = {"date": "2025-06-10T12:00:00Z", "text": text}
+    return json.dumps([{"message_id": number, **shared} for number in ids])
 
 
 @pytest.fixture

@@ -52,7 +52,8 @@ def test_image_categories_beat_the_commonest_one_without_seeing_test_labels(spar
     found = predicted.collect()
     trained = Counter(row.known_category for row in found if row.split == "train")
     held_out = [row for row in found if row.split == "test"]
-    baseline = statistics.mean(row.known_category == max(trained, key=trained.get) for row in held_out)
+    commonest = max(trained, key=trained.get)
+    baseline = statistics.mean(row.known_category == commonest for row in held_out)
     accuracy = statistics.mean(row.known_category == row.predicted_category for row in held_out)
     assert accuracy > baseline + 0.15
 
@@ -75,7 +76,7 @@ def test_views_beat_the_median_without_seeing_later_counters(spark, sample):
     assert error < 0.6 * baseline
 
     counters = ("views", "view_count", "forwards", "forward_count")
-    spoilt = messages.withColumns({name: F.col(name) * (~is_later).cast("int") for name in counters})
+    spoilt = messages.withColumns({c: F.when(is_later, 0).otherwise(F.col(c)) for c in counters})
     shown = ("row_id", "predicted_views")
     assert rows_of(predict_views(spoilt, PREDICT_FROM), *shown) == rows_of(found, *shown)
 

@@ -127,5 +127,6 @@ def test_refreshing_counters_keeps_all_rows_and_a_second_run_changes_nothing(odd
     stored = warehouse.raw_messages.read()
     others = odd["raw_messages"].drop("views", "forwards")
     assert rows_of(stored, *others.columns) == rows_of(others)
-    assert set() < set(rows_of(changed, "row_id", "views")) < set(rows_of(stored, "row_id", "views"))
+    new_views = set(rows_of(changed, "row_id", "views"))
+    assert new_views and new_views < set(rows_of(stored, "row_id", "views"))
     assert incremental.refresh_engagement(warehouse, odd["fetched_messages"]).isEmpty()

@@ -15,7 +15,8 @@ def snapshot(request, spark, wary_spark):
     kind = request.param
     folder = data_dir("sf0.001") if kind == "sample" else request.getfixturevalue(f"{kind}_dir")
     session = wary_spark if kind == "odd" else spark
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(name):
         return QUERIES[name](session, folder).toArrow()

@@ -125,8 +125,8 @@ def test_lake_files_are_loaded_as_they_land(spark, warehouse, tmp_path):
 def test_a_failing_image_does_not_stop_the_stream(spark, warehouse, tmp_path):
     # Made-up content: the start of a JPEG, and a text file with an image's name.
     folder = write_files(tmp_path / "images", {"a/1.jpg": b"\xff\xd8", "a/2.jpg": "text"})
-    job = images.score_files(watch_files(spark, folder, files_per_batch=1), warehouse, AS_OF, STAND_IN)
-    drain(job, f"{tmp_path}/checkpoint")
+    files = watch_files(spark, folder, files_per_batch=1)
+    drain(images.score_files(files, warehouse, AS_OF, STAND_IN), f"{tmp_path}/checkpoint")
     scores = warehouse.image_scores.read()
     assert rows_of(scores, "message_id", "status") == [(1, "scored"), (2, "failed")]
     assert set(rows_of(warehouse.raw_detections.read(), "message_id")) == {1}
@@ -135,8 +135,11 @@ def test_a_failing_image_does_not_stop_the_stream(spark, warehouse, tmp_path):
 def test_replays_deliver_every_row_once_in_several_batches(spark):
     batches = {}
 
+    def note(rows, label):
+        batches[label] = rows_of(rows, "id")
+
     def job(stream):
-        return for_each_batch(stream, lambda rows, label: batches.update({label: rows_of(rows, "id")}))
+        return for_each_batch(stream, note)
 
     replay_in_order(spark.range(100), job, ["id"])
     replay(spark.range(100), job, "id")
