@@ -30,7 +30,8 @@ SELECT
     f[7] AS model_name,
     CASE
         WHEN line_text IN (
-            '', 'image_path,channel_name,message_id,detected_class,confidence,image_category,model_name'
+            '',
+            'image_path,channel_name,message_id,detected_class,confidence,image_category,model_name'
         ) THEN 'skipped'
         WHEN len(f) < 7 OR NOT closed THEN 'short'
         WHEN message_id IS NULL THEN 'bad_id'

@@ -76,7 +76,8 @@ def test_views_beat_the_median_without_seeing_later_counters(spark, sample):
     assert error < 0.6 * baseline
 
     counters = ("views", "view_count", "forwards", "forward_count")
-    spoilt = messages.withColumns({c: F.when(is_later, 0).otherwise(F.col(c)) for c in counters})
+    kept = F.when(is_later, 0).otherwise(1)
+    spoilt = messages.withColumns({name: F.col(name) * kept for name in counters})
     shown = ("row_id", "predicted_views")
     assert rows_of(predict_views(spoilt, PREDICT_FROM), *shown) == rows_of(found, *shown)
 
