@@ -33,7 +33,7 @@ def predict_channel_types(messages: DataFrame, channel_types: DataFrame) -> Data
         .otherwise("train")
     )
     features = materialize(
-        lookup(counts, listed, ["channel_name"], "left", spread_by="feature").withColumns(
+        lookup(counts, listed, ["channel_name"], "left").withColumns(
             {
                 "split": split,
                 "label": F.when(split == "train", F.col("listed_type")),

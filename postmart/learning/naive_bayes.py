@@ -52,7 +52,7 @@ def classify_documents(
     winner = F.element_at(F.lit(list(sizes)), F.array_position("scores", best).cast("int"))
     odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
     return (
-        lookup(features, model, ["feature"], "left", spread_by=F.struct(*document))
+        lookup(features, model, ["feature"], "left")
         .groupBy(*document)
         .agg(scores.alias("scores"))
         .select(*document, winner.alias("prediction"), (1 / odds).alias("probability"))

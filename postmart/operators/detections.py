@@ -172,7 +172,7 @@ def loadable_rows(parsed_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The data lines of the CSV files in which no line is bad."""
     rejected = verdicts.where(~F.col("loadable")).select("file_name")
     sound = parsed_lines.where(F.col("verdict") == "ok")
-    return lookup(sound, rejected, ["file_name"], "left_anti", spread_by="line_id")
+    return lookup(sound, rejected, ["file_name"], "left_anti")
 
 
 def first_of_each_class(lines: DataFrame) -> DataFrame:

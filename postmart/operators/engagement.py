@@ -7,6 +7,7 @@ from postmart.functions.text import clean_label
 from postmart.operators.ingest import with_channel
 from postmart.operators.loading import MESSAGE_KEY
 from postmart.relational.grouping import last_per_key
+from postmart.relational.joins import lookup
 
 READING_ORDER = ("fetched_at", "fetch_id")
 
@@ -27,10 +28,10 @@ def refreshed_rows(raw: DataFrame, fetched: DataFrame) -> DataFrame:
     message = ["clean_name", "message_id"]
     same_views = F.col("views").eqNullSafe(F.col("old_views"))
     same_forwards = F.col("forwards").eqNullSafe(F.col("old_forwards"))
+    named = raw.withColumn("clean_name", clean_label("channel_name"))
     return (
-        raw.withColumn("clean_name", clean_label("channel_name"))
+        lookup(named, last_per_key(readings, message, READING_ORDER), message, "inner")
         .withColumnsRenamed({"views": "old_views", "forwards": "old_forwards"})
-        .join(last_per_key(readings, message, READING_ORDER), message)
         .where(F.col("scraped_at").isNull() | (F.col("scraped_at") < F.col("fetched_at")))
         .withColumn("views", F.col("read_views"))
         .withColumn("forwards", F.coalesce("read_forwards", "old_forwards"))

@@ -8,7 +8,7 @@ from postmart.functions.keys import date_key, surrogate_key
 from postmart.operators.classes import NO_DETECTION, PERSON, PRODUCT_RELATED_CLASSES
 from postmart.operators.dimensions import CALENDAR_START
 from postmart.operators.staging import clean_detections
-from postmart.relational.joins import lookup, narrow_to
+from postmart.relational.joins import left_join, lookup, narrow_to
 
 _MESSAGE = ["channel_key", "message_id"]
 _ENGAGEMENT = ["date_key", "view_count", "forward_count"]
@@ -24,7 +24,7 @@ def message_fact(staged: DataFrame, channels: DataFrame) -> DataFrame:
     keys = channels.select("channel_name", "channel_key")
     day = F.col("message_date_day")
     return (
-        lookup(staged, keys, ["channel_name"], "left", spread_by="message_id")
+        lookup(staged, keys, ["channel_name"], "left")
         .withColumn("message_key", surrogate_key("message_id", "channel_name"))
         .withColumn("date_key", F.when(day >= F.lit(CALENDAR_START), date_key(day)))
         .select(*schemas.column_names(schemas.FCT_MESSAGES))
@@ -41,9 +41,9 @@ def detection_fact(detections: DataFrame, channels: DataFrame, messages: DataFra
     detected = F.col("detected_class")
     engagement = messages.select(*_MESSAGE, *_ENGAGEMENT)
     types = channels.select("channel_name", "channel_key", "channel_type")
+    placed = lookup(clean_detections(detections), types, ["channel_name"], "left")
     return (
-        lookup(clean_detections(detections), types, ["channel_name"], "left", "message_id")
-        .join(engagement, _MESSAGE, "left")
+        left_join(placed, engagement, _MESSAGE)
         .withColumns(
             {
                 "detection_key": surrogate_key("image_path", "detected_class"),

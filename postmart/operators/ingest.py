@@ -57,7 +57,7 @@ def records_to_add(shaped: DataFrame, existing: DataFrame) -> DataFrame:
     key = list(LAKE_KEY)
     earliest = shaped.groupBy(*key).agg(F.min("attempt_id").alias("attempt_id"))
     absent = earliest.join(existing.select(*key).distinct(), key, "left_anti")
-    return shaped.join(absent, [*key, "attempt_id"], "left_semi")
+    return lookup(shaped, absent, [*key, "attempt_id"], "left_semi")
 
 
 def fetch_totals() -> list[Column]:
@@ -120,7 +120,7 @@ def run_documents(
     )
     outcomes = F.sort_array(F.collect_list(F.struct("channel_handle", outcome)))
     return (
-        lookup(summary, sizes, ["run_id"], "inner", spread_by="channel_handle")
+        lookup(summary, sizes, ["run_id"], "inner")
         .groupBy("run_id", F.pmod(F.xxhash64("channel_handle"), F.col("parts")).alias("part"))
         .agg(
             F.min("started_at").alias("started_at"),
@@ -182,7 +182,7 @@ def scrape_health(attempts: DataFrame, fetched: DataFrame) -> DataFrame:
     last_success = successes.groupBy("channel_name").agg(F.max("turn").alias("last_success"))
     since_success = F.col("last_success").isNull() | (F.col("turn") > F.col("last_success"))
     record = (
-        lookup(attempts, last_success, ["channel_name"], "left", spread_by="attempt_id")
+        lookup(attempts, last_success, ["channel_name"], "left")
         .groupBy("channel_name")
         .agg(
             F.count("*").alias("attempts"),
@@ -196,7 +196,7 @@ def scrape_health(attempts: DataFrame, fetched: DataFrame) -> DataFrame:
     sightings = fetched.select("attempt_id", "message_id")
     channels = successes.select("attempt_id", "channel_name")
     seen = (
-        lookup(sightings, channels, ["attempt_id"], "inner", spread_by="message_id")
+        lookup(sightings, channels, ["attempt_id"], "inner")
         .groupBy("channel_name")
         .agg(F.count_distinct("message_id").alias("messages_seen"))
     )

@@ -77,7 +77,7 @@ def _pass_on(scores: DataFrame, links: DataFrame, damping: float, everyone: floa
         "channel_name", (F.col("score") / F.col("made")).alias("per_mention")
     )
     passed = lookup(
-        links.where(F.col("target").isNotNull()), per_mention, ["channel_name"], "inner", "target"
+        links.where(F.col("target").isNotNull()), per_mention, ["channel_name"], "inner"
     ).select(
         F.col("target").alias("channel_name"),
         (F.col("per_mention") * F.col("mentions")).alias("passed"),

@@ -59,7 +59,7 @@ def stage_messages(raw: DataFrame, channel_types: DataFrame, as_of: datetime) ->
     listed = channel_types.select(F.col("channel_name").alias("listed_name"), "channel_type")
     named = raw.withColumn("listed_name", F.lower("channel_name"))
     return (
-        lookup(clean_messages(named, as_of), listed, ["listed_name"], "left", "message_id")
+        lookup(clean_messages(named, as_of), listed, ["listed_name"], "left")
         .withColumn("channel_type", F.coalesce("channel_type", F.lit(DEFAULT_CHANNEL_TYPE)))
         .select(*schemas.column_names(schemas.STG_MESSAGES))
     )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from postmart.operators.loading import MESSAGE_KEY
 from postmart.relational.grouping import first_per_key
+from postmart.relational.joins import fits_broadcast, lookup
 from postmart.storage.scratch import materialize, materialize_measured
 
-# Each pass follows this many pointers, and so multiplies their reach by one more than that.
-_JUMPS_PER_PASS = 3
+# While the pointers can be broadcast a jump costs no shuffle, and a pass makes this many.
+_CHEAP_JUMPS = 3
 
 
 def thread_members(messages: DataFrame, *carried: str) -> DataFrame:
@@ -23,7 +24,8 @@ def thread_members(messages: DataFrame, *carried: str) -> DataFrame:
     columns = messages.select(*key, "row_id", "reply_to_msg_id", *carried)
     nodes = materialize(first_per_key(columns, key, ["row_id"]).drop("row_id"))
     parents = nodes.select("channel_name", F.col("message_id").alias("reply_to_msg_id"))
-    replies = nodes.join(parents, ["channel_name", "reply_to_msg_id"], "left_semi")
+    answering = nodes.where(F.col("reply_to_msg_id").isNotNull())
+    replies = lookup(answering, parents, ["channel_name", "reply_to_msg_id"], "left_semi")
 
     is_root, rooted = F.col("rooted").isNull(), F.col("rooted")
     root = F.when(is_root, F.col("message_id")).when(rooted, F.col("ancestor"))
@@ -76,9 +78,10 @@ def _climb(replies: DataFrame) -> DataFrame:
         pointers = reduce(DataFrame.unionByName, finished, latest)
         finished.append(latest.where("rooted"))
         climbing = latest.where(~F.col("rooted"))
-        for _ in range(_JUMPS_PER_PASS):
+        jumps = _CHEAP_JUMPS if fits_broadcast(pointers) else 1
+        for _ in range(jumps):
             climbing = _jump(climbing, pointers)
-        reach *= _JUMPS_PER_PASS + 1
+        reach *= jumps + 1
         latest, measured = materialize_measured(
             climbing, deepest=F.max(F.when(F.col("rooted"), F.col("steps")))
         )
@@ -87,17 +90,13 @@ def _climb(replies: DataFrame) -> DataFrame:
 
 
 def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Move each pointer on to its ancestor's. An ancestor without one is a root.
-
-    The many replies of one popular post are on the left of an outer join, where adaptive
-    execution splits them among tasks.
-    """
+    """Move each pointer on to its ancestor's. An ancestor without one is a root."""
     above = pointers.select(
         "channel_name",
         F.col("message_id").alias("ancestor"),
         F.struct("ancestor", "steps", "rooted").alias("above"),
     )
-    return climbing.join(above, ["channel_name", "ancestor"], "left").select(
+    return lookup(climbing, above, ["channel_name", "ancestor"], "left").select(
         *MESSAGE_KEY,
         F.coalesce("above.ancestor", "ancestor").alias("ancestor"),
         (F.col("steps") + F.coalesce("above.steps", F.lit(0))).alias("steps"),

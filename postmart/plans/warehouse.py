@@ -46,7 +46,7 @@ class Warehouse:
         self.staged_messages = table("staging/staged_messages", schemas.STG_MESSAGES)
         self.messages_by_day = table(
             "staging/messages_by_day",
-            schemas.STG_MESSAGES,
+            schemas.MESSAGES_BY_DAY,
             partition_by=["message_date_day"],
             sort_by=["channel_name"],
         )

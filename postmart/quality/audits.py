@@ -41,7 +41,7 @@ def broken_references(models: Mapping[str, DataFrame]) -> DataFrame:
         for column, dimension in _DIMENSION_OF.items():
             found = f"{column}_found"
             known = models[dimension].select(column).distinct().withColumn(found, F.lit(True))
-            rows = lookup(rows, known, [column], "left", spread_by="row_key")
+            rows = lookup(rows, known, [column], "left")
             problem = F.when(F.isnull(column), "null_key").when(F.isnull(found), "missing_key")
             problems += [F.lit(column), problem]
         return rows.select(

@@ -69,7 +69,7 @@ def rebuild_detection_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier loads by day, add the latest ones, and tell how each day changed."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse, staged = snapshot.warehouse(), snapshot.staged()
+    warehouse, staged = snapshot.warehouse(), snapshot.messages()
     incremental.add_messages_by_day(warehouse, staged.where(_loaded_earlier()), "earlier-loads")
     incremental.add_messages_by_day(warehouse, staged.where(~_loaded_earlier()), "latest-loads")
 

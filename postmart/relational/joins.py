@@ -1,16 +1,17 @@
 """Joins that broadcast a side only after checking its size, and that split hot keys beyond it."""
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more fact rows than this is divided among several tasks.
-ROWS_PER_TASK = 1_000_000
-
-# The list of hot keys is broadcast, so it is bounded. A key that misses the list has less
-# than one part in this many of all rows, and is joined unsalted.
-MAX_HOT_KEYS = 10_000
+# Before a shuffle, rows are counted in this many buckets of keys. A bucket is hot if it has more
+# rows than one task should get, and several times more than the average bucket.
+KEY_BUCKETS = 2**16
+ROWS_PER_TASK = 250_000
+_TIMES_THE_AVERAGE = 4
 
 # The keys of a batch with up to this many rows may be broadcast.
 MAX_BATCH_KEYS = 250_000
@@ -26,41 +27,35 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str,
-    spread_by: Column | str,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join facts to a table that has few rows per key, when one key may hold most of the facts.
 
-    A small dimension is broadcast and the facts stay where they are. Otherwise the facts of
-    each hot key are salted by the hash of ``spread_by``, in proportion to their number, and
-    only those keys' dimension rows are repeated. ``how`` is inner, left, left_semi or left_anti.
+    A small dimension is broadcast and the facts stay where they are. Otherwise the facts' keys
+    are counted, which takes a scan of those columns, and the hot ones are salted in proportion
+    to their rows. ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    if facts.isStreaming:
+    salts = _salts_of_hot_buckets(facts, on)
+    if not salts:
         return facts.join(dimension, on, how)
+    return _salted_join(facts, dimension, on, how, salts)
+
 
-    hot_keys = F.broadcast(
-        facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted_facts = facts.join(hot_keys, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), salts)
-    )
-    salted_dimension = dimension.join(hot_keys, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted_facts.join(salted_dimension, [*on, "_salt"], how).drop("_salt", "_salts")
+def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    Adaptive execution cannot split the right side of an outer join. So if that has a hot key,
+    the matches come from a salted inner join, and the unmatched rows from an anti join.
+    """
+    on = list(on)
+    salts = _salts_of_hot_buckets(right, on)
+    if not salts:
+        return lookup(left, right, on, "left")
+    unmatched = lookup(left, right.select(*on).distinct(), on, "left_anti")
+    matched = _salted_join(right, left, on, "inner", salts)
+    return unmatched.unionByName(matched, allowMissingColumns=True)
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -92,3 +87,38 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     if rows.isStreaming or not is_small_input(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
+def _bucket(on: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that an int and an equal bigint fall into the same bucket."""
+    return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in on]), KEY_BUCKETS)
+
+
+def _salts_of_hot_buckets(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """Among how many tasks each hot bucket should be divided. ``KEY_BUCKETS`` bounds the result."""
+    if rows.isStreaming or is_small_input(rows):
+        return {}
+    counted = rows.groupBy(_bucket(on)).count().toArrow()
+    buckets, sizes = (column.to_pylist() for column in counted.columns)
+    fair = max(ROWS_PER_TASK, _TIMES_THE_AVERAGE * sum(sizes) / KEY_BUCKETS)
+    return {bucket: math.ceil(size / fair) for bucket, size in zip(buckets, sizes) if size > fair}
+
+
+def _salted_join(
+    many: DataFrame, few: DataFrame, on: list[str], how: str, salts: dict[int, int]
+) -> DataFrame:
+    """Divide the hot buckets of ``many`` by the task that reads them, and repeat those of ``few``.
+
+    Salting by task separates even rows that are exact copies.
+    """
+    hot = pa.table({"_bucket": list(salts), "_salts": list(salts.values())})
+    hot = F.broadcast(many.sparkSession.createDataFrame(hot))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_bucket", _bucket(on)).join(hot, "_bucket", "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
+
+    divided = salted(many, F.spark_partition_id() % count)
+    repeated = salted(few, F.explode(F.sequence(F.lit(0), count - 1)))
+    return divided.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -48,7 +48,7 @@ def search_messages(
     names = of_channel(channels, channel).select("channel_key", "channel_name", "channel_type")
     found = facts.where(F.col("has_text") & fits).withColumn("message_text", _preview())
     matches = materialize(
-        lookup(found, names, ["channel_key"], "inner", spread_by="message_id").select(*_SHOWN)
+        lookup(found, names, ["channel_key"], "inner").select(*_SHOWN)
     )
     best = top_rows(matches, [-F.col("view_count"), *_TIE_BREAKS], limit, "match_rank")
     return best.withColumn("total_results", matches.agg(F.count("*")).scalar())
@@ -80,7 +80,7 @@ class SearchSet:
         """Each message with the searches whose needle it contains."""
         found = F.explode(ids_of_needles("lowered", self._ids_by_needle))
         candidates = texts.withColumn("request_id", found)
-        return lookup(candidates, self._searches, ["request_id"], "inner", "row_id")
+        return lookup(candidates, self._searches, ["request_id"], "inner")
 
     def _pair_by_anchor(self, texts: DataFrame) -> DataFrame:
         """Each message with the searches whose needle begins with characters that it contains."""
@@ -89,7 +89,7 @@ class SearchSet:
         anchors = F.array_distinct(F.concat(F.array(F.lit("")), *grams))
         candidates = texts.withColumn("anchor", F.explode(anchors))
         searches = self._searches.withColumn("anchor", anchor)
-        return lookup(candidates, searches, ["anchor"], "inner", "row_id")
+        return lookup(candidates, searches, ["anchor"], "inner")
 
 
 def answer_search_requests(searches: SearchSet, messages: DataFrame) -> DataFrame:

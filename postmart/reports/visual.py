@@ -9,6 +9,7 @@ from postmart.operators.classes import IMAGE_CATEGORIES, NO_DETECTION
 from postmart.operators.detections import classify
 from postmart.operators.loading import MESSAGE_KEY
 from postmart.relational.grouping import first_per_key, last_per_key
+from postmart.relational.joins import lookup
 from postmart.storage.scratch import materialize
 
 # Confidence scores have four decimals, so they are whole numbers of this part of 1.
@@ -38,7 +39,7 @@ def visual_content(facts: DataFrame, channels: DataFrame, detection_facts: DataF
         return rounded_ratio(F.sum(weight * F.col("view_count")), F.sum(weight), 1)
 
     per_channel = (
-        facts.join(found, message, "left")
+        lookup(facts, found, message, "left")
         .groupBy("channel_key")
         .agg(
             *[F.sum(name).alias(name) for name in counts],
@@ -118,8 +119,7 @@ def views_by_content(messages: DataFrame, detections: DataFrame) -> DataFrame:
     verdicts = first_per_key(detections.select(*key, "row_id", "image_category"), key, ["row_id"])
     posts = messages.select(*key, "has_image", "view_count", "forward_count")
     pictured = (
-        posts.where("has_image")
-        .join(verdicts, key, "left")
+        lookup(posts.where("has_image"), verdicts, key, "left")
         .withColumn("content_kind", F.coalesce("image_category", F.lit("unscored")))
         .drop("row_id", "image_category")
     )
@@ -154,7 +154,7 @@ def object_engagement(staged: DataFrame, detections: DataFrame) -> DataFrame:
     boxes = detections.where(F.col("detected_class") != NO_DETECTION)
     group = ["channel_type", "detected_class"]
     levels = (
-        boxes.join(posts, list(MESSAGE_KEY))
+        lookup(boxes, posts, MESSAGE_KEY, "inner")
         .groupingSets(
             [[*group, "image_path"], [*group, *MESSAGE_KEY]], *group, "image_path", *MESSAGE_KEY
         )

@@ -79,6 +79,9 @@ STG_MESSAGES = """
     has_image boolean, media_type string, image_local_path string, reply_to_msg_id bigint,
     channel_type string, has_text boolean, scraped_at timestamp, loaded_at timestamp"""
 
+# Stored days are never rewritten, so they leave out the type, which follows a hand-kept list.
+MESSAGES_BY_DAY = STG_MESSAGES.replace("channel_type string, ", "")
+
 DIM_CHANNELS = """
     channel_key string, channel_name string, channel_type string, channel_display_name string,
     first_post_date date, last_post_date date, active_days int, total_posts bigint,

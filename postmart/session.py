@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this a cached batch keeps every shuffle partition, and writes a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams keep their counts without a time limit, so those belong on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,6 +6,7 @@ import pytest
 
 from postmart.queries import sql
 from postmart.queries.catalog import QUERIES
+from postmart.relational import joins
 from tests.support import assert_same_rows, data_dir, duckdb_over, sql_result
 
 
@@ -21,10 +22,14 @@ def snapshot(request, spark, wary_spark):
     def run(name):
         return QUERIES[name](session, folder).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=6)
     names = [case["name"] for case in cases if case["snapshot"] == kind]
-    yield duckdb_over(folder), {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch, duckdb_over(folder) as connection:
+        if kind == "odd":
+            # Among so few rows, any key that occurs three times is to count as hot.
+            patch.setattr(joins, "ROWS_PER_TASK", 2)
+        pool = ThreadPoolExecutor(max_workers=6)
+        yield connection, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])

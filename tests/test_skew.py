@@ -52,32 +52,49 @@ def test_exact_median(facts, values):
     }
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+
+
+@pytest.fixture
+def dimension(wary_spark):
+    rows = [{"g": g, "label": n} for n, g in enumerate(["hot", "hot", "one", "unused", None])]
+    return frame(wary_spark, "g string, label int", rows)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_join(wary_spark, facts, how):
-    rows = [{"g": g, "label": n} for n, g in enumerate(["hot", "hot", "a", "unused", None])]
-    dimension = frame(wary_spark, "g string, label int", rows)
-    salted = joins.lookup(facts, dimension, ["g"], how, spread_by="id", rows_per_task=50)
+def test_a_salted_lookup_equals_a_join(facts, dimension, small_tasks, how):
+    salted = joins.lookup(facts, dimension, ["g"], how)
+    assert "_salt" in plan_of(salted)
     assert rows_of(salted) == rows_of(facts.join(dimension, "g", how))
 
 
-def test_a_salted_lookup_divides_the_hot_key_among_tasks(spark):
+def test_a_left_join_with_a_hot_right_side_equals_a_join(facts, dimension, small_tasks):
+    salted = joins.left_join(dimension, facts, ["g"])
+    assert "_salt" in plan_of(salted)
+    assert rows_of(salted) == rows_of(dimension.join(facts, "g", "left"))
+
+
+def test_exact_copies_of_a_hot_key_are_divided_among_tasks(spark, small_tasks):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    facts = session.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) as g")
-    dimension = session.range(3000).toDF("g")
-    joined = joins.lookup(facts, dimension, ["g"], "inner", spread_by="id", rows_per_task=50)
-    tasks = joined.withColumn("task", F.spark_partition_id()).where("g = 0")
-    assert max(rows_of(tasks.groupBy("task").count(), "count")) < 500
+    many = session.range(3000, numPartitions=20).selectExpr("int(if(id % 3 = 0, 0, id)) as g")
+    few = session.range(3000).toDF("g")
+    for joined in (joins.lookup(many, few, ["g"], "inner"), joins.left_join(few, many, ["g"])):
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("g = 0")
+        sizes = rows_of(tasks.groupBy("task").count(), "count")
+        assert sum(sizes) == 1000 and max(sizes) < 500
 
 
 def test_only_a_side_of_known_small_size_is_broadcast(spark):
-    huge, small = spark.range(10**10), spark.range(10)
-    assert joins.fits_broadcast(small) and not joins.fits_broadcast(huge)
-    assert "hashpartitioning" not in plan_of(joins.lookup(huge, small, ["id"], "left", "id"))
-    assert "_salt" in plan_of(joins.lookup(huge, huge, ["id"], "left", "id"))
-    assert joins.narrow_to(huge, huge, ["id"]) is huge
-    assert joins.spread(huge, "id") is huge
+    large, small = spark.range(3_000_000), spark.range(10)
+    assert "hashpartitioning" not in plan_of(joins.lookup(large, small, ["id"], "left"))
+    assert "Broadcast" not in plan_of(joins.lookup(large, large, ["id"], "left"))
+    assert joins.narrow_to(large, large, ["id"]) is large
+    assert joins.spread(large, "id") is large
 
 
 def test_a_large_table_is_narrowed_to_a_small_batch(spark):
