@@ -52,9 +52,8 @@ def predict_views(messages: DataFrame, train_before: datetime) -> DataFrame:
     )
     estimate = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
     bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(seen["most"]))
-    return lookup(
-        model.transform(_with_features(later)), offsets, ["channel_name"], "left"
-    ).select(*shown, F.round(F.expm1(bounded), 1).alias("predicted_views"))
+    predicted = lookup(model.transform(_with_features(later)), offsets, ["channel_name"], "left")
+    return predicted.select(*shown, F.round(F.expm1(bounded), 1).alias("predicted_views"))
 
 
 def _with_features(messages: DataFrame) -> DataFrame:

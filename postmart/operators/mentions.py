@@ -76,9 +76,8 @@ def _pass_on(scores: DataFrame, links: DataFrame, damping: float, everyone: floa
     per_mention = scores.where(F.col("made") > 0).select(
         "channel_name", (F.col("score") / F.col("made")).alias("per_mention")
     )
-    passed = lookup(
-        links.where(F.col("target").isNotNull()), per_mention, ["channel_name"], "inner"
-    ).select(
+    outgoing = links.where(F.col("target").isNotNull())
+    passed = lookup(outgoing, per_mention, ["channel_name"], "inner").select(
         F.col("target").alias("channel_name"),
         (F.col("per_mention") * F.col("mentions")).alias("passed"),
     )

@@ -76,7 +76,12 @@ class Warehouse:
         self.seen_readings = table("live/seen_readings", schemas.SEEN_READINGS)
         self.search_matches = table("live/search_matches", schemas.SEARCH_MATCHES)
 
-        self.run_summaries = table("logs/run_summaries", schemas.RUN_SUMMARIES, file_format="json")
+        self.run_summaries = table(
+            "logs/run_summaries",
+            schemas.RUN_SUMMARIES,
+            file_format="json",
+            options={"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+        )
         self.load_log = table("logs/load_log", schemas.LOAD_LOG)
         self.bad_lake_files = table("logs/bad_lake_files", schemas.BAD_LAKE_FILES)
         self.csv_log = table("logs/csv_log", schemas.CSV_LOG)

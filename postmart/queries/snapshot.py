@@ -53,20 +53,20 @@ class Snapshot:
 
     def lake(self) -> Lake:
         """The snapshot's lake files, with a scratch folder to take what ingest adds."""
-        return Lake(self.spark, scratch_folder(self.spark), files=self["lake_files"])
+        return Lake(self.spark, scratch_folder(self.spark).path, files=self["lake_files"])
 
     def warehouse(self, *marts: str) -> Warehouse:
         """A scratch warehouse that starts from the snapshot's raw tables, with ``marts`` built."""
         raw_tables = ("raw_messages", "raw_detections", "channel_types")
         seeds = {name: self._path(name) for name in raw_tables}
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark), seeds)
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark).path, seeds)
         for name in marts:
             rebuild_mart(warehouse, name, AS_OF)
         return warehouse
 
     def empty_warehouse(self) -> Warehouse:
         """A scratch warehouse without any rows."""
-        return Warehouse(self.spark, scratch_folder(self.spark))
+        return Warehouse(self.spark, scratch_folder(self.spark).path)
 
     def models(self) -> Models:
         """All five models. Only the small channel dimension, which the others read, is stored."""

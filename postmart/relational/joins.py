@@ -98,10 +98,12 @@ def _salts_of_hot_buckets(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """Among how many tasks each hot bucket should be divided. ``KEY_BUCKETS`` bounds the result."""
     if rows.isStreaming or is_small_input(rows):
         return {}
-    counted = rows.groupBy(_bucket(on)).count().toArrow()
-    buckets, sizes = (column.to_pylist() for column in counted.columns)
-    fair = max(ROWS_PER_TASK, _TIMES_THE_AVERAGE * sum(sizes) / KEY_BUCKETS)
-    return {bucket: math.ceil(size / fair) for bucket, size in zip(buckets, sizes) if size > fair}
+    size = F.col("count")
+    large = F.collect_list(F.when(size > ROWS_PER_TASK, F.struct("bucket", size)))
+    counted = rows.groupBy(_bucket(on).alias("bucket")).count()
+    total, candidates = counted.agg(F.sum(size), large).first()
+    fair = max(ROWS_PER_TASK, _TIMES_THE_AVERAGE * (total or 0) / KEY_BUCKETS)
+    return {bucket: math.ceil(count / fair) for bucket, count in candidates if count > fair}
 
 
 def _salted_join(

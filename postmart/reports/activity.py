@@ -91,9 +91,7 @@ def answer_activity_requests(
     )
     earliest = datetime.combine(today - timedelta(ACTIVITY_DAYS.high), time.min, timezone.utc)
     recent = messages.where(F.col("message_date") >= instant(earliest))
-    asked_for = lookup(
-        recent, wanted.select("channel_name"), ["channel_name"], "left_semi"
-    )
+    asked_for = lookup(recent, wanted.select("channel_name"), ["channel_name"], "left_semi")
     return (
         daily_activity(asked_for)
         .join(wanted, "channel_name")

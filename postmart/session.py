@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Unlike the default INT96, this lets filters on times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Image bytes reach the detector in batches bounded by size, not only by row count.
     "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     # Of a repeated name in a JSON object the last one stands.

@@ -63,17 +63,25 @@ class Folder:
         if self.holds(new_name) or not self._files.rename(self._entry(name), target):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a new, uniquely named subfolder that goes away when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def _entry(self, name: str):
         return self._path_of(self._root, name)
 
 
+class TemporaryFolder(Folder):
+    """A new folder in ``parent``, removed when its ``with`` block or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{str(parent).rstrip('/')}/postmart-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._root, True)
+
+
 def source_path() -> Column:
     """The path of the file a row was read from. Filters on it skip files without opening them."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postmart.errors import WarehouseError
 from postmart.schemas import column_names
-from postmart.storage.folders import Folder
+from postmart.storage.folders import TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new temporary folder within the checkpoint folder that the cluster shares."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    return Folder(spark, shared).make_temporary("postmart")
+    return TemporaryFolder(spark, shared)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives later joins a measured size to plan with.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{scratch_folder(rows.sparkSession).path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

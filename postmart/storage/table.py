@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -128,13 +129,19 @@ class Table:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table as one write, after which all earlier ones are unused."""
+        """Rewrite the table as one write, so that the earlier ones need not be read."""
         self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which a retention policy may clear away."""
-        live = self._live_writes()
-        return [f"{self.path}/{write.name}" for write in self._writes() if write not in live]
+        """Replaced and abandoned writes, which a retention policy may clear away.
+
+        A write is listed only once two later ones have finished. Until then it may still be
+        under way, have readers, or bear the label of a batch that is about to be replayed.
+        """
+        writes, live = self._writes(), self._live_writes()
+        newest = list(islice(filter(self._is_committed, reversed(writes)), 2))
+        older = [write for write in writes if len(newest) == 2 and write < newest[1]]
+        return [f"{self.path}/{write.name}" for write in older if write not in live]
 
     @cached_property
     def _folder(self) -> Folder:

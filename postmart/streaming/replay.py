@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postmart.storage.folders import Folder
 from postmart.storage.scratch import scratch_folder
 from postmart.streaming.runner import drain, watch_parquet
 
@@ -32,12 +31,11 @@ def replay_in_order(
 def _deliver(rows: DataFrame, delivery: Column, job: StreamJob, deliveries: int) -> None:
     """Land one delivery after another. The stream ends after each and resumes for the next."""
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark))
-    rows.withColumn("delivery", delivery).write.parquet(
-        f"{folder.path}/waiting", partitionBy="delivery"
-    )
-    for number in range(deliveries):
-        if folder.holds(f"waiting/delivery={number}"):
-            folder.rename(f"waiting/delivery={number}", f"landed/{number}")
-            stream = watch_parquet(spark, f"{folder.path}/landed", rows.schema)
-            drain(job(stream), f"{folder.path}/checkpoint")
+    checkpoint = scratch_folder(spark).path
+    with scratch_folder(spark) as folder:
+        waiting = rows.withColumn("delivery", delivery)
+        waiting.write.parquet(f"{folder.path}/waiting", partitionBy="delivery")
+        for number in range(deliveries):
+            if folder.holds(f"waiting/delivery={number}"):
+                folder.rename(f"waiting/delivery={number}", f"landed/{number}")
+                drain(job(watch_parquet(spark, f"{folder.path}/landed", rows.schema)), checkpoint)

@@ -99,7 +99,7 @@ def raw_messages():
 
 def scrape_attempts():
     def attempt(run_id, handle, hours, error=None):
-        started = JUNE + timedelta(hours=hours)
+        started = JUNE + timedelta(hours=hours, microseconds=5)
         return dict(run_id=run_id, channel_handle=handle, started_at=started, error_reason=error)
 
     rows = [

@@ -42,7 +42,15 @@ def test_appends_upserts_and_replacements(table, rows):
     table.replace(earlier.where("k > 2"))
     assert rows_of(earlier) == [(1, "a"), (2, "c"), (3, "e"), (4, "f")]
     assert rows_of(table.read()) == [(3, "e"), (4, "f")]
-    assert len(table.unused_folders()) == 4
+
+
+def test_replaced_folders_are_listed_once_two_later_writes_have_finished(table, rows):
+    table.append(rows((1, "a")), "old")
+    table.compact()
+    assert table.unused_folders() == []
+    for key in (2, 3, 4):
+        table.append(rows((key, "b")))
+        assert table.unused_folders() == [table.folder_of("old")]
 
 
 def test_a_label_is_written_once(table, rows):
