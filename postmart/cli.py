@@ -16,7 +16,9 @@ from postmart.errors import WarehouseError
 from postmart.plans import detections, incremental, ingest, marts
 from postmart.plans.warehouse import Warehouse
 from postmart.plans.weekly import WeeklyRun
+from postmart.quality import suites
 from postmart.quality.checks import SEVERITIES
+from postmart.quality.verdict import judge
 from postmart.queries.catalog import QUERIES
 from postmart.reports import activity, search, terms, visual
 from postmart.reports.parameters import ACTIVITY_DAYS, SEARCH_LIMIT, TERM_LIMIT
@@ -26,7 +28,16 @@ from postmart.sources.summaries import read_summary_folder, run_totals
 from postmart.storage.folders import Folder, watch_files
 from postmart.storage.table import new_label
 from postmart.streaming import images, messages
-from postmart.streaming.runner import drain
+from postmart.streaming.runner import drain, watch_parquet
+
+# The streams that read Parquet files from a landing folder, with the schema of those files.
+_STREAMS = {
+    "staging": (schemas.RAW_MESSAGES, messages.split_staging),
+    "daily-activity": (schemas.RAW_MESSAGES, messages.track_daily_activity),
+    "channels": (schemas.RAW_MESSAGES, messages.track_channels),
+    "terms": (schemas.RAW_MESSAGES, messages.track_terms),
+    "detections": (schemas.DETECTOR_RESULTS, images.merge_results),
+}
 
 _OPTIONS = {
     "--warehouse": dict(required=True, help="the warehouse's root folder"),
@@ -38,6 +49,7 @@ _OPTIONS = {
     "--logs": dict(required=True, help="the folder of stored run summaries"),
     "--csv": dict(required=True, help="a CSV file with header, or a folder of them"),
     "--checkpoint": dict(required=True, help="where the stream keeps its progress"),
+    "--landing": dict(required=True, help="the folder in which Parquet files arrive"),
     "--detector": dict(required=True, type=pkgutil.resolve_name, help="module:name of a Detector"),
     "--only-new": dict(action="store_true", help="skip the images that have stored detections"),
     "--severity": dict(choices=SEVERITIES, default="error", help="what failing tests count as"),
@@ -45,6 +57,8 @@ _OPTIONS = {
     "--channel": dict(help="only this channel, case ignored"),
     "--limit": dict(type=int, help="how many rows to report"),
     "--days": dict(type=int, default=ACTIVITY_DAYS.default, help="how many recent days to list"),
+    "stream": dict(choices=_STREAMS),
+    "suite": dict(choices=("models", "detections", "sources")),
     "mart": dict(choices=marts.MARTS),
     "text": dict(help="what to look for; %% and _ are wildcards"),
     "name": dict(choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s"),
@@ -148,6 +162,20 @@ class Commands:
         report.verdict.enforce()
         return report.row_counts
 
+    @_command("suite", "--warehouse", "--severity")
+    def test(self):
+        """Run one suite of data tests on the tables as they stand."""
+        warehouse = self.warehouse
+        raw = {name: getattr(warehouse, name).read() for name in ("raw_messages", "raw_detections")}
+        checks, tables = {
+            "models": (suites.model_tests(self.as_of), self.models),
+            "detections": (suites.detection_fact_tests(), self.models),
+            "sources": (suites.source_tests(self.as_of), raw),
+        }[self.args.suite]
+        verdict = judge([check.at_severity(self.args.severity) for check in checks], tables)
+        verdict.enforce()
+        return f"{len(verdict.failed)} of {len(checks)} tests have failures"
+
     @_command("mart", "--warehouse")
     def rebuild(self):
         """Rebuild one mart from those that it reads, as they stand."""
@@ -177,6 +205,13 @@ class Commands:
         results = self._parquet(self.args.results, schemas.DETECTOR_RESULTS)
         detections.upsert_results(self.warehouse, results, self.as_of)
 
+    @_command("stream", "--warehouse", "--landing", "--checkpoint")
+    def catch_up(self):
+        """Bring a live table up to date from the files that have landed since the checkpoint."""
+        schema, job = _STREAMS[self.args.stream]
+        landed = watch_parquet(self.spark, self.args.landing, schema)
+        self._drain(job(landed, self.warehouse, self.as_of))
+
     @_command("--warehouse", "--limit", "--channel")
     def top_terms(self):
         """Report the most mentioned terms."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from postmart.functions.text import terms
 from postmart.functions.times import instant, utc_clock
 from postmart.operators.dimensions import is_weekend
-from postmart.relational.joins import lookup, spread
+from postmart.relational.joins import lookup
+from postmart.relational.sizes import spread
 from postmart.storage.scratch import materialize, materialize_measured
 
 # Terms are hashed into few enough features for the regression to be solved in one pass.

@@ -11,7 +11,8 @@ from postmart.functions.times import instant
 from postmart.operators.classes import IMAGE_CATEGORIES, NO_DETECTION, PERSON, PRODUCT_CLASSES
 from postmart.operators.detectors import Detector
 from postmart.relational.grouping import first_per_key, next_row_id
-from postmart.relational.joins import lookup, narrow_to, spread
+from postmart.relational.joins import lookup, narrow_to
+from postmart.relational.sizes import spread
 from postmart.sources.detection_csv import CSV_COLUMNS
 from postmart.sources.images import message_of_image
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postmart.operators.loading import MESSAGE_KEY
 from postmart.relational.grouping import first_per_key
-from postmart.relational.joins import fits_broadcast, lookup
+from postmart.relational.joins import lookup
+from postmart.relational.sizes import fits_broadcast
 from postmart.storage.scratch import materialize, materialize_measured
 
 # While the pointers can be broadcast a jump costs no shuffle, and a pass makes this many.

@@ -7,25 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmart.relational.sizes import BROADCAST_KEYS, ROWS_PER_TASK, fits_broadcast, is_small_input
+
 # Before a shuffle, rows are counted in this many buckets of keys. A bucket is hot if it has more
 # rows than one task should get, and several times more than the average bucket.
 KEY_BUCKETS = 2**16
-ROWS_PER_TASK = 250_000
 _TIMES_THE_AVERAGE = 4
 
-# The keys of a batch with up to this many rows may be broadcast.
-MAX_BATCH_KEYS = 250_000
-
-
-def planned_bytes(rows: DataFrame) -> int:
-    """The optimizer's size of ``rows``: from file sizes for stored tables, and costing no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join facts to a table that has few rows per key, when one key may hold most of the facts.
@@ -62,47 +50,33 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     """``stored``, without the rows that cannot match ``batch`` if those are cheap to tell.
 
     An outer or anti join from a small batch to a huge table would shuffle the table. Passing
-    the table through here first reduces that to a scan. The batch is counted before its keys
-    are broadcast, so it should be stored or cached. A large one leaves the table as it is.
+    the table through here first reduces that to a scan. The batch is counted before the hashes
+    of its keys are broadcast, so it should be stored or cached. A large batch changes nothing.
     """
-    if fits_broadcast(stored) or batch.count() > MAX_BATCH_KEYS:
+    if fits_broadcast(stored) or batch.count() > BROADCAST_KEYS.of(stored.sparkSession):
         return stored
-    return stored.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
-
-
-def is_small_input(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are too small for their scan to occupy every core."""
-    spark = rows.sparkSession
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return largest < spark.sparkContext.defaultParallelism * spark._jconf.filesOpenCostInBytes()
+    hashes = F.broadcast(batch.select(_key_hash(key).alias("_hash")).distinct())
+    return stored.join(hashes, _key_hash(key) == F.col("_hash"), "left_semi")
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Share a small input among all cores ahead of costly work on each row.
-
-    Spark gives a few megabytes to a single task. Larger inputs are split by their scan
-    already, and are not shuffled.
-    """
-    if rows.isStreaming or not is_small_input(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+def _key_hash(key: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that an int and an equal bigint get the same hash."""
+    return F.xxhash64(*[F.col(name).cast("string") for name in key])
 
 
-def _bucket(on: Sequence[str]) -> Column:
-    """Keys are hashed as text, so that an int and an equal bigint fall into the same bucket."""
-    return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in on]), KEY_BUCKETS)
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(_key_hash(key), KEY_BUCKETS)
 
 
 def _salts_of_hot_buckets(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """Among how many tasks each hot bucket should be divided. ``KEY_BUCKETS`` bounds the result."""
     if rows.isStreaming or is_small_input(rows):
         return {}
-    size = F.col("count")
-    large = F.collect_list(F.when(size > ROWS_PER_TASK, F.struct("bucket", size)))
+    size, per_task = F.col("count"), ROWS_PER_TASK.of(rows.sparkSession)
+    large = F.collect_list(F.when(size > per_task, F.struct("bucket", size)))
     counted = rows.groupBy(_bucket(on).alias("bucket")).count()
     total, candidates = counted.agg(F.sum(size), large).first()
-    fair = max(ROWS_PER_TASK, _TIMES_THE_AVERAGE * (total or 0) / KEY_BUCKETS)
+    fair = max(per_task, _TIMES_THE_AVERAGE * (total or 0) / KEY_BUCKETS)
     return {bucket: math.ceil(count / fair) for bucket, count in candidates if count > fair}
 
 

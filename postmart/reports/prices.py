@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmart.relational.grouping import exact_median
-from postmart.relational.joins import spread
+from postmart.relational.sizes import spread
 from postmart.storage.scratch import materialize
 
 # An offer is a line like "Examplol 500mg tablets, price 250". The groups are item and price.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from postmart.functions.needles import ids_of_needles
 from postmart.functions.wildcards import fits_pattern, search_pattern
 from postmart.relational.grouping import top_per_group, top_rows
-from postmart.relational.joins import lookup, spread
+from postmart.relational.joins import lookup
+from postmart.relational.sizes import spread
 from postmart.reports.parameters import QUERY_LENGTH, SEARCH_LIMIT, accepted_requests, of_channel
 from postmart.storage.scratch import literal_rows, materialize
 

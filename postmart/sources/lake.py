@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postmart import schemas
 from postmart.functions.paths import file_stem, parent_folder
 from postmart.functions.times import parse_iso
-from postmart.relational.joins import spread
+from postmart.relational.sizes import spread
 from postmart.sources.strict_json import parse_document
 from postmart.storage.folders import Folder, as_text, read_files, source_path, watch_files
 from postmart.storage.scratch import literal_rows

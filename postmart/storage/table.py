@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from postmart.errors import InvalidParameter, MissingInput
 from postmart.relational.grouping import last_per_key
-from postmart.relational.joins import fits_broadcast, is_small_input, spread
+from postmart.relational.sizes import fits_broadcast, is_small_input, spread
 from postmart.storage.folders import Folder
 from postmart.storage.scratch import literal_rows
 

@@ -1,8 +1,10 @@
 """Starting streams whose batches reach the warehouse exactly once.
 
-Every job of this package takes a streaming DataFrame and returns a writer, to be started with
-``drain`` or ``keep_running``. After a stop Spark replays the unfinished batch under the same
-number. Its writes then carry the same label, and the tables skip those that they have.
+Every job of this package takes a streaming DataFrame and returns a writer for ``drain``. Drain it
+on a schedule, with a fresh as-of time, since messages dated after that time are rejected.
+
+After a stop Spark replays the unfinished batch under the same number. Its writes then carry
+the same label, and the tables skip those that they have.
 
 No job sets a watermark: a message of any age still counts on its own day.
 """
@@ -10,7 +12,7 @@ No job sets a watermark: a message of any age still counts on its own day.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from postmart.storage.folders import WATCH_OPTIONS, Folder
 from postmart.storage.table import Table
@@ -62,8 +64,3 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def keep_running(writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQuery:
-    """Look for new input at an interval such as ``"1 minute"`` until the query is stopped."""
-    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

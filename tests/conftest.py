@@ -2,6 +2,7 @@ import pytest
 
 from postmart.plans.warehouse import Warehouse
 from postmart.queries.snapshot import TABLES, Snapshot
+from postmart.relational.sizes import BROADCAST_BYTES, ROWS_PER_TASK
 from postmart.session import local_session
 from tests import odd_rows
 from tests.support import write_snapshot
@@ -18,11 +19,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def wary_spark(spark):
-    """A session far from UTC that broadcasts nothing, so joins take their large-table paths."""
+    """A session far from UTC in which no table is small, and any key with three rows is hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set(BROADCAST_BYTES.setting, "-1")
+    session.conf.set(ROWS_PER_TASK.setting, "2")
     return session
 
 

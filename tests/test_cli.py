@@ -41,6 +41,8 @@ def test_from_files_to_reports(run, tmp_path, odd_dir):
     assert "rows_inserted=1" in run(f"load-detections {into} --csv {root}/export.csv")
     assert "'fct_image_detections': 1" in run(f"refresh {into}")
 
+    assert "0 of 8 tests" in run(f"test detections {into}")
+    assert "0 of 11 tests" in run(f"test sources {into}")
     assert "night" in run(f"top-terms {into}")
     assert "2025-06-30" in run(f"channel-activity {into} --channel SHOP")
     assert "Night cream" in run(f"search 'n_ght c' {into}")
@@ -48,6 +50,13 @@ def test_from_files_to_reports(run, tmp_path, odd_dir):
     assert "boxes_v1" in run(f"detection-summary {into}")
 
 
+def test_a_live_table_catches_up(run, odd, warehouse, tmp_path):
+    odd["raw_messages"].write.parquet(f"{tmp_path}/landing")
+    folders = f"--landing {tmp_path}/landing --checkpoint {tmp_path}/checkpoint"
+    run(f"catch-up staging --warehouse {warehouse.root} {folders}")
+    assert warehouse.staged_messages.read().count() == odd.staged().count()
+
+
 def test_refusals_end_with_a_message_and_status_one(run, tmp_path):
     into = f"--warehouse {tmp_path}/warehouse"
     write_files(tmp_path, {"types.csv": "channel_name,channel_type\na,Medical\nA,Cosmetics\n"})

@@ -6,7 +6,6 @@ import pytest
 
 from postmart.queries import sql
 from postmart.queries.catalog import QUERIES
-from postmart.relational import joins
 from tests.support import assert_same_rows, data_dir, duckdb_over, sql_result
 
 
@@ -23,10 +22,7 @@ def snapshot(request, spark, wary_spark):
         return QUERIES[name](session, folder).toArrow()
 
     names = [case["name"] for case in cases if case["snapshot"] == kind]
-    with pytest.MonkeyPatch.context() as patch, duckdb_over(folder) as connection:
-        if kind == "odd":
-            # Among so few rows, any key that occurs three times is to count as hot.
-            patch.setattr(joins, "ROWS_PER_TASK", 2)
+    with duckdb_over(folder) as connection:
         pool = ThreadPoolExecutor(max_workers=6)
         yield connection, {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)

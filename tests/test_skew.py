@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from postmart.relational import grouping, joins
+from postmart.relational import grouping, joins, sizes
 from tests.support import frame, plan_of, rows_of
 
 
@@ -52,11 +52,6 @@ def test_exact_median(facts, values):
     }
 
 
-@pytest.fixture
-def small_tasks(monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
-
-
 @pytest.fixture
 def dimension(wary_spark):
     rows = [{"g": g, "label": n} for n, g in enumerate(["hot", "hot", "one", "unused", None])]
@@ -64,22 +59,24 @@ def dimension(wary_spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_join(facts, dimension, small_tasks, how):
+def test_a_salted_lookup_equals_a_join(facts, dimension, how):
     salted = joins.lookup(facts, dimension, ["g"], how)
     assert "_salt" in plan_of(salted)
     assert rows_of(salted) == rows_of(facts.join(dimension, "g", how))
 
 
-def test_a_left_join_with_a_hot_right_side_equals_a_join(facts, dimension, small_tasks):
+def test_a_left_join_with_a_hot_right_side_equals_a_join(facts, dimension):
     salted = joins.left_join(dimension, facts, ["g"])
     assert "_salt" in plan_of(salted)
     assert rows_of(salted) == rows_of(dimension.join(facts, "g", "left"))
 
 
-def test_exact_copies_of_a_hot_key_are_divided_among_tasks(spark, small_tasks):
+def test_exact_copies_of_a_hot_key_are_divided_among_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set(sizes.BROADCAST_BYTES.setting, "-1")
+    session.conf.set(sizes.ROWS_PER_TASK.setting, "50")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     many = session.range(3000, numPartitions=20).selectExpr("int(if(id % 3 = 0, 0, id)) as g")
     few = session.range(3000).toDF("g")
@@ -94,7 +91,7 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark):
     assert "hashpartitioning" not in plan_of(joins.lookup(large, small, ["id"], "left"))
     assert "Broadcast" not in plan_of(joins.lookup(large, large, ["id"], "left"))
     assert joins.narrow_to(large, large, ["id"]) is large
-    assert joins.spread(large, "id") is large
+    assert sizes.spread(large, "id") is large
 
 
 def test_a_large_table_is_narrowed_to_a_small_batch(spark):
