@@ -82,8 +82,8 @@ def test_exact_copies_of_a_hot_key_are_divided_among_tasks(spark):
     few = session.range(3000).toDF("g")
     for joined in (joins.lookup(many, few, ["g"], "inner"), joins.left_join(few, many, ["g"])):
         tasks = joined.withColumn("task", F.spark_partition_id()).where("g = 0")
-        sizes = rows_of(tasks.groupBy("task").count(), "count")
-        assert sum(sizes) == 1000 and max(sizes) < 500
+        shares = rows_of(tasks.groupBy("task").count(), "count")
+        assert sum(shares) == 1000 and max(shares) < 500
 
 
 def test_only_a_side_of_known_small_size_is_broadcast(spark):
