@@ -54,6 +54,7 @@ _OPTIONS = {
     "--only-new": dict(action="store_true", help="skip the images that have stored detections"),
     "--severity": dict(choices=SEVERITIES, default="error", help="what failing tests count as"),
     "--run-id": dict(help="names the run; give the same id again to resume it after a stop"),
+    "--since": dict(type=datetime.fromisoformat, help="skip lake files written before this moment"),
     "--channel": dict(help="only this channel, case ignored"),
     "--limit": dict(type=int, help="how many rows to report"),
     "--days": dict(type=int, default=ACTIVITY_DAYS.default, help="how many recent days to list"),
@@ -122,17 +123,17 @@ class Commands:
             run_id=self.args.run_id or new_label(),
         ).run()
 
-    @_command("--warehouse", "--lake", "--attempts", "--fetched", "--run-id")
+    @_command("--warehouse", "--lake", "--attempts", "--fetched", "--run-id", "--since")
     def daily(self):
         """Merge fetched messages into the lake, then load the lake."""
-        return ingest.run_daily(
-            self.warehouse, self.lake, self.attempts, self.fetched, self.as_of, self.args.run_id
-        )
+        inputs = (self.warehouse, self.lake, self.attempts, self.fetched)
+        return ingest.run_daily(*inputs, self.as_of, self.args.run_id, self.args.since)
 
-    @_command("--warehouse", "--lake", "--run-id")
+    @_command("--warehouse", "--lake", "--run-id", "--since")
     def load(self):
         """Insert into the raw message table whatever it lacks of the lake."""
-        return ingest.load_lake(self.warehouse, self.lake, self.as_of, self.args.run_id)
+        args = self.args
+        return ingest.load_lake(self.warehouse, self.lake, self.as_of, args.run_id, args.since)
 
     @_command("--warehouse", "--lake", "--checkpoint")
     def load_new_files(self):

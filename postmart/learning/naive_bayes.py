@@ -1,8 +1,8 @@
 """Multinomial naive Bayes as aggregations and one join.
 
-The model is a table with a row per feature, so the vocabulary needs neither a cap nor hashing,
-and no task holds all of it. Counts are whole numbers and log weights are fixed-point, so sums
-do not depend on the order of rows and reruns give the same predictions.
+The model is a table with a row per feature, so no task holds the whole vocabulary and no
+features collide. Counts are whole numbers and log weights are fixed-point, so sums do not
+depend on the order of rows and reruns give the same predictions.
 """
 
 import math
@@ -20,6 +20,10 @@ MAX_CLASSES = 1_000
 
 SMOOTHING = 1.0
 
+# A feature of a smaller share of the training documents is more likely a much reposted text
+# than a pattern.
+MIN_SHARE = 0.0005
+
 _FIXED_POINT = 1_000_000
 
 
@@ -31,7 +35,8 @@ def classify_documents(
     ``features`` has the ``document`` columns, a ``label`` that is null except for training
     documents, and per distinct ``feature`` of the document its whole-number ``weight``. Every
     document also has exactly one row with a null feature. Features of fewer than
-    ``min_documents`` training documents say nothing. Without labels the results are null.
+    ``min_documents`` training documents, or less than ``MIN_SHARE`` of them, say nothing.
+    Without labels the results are null.
     """
     training = features.where(F.col("label").isNotNull())
     sizes = _class_sizes(training)
@@ -46,7 +51,7 @@ def classify_documents(
         evidence = F.coalesce(F.sum(F.col("weight") * F.col("log_weights")[place]), F.lit(0))
         return evidence / _FIXED_POINT + math.log(size)
 
-    model = _fit(training, list(sizes), min_documents)
+    model = _fit(training, list(sizes), max(min_documents, MIN_SHARE * sum(sizes.values())))
     scores = F.array(*[log_score(place, size) for place, size in enumerate(sizes.values())])
     best = F.array_max("scores")
     winner = F.element_at(F.lit(list(sizes)), F.array_position("scores", best).cast("int"))
@@ -67,7 +72,7 @@ def _class_sizes(training: DataFrame) -> dict[str, int]:
     return dict(sizes)
 
 
-def _fit(training: DataFrame, classes: Sequence[str], min_documents: int) -> DataFrame:
+def _fit(training: DataFrame, classes: Sequence[str], min_documents: float) -> DataFrame:
     """Per feature, its smoothed log frequency in each class."""
     columns = {f"class_{place}": label for place, label in enumerate(classes)}
     weights = [

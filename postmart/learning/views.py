@@ -17,7 +17,9 @@ from postmart.storage.scratch import materialize, materialize_measured
 
 # Terms are hashed into few enough features for the regression to be solved in one pass.
 _TERM_FEATURES = 256
-_RIDGE = 0.01
+
+# The ridge penalty weighs as much as this many posts, so it fades as the history grows.
+_RIDGE_POSTS = 1_000
 
 # A channel's offset is drawn towards 0 as if it had this many more posts without one.
 _PRIOR_POSTS = 1
@@ -38,13 +40,14 @@ def predict_views(messages: DataFrame, train_before: datetime) -> DataFrame:
         _with_features(read.where(is_earlier)).select(
             "channel_name", "features", F.log1p("view_count").alias("label")
         ),
+        posts=F.count("*"),
         least=F.min("label"),
         most=F.max("label"),
     )
     if seen["least"] == seen["most"]:
         return later.select(*shown, F.lit(math.expm1(seen["most"] or 0)).alias("predicted_views"))
 
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+    model = LinearRegression(solver="normal", regParam=_RIDGE_POSTS / seen["posts"]).fit(training)
     residual = F.col("label") - F.col("prediction")
     offsets = materialize(
         model.transform(training)

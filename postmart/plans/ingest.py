@@ -80,13 +80,20 @@ def run_ingest(
 
 
 def load_lake(
-    warehouse: Warehouse, lake: Lake, as_of: datetime, label: str | None = None
+    warehouse: Warehouse,
+    lake: Lake,
+    as_of: datetime,
+    label: str | None = None,
+    since: datetime | None = None,
 ) -> LoadReport:
-    """Insert into the raw message table whatever it lacks of the lake, all or nothing."""
+    """Insert into the raw message table whatever it lacks of the lake, all or nothing.
+
+    Give the start of the previous load as ``since`` to leave the older files unopened.
+    """
     if not lake.exists():
         raise MissingInput(f"there is no lake at {lake.root}")
     label = label or new_label()
-    load_entries(warehouse, lake.entries(), as_of, label)
+    load_entries(warehouse, lake.entries(since=since), as_of, label)
     status = F.col("status")
     totals = warehouse.load_log.rows_of(label).agg(
         F.count_if(status == "loaded"),
@@ -119,6 +126,7 @@ def run_daily(
     fetched: DataFrame,
     as_of: datetime,
     label: str | None = None,
+    since: datetime | None = None,
 ) -> tuple[IngestReport, LoadReport]:
     """The daily job: merge fetched messages into the lake, summarise the runs, load the lake.
 
@@ -126,7 +134,7 @@ def run_daily(
     ``label`` only does what the first run left undone.
     """
     ingested = run_ingest(warehouse, lake, attempts, fetched, label)
-    return ingested, load_lake(warehouse, lake, as_of, label)
+    return ingested, load_lake(warehouse, lake, as_of, label, since)
 
 
 def compact_lake(warehouse: Warehouse, lake: Lake) -> None:

@@ -37,15 +37,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def local_session(app_name: str, cores: int, memory: str = "8g") -> SparkSession:
+def local_session(
+    app_name: str, cores: int, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session on one machine, sized for its cores."""
-    return build_session(
-        app_name,
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            # A local disk lists thousands of day folders faster than a job can be started.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        },
-    )
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists thousands of day folders faster than a job can be started.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+    return build_session(app_name, {**local, **(settings or {})})

@@ -8,13 +8,14 @@ no file of its own. Ingest never rewrites a file.
 
 import json
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart import schemas
 from postmart.functions.paths import file_stem, parent_folder
-from postmart.functions.times import parse_iso
+from postmart.functions.times import instant, parse_iso
 from postmart.relational.sizes import spread
 from postmart.sources.strict_json import parse_document
 from postmart.storage.folders import Folder, as_text, read_files, source_path, watch_files
@@ -94,7 +95,7 @@ def only_records(entries: DataFrame) -> DataFrame:
 
 
 def watch_lake_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Delivered lake files as a stream, the oldest first."""
+    """Delivered lake files as a stream, the oldest first. A path is read once, when it appears."""
     return as_text(watch_files(spark, root, "*.json", files_per_batch))
 
 
@@ -131,24 +132,38 @@ class Lake:
         return as_text(read_files(self.spark, self.root, "*.json"))
 
     def entries(
-        self, days: Collection[str] | None = None, channel: str | None = None, nested: bool = False
+        self,
+        days: Collection[str] | None = None,
+        channel: str | None = None,
+        since: datetime | None = None,
+        nested: bool = False,
     ) -> DataFrame:
-        """``file_entries`` of the whole lake, or of some days or a channel, parsing only those.
+        """``file_entries`` of the whole lake, or only of the files that are asked for.
 
+        Files are chosen by day, by channel, or by having been written ``since`` a moment.
         ``origin`` is lake for delivered records and fetched for ingested ones. ``load_order``
         puts the former first, by path and position, and the latter in the order of fetching.
         """
 
-        def wanted(day: Column, name: Column) -> Column:
-            listed = F.from_json(F.lit(json.dumps(list(days or ()))), "array<string>")
-            on_day = F.lit(True) if days is None else F.array_contains(listed, day)
-            return on_day if channel is None else on_day & (name == channel)
+        def chosen(rows: DataFrame, day: Column, name: Column, written: str) -> DataFrame:
+            if days is not None:
+                listed = F.from_json(F.lit(json.dumps(list(days))), "array<string>")
+                rows = rows.where(F.array_contains(listed, day))
+            if channel is not None:
+                rows = rows.where(name == channel)
+            return rows if since is None else rows.where(F.col(written) >= instant(since))
 
-        files = self.files().where(wanted(parent_folder("file_path"), file_stem("file_path")))
+        path = F.col("file_path")
+        files = chosen(self.files(), parent_folder(path), file_stem(path), "modified_at")
         delivered = file_entries(files, nested=nested)
         if not self.ingested.exists():
             return delivered
-        stored = self.ingested.history().where(wanted(F.col("lake_day"), F.col("channel_name")))
+        stored = chosen(
+            self.ingested.history(),
+            F.col("lake_day"),
+            F.col("channel_name"),
+            "_metadata.file_modification_time",
+        )
         ingested = _ingested_entries(stored)
         return delivered.unionByName(ingested if nested else _flatten(ingested))
 

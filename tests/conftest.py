@@ -10,7 +10,8 @@ from tests.support import write_snapshot
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session("postmart-tests", cores=4)
+    # As on a cluster, a failed task is tried again.
+    session = local_session("postmart-tests", 4, {"spark.master": "local[4,2]"})
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -1,9 +1,11 @@
 """Ingest, the loader and compaction, on real folders. Broken files are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from postmart import schemas
 from postmart.errors import MissingInput
@@ -113,6 +115,30 @@ def test_files_of_other_days_are_not_opened(lake):
     assert rows_of(one_day, "message_id") == [1]
 
 
+def test_a_load_can_be_limited_to_files_written_since(warehouse, lake, fetched):
+    fill(lake, {"2025-06-10/old.json": records(1), "2025-06-10/new.json": records(2)})
+    ingest.ingest_messages(lake, fetched(reading(1, 3)))
+    for path in [*Path(lake.root).rglob("old.json"), *Path(lake.root).rglob("part-*.json")]:
+        os.utime(path, (1, 1))
+    ingest.ingest_messages(lake, fetched(reading(1, 4)))
+    ingest.load_lake(warehouse, lake, AS_OF, since=at("2000-01-01"))
+    assert rows_of(warehouse.raw_messages.read(), "message_id") == [2, 4]
+
+
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse, tmp_path):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    rows = [{"file_path": f"day/c{n}.json", "content": records(n, None)} for n in range(20)]
+    files = frame(spark, schemas.LAKE_FILES, rows).mapInArrow(dying_once, schemas.LAKE_FILES)
+    report = ingest.load_lake(warehouse, Lake(spark, tmp_path / "lake", files), AS_OF)
+    assert report == LoadReport(20, 40, 0, 0)
+    assert len(set(rows_of(warehouse.raw_messages.read(), "row_id"))) == 40
+
+
 def test_the_daily_job_starts_a_lake_and_writes_one_summary_per_run(warehouse, lake, odd):
     ingested, loaded = ingest.run_daily(
         warehouse, lake, odd["scrape_attempts"], odd["fetched_messages"], AS_OF
