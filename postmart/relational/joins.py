@@ -7,13 +7,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmart.relational.sizes import BROADCAST_KEYS, ROWS_PER_TASK, fits_broadcast, is_small_input
+from postmart.relational.sizes import (
+    BROADCAST_BYTES,
+    BROADCAST_ROWS,
+    ROWS_PER_TASK,
+    fits_broadcast,
+    is_small_input,
+    planned_bytes,
+)
 
 # Before a shuffle, rows are counted in this many buckets of keys. A bucket is hot if it has more
 # rows than one task should get, and several times more than the average bucket.
 KEY_BUCKETS = 2**16
 _TIMES_THE_AVERAGE = 4
 
+# Narrowing a table pays off only if it is at least this large for each row of the batch.
+_STORED_BYTES_PER_KEY = 200
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join facts to a table that has few rows per key, when one key may hold most of the facts.
@@ -53,7 +63,9 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     the table through here first reduces that to a scan. The batch is counted before the hashes
     of its keys are broadcast, so it should be stored or cached. A large batch changes nothing.
     """
-    if fits_broadcast(stored) or batch.count() > BROADCAST_KEYS.of(stored.sparkSession):
+    spark, size = stored.sparkSession, planned_bytes(stored)
+    most_rows = min(BROADCAST_ROWS.of(spark), size // _STORED_BYTES_PER_KEY)
+    if size <= BROADCAST_BYTES.of(spark) or batch.count() > most_rows:
         return stored
     hashes = F.broadcast(batch.select(_key_hash(key).alias("_hash")).distinct())
     return stored.join(hashes, _key_hash(key) == F.col("_hash"), "left_semi")

@@ -1,4 +1,4 @@
-"""What is known of a table's size before any job has run, and the limits it is held against."""
+"""How large a table is, and the limits that its size is held against."""
 
 from typing import NamedTuple
 
@@ -15,24 +15,29 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A side of a join is broadcast up to this planned size.
+# A side of a join is broadcast up to this size on disk and this many rows.
 BROADCAST_BYTES = Limit("spark.postmart.broadcastBytes", 10 * 2**20)
-
-# The 8-byte hashes of a batch's keys are broadcast for up to this many rows.
-BROADCAST_KEYS = Limit("spark.postmart.broadcastKeys", 2_000_000)
+BROADCAST_ROWS = Limit("spark.postmart.broadcastRows", 1_000_000)
 
 # A join divides a key with more rows than this among several tasks.
 ROWS_PER_TASK = Limit("spark.postmart.rowsPerTask", 250_000)
 
+# A side this far below the limit in bytes is not worth a job to count it.
+_UNCOUNTED_FRACTION = 0.05
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size of ``rows``, which comes from file sizes, is within the limit.
 
-    That size never shrinks for filters or aggregates, but it does not grow for exploded arrays
-    either, so store such rows before asking.
-    """
-    planned = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return planned <= BROADCAST_BYTES.of(rows.sparkSession)
+def planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of ``rows``. It comes from file sizes, and no filter lowers it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the limits. Files can compress very well, so rows are counted."""
+    spark = rows.sparkSession
+    planned, limit = planned_bytes(rows), BROADCAST_BYTES.of(spark)
+    if planned > limit:
+        return False
+    return planned <= limit * _UNCOUNTED_FRACTION or rows.count() <= BROADCAST_ROWS.of(spark)
 
 
 def is_small_input(rows: DataFrame) -> bool:
