@@ -62,7 +62,7 @@ _OPTIONS = {
     "suite": dict(choices=("models", "detections", "sources")),
     "mart": dict(choices=marts.MARTS),
     "text": dict(help="what to look for; %% and _ are wildcards"),
-    "name": dict(choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s"),
+    "name": dict(choices=sorted(QUERIES), metavar="name", help="see the queries command"),
     "data_dir": dict(help="a folder with one Parquet table per input"),
 }
 
@@ -80,11 +80,14 @@ def _command(*options: str) -> Callable:
 class Commands:
     """One method per command. What it returns is shown, or written to ``--output``."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, args: argparse.Namespace):
         self.args = args
         self.as_of = args.as_of
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session("postmart")
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
@@ -254,6 +257,11 @@ class Commands:
         """List the folders of replaced and unfinished writes, for a retention job to clear."""
         return "\n".join(self.warehouse.unused_folders())
 
+    @_command()
+    def queries(self):
+        """List what the query command can run."""
+        return "\n".join(f"{name:<31}{query.__doc__}" for name, query in QUERIES.items())
+
     @_command("name", "data_dir")
     def query(self):
         """Run any job or report on a snapshot of the inputs, in a scratch warehouse."""
@@ -289,13 +297,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Exits with 1 for a refused parameter, missing input or failed gate."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postmart").setLevel(logging.INFO)
     try:
-        outcome = args.run(Commands(spark or build_session("postmart"), args))
+        outcome = args.run(Commands(args))
     except WarehouseError as error:
         print(f"postmart: {error}", file=sys.stderr)
         return 1

@@ -18,8 +18,9 @@ from postmart.storage.scratch import materialize, materialize_measured
 # Terms are hashed into few enough features for the regression to be solved in one pass.
 _TERM_FEATURES = 256
 
-# The ridge penalty weighs as much as this many posts, so it fades as the history grows.
-_RIDGE_POSTS = 1_000
+# Each effect is drawn towards 0 as if this many more posts had not shown it. That holds back
+# rare terms, and hardly touches what most posts have, such as an age or an image.
+_RIDGE_POSTS = 50
 
 # A channel's offset is drawn towards 0 as if it had this many more posts without one.
 _PRIOR_POSTS = 1
@@ -47,7 +48,8 @@ def predict_views(messages: DataFrame, train_before: datetime) -> DataFrame:
     if seen["least"] == seen["most"]:
         return later.select(*shown, F.lit(math.expm1(seen["most"] or 0)).alias("predicted_views"))
 
-    model = LinearRegression(solver="normal", regParam=_RIDGE_POSTS / seen["posts"]).fit(training)
+    ridge = _RIDGE_POSTS / seen["posts"]
+    model = LinearRegression(solver="normal", regParam=ridge, standardization=False).fit(training)
     residual = F.col("label") - F.col("prediction")
     offsets = materialize(
         model.transform(training)

@@ -113,21 +113,19 @@ def create_staging_view(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     return warehouse.spark.table(STAGING_VIEW)
 
 
-def rebuild_mart(
-    warehouse: Warehouse, name: str, as_of: datetime, label: str | None = None
-) -> None:
+def rebuild_mart(warehouse: Warehouse, name: str, as_of: datetime) -> None:
     """Replace one mart. The marts that it reads are taken as stored, and no other is touched."""
     rows = Models(warehouse, as_of).derive(name)
-    getattr(warehouse, name).replace(rows, label)
+    getattr(warehouse, name).replace(rows)
 
 
-def rebuild_message_marts(warehouse: Warehouse, as_of: datetime, label: str | None = None) -> None:
+def rebuild_message_marts(warehouse: Warehouse, as_of: datetime) -> None:
     """Replace the channel dimension, then the calendar and the message fact, which read it."""
-    rebuild_mart(warehouse, "dim_channels", as_of, label)
+    rebuild_mart(warehouse, "dim_channels", as_of)
     together(
         warehouse.spark,
-        lambda: rebuild_mart(warehouse, "dim_dates", as_of, label),
-        lambda: rebuild_mart(warehouse, "fct_messages", as_of, label),
+        lambda: rebuild_mart(warehouse, "dim_dates", as_of),
+        lambda: rebuild_mart(warehouse, "fct_messages", as_of),
     )
 
 

@@ -35,8 +35,9 @@ Metrics = dict[str, int]
 class WeeklyRun:
     """One run of the weekly job. Calling ``run`` again under the same ``run_id`` resumes it.
 
-    Finished stages are recorded and skipped. Within a stage every write is labelled with the
-    run id, so a stop between a write and the record of its stage repeats nothing either.
+    Finished stages are recorded and skipped. Writes that add rows are labelled with the run id,
+    so a stop between a write and the record of its stage adds nothing twice. The marts of an
+    unfinished stage are built anew, so that repairs made after a failed gate take effect.
 
     Attributes:
         images: an image folder, or a table of files with path and content.
@@ -117,7 +118,7 @@ class WeeklyRun:
         return {"rows_inserted": report.inserted}
 
     def _build_marts(self) -> Metrics:
-        marts.rebuild_message_marts(self.warehouse, self.as_of, self.run_id)
+        marts.rebuild_message_marts(self.warehouse, self.as_of)
         self._offer_stop("build_marts")
         models = marts.Models(self.warehouse, self.as_of)
         counted = {
@@ -142,7 +143,7 @@ class WeeklyRun:
 
     def _build_detection_fact(self) -> Metrics:
         name = "fct_image_detections"
-        marts.rebuild_mart(self.warehouse, name, self.as_of, self.run_id)
+        marts.rebuild_mart(self.warehouse, name, self.as_of)
         self._offer_stop("build_detection_fact")
         fact = self.warehouse.fct_image_detections.read()
         matched = fact.where("view_count is not null")

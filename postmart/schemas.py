@@ -80,7 +80,11 @@ STG_MESSAGES = """
     channel_type string, has_text boolean, scraped_at timestamp, loaded_at timestamp"""
 
 # Stored days are never rewritten, so they leave out the type, which follows a hand-kept list.
-MESSAGES_BY_DAY = STG_MESSAGES.replace("channel_type string, ", "")
+MESSAGES_BY_DAY = """
+    message_id bigint, channel_name string, message_date timestamp, message_date_day date,
+    message_text string, message_length int, view_count int, forward_count int,
+    has_image boolean, media_type string, image_local_path string, reply_to_msg_id bigint,
+    has_text boolean, scraped_at timestamp, loaded_at timestamp"""
 
 DIM_CHANNELS = """
     channel_key string, channel_name string, channel_type string, channel_display_name string,

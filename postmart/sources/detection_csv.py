@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart import schemas
+from postmart.errors import MissingInput
 from postmart.functions.numbers import parse_double, parse_long
 from postmart.storage.folders import Folder, source_path
 from postmart.storage.table import Table
@@ -59,7 +60,10 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
-    return reader.text(Folder(spark, path).require()).select(
+    lines = reader.text(Folder(spark, path).require())
+    if lines.isEmpty():
+        raise MissingInput(f"there is no CSV file at {path}")
+    return lines.select(
         place.alias("line_id"), source_path().alias("file_name"), F.col("value").alias("line_text")
     )
 

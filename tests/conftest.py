@@ -5,7 +5,7 @@ from postmart.queries.snapshot import TABLES, Snapshot
 from postmart.relational.sizes import BROADCAST_BYTES, ROWS_PER_TASK
 from postmart.session import local_session
 from tests import odd_rows
-from tests.support import write_snapshot
+from tests.support import data_dir, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,11 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture(scope="session")
+def sample_dir():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     tables = {name: getattr(odd_rows, name)() for name in TABLES}

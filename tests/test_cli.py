@@ -12,7 +12,7 @@ from tests.support import write_files
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     def invoke(line, status=0):
-        assert main([*shlex.split(line), "--as-of", "2025-07-01"], spark) == status
+        assert main([*shlex.split(line), "--as-of", "2025-07-01"]) == status
         printed = capsys.readouterr()
         return printed.out + printed.err
 

@@ -137,8 +137,9 @@ def test_the_export_reads_back_to_the_same_values(warehouse, results):
 
 
 def test_a_csv_folder_replaces_the_table_and_the_first_row_wins(warehouse, tmp_path):
-    with pytest.raises(MissingInput):
-        detections.load_csv(warehouse, f"{tmp_path}/export", AS_OF)
+    for without_files in (f"{tmp_path}/export", str(tmp_path)):
+        with pytest.raises(MissingInput):
+            detections.load_csv(warehouse, without_files, AS_OF)
     contents = {
         "b.csv": f"{HEADER}\np,c,1,cup,0.9,other,m\nq,c,2,cup,0.2,other,m\n",
         "a.csv": f"{HEADER}\r\np,c,1,cup,0.4,other,m\r\np,c,1,cup,0.8,other,m\r\n",

@@ -15,7 +15,8 @@ from postmart.learning.views import predict_views
 from postmart.queries import estimates as queries
 from postmart.queries.estimates import PREDICT_FROM
 from postmart.queries.snapshot import Snapshot
-from tests.support import at, data_dir, frame, rows_of
+from tests.odd_rows import detection, message, numbered
+from tests.support import at, data_dir, frame, rows_of, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,51 @@ def test_naive_bayes_by_hand(spark):
     assert rows_of(classify_documents(unlabelled, ["id"])) == [(3, None, None)]
 
 
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    """Forty channels in which one word gives away the type, and another the image's category.
+
+    Views grow with the channel's number and triple with a photo. Some texts are null or blank.
+    """
+    trades = {"tablets": "Pharmaceutical", "lotion": "Cosmetics"}
+    scenes = {"carton": "product_display", "smile": "lifestyle"}
+    draw = random.Random(7)
+    listed, posts, found = [], [], []
+    for size in range(1, 41):
+        channel, trade = f"shop{size}", draw.choice(list(trades))
+        listed.append({"channel_name": channel, "channel_type": trades[trade]})
+        for number in range(60):
+            scene, has_photo = draw.choice(list(scenes)), draw.random() < 0.5
+            text = f"{trade} {scene} ሰላም" if has_photo else draw.choice([trade, None, " "])
+            posted = at("2025-06-05") if number >= 50 else at("2025-05-05")
+            fields = {"views": 100 * size * (1 + 2 * has_photo), "has_photo": has_photo}
+            posts.append(message(number, channel, text, message_date=posted, **fields))
+            found.append(detection(number, "cup", channel=channel, category=scenes[scene]))
+    tables = {
+        "channel_types": listed,
+        "raw_messages": numbered("row_id", posts),
+        "raw_detections": numbered("row_id", found),
+    }
+    return write_snapshot(tmp_path_factory.mktemp("planted"), tables)
+
+
+def test_planted_types_and_categories_are_right_for_all_held_out_rows(spark, planted_dir):
+    channels = queries.learn_channel_type(spark, planted_dir).where("split = 'test'")
+    photos = queries.learn_image_category(spark, planted_dir).where("split = 'test'")
+    for pairs in (
+        rows_of(channels, "listed_type", "predicted_type"),
+        rows_of(photos, "known_category", "predicted_category"),
+    ):
+        assert len(pairs) >= 5 and all(known == predicted for known, predicted in pairs)
+
+
+def test_planted_views_are_predicted_within_a_third(spark, planted_dir):
+    found = queries.predict_message_views(spark, planted_dir)
+    pairs = rows_of(found, "view_count", "predicted_views")
+    assert len(pairs) == 400
+    assert all(told == pytest.approx(seen, rel=1 / 3) for seen, told in pairs)
+
+
 def test_held_out_channels_get_their_listed_type(spark, sample):
     found = queries.learn_channel_type(spark, sample.data_dir).collect()
     held_out = [row for row in found if row.split == "test" and row.text_messages >= 10]

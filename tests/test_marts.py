@@ -13,16 +13,7 @@ from postmart.plans import incremental, marts
 from postmart.queries.marts import rebuild_detection_fact
 from postmart.queries.snapshot import AS_OF
 from tests.odd_rows import message, numbered
-from tests.support import (
-    assert_same_rows,
-    at,
-    data_dir,
-    duckdb_over,
-    files_below,
-    frame,
-    rows_of,
-    sql_result,
-)
+from tests.support import assert_same_rows, at, duckdb_over, files_below, frame, rows_of, sql_result
 
 
 @pytest.fixture
@@ -91,8 +82,9 @@ def test_one_mart_is_rebuilt_against_the_others_as_stored(odd, raw):
         marts.rebuild_mart(warehouse, "raw_messages", AS_OF)
 
 
-def test_the_rebuilt_detection_fact_is_the_fact_of_the_loaded_csv(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("kind", ["sample", "odd"])
+def test_the_rebuilt_detection_fact_is_the_fact_of_the_loaded_csv(spark, request, kind):
+    folder = request.getfixturevalue(f"{kind}_dir")
     connection = duckdb_over(folder)
     connection.register("loaded", sql_result(connection, "load_detection_csv"))
     connection.execute("CREATE OR REPLACE VIEW raw_detections AS SELECT 0 AS row_id, * FROM loaded")

@@ -6,14 +6,14 @@ import pytest
 
 from postmart.queries import sql
 from postmart.queries.catalog import QUERIES
-from tests.support import assert_same_rows, data_dir, duckdb_over, sql_result
+from tests.support import assert_same_rows, duckdb_over, sql_result
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def snapshot(request, spark, wary_spark):
     """A snapshot's folder, and the selected queries' results on it, computed a few at a time."""
     kind = request.param
-    folder = data_dir("sf0.001") if kind == "sample" else request.getfixturevalue(f"{kind}_dir")
+    folder = request.getfixturevalue(f"{kind}_dir")
     session = wary_spark if kind == "odd" else spark
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
