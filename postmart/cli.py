@@ -176,7 +176,7 @@ class Commands:
             "detections": (suites.detection_fact_tests(), self.models),
             "sources": (suites.source_tests(self.as_of), raw),
         }[self.args.suite]
-        verdict = judge([check.at_severity(self.args.severity) for check in checks], tables)
+        verdict = judge(checks, tables, self.args.severity)
         verdict.enforce()
         return f"{len(verdict.failed)} of {len(checks)} tests have failures"
 

@@ -16,6 +16,7 @@ from postmart.relational.sizes import spread
 from postmart.sources.detection_csv import CSV_COLUMNS
 from postmart.sources.images import message_of_image
 
+# Boxes with less confidence than this are dropped.
 CONFIDENCE_FLOOR = 0.25
 
 DETECTION_KEY = ("image_path", "detected_class")

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from postmart.relational.joins import lookup
 from postmart.storage.scratch import materialize, materialize_measured
 
+# A mention is an @ and the name after it.
 MENTION = r"@([A-Za-z0-9_-]+)"
+
+# The share of its score that a channel passes on.
 DAMPING = 0.85
 
 

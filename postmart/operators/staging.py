@@ -12,6 +12,7 @@ from postmart.functions.text import clean_label
 from postmart.functions.times import instant, utc_day
 from postmart.relational.joins import lookup
 
+# The kinds of channel, and the one that a channel gets if it is not listed.
 CHANNEL_TYPES = ("Pharmaceutical", "Cosmetics", "Medical")
 DEFAULT_CHANNEL_TYPE = "Medical"
 

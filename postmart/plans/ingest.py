@@ -14,8 +14,8 @@ from postmart.operators.loading import absent_records, load_accounts
 from postmart.plans.parallel import together
 from postmart.plans.warehouse import Warehouse
 from postmart.relational.grouping import next_row_id
-from postmart.sources.lake import Lake
-from postmart.storage.scratch import cached
+from postmart.sources.lake import RECORD_COLUMNS, Lake, bad_files
+from postmart.storage.scratch import cached, materialize
 from postmart.storage.table import new_label
 
 log = logging.getLogger(__name__)
@@ -137,6 +137,13 @@ def run_daily(
     return ingested, load_lake(warehouse, lake, as_of, label, since)
 
 
+def read_lake(warehouse: Warehouse, lake: Lake) -> DataFrame:
+    """The flat records of the lake's good files. The others are listed in ``bad_lake_files``."""
+    entries = materialize(lake.entries().select(*RECORD_COLUMNS, "status"))
+    warehouse.bad_lake_files.replace(bad_files(entries))
+    return entries.where(F.col("status") == "loaded").drop("status")
+
+
 def compact_lake(warehouse: Warehouse, lake: Lake) -> None:
     """Replace ``compacted_lake`` by all of the lake's nested records, as Parquet by day.
 
@@ -144,4 +151,4 @@ def compact_lake(warehouse: Warehouse, lake: Lake) -> None:
     """
     with cached(lake.entries(nested=True).drop("load_order")) as entries:
         warehouse.compacted_lake.replace(entries.where(F.col("status") == "loaded"))
-        warehouse.bad_lake_files.replace(entries.where(F.col("status") == "error"))
+        warehouse.bad_lake_files.replace(bad_files(entries))

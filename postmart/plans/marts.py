@@ -132,7 +132,7 @@ def rebuild_message_marts(warehouse: Warehouse, as_of: datetime) -> None:
 def judge_models(models: Models, names: Collection[str], severity: str) -> Verdict:
     """Run the declared tests of the named models at one severity."""
     declared = [check for check in model_tests(models.as_of) if check.table in names]
-    return judge([check.at_severity(severity) for check in declared], models)
+    return judge(declared, models, severity)
 
 
 def refresh_marts(warehouse: Warehouse, as_of: datetime, severity: str = "error") -> RefreshReport:

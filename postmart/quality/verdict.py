@@ -4,13 +4,18 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from postmart.errors import DataTestsFailed
 from postmart.quality.checks import Check, run_checks
+from postmart.storage.scratch import literal_rows
 
 log = logging.getLogger(__name__)
 
+_RESULTS = """
+    table_name string, test_name string, column_name string, severity string, failures bigint,
+    passed boolean"""
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -32,17 +37,27 @@ class Verdict:
         """failed if a test of error severity has failures, else success."""
         return "failed" if self.errors else "success"
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return literal_rows(spark, [result.asDict() for result in self.results], _RESULTS)
+
     def enforce(self) -> None:
         """Raise ``DataTestsFailed`` unless the status is success."""
         if self.errors:
             raise DataTestsFailed("; ".join(map(_describe, self.errors)))
 
 
-def judge(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Verdict:
-    """Run all the tests, whatever some of them find, and log those with failures."""
+def judge(
+    checks: Sequence[Check], tables: Mapping[str, DataFrame], severity: str = "error"
+) -> Verdict:
+    """Run all the tests, whatever some of them find, and log those with failures.
+
+    ``severity`` is what the tests declared as errors count as. Warnings stay warnings.
+    """
+    checks = [c if c.severity == "warn" else c.at_severity(severity) for c in checks]
     verdict = Verdict(run_checks(checks, tables).collect())
     for result in verdict.failed:
         log.warning("%s: %s", result.severity, _describe(result))
+    log.info("%d data tests: %s", len(checks), verdict.status)
     return verdict
 
 

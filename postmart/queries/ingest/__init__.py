@@ -7,7 +7,7 @@ from postmart.operators import ingest as operators
 from postmart.operators.loading import MESSAGE_KEY, absent_records, load_accounts
 from postmart.plans import ingest as jobs
 from postmart.queries.snapshot import AS_OF, Snapshot
-from postmart.sources.lake import RECORD_COLUMNS, file_entries, only_records
+from postmart.sources.lake import file_entries
 from postmart.sources.summaries import run_totals
 from postmart.storage.scratch import materialize
 from postmart.storage.table import new_label
@@ -19,9 +19,9 @@ def shape_message_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat, typed records of the lake's good files."""
-    entries = file_entries(Snapshot(spark, data_dir)["lake_files"])
-    return only_records(entries).select(*RECORD_COLUMNS)
+    """The flat, typed records of the lake's good files, with the bad ones set aside."""
+    snapshot = Snapshot(spark, data_dir)
+    return jobs.read_lake(snapshot.empty_warehouse(), snapshot.lake())
 
 
 def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postmart.plans.marts import quarantine_rejects
 from postmart.quality import audits, suites
 from postmart.quality.checks import run_checks
+from postmart.quality.verdict import judge
 from postmart.queries.snapshot import AS_OF, Snapshot
 from postmart.reports.parameters import validate_requests
 from postmart.sources.detection_csv import judge_csv_files, parse_csv_lines
@@ -13,9 +14,9 @@ from postmart.sources.lake import file_entries
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of each of the 39 tests that gate the marts."""
-    results = run_checks(suites.model_tests(AS_OF), Snapshot(spark, data_dir).models())
-    return results.drop("severity").withColumnRenamed("table_name", "model_name")
+    """The failures of each of the 39 tests that gate the marts. The overall verdict is logged."""
+    verdict = judge(suites.model_tests(AS_OF), Snapshot(spark, data_dir).models())
+    return verdict.to_frame(spark).drop("severity").withColumnRenamed("table_name", "model_name")
 
 
 def detection_fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:

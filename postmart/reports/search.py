@@ -48,9 +48,7 @@ def search_messages(
     fits = fits_pattern(F.lower("message_text"), F.lit(needle), F.lit(regex).cast("string"))
     names = of_channel(channels, channel).select("channel_key", "channel_name", "channel_type")
     found = facts.where(F.col("has_text") & fits).withColumn("message_text", _preview())
-    matches = materialize(
-        lookup(found, names, ["channel_key"], "inner").select(*_SHOWN)
-    )
+    matches = materialize(lookup(found, names, ["channel_key"], "inner").select(*_SHOWN))
     best = top_rows(matches, [-F.col("view_count"), *_TIE_BREAKS], limit, "match_rank")
     return best.withColumn("total_results", matches.agg(F.count("*")).scalar())
 

@@ -14,6 +14,7 @@ from postmart.functions.numbers import parse_double, parse_long
 from postmart.storage.folders import Folder, source_path
 from postmart.storage.table import Table
 
+# The fields of a line, in order. Joined by commas they are the header.
 CSV_COLUMNS = (
     "image_path",
     "channel_name",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postmart.functions.numbers import parse_long
 from postmart.functions.paths import file_stem, file_suffix, parent_folder
 
+# Stored paths start at this folder, and files with these suffixes are images.
 IMAGE_ROOT = "data/raw/images/"
 IMAGE_SUFFIXES = ("jpg", "jpeg", "png", "webp")
 

@@ -29,6 +29,7 @@ _RECORD_FIELDS = """
     media: struct<has_photo: boolean, local_path: variant, type: variant>,
     _raw_channel: variant, _scraped_at: string"""
 
+# The columns of a flat record, without those that only steer a load.
 RECORD_COLUMNS = (
     "file_path",
     "record_position",
@@ -94,6 +95,11 @@ def only_records(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("record_position").isNotNull() | (F.col("origin") == "fetched"))
 
 
+def bad_files(entries: DataFrame) -> DataFrame:
+    """The paths of the files that could not be read."""
+    return entries.where(F.col("status") == "error").select("file_path")
+
+
 def watch_lake_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
     """Delivered lake files as a stream, the oldest first. A path is read once, when it appears."""
     return as_text(watch_files(spark, root, "*.json", files_per_batch))

@@ -52,7 +52,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows of settings or metrics as a DataFrame that needs no Python worker to read."""
-    if not rows:
-        return spark.createDataFrame([], schema).limit(0)
     columns = {name: [row[name] for row in rows] for name in column_names(schema)}
     return spark.createDataFrame(pa.table(columns), schema)

@@ -72,9 +72,11 @@ def test_loading_again_inserts_only_the_records_without_id(warehouse, lake):
 
 
 @pytest.mark.parametrize("content", ["[{'views': 1}]", '[{"x": NaN}]', "[{},]", '[{"x": "a\nb"}]'])
-def test_lenient_dialects_of_json_are_bad_files(lake, content):
-    fill(lake, {"2025-06-10/pharma.json": content})
-    assert rows_of(lake.entries(), "status") == ["error"]
+def test_lenient_dialects_of_json_are_bad_files(warehouse, lake, content):
+    fill(lake, {"2025-06-10/pharma.json": content, "2025-06-10/good.json": records(1)})
+    assert rows_of(ingest.read_lake(warehouse, lake), "channel_name") == ["good"]
+    (bad,) = rows_of(warehouse.bad_lake_files.read(), "file_path")
+    assert bad.endswith("2025-06-10/pharma.json")
 
 
 def test_ingest_keeps_what_is_there_and_adds_nothing_twice(lake, fetched):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from postmart.queries.catalog import QUERIES
+from postmart.queries.snapshot import Snapshot
 from tests.support import plan_of
 
 STANDARD_REPORTS = [name for name in QUERIES if name.startswith("report_")]
@@ -30,7 +31,7 @@ def test_no_pairs_of_all_rows_and_no_python(plan, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["stg_messages", "shape_message_records", "read_lake_records", "export_detection_rows"],
+    ["stg_messages", "shape_message_records", "image_file_inventory", "export_detection_rows"],
 )
 def test_work_on_single_rows_shuffles_nothing(plan, name):
     assert "hashpartitioning" not in plan(name)
@@ -51,7 +52,8 @@ def test_texts_and_images_are_read_only_where_needed(plan, name):
     assert read and not read & {"message_text", "content"}
 
 
-def test_a_lake_file_is_parsed_once(plan):
+def test_a_lake_file_is_parsed_once_and_where_it_lies(plan, wary_spark, odd_dir):
+    assert "Exchange" not in plan_of(Snapshot(wary_spark, odd_dir).lake().records())
     assert plan("lake_raw_reconciliation").count("from_json") == 1
 
 

@@ -37,7 +37,8 @@ def test_each_kind_counts_its_own_failures_and_lists_their_rows(tables):
 
 def test_only_errors_fail_the_verdict(tables):
     failing, passing = checks.not_null("child", "n"), checks.unique("child", "n", within=["id"])
-    judge([passing, failing.at_severity("warn")], tables).enforce()
+    judge([passing, failing.at_severity("warn")], tables, severity="error").enforce()
+    judge([passing, failing], tables, severity="warn").enforce()
     with pytest.raises(DataTestsFailed):
         judge([passing, failing], tables).enforce()
     with pytest.raises(InvalidParameter):
