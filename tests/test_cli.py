@@ -50,6 +50,25 @@ def test_from_files_to_reports(run, tmp_path, odd_dir):
     assert "boxes_v1" in run(f"detection-summary {into}")
 
 
+def test_the_daily_job_and_upkeep(run, warehouse, tmp_path, odd_dir):
+    into = f"--warehouse {warehouse.root}"
+    lake = f"--lake {tmp_path}/lake"
+    fetched = f"--fetched {odd_dir}/fetched_messages.parquet"
+    attempts = f"--attempts {odd_dir}/scrape_attempts.parquet"
+
+    assert "inserted=11" in run(f"daily {into} {lake} {attempts} {fetched} --since 2000-01-01")
+    assert "'changed': 1" in run(f"refresh-counts {into} {fetched}")
+    run(f"compact {into} {lake}")
+    assert warehouse.compacted_lake.read().count() == 15
+    for _ in range(3):
+        run(f"rebuild dim_dates {into}")
+    (unused,) = run(f"unused-folders {into}").split()
+    assert "dim_dates/write=000000001-" in unused
+
+    logs = write_files(tmp_path / "logs", {"scrape_summary_1.json": '{"a": {"total_images": 987}}'})
+    assert "987" in run(f"run-totals --logs {logs}")
+
+
 def test_a_live_table_catches_up(run, odd, warehouse, tmp_path):
     odd["raw_messages"].write.parquet(f"{tmp_path}/landing")
     folders = f"--landing {tmp_path}/landing --checkpoint {tmp_path}/checkpoint"
