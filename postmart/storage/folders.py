@@ -79,7 +79,11 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
 
 
 def source_path() -> Column:

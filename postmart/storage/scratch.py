@@ -1,9 +1,10 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import re
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,32 +13,55 @@ from postmart.errors import WarehouseError
 from postmart.schemas import column_names
 from postmart.storage.folders import TemporaryFolder
 
+# Masters whose executors are threads of one process, and so see the same local disk.
+_ONE_PROCESS = re.compile(r"local(\[.*\])?")
+
+
+class Stored(NamedTuple):
+    """A scratch table, with the aggregates that were taken while it was written."""
+
+    rows: DataFrame
+    measures: dict[str, Any]
+    folder: TemporaryFolder
+
+    def release(self) -> None:
+        """Remove the table's files. Nothing may read ``rows`` afterwards."""
+        self.folder.remove()
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new temporary folder within the checkpoint folder that the cluster shares."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _ONE_PROCESS.fullmatch(spark.sparkContext.master):
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     return TemporaryFolder(spark, shared)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def store(rows: DataFrame, options: Mapping[str, str] | None = None, **measures: Column) -> Stored:
+    """Compute ``rows`` once into a scratch table, taking the named aggregates in the same pass.
 
-    This cuts the lineage, and it gives later joins a measured size to plan with.
+    This cuts the lineage, and it gives later joins a measured size to plan with. The table lasts
+    until it is released or the application ends. ``options`` go to the Parquet writer.
     """
-    path = f"{scratch_folder(rows.sparkSession).path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder, observation = scratch_folder(rows.sparkSession), Observation()
+    path = f"{folder.path}/rows"
+    named = [measure.alias(name) for name, measure in measures.items()]
+    written = rows.observe(observation, *named) if named else rows
+    written.write.options(**(options or {})).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Stored(table, observation.get if named else {}, folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows of a scratch table that lasts as long as the application."""
+    return store(rows).rows
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with the named aggregates taken in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows, **measures)[:2]
 
 
 @contextmanager
