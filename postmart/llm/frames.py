@@ -71,17 +71,3 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs``, less the rows whose doc_id and variant are in ``rejected``."""
     joined, found = attach(docs, rejected.select("doc_id", "variant"))
     return joined.where(F.col(found).isNull()).drop(found)
-
-
-def cut_out(text: Column, spans: Column) -> Column:
-    """The part of ``text`` under each (start, end) span of code points, in one pass over it."""
-
-    def parts(points: Column) -> Column:
-        def part(span: Column) -> Column:
-            start, length = span["start"] + 1, span["end"] - span["start"]
-            return F.array_join(F.slice(points, start.cast("int"), length.cast("int")), "")
-
-        return F.transform(spans, part)
-
-    # As the argument of a lambda the text is split once, and not again for every span.
-    return F.transform(F.array(F.split(text, "")), parts)[0]

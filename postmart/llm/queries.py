@@ -6,15 +6,23 @@ and sums the output up in counts and digests by which two runs can be compared.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmart.llm.chat import Template, format_reply_trees, turns_as_replies
 from postmart.llm.decontamination import assess_contamination
 from postmart.llm.frames import text_of
+from postmart.llm.licences import scan_licences
 from postmart.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from postmart.llm.packing import Vocabulary, pack_examples
+from postmart.llm.pages import extract_main_text
+from postmart.llm.pii import find_personal_data
+from postmart.llm.pii.candidates import BASE_KINDS
+from postmart.llm.pii.examples import starter_examples
+from postmart.llm.pii.model import train_pii_model
 from postmart.llm.quality import QualityModel, assess_quality, train_quality_model
 from postmart.llm.simhash import near_duplicate_groups
+from postmart.llm.suffixes import remove_repeated_passages
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +40,63 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary(os.path.join(folder, "word_bpe_49k.json"), end_id=1, by_word=True)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it earlier ones hold in runs of 50 bytes, and a digest of the rest."""
+    return remove_repeated_passages(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of its base spans, and all its spans as kind:start:end."""
+    model = train_pii_model(starter_examples(spark))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(entries, ",")
+
+    return find_personal_data(table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its main text and that text's length."""
+    texts = extract_main_text(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def conversation_digests(conversations: DataFrame, template: Template = Template()) -> DataFrame:
+    """Per conversation, digests of its turns and its loss-bearing text, read back once formatted."""
+    formatted = format_reply_trees(turns_as_replies(conversations), template=template)
+    read = formatted.select(
+        F.col("tree_id").alias("conv_id"),
+        template.read_turns(F.col("text")).alias("turns"),
+        template.read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a benchmark item, as it is or with other values."""
     benchmark = table(spark, data_dir, "benchmark")
@@ -57,6 +122,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licences whose text or notice it holds, joined by commas."""
+    return scan_licences(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("licences").cast("long").alias("n_licences"),
+        F.array_join("licences", ",").alias("licences"),
+        "is_licence_text",
+    )
+
+
 def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its lines ten documents share, and a digest of the others."""
     docs = table(spark, data_dir, "documents")
