@@ -110,6 +110,9 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.nda
 
     ``demands`` has a row per resource and a column per item. Each resource is weighted by its
     total demand relative to capacity, so the scarcest one leads the choice.
+
+    The product favours large items, and would leave bins full of tiny ones to the end. So items
+    are classed by the resource that they need most, and the class that is furthest behind chooses.
     """
     shares = demands / capacity[:, None]
     weighted = shares * (shares.sum(axis=1) / capacity)[:, None]
@@ -117,11 +120,16 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.nda
     alone = (demands + smallest[:, None] > capacity[:, None]).any(axis=0)
     order, waiting = np.flatnonzero(alone).tolist(), ~alone
     bounds = list(range(len(order) + 1))
+    classes, volumes = shares.argmax(axis=0), shares.max(axis=0)
+    totals, progress = np.bincount(classes, volumes * waiting), np.zeros(len(capacity))
     while waiting.any():
         room, fitting = capacity.copy(), np.flatnonzero(waiting)
         while len(fitting):
-            best = fitting[np.argmax(room @ weighted.take(fitting, axis=1))]
+            ahead = progress[classes[fitting]]
+            choices = fitting[ahead == ahead.min()]
+            best = choices[np.argmax(room @ weighted.take(choices, axis=1))]
             order.append(best)
+            progress[classes[best]] += volumes[best] / totals[classes[best]]
             waiting[best] = False
             room -= demands[:, best]
             fitting = np.flatnonzero(waiting & (demands <= room[:, None]).all(axis=0))
