@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ _POOL_TOKENS = 4 * 2**20
 # The pieces of a pool's emptiest sequences, up to this share of all, join the next pool.
 _CARRIED_SHARE = 0.1
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_SLAB_BYTES = 4 * 2**20
 _OUTPUT_BYTES = 4 * 2**20
 
 Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -69,7 +71,7 @@ class Vocabulary:
     """A ``tokenizers`` file, which only the submitting machine needs, and the id that ends a text.
 
     Set ``by_word`` for a tokenizer that drops white space and never merges across it. Each
-    distinct word is then encoded once per task, which is several times faster.
+    distinct word is then encoded once per worker, which is several times faster.
     """
 
     path: str
@@ -93,7 +95,7 @@ def pack_examples(
     repeated one and one without a doc_id.
     """
     definition = Tokenizer.from_file(vocabulary.path).to_str()
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(definition, vocabulary.by_word))
     examples = docs.select(
         doc_id(),
         (bytes_of(prompt) if prompt else F.lit(b"")).alias("prompt"),
@@ -102,7 +104,7 @@ def pack_examples(
     # With its rows in a fixed order, a task that runs again builds the same sequences.
     ordered = examples.sortWithinPartitions("doc_id", "prompt", "text")
     numbered = ordered.withColumn("partition", F.spark_partition_id())
-    return numbered.mapInArrow(partial(_pack_partition, shared, vocabulary, limits), _PIECES)
+    return numbered.mapInArrow(partial(_pack_partition, shared, vocabulary.end_id, limits), _PIECES)
 
 
 def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,19 +140,18 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _pack_partition(
-    definition: Broadcast, vocabulary: Vocabulary, limits: Limits, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenize, next_id, pool = None, 0, []
-    for slab in slabs(batches):
-        if tokenize is None:
-            tokenize = _load_tokenizer(definition.value, vocabulary.by_word)
+    next_id, pool = 0, []
+    for slab in slabs(batches, _SLAB_BYTES):
+        if not pool:
             next_id = slab["partition"][0].as_py() << 32
         tokens = sum(part["length"].to_numpy().sum() for part in pool)
         if sum(map(len, pool)) >= _POOL_PIECES or tokens >= _POOL_TOKENS:
             packed, carried, next_id = _pack_pool(pool, limits, next_id, _CARRIED_SHARE)
             yield from packed
             pool = [carried]
-        pool.append(_pieces(slab, tokenize, vocabulary.end_id, limits))
+        pool.append(_pieces(slab, encoder.value, end_id, limits))
     if pool:
         yield from _pack_pool(pool, limits, next_id, 0.0)[0]
 
@@ -213,23 +214,37 @@ def _pieces(
     )
 
 
-def _load_tokenizer(definition: str, by_word: bool) -> Tokenize:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if by_word:
-        return WordEncoder(partial(_encode_words, tokenizer), np.uint32)
-    return partial(_encode_texts, tokenizer)
+class _Encoder:
+    """A tokenizer that loads on first use. As a broadcast value it outlives a task, so a worker
+    loads it once and keeps the words that it has encoded."""
+
+    def __init__(self, definition: str, by_word: bool):
+        self._definition, self._by_word, self._tokenize = definition, by_word, None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._tokenize = self._tokenize or self._load()
+        return self._tokenize(texts)
+
+    def _load(self) -> Tokenize:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if self._by_word:
+            return WordEncoder(partial(_encode_words, tokenizer), np.uint32)
+        return partial(_encode_texts, tokenizer)
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, sizes = [], []
+    """Words are encoded as short lines, which costs half as much as one by one."""
+    starts = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
+    ids, places = [], []
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        line = " ".join(words[first : first + _WORDS_PER_CALL])
+        encoding = tokenizer.encode(line, add_special_tokens=False)
         ids.append(np.array(encoding.ids, np.uint32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(sizes)
+        places.append(starts[first] + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64))
+    owners = np.searchsorted(starts, np.concatenate(places), "right") - 1
+    return np.concatenate(ids), np.bincount(owners, minlength=len(words))
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

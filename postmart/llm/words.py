@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 
 from postmart.llm.arrays import bounds_of, lengths_of, ranges
 
-# A task forgets the words that it has encoded once it knows this many.
-_MOST_CACHED_WORDS = 1_000_000
+# An encoder forgets the words that it has seen once they take this many bytes.
+_MOST_CACHED_BYTES = 96 * 2**20
 
 # Turns words into their codes, one word's after the other, and the number of codes of each word.
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -54,7 +54,7 @@ class WordEncoder:
         return codes, bounds_of(sizes)[words.bounds]
 
     def _entries(self, words: pa.Array) -> np.ndarray:
-        if len(self._words) > _MOST_CACHED_WORDS:
+        if self._words.nbytes + self._codes.nbytes + self._sizes.nbytes > _MOST_CACHED_BYTES:
             self._forget()
         entries = np.full(len(words), -1)
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
