@@ -102,16 +102,21 @@ def turns_as_replies(conversations: DataFrame) -> DataFrame:
 
     Every row is kept. Rows of equal turn go by role and text, and those without one come last.
     """
-    turns = conversations.select(
-        F.col("conv_id").alias("tree_id"), "turn", text_of("role").alias("role"), text_of().alias("text")
+    said = text_of("role").alias("role"), text_of().alias("text")
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    number = F.row_number().over(order)
+    return conversations.select("conv_id", "turn", *said).select(
+        F.col("conv_id").alias("tree_id"),
+        number.alias("message_id"),
+        (number - 1).alias("parent_id"),
+        "role",
+        "text",
+        F.lit(0.0).alias("score"),
     )
-    order = Window.partitionBy("tree_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = turns.select("tree_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
 
 def _jump_tables(messages: DataFrame) -> list[Stored]:
-    """Table k gives each message its ancestor 2**k above, or null, and the sums on the way there."""
+    """Table k gives each message its ancestor 2**k above, or null, and the sums up to there."""
 
     def stored(jumps: DataFrame) -> Stored:
         return checkpoint(jumps, climbing=F.count("above"))
@@ -120,24 +125,29 @@ def _jump_tables(messages: DataFrame) -> list[Stored]:
     parents = parents.withColumn("above", F.col("parent_id"))
     links = messages.select(*_MESSAGE, "parent_id", F.col("score").alias("total"))
     first = lookup(links, parents, ["tree_id", "parent_id"], "left")
-    tables = [stored(first.select(*_MESSAGE, "above", "total", F.lit(1).cast("long").alias("steps")))]
-    climbing_before = None
+    one_step = F.lit(1).cast("long").alias("steps")
+    tables, climbing_before = [stored(first.select(*_MESSAGE, "above", "total", one_step))], None
     # If a pass brings no message to its root, those that still climb are caught in cycles.
     while tables[-1].measures["climbing"] not in (0, climbing_before):
-        jumps, climbing_before = tables[-1].rows, tables[-1].measures["climbing"]
-        onward = jumps.select(
-            "tree_id", F.col("message_id").alias("above"), F.struct("above", "total", "steps").alias("next")
-        )
-        doubled = lookup(jumps.where("above IS NOT NULL"), onward, ["tree_id", "above"], "inner").select(
-            *_MESSAGE,
-            "next.above",
-            (F.col("total") + F.col("next.total")).alias("total"),
-            (F.col("steps") + F.col("next.steps")).alias("steps"),
-        )
-        tables.append(stored(doubled.unionByName(jumps.where("above IS NULL"))))
+        climbing_before = tables[-1].measures["climbing"]
+        tables.append(stored(_doubled(tables[-1].rows)))
     return tables
 
 
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Every jump that has not reached a root, extended by the jump from where it lands."""
+    following = F.struct("above", "total", "steps").alias("next")
+    onward = jumps.select("tree_id", F.col("message_id").alias("above"), following)
+    joined = lookup(jumps.where("above IS NOT NULL"), onward, ["tree_id", "above"], "inner")
+    extended = joined.select(
+        *_MESSAGE,
+        "next.above",
+        (F.col("total") + F.col("next.total")).alias("total"),
+        (F.col("steps") + F.col("next.steps")).alias("steps"),
+    )
+    return extended.unionByName(jumps.where("above IS NULL"))
+
+
 def _best_leaves(messages: DataFrame, sums: DataFrame, branches: int) -> DataFrame:
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = sums.where("above IS NULL").join(answered, _MESSAGE, "anti").select(
@@ -152,7 +162,9 @@ def _best_leaves(messages: DataFrame, sums: DataFrame, branches: int) -> DataFra
 
 def _paths(leaves: DataFrame, jumps: list[Stored]) -> DataFrame:
     """Every message on the way to each leaf, with its position: each table doubles those found."""
-    paths = leaves.select(*_BRANCH, F.col("leaf_id").alias("message_id"), F.col("steps").alias("position"))
+    paths = leaves.select(
+        *_BRANCH, F.col("leaf_id").alias("message_id"), F.col("steps").alias("position")
+    )
     for level, table in reversed(list(enumerate(jumps))):
         above = table.rows.where("above IS NOT NULL").select(*_MESSAGE, "above")
         ancestor = F.struct(

@@ -55,7 +55,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     Columns: doc_id, variant, item_id, matched_tokens, item_tokens, and reparameterised, which
     says that a slot has another value. Null and empty texts match nothing on either side, nor do
-    rows without a doc_id. Repeated rows give one match. An item without an id is found all the same.
+    rows without a doc_id. Repeated rows give one match. Items need no id.
     """
     items = benchmark.select("item_id", bytes_of().alias("text")).distinct()
     items = items.withColumn("item", F.xxhash64("text"))
@@ -115,7 +115,7 @@ def drop_contaminated(
 
 
 def _consistent_alignments(matches: DataFrame) -> DataFrame:
-    """Per alignment whose slots agree: the item's places that it covers, and if any value is new."""
+    """Per alignment whose slots agree: the item's places that it covers, and if a value is new."""
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     alignment = [*_DOCUMENT, "item", "n_tokens", "by_template"]
     paired = F.posexplode(F.arrays_zip("expected", "tokens")).alias("step", "pair")
@@ -142,7 +142,9 @@ def _bloom_filter(index: DataFrame, windows: int) -> Broadcast:
     """Each window sets two bits of one cell, all three chosen by parts of its hash."""
     cells = np.zeros(min(2 ** windows.bit_length(), _MOST_FILTER_CELLS), np.int64)
     cell = F.shiftrightunsigned("window", 32).bitwiseAND(len(cells) - 1).alias("cell")
-    bits = F.expr("shiftleft(1L, int(window & 63)) | shiftleft(1L, int(shiftright(window, 6) & 63))")
+    bits = F.expr(
+        "shiftleft(1L, int(window & 63)) | shiftleft(1L, int(shiftright(window, 6) & 63))"
+    )
     filled = index.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return index.sparkSession.sparkContext.broadcast(cells)
@@ -162,7 +164,8 @@ def _item_windows(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterat
         words_before = np.cumsum(np.append(0, templates.kinds_of(codes) == templates.WORD))
         for size in set(sizes.tolist()) - {0}:
             starts = np.flatnonzero(window_fits(bounds, size) & np.repeat(sizes == size, lengths))
-            wordy = words_before[starts + size] - words_before[starts] >= rules.min_word_share * size
+            words = words_before[starts + size] - words_before[starts]
+            wordy = words >= rules.min_word_share * size
             for by_template, hashes in _hashed_views(codes, size):
                 chosen = starts[wordy] if by_template else starts
                 yield _window_rows(slab, codes, bounds, size, chosen, hashes, by_template)

@@ -55,8 +55,9 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     owner = F.struct("doc_id", variant().alias("variant")).alias("owner")
     canonical = spread(docs).select(owner, canonical_lines(text_of()).alias("lines"))
     units = F.concat(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n"))
-    hashed = canonical.select("owner", F.posexplode(F.array_distinct(units)).alias("index", "unit"))
-    hashed = hashed.select("owner", "index", F.explode(F.array(_digest(F.col("unit")))).alias("digest"))
+    listed = canonical.select("owner", F.posexplode(F.array_distinct(units)).alias("index", "unit"))
+    # Behind a generator, the digest is not computed a second time for the join's null check.
+    hashed = listed.withColumn("digest", F.explode(F.array(_digest(F.col("unit")))))
     found = lookup(hashed, digests, ["digest"], "inner").groupBy("owner").agg(
         F.array_sort(F.collect_set("licence_id")).alias("licences"),
         (F.min("index") == 0).alias("is_licence_text"),

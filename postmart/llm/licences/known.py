@@ -38,7 +38,12 @@ GNU_LICENCES = {
     "GPL": ("GNU General Public License", ["2.0", "3.0"]),
     "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
 }
-COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 COMMONS_LICENCES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 

@@ -43,7 +43,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, min_pages: int =
     site's pages are all alike, their largest block of content stays.
     """
     host = F.regexp_extract(F.lower(text_of("url")), _HOST, 1)
-    sources = spread(pages).select("page_id", "url", host.alias("host"), bytes_of("html").alias("text"))
+    sources = spread(pages).select(
+        "page_id", "url", host.alias("host"), bytes_of("html").alias("text")
+    )
     outlines = checkpoint(_per_page(sources.select("host", "text"), outline_of, OUTLINE))
     noise = checkpoint(noisy_branches(outlines.rows, threshold, min_pages)).rows
     outlines.release()

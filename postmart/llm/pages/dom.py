@@ -23,13 +23,14 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_SELF_CLOSING = re.compile(r"""(?:^|["'\s])/$""")
 
 # Opening one of these tags ends an open element of the listed kinds; any block ends a paragraph.
 _CELLS = ("td", "th")
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": _CELLS, "th": _CELLS}
 _ENDS["tr"] = (*_CELLS, "tr")
 
-# Without article markup, the article is the least element with the title and this share of the text.
+# An unmarked article is the least element with the title and this share of the text.
 _TITLED_SHARE = 1 / 3
 
 
@@ -112,17 +113,19 @@ class _Reader:
                 self._close_from(self._stack[-1].block_at)
         if tag == "br":
             self.text(" ")
-        if tag in VOID or tag in ("html", "head", "body") or not is_block and attributes.endswith(("\"/", "'/", " /")):
+        closes_itself = not is_block and _SELF_CLOSING.search(attributes)
+        if tag in VOID or tag in ("html", "head", "body") or closes_itself:
             return
         top, look = self._stack[-1], look_of(tag, attributes)
-        is_prose = tag in PROSE or tag in LISTS and top.node.in_content
+        is_prose = tag in PROSE or (tag in LISTS and top.node.in_content)
         is_node = is_block and (look.names or look.is_apart or look.is_main or not is_prose)
+        is_inline_extra = look.is_apart and not is_block and not self._in_code()
         opened = _Open(
             tag,
             self._child(top.node, tag, look) if is_node else top.node,
             len(self._stack) if is_block else top.block_at,
             top.in_link or tag == "a",
-            top.is_muted or look.is_hidden or look.is_apart and not is_block and not self._in_code(),
+            top.is_muted or look.is_hidden or is_inline_extra,
         )
         self._places.setdefault(tag, []).append(len(self._stack))
         self._stack.append(opened)
@@ -161,14 +164,18 @@ class _Reader:
 
 
 def _article(nodes: list[Node], blocks: list[Block]) -> list[Block]:
-    """The blocks that the markup neither sets apart nor leaves outside the page's article."""
+    """The blocks that the markup neither sets apart nor leaves outside the page's article.
+
+    A wrapper of the main element, or of the title and most of the text, is never set apart.
+    """
     sizes, titles = _text_below(nodes, blocks), [block for block in blocks if block.tag == "h1"]
     titled, wrappers = _text_below(nodes, titles), set()
     for node in reversed(nodes):
         holds_page = titled[node] and 2 * sizes[node] > sizes[nodes[0]]
         if holds_page or node.look.is_main or node in wrappers:
             wrappers |= {node, node.parent}
-    marked = {node for node in nodes if node.look.is_apart or node.look.is_header and not node.in_content}
+    marked = {node for node in nodes if node.look.is_apart}
+    marked |= {node for node in nodes if node.look.is_header and not node.in_content}
     apart = _branches(nodes, marked - wrappers)
     blocks = [block for block in blocks if block.node not in apart]
     inside = _branches(nodes, _article_roots(nodes, blocks))
@@ -176,15 +183,17 @@ def _article(nodes: list[Node], blocks: list[Block]) -> list[Block]:
 
 
 def _article_roots(nodes: list[Node], blocks: list[Block]) -> set[Node]:
+    """The containers of the article, by the surest sign that the page offers."""
     sizes = _text_below(nodes, [block for block in blocks if block.tag not in HEADINGS])
     titled = _text_below(nodes, [block for block in blocks if block.tag == "h1"])
     enough = max(1, _TITLED_SHARE * sizes[nodes[0]])
     articles = [node for node in nodes if node.look.is_article and sizes[node]]
+    around_title = [node for node in reversed(nodes) if titled[node] and sizes[node] >= enough]
     choices = (
         [node for node in articles if titled[node]],
         [node for node in nodes if node.look.is_main and sizes[node]],
         articles if sum(sizes[node] for node in articles) >= enough else [],
-        sorted((node for node in reversed(nodes) if titled[node] and sizes[node] >= enough), key=sizes.get)[:1],
+        sorted(around_title, key=sizes.get)[:1],
         nodes[:1],
     )
     return set(next(filter(None, choices)))

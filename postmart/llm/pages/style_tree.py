@@ -20,8 +20,11 @@ _ATTENUATION = 0.9
 
 
 def outline_of(page: Page) -> dict:
-    """A page's part of the site tree. A node's features are its style, which is the sequence of
-    its children and has no characters, and its texts. Outside marked content, links are no prose."""
+    """A page's part of the site tree.
+
+    A node's features are its style, which is the sequence of its children and has no characters,
+    and its texts. Outside marked content, links are no prose.
+    """
     features = {(node.path, digest(repr(list(node.children))), 0, 0) for node in page.nodes}
     for node, _, text, link_chars in page.blocks:
         prose_chars = len(text) if node.in_content else len(text) - link_chars
@@ -65,12 +68,14 @@ def node_importance(outlines: DataFrame, min_pages: int) -> DataFrame:
 
 
 def noisy_branches(outlines: DataFrame, threshold: float, min_pages: int) -> DataFrame:
-    """Per layout that has any: ``noise``, those of its article's nodes that lie in a noisy branch."""
+    """Per layout that has any: ``noise``, its article's nodes that lie in a noisy branch."""
     layouts = outlines.select("layout", "tree").distinct()
-    used = layouts.select("layout", F.posexplode("tree").alias("place", "at")).select("layout", "place", "at.*")
+    used = layouts.select("layout", F.posexplode("tree").alias("place", "at"))
+    used = used.select("layout", "place", "at.*")
     rated = lookup(used, node_importance(outlines, min_pages), ["node"], "inner")
     others = [name for name in rated.columns if name not in ("layout", "place")]
-    trees = rated.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct("place", *others))).alias("tree"))
+    parents_first = F.sort_array(F.collect_list(F.struct("place", *others)))
+    trees = rated.groupBy("layout").agg(parents_first.alias("tree"))
     judged = trees.mapInArrow(partial(_judge_layouts, threshold), "layout long, noise array<long>")
     return judged.where(F.size("noise") > 0)
 
@@ -78,7 +83,7 @@ def noisy_branches(outlines: DataFrame, threshold: float, min_pages: int) -> Dat
 def _judge_layouts(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         noise = [_noise(tree.as_py(), threshold) for tree in batch["tree"]]
-        yield pa.record_batch({"layout": batch["layout"], "noise": pa.array(noise, pa.list_(pa.int64()))})
+        yield batch.select(["layout"]).append_column("noise", pa.array(noise, pa.list_(pa.int64())))
 
 
 def _noise(tree: list[dict], threshold: float) -> list[int]:

@@ -29,7 +29,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     accepted = F.filter(scored, lambda span: span["probability"] >= model.threshold)
     found = texts.withColumn("chosen", bind(F.sort_array(F.concat(base, accepted)), _uncovered))
     spans = F.col("chosen")
-    return found.select("doc_id", _listed(spans).alias("spans"), _redact(text, spans).alias("redacted"))
+    return found.select(
+        "doc_id", _listed(spans).alias("spans"), _redact(text, spans).alias("redacted")
+    )
 
 
 def _ranked(candidate: Column, is_base: bool, probability: Column) -> Column:
@@ -49,12 +51,9 @@ def _uncovered(spans: Column) -> Column:
     """The spans that stay, each with ``covered_to``, the furthest end among those before it."""
 
     def mark(reach: Column) -> Column:
-        return F.transform(
-            spans,
-            lambda span, at: span.withField("covered_to", F.coalesce(F.get(reach, at - 1), F.lit(0))),
-        )
+        return F.transform(spans, lambda span, at: span.withField("covered_to", reach[at]))
 
-    marked = bind(running(spans["end"], F.greatest), mark)
+    marked = bind(F.array_prepend(running(spans["end"], F.greatest), 0), mark)
     return F.filter(marked, lambda span: ~span["proposed"] | (span["end"] > span["covered_to"]))
 
 

@@ -7,7 +7,7 @@ and no recursion.
 
 from collections.abc import Callable
 from functools import reduce
-from operator import add, or_
+from operator import add, and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -58,7 +58,9 @@ def _is_phone(value: Column) -> Column:
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _BASE = (
-    Generator("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", ("@",)),
+    Generator(
+        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", ("@",)
+    ),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", accepts=_is_address),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", accepts=_is_card),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", ("+",), _is_phone),
@@ -66,12 +68,13 @@ _BASE = (
 
 _SPELT_AT = ("[at]", "(at)", "[AT]", "(AT)", " @ ")
 _SPELT_DOT = (" dot ", " DOT ")
+_ANY_AT = r"(?: ?[\[(](?:at|AT)[\])] ?| @ )"
 _ANY_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.)"
 _TOKEN = r"[\w+/-]"
 _LOOSE = (
     Generator(
         "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++(?: ?(?:\[(?:at|AT)\]|\((?:at|AT)\)) ?| @ )[\w-]++(?:{_ANY_DOT}[\w-]++)++",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++{_ANY_AT}[\w-]++(?:{_ANY_DOT}[\w-]++)++",
         _SPELT_AT,
     ),
     Generator(
@@ -103,8 +106,8 @@ def proposals(text: Column) -> Column:
 
 def _generate(text: Column, generators: tuple[Generator, ...]) -> Column:
     def all_kinds(has_digit: Column) -> Column:
-        def may_match(generator: Generator) -> Column:
-            return reduce(or_, map(text.contains, generator.marks)) if generator.marks else has_digit
+        def may_match(each: Generator) -> Column:
+            return reduce(or_, map(text.contains, each.marks)) if each.marks else has_digit
 
         return F.array(*(F.when(may_match(each), _matches(text, each)) for each in generators))
 
@@ -117,7 +120,7 @@ def _generate(text: Column, generators: tuple[Generator, ...]) -> Column:
             for each in generators
             if each.accepts
         ]
-        return reduce(lambda a, b: a & b, checks, F.lit(True))
+        return reduce(and_, checks, F.lit(True))
 
     return F.filter(candidates, accepted)
 

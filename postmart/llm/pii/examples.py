@@ -1,7 +1,7 @@
 """Made-up labelled texts, from which a first model is trained where no annotated ones exist.
 
 Personal values are set beside harmless ones that look alike, with and without a telling word.
-In the formats, # is a digit, ~ a hexadecimal digit, ^ a capital, * a letter or digit, and {} a word.
+In the formats, # is a digit, ~ a hexadecimal one, ^ a capital, * a letter or digit, and {} a word.
 """
 
 import random
@@ -32,6 +32,13 @@ _DATES = ("19##-0#-1#", "1#/0#/19##", "2#.0#.20##", "0#/2#/##")
 _HASHES = ("~" * 18, "~" * 32, "~" * 40, "~" * 64)
 _LOCAL_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "### ### ####")
 _TRUNK_PHONES = ("0## #### ####", "0# ## ## ## ##", "0### #######", "0##/########")
+_CARDS = ("4###.####.####.####", "5###/####/####/####", "4### #### #### ####")
+_SERIALS = ("####-####-####-####", "#### #### #### ####", "#" * 16, "#" * 20)
+_CODES = ("###-####", "#" * 7, "#" * 9, "#" * 10, "#" * 13, "978-#-##-######-#")
+_FIGURES = ("# ### ###", "#####.##", "3.#######", "19##-20##", "## ## ## ##", "+# ### ##")
+_IBANS = ("DE00" + "#" * 18, "GB00 ^^^^ #### #### #### ##", "ES00" + " ####" * 5)
+_KEYS = ("AKIA" + "^" * 16, "AKIA^^#^^^^#^^^#^^^^", "ghp_#" + "*" * 35, "sk_live_#" + "*" * 23)
+_NAMES = ("{}{}{}", "{}_{}##", "//{}.com/{}/20##/{}-{}-{}", "{}-{}-{}-20##-{}", "^{}{}.")
 
 # The kind, or None for a harmless value; its formats; and the words that may stand before it.
 _PATTERNS = (
@@ -40,26 +47,26 @@ _PATTERNS = (
     (None, ("{} at {} dot {}", "look at the dot {}"), _ANYWHERE),
     ("ip", ("2001:~~~:~~~~::~~~~:~", ":".join(["~~~~"] * 8), "fe80::~~~~:~~~~:~~~~"), _ANYWHERE),
     (None, ("1#:##:##", "#:##:##", "#:#:#"), _ANYWHERE),
-    ("card", ("4###.####.####.####", "5###/####/####/####", "4### #### #### ####"), _PAYMENT + _ANYWHERE),
-    (None, ("####-####-####-####", "#### #### #### ####", "#" * 16, "#" * 20), _HARMLESS + _ANYWHERE),
+    ("card", _CARDS, _PAYMENT + _ANYWHERE),
+    (None, _SERIALS, _HARMLESS + _ANYWHERE),
     ("phone", _LOCAL_PHONES + _TRUNK_PHONES, _PHONE + _ANYWHERE),
     ("phone", ("###-####", "#" * 10, "### ### ###", "#### ####"), _PHONE),
-    (None, ("###-####", "#" * 7, "#" * 9, "#" * 10, "#" * 13, "978-#-##-######-#"), _HARMLESS + _ANYWHERE),
-    (None, ("# ### ###", "#####.##", "3.#######", "19##-20##", "## ## ## ##", "+# ### ##"), _ANYWHERE),
+    (None, _CODES, _HARMLESS + _ANYWHERE),
+    (None, _FIGURES, _ANYWHERE),
     (None, ("#.##.####", "9##.###.##.#", "##.###.3##.###", "#.#.#.#.#"), _HASH + _ANYWHERE),
     (None, _LOCAL_PHONES + ("###-##-####",), _HARMLESS),
     (None, ("### ### ### views", "### ### #### units", "0.###### %"), _ANYWHERE),
     ("national_id", ("###-##-####",), _IDENTITY + _ANYWHERE),
     ("national_id", ("### ## ####", "#" * 9), _IDENTITY),
-    ("iban", ("DE00" + "#" * 18, "GB00 ^^^^ #### #### #### ##", "ES00" + " ####" * 5), _PAYMENT + _ANYWHERE),
+    ("iban", _IBANS, _PAYMENT + _ANYWHERE),
     (None, ("^^##" + "#" * 12, "^^##^^^^########", "^^## #### ####"), _HARMLESS + _ANYWHERE),
     ("birth_date", _DATES, _BIRTH),
     (None, _DATES + ("20##-0#-1# 1#:##",), ("on ", "posted ", "updated: ", "until ") + _ANYWHERE),
-    ("secret", ("AKIA" + "^" * 16, "AKIA^^#^^^^#^^^#^^^^", "ghp_#" + "*" * 35, "sk_live_#" + "*" * 23), _SECRET + _ANYWHERE),
+    ("secret", _KEYS, _SECRET + _ANYWHERE),
     ("secret", _HASHES + ("*" * 8, "*" * 24, "{}####!", "{}{}{}"), _SECRET),
     ("secret", ("#" + "*" * 31, "~" * 40), ("Bearer ", "token ", "API key ", "the password is ")),
     (None, _HASHES + ("~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~",), _HASH + _ANYWHERE),
-    (None, ("{}{}{}", "{}_{}##", "//{}.com/{}/20##/{}-{}-{}", "{}-{}-{}-20##-{}", "^{}{}."), _SETTING + _ANYWHERE),
+    (None, _NAMES, _SETTING + _ANYWHERE),
 )
 
 

@@ -27,7 +27,9 @@ _CUES = {
     "payment": "card|visa|mastercard|iban|account|karte|carte|tarjeta|konto",
     "birth": "born|dob|birth|birthday|geboren|naissance|nacimiento",
     "secret": "password|passwd|pwd|secret|token|key|apikey|bearer|passwort|passe|contraseña",
-    "harmless": "order|invoice|isbn|sku|serial|version|build|commit|sha[0-9]*|md5|checksum|ticket|total",
+    "harmless": (
+        "order|invoice|isbn|sku|serial|version|build|commit|sha[0-9]*|md5|checksum|ticket|total"
+    ),
 }
 _UNIT_AFTER = r"(?i)^ ?(?:[%$€£]|(?:usd|eur|km|kg|bytes|people|views|units)\b)"
 

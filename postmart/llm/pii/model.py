@@ -93,7 +93,7 @@ def train_pii_model(
 def _boost(
     features: np.ndarray, labels: np.ndarray, training: np.ndarray
 ) -> tuple[list[dict], np.ndarray]:
-    """Newton boosting of the logistic loss on the ``training`` rows: trees, and all rows' margins."""
+    """Newton boosting of the logistic loss on the ``training`` rows: trees, and all margins."""
     binned = [np.unique(column, return_inverse=True) for column in features.T]
     trees, margins = [], np.zeros(len(labels))
     for _ in range(_TREES):
@@ -101,7 +101,9 @@ def _boost(
         slopes, curves = training * (labels - predicted), training * predicted * (1 - predicted)
         leaf, splits = np.zeros(len(labels), np.int64), []
         for level in range(_DEPTH):
-            gains = [_gains(leaf, 2**level, bins, len(cuts), slopes, curves) for cuts, bins in binned]
+            gains = [
+                _gains(leaf, 2**level, bins, len(cuts), slopes, curves) for cuts, bins in binned
+            ]
             feature = int(np.argmax([gain.max() for gain in gains]))
             above = int(binned[feature][0][gains[feature].argmax()])
             splits.append({"feature": feature, "above": above})
@@ -117,8 +119,9 @@ def _gains(
     leaf: np.ndarray, n_leaves: int, bins: np.ndarray, n_bins: int, *derivatives: np.ndarray
 ) -> np.ndarray:
     """How far the loss falls if every leaf is split after each bin of one feature."""
+    cells = leaf * n_bins + bins
     slope, curve = (
-        np.bincount(leaf * n_bins + bins, each, n_leaves * n_bins).reshape(-1, n_bins).cumsum(axis=1)
+        np.bincount(cells, each, n_leaves * n_bins).reshape(-1, n_bins).cumsum(axis=1)
         for each in derivatives
     )
     other_slope, other_curve = slope[:, -1:] - slope, curve[:, -1:] - curve

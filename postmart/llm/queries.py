@@ -31,7 +31,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier that the folder's labelled documents give."""
-    return train_quality_model(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return train_quality_model(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    )
 
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -41,7 +43,7 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much of it earlier ones hold in runs of 50 bytes, and a digest of the rest."""
+    """Per document, what earlier ones hold of it in runs of 50 bytes, and a digest of the rest."""
     return remove_repeated_passages(table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
@@ -60,7 +62,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        entries = F.transform(
+            spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])
+        )
         return F.array_join(entries, ",")
 
     return find_personal_data(table(spark, data_dir, "documents"), model).select(
@@ -78,7 +82,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame, template: Template = Template()) -> DataFrame:
-    """Per conversation, digests of its turns and its loss-bearing text, read back once formatted."""
+    """Per conversation, digests of its turns and loss-bearing text, read back once formatted."""
     formatted = format_reply_trees(turns_as_replies(conversations), template=template)
     read = formatted.select(
         F.col("tree_id").alias("conv_id"),
@@ -86,7 +90,9 @@ def conversation_digests(conversations: DataFrame, template: Template = Template
         template.read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -119,7 +125,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a sequence of 2048 tokens and a checksum of its ids."""
     pieces = pack_examples(table(spark, data_dir, "documents"), word_vocabulary())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

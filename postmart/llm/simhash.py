@@ -66,7 +66,8 @@ def near_duplicate_groups(
     columns = doc_id(), variant().alias("variant"), fingerprint(shingle_words).alias("fingerprint")
     prints = checkpoint(spread(docs).select(*columns)).rows
     identified = prints.where(F.col("doc_id").isNotNull())
-    distinct = checkpoint(identified.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))).rows
+    merged = identified.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    distinct = checkpoint(merged).rows
 
     parents = connected_components(_links(distinct, max_distance, tile_rows))
     members = parents.select(F.col("node").alias("fingerprint"), "parent").unionByName(
@@ -147,7 +148,9 @@ def _fingerprints(texts: pa.Array, size: int) -> np.ndarray:
 def _links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Enough links (node, parent) between fingerprints to connect all that are close."""
     visits = _visits(distinct, 1 + max_distance // 2)
-    crowds = visits.groupBy("anchor").agg(F.count_if("at_home").alias("homes"), F.count("*").alias("n"))
+    crowds = visits.groupBy("anchor").agg(
+        F.count_if("at_home").alias("homes"), F.count("*").alias("n")
+    )
     busy = crowds.where("homes > 0 AND n > 1").select(
         "anchor",
         F.ceil(F.col("homes") / tile_rows).alias("home_slices"),
@@ -192,7 +195,9 @@ def _seats() -> Column:
 
     def seat(home: Column, visitor: Column, is_host: bool) -> Column:
         return F.struct(
-            home.alias("home_slice"), visitor.alias("visitor_slice"), F.lit(is_host).alias("is_host")
+            home.alias("home_slice"), visitor.alias(
+                "visitor_slice"
+            ), F.lit(is_host).alias("is_host")
         )
 
     visiting = F.transform(every("home_slices"), lambda at: seat(at, own("visitor_slices"), False))
@@ -200,7 +205,9 @@ def _seats() -> Column:
     return F.when(F.col("at_home"), F.concat(visiting, hosting)).otherwise(visiting)
 
 
-def _compare_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in _whole_tiles(batches):
         prints = batch["fingerprint"].to_numpy()
         is_host = batch["is_host"].to_numpy(zero_copy_only=False)

@@ -14,7 +14,15 @@ import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
 
-from postmart.llm.arrays import binary_rows, bounds_of, flat_bytes, mix, portions, ragged, run_bounds
+from postmart.llm.arrays import (
+    binary_rows,
+    bounds_of,
+    flat_bytes,
+    mix,
+    portions,
+    ragged,
+    run_bounds,
+)
 from postmart.llm.frames import shuffle_partitions
 from postmart.llm.suffixes.blocks import (
     BLOCKS,
@@ -93,7 +101,8 @@ def multikey_quicksort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         opens_group[places[bounds_of(sizes)[:-1][sizes > 0]]] = True
         unsorted = (sizes > 1) & (depths < columns)
         active = np.repeat(unsorted, sizes)
-        places, rows, sizes, depths = places[active], rows[active], sizes[unsorted], depths[unsorted]
+        places, rows = places[active], rows[active]
+        sizes, depths = sizes[unsorted], depths[unsorted]
     return order, np.flatnonzero(opens_group)
 
 
@@ -138,7 +147,9 @@ def _sort_bucket(rows: pa.Table, depth: int, splitters: np.ndarray, keep_firsts:
     return pa.Table.from_batches(found, BLOCK_FIELDS)
 
 
-def _suffix_records(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[int, np.ndarray]]:
+def _suffix_records(
+    batches: Iterator[pa.RecordBatch], depth: int
+) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of bytes: a suffix's leading bytes padded with zeros, their number, and its place."""
     key_bytes = _record_bytes(depth) - _PLACE.itemsize
     for batch in batches:

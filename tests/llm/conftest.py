@@ -3,7 +3,7 @@ import pytest
 
 @pytest.fixture(scope="session")
 def choppy_spark(spark):
-    """A session that keeps its many partitions, sends tiny batches and broadcasts nothing unasked."""
+    """A session with many partitions, tiny Arrow batches and no automatic broadcasts."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "7")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -11,7 +11,8 @@ from tests.support import frame
 # Names that the operators also use for columns of their own.
 CLASHING = (
     "variant", "count", "found", "verdict", "kept", "fingerprint", "spans", "start", "length",
-    "n_lines", "keep_runs", "item_id", "window", "owner", "digest", "prompt", "layout", "host", "a.b",
+    "n_lines", "keep_runs", "item_id", "window", "owner", "digest", "prompt", "layout", "host",
+    "a.b",
 )
 
 # Null, empty and blank texts, a repeated row, one id for two texts, no id, and unusual characters.

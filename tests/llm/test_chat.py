@@ -33,7 +33,9 @@ def test_the_best_branches_equal_those_of_a_plain_walk(spark):
             rows.append((tree, n, parent, "user", str(n), scores[n]))
             paths.append([n] if parent is None else [*paths[parent], n])
         leaves = [path for path in paths if path[-1] not in parents]
-        leaves.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
+        leaves.sort(
+            key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1])
+        )
         expected += [(tree, rank, path) for rank, path in enumerate(leaves[:3], start=1)]
     found = read_back(format_reply_trees(table(spark, MESSAGES, rows), branches=3))
     paths = [(row.tree_id, row.rank, [int(turn.text) for turn in row.turns]) for row in found]
@@ -41,17 +43,19 @@ def test_the_best_branches_equal_those_of_a_plain_walk(spark):
 
 
 def test_control_strings_in_texts_and_roles_survive_a_round_trip(spark):
-    dice = random.Random(10)
+    dice, roles = random.Random(10), ["user", "assistant", TEMPLATE.body]
     parts = [*TEMPLATE.controls, "\\", "\\\\", "<", "<|im_end", "<\\/s>", "\n", "😀", "$1", "a", ""]
     talks = {
         conv_id: [
-            (dice.choice(["user", "assistant", TEMPLATE.body]), "".join(dice.choices(parts, k=turn)))
+            (dice.choice(roles), "".join(dice.choices(parts, k=turn)))
             for turn in range(dice.randint(1, 7))
         ]
         for conv_id in range(60)
     }
     talks[-1] = [("assistant", prose(1, 100_000))]
-    rows = [(conv_id, at, *turn) for conv_id, turns in talks.items() for at, turn in enumerate(turns)]
+    rows = [
+        (conv_id, at, *turn) for conv_id, turns in talks.items() for at, turn in enumerate(turns)
+    ]
     found = read_back(format_reply_trees(turns_as_replies(table(spark, TURNS, rows))))
     assert {row.tree_id: list(map(tuple, row.turns)) for row in found} == talks
     for row in found:

@@ -10,7 +10,15 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Tom", 3, "miles", "Ann", "Tom", 12, 5, "Ann")
 SHORT = "which gas makes bread rise"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "the sky"), (4, None), (5, ""), (None, prose(1, 30))]
+ITEMS = [
+    (1, ORIGINAL),
+    (1, ORIGINAL),
+    (2, SHORT),
+    (3, "the sky"),
+    (4, None),
+    (5, ""),
+    (None, prose(1, 30)),
+]
 
 
 def benchmark(spark, items):
@@ -31,7 +39,9 @@ def test_leaks_are_found_as_they_are_and_with_other_values(choppy_spark):
         (" ".join(ORIGINAL.split()[:9]), None, False),
         ("look at the sky", None, False),
     ]
-    rows = [(n, f"{prose(n + 10, 20)} {case[0]} {prose(n + 50, 20)}") for n, case in enumerate(cases)]
+    rows = [
+        (n, f"{prose(n + 10, 20)} {case[0]} {prose(n + 50, 20)}") for n, case in enumerate(cases)
+    ]
     docs = documents(choppy_spark, rows + rows[:1] + ODD_ROWS)
     found = assess_contamination(docs, benchmark(choppy_spark, ITEMS))
     expected = [(n, bool(item), item, changed) for n, (_, item, changed) in enumerate(cases)]

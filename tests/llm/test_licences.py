@@ -24,7 +24,11 @@ def test_copies_match_however_they_are_set_and_changed_ones_do_not(spark):
         (f"MIT License\n\nCopyright (c) 2020 Jo Example\n\n{mit}", ["MIT"], True),
         (f"/* © 2001 Example Ltd\n{commented} */", ["MIT"], True),
         (mit.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & "), ["MIT"], True),
-        (f"Copyright 1999 Example.\nAll rights reserved.\n{bulleted}", ["BSD-3-Clause", RESERVED], True),
+        (
+            f"Copyright 1999 Example.\nAll rights reserved.\n{bulleted}",
+            ["BSD-3-Clause", RESERVED],
+            True,
+        ),
         (body("BSD-2-Clause"), ["BSD-2-Clause"], True),
         (body("Apache-2.0").replace("http:", "https:"), ["Apache-2.0"], True),
         (mit.replace("free of charge", "for a fee"), [], False),
@@ -43,7 +47,9 @@ def test_copies_match_however_they_are_set_and_changed_ones_do_not(spark):
 
 def test_a_list_of_ones_own_and_empty_tables(spark):
     schema = "licence_id string, text string"
-    known = frame(spark, schema, [{"licence_id": "Own", "text": "Do as you like."}, {"licence_id": "X"}])
+    known = frame(
+        spark, schema, [{"licence_id": "Own", "text": "Do as you like."}, {"licence_id": "X"}]
+    )
     docs = documents(spark, [(1, "DO AS\nYOU LIKE"), (2, "")])
     assert ordered(scan_licences(docs, known).collect()) == [(1, ["Own"], True), (2, [], False)]
     assert scan_licences(docs, frame(spark, schema, [])).where("is_licence_text").collect() == []

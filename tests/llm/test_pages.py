@@ -24,7 +24,11 @@ def test_what_a_site_repeats_goes_and_what_varies_stays(choppy_spark):
     rows, expected = [], []
     for number in range(30):
         story = min(number, 20)
-        parts = {"title": prose(story, 4), "first": prose(story + 100, 30), "last": prose(-story, 9)}
+        parts = {
+            "title": prose(story, 4),
+            "first": prose(story + 100, 30),
+            "last": prose(-story, 9),
+        }
         url = f"https://{'WWW.' * (number % 2)}site.example/{number}"
         rows.append((number, url, UNMARKED.format(template=prose(999, 300), **parts)))
         expected.append((number, "{title}\n{first}\nThanks for reading.\n{last}".format(**parts)))
@@ -34,7 +38,12 @@ def test_what_a_site_repeats_goes_and_what_varies_stays(choppy_spark):
 
 def test_odd_rows_and_a_site_of_equal_pages(spark):
     long = prose(1, 100_000)
-    rows = [(1, None, None), (2, "", ""), (None, "no url", "bare"), (4, "//a.example", f"<p>{long}")]
+    rows = [
+        (1, None, None),
+        (2, "", ""),
+        (None, "no url", "bare"),
+        (4, "//a.example", f"<p>{long}"),
+    ]
     rows += [(5, "http://b.example", "<nav>Home</nav><article><p>Same story</p></article>")] * 4
     expected = [(1, ""), (2, ""), (None, "bare"), (4, long)] + [(5, "Same story")] * 4
     assert extract(spark, rows) == ordered(expected)
@@ -48,10 +57,10 @@ def test_odd_rows_and_a_site_of_equal_pages(spark):
         ('<title>t</title><script>"</p>"</script><!-- <p>x --><p title="a>b">y', ["y"]),
         ("<header>Site</header><article><header><h1>T</h1></header>x</article>after", ["T", "x"]),
         ('<main>x<div id="commentList">rant</div><form>Name</form></main><aside>y</aside>', ["x"]),
-        ('<form><div class="has-sidebar"><h1>T</h1><p>whole page</div></form>', ["T", "whole page"]),
+        ('<form><div class="has-sidebar"><h1>T</h1><p>all</div></form>', ["T", "all"]),
         ('<p>x<span class="ad">buy</span><span hidden>y</span><svg class="i"/>z', ["xz"]),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>f", list("abcdef")),
-        ("<div><h1>T</h1><p>the story</p></div><div><p>a reader says</p></div>", ["T", "the story"]),
+        ("<div><h1>T</h1><p>the story</div><div><p>a reader says</div>", ["T", "the story"]),
         ("<div>" * 20_000 + "deep" + "<a x='" * 20_000, ["deep"]),
     ],
     ids=range(9),

@@ -52,7 +52,9 @@ def test_base_spans_equal_those_of_plain_patterns(spark, model):
     rows = [(n, "".join(dice.choices(parts, k=dice.randrange(12)))) for n in range(600)] + ODD_ROWS
     found = find_personal_data(documents(spark, rows), model)
     assert not re.search("Python|Arrow|hashpartitioning", plan_of(found))
-    base = [(row.doc_id, [span[:3] for span in row.spans if span.is_base]) for row in found.collect()]
+    base = [
+        (row.doc_id, [span[:3] for span in row.spans if span.is_base]) for row in found.collect()
+    ]
     assert ordered(base) == ordered((doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
@@ -60,7 +62,9 @@ def test_context_and_format_decide_what_is_added(spark, model):
     cases = {
         "😀 mail jo@example.org or call 415-555-0199.": "😀 mail [EMAIL] or call [PHONE].",
         "write to jo [at] example [dot] org today": "write to [EMAIL] today",
-        "my SSN is 078-05-1120, born on 1984-03-17": "my SSN is [NATIONAL_ID], born on [BIRTH_DATE]",
+        "my SSN is 078-05-1120, born on 1984-03-17": (
+            "my SSN is [NATIONAL_ID], born on [BIRTH_DATE]"
+        ),
         "login with password=hunter2x99 please": "login with password=[SECRET] please",
         "pay to DE89 3704 0044 0532 0130 00 now": "pay to [IBAN] now",
         "card 4111.1111.1111.1111 expired": "card [CARD] expired",
@@ -84,7 +88,12 @@ def test_precision_and_recall_on_examples_of_another_seed(spark, model):
 
 
 def test_very_long_runs_and_an_empty_table(spark, model):
-    texts = ["a" * 300_000 + " @ x", "1 " * 100_000, "x@" + "y." * 100_000 + "z", "é 1.2.3.4" * 5000]
+    texts = [
+        "a" * 300_000 + " @ x",
+        "1 " * 100_000,
+        "x@" + "y." * 100_000 + "z",
+        "é 1.2.3.4" * 5000,
+    ]
     found = find_personal_data(documents(spark, enumerate(texts)), model).orderBy("doc_id")
     assert [sum(span.is_base for span in row.spans) for row in found.collect()] == [0, 0, 1, 5000]
     untrained = train_pii_model(starter_examples(spark).limit(0))

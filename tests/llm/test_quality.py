@@ -64,8 +64,15 @@ def test_odd_labels_and_extra_columns(spark):
         return number, prose(number, 40).replace(" ", " $$$ " if number % 2 else " ")
 
     marks = [{"doc_id": number, "quality": 1 - number % 2} for number in range(80)]
-    marks += [{"doc_id": 1, "quality": 1}, {"doc_id": 2}, {"quality": 0}, {"doc_id": -1, "quality": 0}]
-    model = train_quality_model(documents(spark, map(made_up, range(80))), frame(spark, LABELS, marks))
+    marks += [
+        {"doc_id": 1, "quality": 1},
+        {"doc_id": 2},
+        {"quality": 0},
+        {"doc_id": -1, "quality": 0},
+    ]
+    model = train_quality_model(
+        documents(spark, map(made_up, range(80))), frame(spark, LABELS, marks)
+    )
     docs = documents(spark, map(made_up, range(100, 106)))
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns

@@ -35,7 +35,13 @@ def check(spark, rows, size=50):
 def test_copies_edits_common_passages_and_odd_rows(choppy_spark):
     dice, source, long = random.Random(1), prose(0, 400), prose(1, 40_000)
     rows = [(500, source), (3, source), (700, long), (701, long[60_000:140_000]), *ODD_ROWS]
-    rows += [(800, "ab" * 300), (801, "ba" * 40), (802, "\0" * 49), (803, "\0" * 51), (804, "\0" * 50)]
+    rows += [
+        (800, "ab" * 300),
+        (801, "ba" * 40),
+        (802, "\0" * 49),
+        (803, "\0" * 51),
+        (804, "\0" * 50),
+    ]
     for number in range(10, 200):
         at = dice.randrange(len(source))
         quoted = source[at : at + dice.choice([40, 45, 47, 48, 49, 50, 51, 75, 200])]
@@ -61,7 +67,9 @@ def test_an_empty_table(spark):
 
 @pytest.mark.parametrize("count", [1, 2, 1000])
 def test_multikey_quicksort_orders_and_groups_rows(count):
-    keys = np.random.default_rng(count).integers(0, 3, (count, 5)).astype(np.uint64) << np.uint64(62)
+    keys = np.random.default_rng(count).integers(
+        0, 3, (count, 5)
+    ).astype(np.uint64) << np.uint64(62)
     order, groups = multikey_quicksort(keys)
     assert keys[order].tolist() == sorted(keys.tolist())
     assert keys[order[groups[:-1]]].tolist() == np.unique(keys, axis=0).tolist()
