@@ -1,8 +1,8 @@
 """From crawled documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the Parquet tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they are given,
-whatever their names. An empty table passes through every stage as an empty table.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they are
+given, whatever their names. An empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
