@@ -11,19 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmart.errors import InvalidParameter
 from postmart.relational.joins import lookup
 from postmart.storage.scratch import materialize_measured
 
-# Each class is a column of the model.
-MAX_CLASSES = 1_000
-
 SMOOTHING = 1.0
 
-# A feature of a smaller share of the training documents is more likely a much reposted text
-# than a pattern.
-MIN_SHARE = 0.0005
-
 _FIXED_POINT = 1_000_000
 
 
@@ -35,8 +27,7 @@ def classify_documents(
     ``features`` has the ``document`` columns, a ``label`` that is null except for training
     documents, and per distinct ``feature`` of the document its whole-number ``weight``. Every
     document also has exactly one row with a null feature. Features of fewer than
-    ``min_documents`` training documents, or less than ``MIN_SHARE`` of them, say nothing.
-    Without labels the results are null.
+    ``min_documents`` training documents say nothing. Without labels the results are null.
     """
     training = features.where(F.col("label").isNotNull())
     sizes = _class_sizes(training)
@@ -51,7 +42,7 @@ def classify_documents(
         evidence = F.coalesce(F.sum(F.col("weight") * F.col("log_weights")[place]), F.lit(0))
         return evidence / _FIXED_POINT + math.log(size)
 
-    model = _fit(training, list(sizes), max(min_documents, MIN_SHARE * sum(sizes.values())))
+    model = _fit(training, list(sizes), min_documents)
     scores = F.array(*[log_score(place, size) for place, size in enumerate(sizes.values())])
     best = F.array_max("scores")
     winner = F.element_at(F.lit(list(sizes)), F.array_position("scores", best).cast("int"))
@@ -65,14 +56,12 @@ def classify_documents(
 
 
 def _class_sizes(training: DataFrame) -> dict[str, int]:
+    """One count per class. Each class becomes a column of the model."""
     documents = training.where(F.isnull("feature")).groupBy("label").count()
-    sizes = documents.orderBy("label").take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise InvalidParameter(f"cannot learn more than {MAX_CLASSES} classes")
-    return dict(sizes)
+    return dict(documents.orderBy("label").collect())
 
 
-def _fit(training: DataFrame, classes: Sequence[str], min_documents: float) -> DataFrame:
+def _fit(training: DataFrame, classes: Sequence[str], min_documents: int) -> DataFrame:
     """Per feature, its smoothed log frequency in each class."""
     columns = {f"class_{place}": label for place, label in enumerate(classes)}
     weights = [

@@ -57,7 +57,7 @@ def predict_views(messages: DataFrame, train_before: datetime) -> DataFrame:
         .agg((F.sum(residual) / (F.count("*") + _PRIOR_POSTS)).alias("offset"))
     )
     estimate = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
-    bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(seen["most"]))
+    bounded = F.greatest(estimate, F.lit(0.0))
     predicted = lookup(model.transform(_with_features(later)), offsets, ["channel_name"], "left")
     return predicted.select(*shown, F.round(F.expm1(bounded), 1).alias("predicted_views"))
 
@@ -65,7 +65,7 @@ def predict_views(messages: DataFrame, train_before: datetime) -> DataFrame:
 def _with_features(messages: DataFrame) -> DataFrame:
     # Views are frozen when a post is first read, so its age at that moment matters most.
     hours_old = (F.unix_seconds("scraped_at") - F.unix_seconds("message_date")) / 3600
-    age = F.log1p(F.least(F.greatest(hours_old, F.lit(0)), F.lit(24 * 30)))
+    age = F.log1p(F.greatest(hours_old, F.lit(0)))
     angle = F.hour(utc_clock("message_date")) * (math.tau / 24)
     numbers = {
         "age": age,

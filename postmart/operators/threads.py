@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from postmart.operators.loading import MESSAGE_KEY
 from postmart.relational.grouping import first_per_key
 from postmart.relational.joins import lookup
-from postmart.relational.sizes import fits_broadcast
 from postmart.storage.scratch import materialize, materialize_measured
 
-# While the pointers can be broadcast a jump costs no shuffle, and a pass makes this many.
-_CHEAP_JUMPS = 3
-
 
 def thread_members(messages: DataFrame, *carried: str) -> DataFrame:
     """One row per channel and message id with its ``root_message_id`` and ``depth``.
@@ -78,11 +74,7 @@ def _climb(replies: DataFrame) -> DataFrame:
     while True:
         pointers = reduce(DataFrame.unionByName, finished, latest)
         finished.append(latest.where("rooted"))
-        climbing = latest.where(~F.col("rooted"))
-        jumps = _CHEAP_JUMPS if fits_broadcast(pointers) else 1
-        for _ in range(jumps):
-            climbing = _jump(climbing, pointers)
-        reach *= jumps + 1
+        climbing, reach = _jump(latest.where(~F.col("rooted")), pointers), 2 * reach
         latest, measured = materialize_measured(
             climbing, deepest=F.max(F.when(F.col("rooted"), F.col("steps")))
         )
