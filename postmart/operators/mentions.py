@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.relational.joins import lookup
-from postmart.storage.scratch import materialize, materialize_measured
+from postmart.relational.joins import lookup, salts_of_hot_buckets
+from postmart.storage.scratch import store
 
 # A mention is an @ and the name after it.
 MENTION = r"@([A-Za-z0-9_-]+)"
@@ -22,29 +22,32 @@ def mention_rank(
 
     Scores sum to 1, and their errors sum to at most ``tolerance``. A channel that mentions
     nobody passes its score to all channels evenly. The texts are read once; each iteration
-    joins the scores to the stored links and is itself stored, so lineage stays short.
+    joins the scores to the stored links and is itself stored, in place of the one before.
     """
-    links = materialize(_count_links(messages))
-    channels, graph = materialize_measured(
-        _describe_channels(links), size=F.count("*"), silent=F.count_if(F.col("made") == 0)
+    links = store(_count_links(messages))
+    step = store(
+        _describe_channels(links.rows), size=F.count("*"), silent=F.count_if(F.col("made") == 0)
     )
-    shown = ["channel_name", "is_ingested", "mentions_received", "score"]
-    size = max(graph["size"], 1)
-    scores = channels.withColumn("score", F.lit(1 / size))
-    silent_score = graph["silent"] / size
+    size = max(step.measures["size"], 1)
+    scores = step.rows.withColumn("score", F.lit(1 / size))
+    silent_score = step.measures["silent"] / size
+    outgoing = links.rows.where(F.col("target").isNotNull())
+    salts = salts_of_hot_buckets(outgoing, ["channel_name"])
 
     # The error shrinks at least by the damping factor each time, which bounds the loop.
     for _ in range(math.ceil(math.log(tolerance / 2, damping))):
         everyone = (1 - damping + damping * silent_score) / size
-        scores, step = materialize_measured(
-            _pass_on(scores, links, damping, everyone),
+        previous, step = step, store(
+            _pass_on(scores, outgoing, salts, damping, everyone),
             moved=F.sum(F.abs(F.col("score") - F.col("previous"))),
             silent=F.sum(F.when(F.col("made") == 0, F.col("score"))),
         )
-        silent_score = step["silent"] or 0.0
-        if (step["moved"] or 0.0) * damping / (1 - damping) <= tolerance:
+        previous.release()
+        scores, silent_score = step.rows, step.measures["silent"] or 0.0
+        if (step.measures["moved"] or 0.0) * damping / (1 - damping) <= tolerance:
             break
-    return scores.select(*shown)
+    links.release()
+    return scores.select("channel_name", "is_ingested", "mentions_received", "score")
 
 
 def _count_links(messages: DataFrame) -> DataFrame:
@@ -74,13 +77,14 @@ def _describe_channels(links: DataFrame) -> DataFrame:
     )
 
 
-def _pass_on(scores: DataFrame, links: DataFrame, damping: float, everyone: float) -> DataFrame:
+def _pass_on(
+    scores: DataFrame, outgoing: DataFrame, salts: dict[int, int], damping: float, everyone: float
+) -> DataFrame:
     """One iteration. Tasks sum what a popular target receives before they shuffle it."""
     per_mention = scores.where(F.col("made") > 0).select(
         "channel_name", (F.col("score") / F.col("made")).alias("per_mention")
     )
-    outgoing = links.where(F.col("target").isNotNull())
-    passed = lookup(outgoing, per_mention, ["channel_name"], "inner").select(
+    passed = lookup(outgoing, per_mention, ["channel_name"], "inner", salts).select(
         F.col("target").alias("channel_name"),
         (F.col("per_mention") * F.col("mentions")).alias("passed"),
     )

@@ -63,22 +63,20 @@ def top_per_group(
 
     Slices of a group are ranked apart first, so the task that finishes a group sees at most
     ``RANKING_SLICES * limit`` of its rows. If ``total`` is given, a column of that name holds
-    the size of the whole group, counted in the same pass.
+    the size of the whole group, from an aggregate that reads ``rows`` once more.
     """
     in_slice = Window.partitionBy(*group, "_slice")
     in_group = Window.partitionBy(*group)
 
     sliced = rows.withColumn("_slice", F.spark_partition_id() % RANKING_SLICES)
     sliced = sliced.withColumn("_place", F.row_number().over(in_slice.orderBy(*order)))
-    if total:
-        sliced = sliced.withColumn("_slice_size", F.count("*").over(in_slice))
-
-    finalists = sliced.where(F.col("_place") <= limit)
-    if total:
-        size_once = F.when(F.col("_place") == 1, F.col("_slice_size"))
-        finalists = finalists.withColumn(total, F.sum(size_once).over(in_group))
+    finalists = sliced.where(F.col("_place") <= limit).drop("_slice", "_place")
     ranked = finalists.withColumn(rank, F.row_number().over(in_group.orderBy(*order)))
-    return ranked.where(F.col(rank) <= limit).drop("_slice", "_place", "_slice_size")
+    ranked = ranked.where(F.col(rank) <= limit)
+    if not total:
+        return ranked
+    sizes = rows.groupBy(F.struct(*group).alias("_group")).agg(F.count("*").alias(total))
+    return ranked.join(sizes, F.struct(*group) == F.col("_group")).drop("_group")
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from postmart.relational.sizes import (
     BROADCAST_BYTES,
-    BROADCAST_ROWS,
     ROWS_PER_TASK,
     fits_broadcast,
     is_small_input,
@@ -21,21 +20,28 @@ from postmart.relational.sizes import (
 KEY_BUCKETS = 2**16
 _TIMES_THE_AVERAGE = 4
 
-# Narrowing a table pays off only if it is at least this large for each row of the batch.
-_STORED_BYTES_PER_KEY = 200
+# The filter that narrows a table to a batch has at most this many cells of 64 bits.
+_FILTER_CELLS = 2**20
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    salts: dict[int, int] | None = None,
+) -> DataFrame:
     """Join facts to a table that has few rows per key, when one key may hold most of the facts.
 
     A small dimension is broadcast and the facts stay where they are. Otherwise the facts' keys
     are counted, which takes a scan of those columns, and the hot ones are salted in proportion
-    to their rows. ``how`` is inner, left, left_semi or left_anti.
+    to their rows. ``how`` is inner, left, left_semi or left_anti. To join the same facts again
+    and again, count them once with ``salts_of_hot_buckets`` and pass that as ``salts``.
     """
     on = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    salts = _salts_of_hot_buckets(facts, on)
+    salts = salts_of_hot_buckets(facts, on) if salts is None else salts
     if not salts:
         return facts.join(dimension, on, how)
     return _salted_join(facts, dimension, on, how, salts)
@@ -48,7 +54,7 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     the matches come from a salted inner join, and the unmatched rows from an anti join.
     """
     on = list(on)
-    salts = _salts_of_hot_buckets(right, on)
+    salts = salts_of_hot_buckets(right, on)
     if not salts:
         return lookup(left, right, on, "left")
     unmatched = lookup(left, right.select(*on).distinct(), on, "left_anti")
@@ -57,18 +63,25 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored``, without the rows that cannot match ``batch`` if those are cheap to tell.
+    """``stored``, without most of the rows that cannot match ``batch``.
 
-    An outer or anti join from a small batch to a huge table would shuffle the table. Passing
-    the table through here first reduces that to a scan. The batch is counted before the hashes
-    of its keys are broadcast, so it should be stored or cached. A large batch changes nothing.
+    A join from a batch to a huge table would shuffle the table. Passing the table through here
+    first reduces that to a scan. What is broadcast is a Bloom filter of the batch's keys, whose
+    size is bounded; it passes about 7 % of the other rows for a batch of ten million keys.
     """
-    spark, size = stored.sparkSession, planned_bytes(stored)
-    most_rows = min(BROADCAST_ROWS.of(spark), size // _STORED_BYTES_PER_KEY)
-    if size <= BROADCAST_BYTES.of(spark) or batch.count() > most_rows:
+    if planned_bytes(stored) <= BROADCAST_BYTES.of(stored.sparkSession):
         return stored
-    hashes = F.broadcast(batch.select(_key_hash(key).alias("_hash")).distinct())
-    return stored.join(hashes, _key_hash(key) == F.col("_hash"), "left_semi")
+    hashed = _key_hash(key)
+    cell = F.shiftrightunsigned(hashed, 12) % _FILTER_CELLS
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    bits = bit(0).bitwiseOR(bit(6))
+    cells = batch.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    is_held = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(cells), is_held, "left_semi")
 
 
 def _key_hash(key: Sequence[str]) -> Column:
@@ -80,7 +93,7 @@ def _bucket(key: Sequence[str]) -> Column:
     return F.pmod(_key_hash(key), KEY_BUCKETS)
 
 
-def _salts_of_hot_buckets(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def salts_of_hot_buckets(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """Among how many tasks each hot bucket should be divided. ``KEY_BUCKETS`` bounds the result."""
     if rows.isStreaming or is_small_input(rows):
         return {}

@@ -1,14 +1,11 @@
 """Keyword search in message texts, for one query or for a batch of them."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postmart.functions.needles import ids_of_needles
 from postmart.functions.wildcards import fits_pattern, search_pattern
-from postmart.relational.grouping import top_per_group, top_rows
-from postmart.relational.joins import lookup
+from postmart.relational.grouping import top_per_group
+from postmart.relational.joins import lookup, narrow_to
 from postmart.relational.sizes import spread
 from postmart.reports.parameters import QUERY_LENGTH, SEARCH_LIMIT, accepted_requests, of_channel
 from postmart.storage.scratch import literal_rows, materialize
@@ -16,13 +13,14 @@ from postmart.storage.scratch import literal_rows, materialize
 # Matching uses the whole text; results show this much of it.
 PREVIEW_LENGTH = 500
 
-# Up to this many searches are sent to every task. More are joined to the messages.
-MAX_INLINE_SEARCHES = 100_000
+# Words and searches are joined on grams of up to this many characters.
+_GRAM = 3
 
-_SHOWN = (
-    "message_id", "channel_name", "message_date", "message_text", "view_count", "forward_count",
-    "has_image", "channel_type",
-)
+_PAGE = """
+    match_rank int, message_id bigint, channel_name string, message_date bigint,
+    message_text string, view_count int, forward_count int, has_image boolean,
+    channel_type string, total_results bigint"""
+_MATCHED = ("row_id", "channel_name", "message_id", "message_date", "view_count")
 _TIE_BREAKS = (
     "channel_name", "message_id", "message_date", "channel_type", "forward_count", "has_image",
     "message_text",
@@ -38,7 +36,8 @@ def search_messages(
 ) -> DataFrame:
     """The most viewed messages that hold ``query``, and the number of all that do.
 
-    Case is ignored, and ``%`` and ``_`` are wildcards. The texts are scanned once.
+    Case is ignored, and ``%`` and ``_`` are wildcards. One scan counts the matches while each
+    task keeps its best ones, and nothing is written.
     """
     QUERY_LENGTH.check(len(query))
     SEARCH_LIMIT.check(limit)
@@ -47,48 +46,72 @@ def search_messages(
 
     fits = fits_pattern(F.lower("message_text"), F.lit(needle), F.lit(regex).cast("string"))
     names = of_channel(channels, channel).select("channel_key", "channel_name", "channel_type")
-    found = facts.where(F.col("has_text") & fits).withColumn("message_text", _preview())
-    matches = materialize(lookup(found, names, ["channel_key"], "inner").select(*_SHOWN))
-    best = top_rows(matches, [-F.col("view_count"), *_TIE_BREAKS], limit, "match_rank")
-    return best.withColumn("total_results", matches.agg(F.count("*")).scalar())
+    if channel:
+        facts = facts.where(F.col("channel_key") == names.agg(F.max("channel_key")).first()[0])
+    found = facts.where(F.col("has_text") & fits).withColumns(
+        {"message_text": _preview(), "message_date": F.unix_micros("message_date")}
+    )
+    counted = Observation()
+    matches = lookup(found, names, ["channel_key"], "inner").select("view_count", *_TIE_BREAKS)
+    matches = matches.observe(counted, F.count("*").alias("total_results"))
+    best = matches.orderBy(F.desc("view_count"), *_TIE_BREAKS).take(limit)
+    page = [{"match_rank": rank, **row.asDict(), **counted.get} for rank, row in enumerate(best, 1)]
+    shown = literal_rows(facts.sparkSession, page, _PAGE)
+    return shown.withColumn("message_date", F.timestamp_micros("message_date"))
 
 
 class SearchSet:
-    """The sound search requests of a table, ready to be matched against any messages."""
+    """The sound search requests of a table, ready to be matched against any messages.
+
+    Every match contains the longest space-free piece of its search within one word. So pieces are
+    first joined to the distinct words on a gram, which is cheap, and only the messages that have
+    such a word are checked. Equal patterns are matched once, and no text is shuffled per gram.
+    """
 
-    def __init__(self, requests: DataFrame, max_inline: int = MAX_INLINE_SEARCHES):
+    def __init__(self, requests: DataFrame):
         self.requests = accepted_requests(requests, "search")
-        self._searches = self.requests.select(
-            "request_id",
-            F.col("channel_name").alias("only_in"),
-            search_pattern("query_text").alias("pattern"),
-        ).select("request_id", "only_in", "pattern.*")
-        needles = self._searches.select("needle", "request_id").take(max_inline + 1)
-        self._ids_by_needle = _group_ids(needles) if len(needles) <= max_inline else None
+        self._searches = materialize(
+            self.requests.select(
+                "request_id",
+                F.col("channel_name").alias("only_in"),
+                search_pattern("query_text").alias("pattern"),
+            )
+        )
 
     def matches(self, messages: DataFrame) -> DataFrame:
-        """The messages, once for each search that they match, with its ``request_id``."""
+        """Per search and matching message: request_id, and the message's keys, time and views."""
         texts = spread(messages.where("has_text"), "row_id")
-        texts = texts.withColumn("lowered", F.lower("message_text"))
-        pair = self._pair_by_anchor if self._ids_by_needle is None else self._pair_by_needle
+        lowered = F.lower("message_text")
+        # The empty word stands for the searches that are all wildcards and spaces.
+        split = F.array_distinct(F.array_append(F.split(lowered, " "), ""))
+        words = texts.select("row_id", F.explode(split).alias("word"))
+        fitting = materialize(self._patterns_by_word(words.select("word").distinct()))
+        candidates = lookup(words, fitting, ["word"], "inner").select("row_id", "pattern")
+        fits = fits_pattern(lowered, F.col("pattern.needle"), F.col("pattern.regex"))
+        found = materialize(
+            texts.join(candidates.distinct(), "row_id").where(fits).select("pattern", *_MATCHED)
+        )
         in_scope = F.isnull("only_in") | (F.col("only_in") == F.col("channel_name"))
-        fits = fits_pattern(F.col("lowered"), F.col("needle"), F.col("regex"))
-        return pair(texts).where(in_scope & fits).select("request_id", *messages.columns)
+        asked = lookup(found, self._searches, ["pattern"], "inner").where(in_scope)
+        return asked.select("request_id", *_MATCHED)
 
-    def _pair_by_needle(self, texts: DataFrame) -> DataFrame:
-        """Each message with the searches whose needle it contains."""
-        found = F.explode(ids_of_needles("lowered", self._ids_by_needle))
-        candidates = texts.withColumn("request_id", found)
-        return lookup(candidates, self._searches, ["request_id"], "inner")
+    def _patterns_by_word(self, vocabulary: DataFrame) -> DataFrame:
+        """Each word with the patterns whose piece it contains."""
 
-    def _pair_by_anchor(self, texts: DataFrame) -> DataFrame:
-        """Each message with the searches whose needle begins with characters that it contains."""
-        anchor = F.left("needle", F.when(F.length("needle") >= 3, 3).otherwise(1))
-        grams = [F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{n}}})).")) for n in (1, 3)]
-        anchors = F.array_distinct(F.concat(F.array(F.lit("")), *grams))
-        candidates = texts.withColumn("anchor", F.explode(anchors))
-        searches = self._searches.withColumn("anchor", anchor)
-        return lookup(candidates, searches, ["anchor"], "inner")
+        def sized(piece: Column) -> Column:
+            return F.struct(F.length(piece).alias("size"), piece.alias("text"))
+
+        longest = F.array_max(F.transform(F.split("pattern.needle", " "), sized))["text"]
+        pieces = self._searches.select("pattern", longest.alias("piece")).distinct()
+        pieces = pieces.withColumn("gram", F.left("piece", F.lit(_GRAM)))
+
+        word = F.col("word")
+        places = F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1)))
+        at_place = [F.substr(word, F.col("place"), F.lit(size + 1)) for size in range(_GRAM)]
+        grams = vocabulary.withColumn("place", F.explode(places))
+        grams = grams.select(word, F.explode(F.array(*at_place)).alias("gram"))
+        paired = lookup(grams, pieces, ["gram"], "inner")
+        return paired.where(word.contains(F.col("piece"))).select("word", "pattern").distinct()
 
 
 def answer_search_requests(searches: SearchSet, messages: DataFrame) -> DataFrame:
@@ -109,7 +132,7 @@ def answer_search_requests(searches: SearchSet, messages: DataFrame) -> DataFram
         .where(F.col("match_rank") <= F.col("effective_limit"))
         .select("request_id", "match_rank", "row_id", "total_results")
     )
-    return messages.join(shown, "row_id").select(
+    return narrow_to(messages, shown, ["row_id"]).join(shown, "row_id").select(
         "request_id", "match_rank", "row_id", "channel_name", "message_id", "view_count",
         _preview(),
         "total_results",
@@ -132,12 +155,5 @@ def summarise_matches(searches: SearchSet, matches: DataFrame) -> DataFrame:
     )
 
 
-def _group_ids(needles: Iterable[tuple[str, int]]) -> dict[str, list[int]]:
-    ids: dict[str, list[int]] = {}
-    for needle, request_id in needles:
-        ids.setdefault(needle, []).append(request_id)
-    return ids
-
-
 def _preview() -> Column:
     return F.substring("message_text", 1, PREVIEW_LENGTH).alias("message_text")

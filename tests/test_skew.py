@@ -90,10 +90,16 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark):
     large, small = spark.range(3_000_000), spark.range(10)
     assert "hashpartitioning" not in plan_of(joins.lookup(large, small, ["id"], "left"))
     assert "Broadcast" not in plan_of(joins.lookup(large, large, ["id"], "left"))
-    assert joins.narrow_to(large, large, ["id"]) is large
     assert sizes.spread(large, "id") is large
 
 
 def test_a_large_table_is_narrowed_to_a_small_batch(spark):
     narrowed = joins.narrow_to(spark.range(3_000_000), spark.range(5, 8), ["id"])
     assert rows_of(narrowed, "id") == [5, 6, 7]
+
+
+def test_a_batch_of_millions_still_narrows_and_loses_no_match(spark):
+    narrowed = joins.narrow_to(spark.range(3_000_000), spark.range(1_500_000), ["id"])
+    in_batch = F.col("id") < 1_500_000
+    matches, others = narrowed.agg(F.count_if(in_batch), F.count_if(~in_batch)).first()
+    assert matches == 1_500_000 and others < 15_000
