@@ -20,11 +20,11 @@ from postmart.quality import suites
 from postmart.quality.checks import SEVERITIES
 from postmart.quality.verdict import judge
 from postmart.queries.catalog import QUERIES
-from postmart.reports import activity, search, terms, visual
+from postmart.reports import activity, prices, search, terms, visual
 from postmart.reports.parameters import ACTIVITY_DAYS, SEARCH_LIMIT, TERM_LIMIT
 from postmart.session import build_session
-from postmart.sources.lake import Lake, watch_lake_folder
-from postmart.sources.summaries import read_summary_folder, run_totals
+from postmart.sources.lake import Lake
+from postmart.sources.summaries import latest_totals, read_summary_folder, run_totals
 from postmart.storage.folders import Folder, watch_files
 from postmart.storage.table import new_label
 from postmart.streaming import images, messages
@@ -55,6 +55,7 @@ _OPTIONS = {
     "--severity": dict(choices=SEVERITIES, default="error", help="what failing tests count as"),
     "--run-id": dict(help="names the run; give the same id again to resume it after a stop"),
     "--since": dict(type=datetime.fromisoformat, help="skip lake files written before this moment"),
+    "--database": dict(default="postmart", help="the catalog database to publish in"),
     "--channel": dict(help="only this channel, case ignored"),
     "--limit": dict(type=int, help="how many rows to report"),
     "--days": dict(type=int, default=ACTIVITY_DAYS.default, help="how many recent days to list"),
@@ -128,7 +129,7 @@ class Commands:
 
     @_command("--warehouse", "--lake", "--attempts", "--fetched", "--run-id", "--since")
     def daily(self):
-        """Merge fetched messages into the lake, then load the lake."""
+        """Merge fetched messages into the lake, then load its new and changed files."""
         inputs = (self.warehouse, self.lake, self.attempts, self.fetched)
         return ingest.run_daily(*inputs, self.as_of, self.args.run_id, self.args.since)
 
@@ -140,9 +141,8 @@ class Commands:
 
     @_command("--warehouse", "--lake", "--checkpoint")
     def load_new_files(self):
-        """Load the lake files that have landed since the checkpoint."""
-        files = watch_lake_folder(self.spark, self.args.lake)
-        self._drain(messages.load_lake_files(files, self.warehouse, self.as_of))
+        """Load the lake files that are new or have changed since they were last loaded."""
+        self._drain(messages.follow_lake(self.lake, self.warehouse, self.as_of))
 
     @_command("--warehouse", "--lake")
     def compact(self):
@@ -185,6 +185,17 @@ class Commands:
         """Rebuild one mart from those that it reads, as they stand."""
         marts.rebuild_mart(self.warehouse, self.args.mart, self.as_of)
 
+    @_command("--warehouse", "--database")
+    def publish(self):
+        """Give the raw tables, staging and the marts lasting names in the catalog."""
+        marts.publish(self.warehouse, self.args.database)
+
+    @_command("--warehouse")
+    def prices(self):
+        """Rebuild the fact of priced offers, and report each product's range of prices."""
+        marts.rebuild_offer_fact(self.warehouse, self.as_of)
+        return prices.price_ranges(self.warehouse.fct_product_offers.read())
+
     @_command("--warehouse", "--images", "--detector", "--only-new", "--run-id")
     def detect(self):
         """Score the image folder and record the detections."""
@@ -239,8 +250,7 @@ class Commands:
     @_command("--warehouse")
     def visual_content(self):
         """Report image use and its lift in views per channel."""
-        inputs = ("fct_messages", "dim_channels", "fct_image_detections")
-        return visual.visual_content(*[self.models[name] for name in inputs])
+        return visual.visual_content(*self.models.for_visual_content())
 
     @_command("--warehouse")
     def detection_summary(self):
@@ -252,6 +262,11 @@ class Commands:
         """Total the stored summaries of ingest runs."""
         return run_totals(read_summary_folder(self.spark, self.args.logs))
 
+    @_command("--logs")
+    def latest_run(self):
+        """Report the messages and images of the newest ingest run."""
+        return latest_totals(read_summary_folder(self.spark, self.args.logs))
+
     @_command("--warehouse")
     def unused_folders(self):
         """List the folders of replaced and unfinished writes, for a retention job to clear."""

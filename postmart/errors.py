@@ -17,6 +17,14 @@ class MissingInput(WarehouseError, FileNotFoundError):
     """A folder or table that a job reads does not exist."""
 
 
+class ConcurrentWrite(WarehouseError):
+    """Another job changed a table while this one was writing to it. Nothing was stored."""
+
+
+class RejectedInput(WarehouseError):
+    """Nothing of an input that was to replace a table could be read."""
+
+
 class DataTestsFailed(WarehouseError):
     """At least one data test of error severity found failures."""
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
 
-# An ISO-8601 date and time, extended or basic. The groups are year, month, day, hour, minute,
-# second, fraction and offset.
+# An ISO-8601 date and time, wholly extended or wholly basic. The groups are year, month, day,
+# hour, minute, second, fraction and offset.
 _ISO_TIME = (
-    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"\A(?!0000)(?=\d{4}-\d\d-\d\d.\d\d:\d\d(?!\d)|\d{8}.\d{4}(?!:))"
+    r"(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 

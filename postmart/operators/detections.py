@@ -10,7 +10,7 @@ from postmart.functions.numbers import is_finite, percentage, round_binary
 from postmart.functions.times import instant
 from postmart.operators.classes import IMAGE_CATEGORIES, NO_DETECTION, PERSON, PRODUCT_CLASSES
 from postmart.operators.detectors import Detector
-from postmart.relational.grouping import first_per_key, next_row_id
+from postmart.relational.grouping import first_per_key
 from postmart.relational.joins import lookup, narrow_to
 from postmart.relational.sizes import spread
 from postmart.sources.detection_csv import CSV_COLUMNS
@@ -158,15 +158,15 @@ def category_shares(scores: DataFrame, floor: float = CONFIDENCE_FLOOR) -> DataF
     )
 
 
-def as_stored(rows: DataFrame, as_of: datetime, row_id: Column) -> DataFrame:
+def as_stored(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Detection rows as the detections table holds them, stamped with the time of loading."""
-    no_result = F.lit(None).cast("bigint")
+    no_id = F.lit(None).cast("bigint")
     return rows.select(
-        row_id.alias("row_id"),
+        no_id.alias("row_id"),
         *CSV_COLUMNS,
         instant(as_of).alias("detected_at"),
-        no_result.alias("first_result_id"),
-        no_result.alias("last_result_id"),
+        no_id.alias("first_result_id"),
+        no_id.alias("last_result_id"),
     )
 
 
@@ -207,7 +207,7 @@ def detection_changes(stored: DataFrame, scores: DataFrame, as_of: datetime) ->
         incoming.join(narrow_to(stored, scores, ["image_path"]), key, "left")
         .where(is_earlier | is_later)
         .select(
-            F.coalesce("row_id", next_row_id(stored)).alias("row_id"),
+            "row_id",
             *key,
             take(is_earlier, F.col("first.channel_name"), "channel_name"),
             take(is_earlier, F.col("first.message_id"), "message_id"),

@@ -64,17 +64,18 @@ def channel_dimension(staged: DataFrame, as_of: datetime) -> DataFrame:
 def extend_channel_dimension(dimension: DataFrame, batch: DataFrame, as_of: datetime) -> DataFrame:
     """The dimension after a batch of staged messages, without reading the earlier messages."""
     added = channel_totals(batch)
-    merged = (
-        dimension.select(*added.columns)
-        .unionByName(added)
-        .groupBy(*CHANNEL_GRAIN)
-        .agg(
-            F.min("first_post_date").alias("first_post_date"),
-            F.max("last_post_date").alias("last_post_date"),
-            *[F.sum(name).alias(name) for name in _ADDITIVE],
-        )
+    both = dimension.select(*added.columns).unionByName(added)
+    return describe_channels(merge_channel_totals(both), as_of)
+
+
+def merge_channel_totals(totals: DataFrame, *more: Column) -> DataFrame:
+    """One row per channel name and type from several partial ``channel_totals``."""
+    return totals.groupBy(*CHANNEL_GRAIN).agg(
+        F.min("first_post_date").alias("first_post_date"),
+        F.max("last_post_date").alias("last_post_date"),
+        *[F.sum(name).alias(name) for name in _ADDITIVE],
+        *more,
     )
-    return describe_channels(merged, as_of)
 
 
 def date_dimension(posted: DataFrame, as_of: datetime) -> DataFrame:

@@ -11,9 +11,6 @@ from postmart.sources.images import image_inventory, image_path_of
 # The media type under which the network client hands over a photo.
 PHOTO = "MessageMediaPhoto"
 
-# A run with more channels than this is summarised in several documents.
-CHANNELS_PER_DOCUMENT = 10_000
-
 LAKE_KEY = ("lake_day", "channel_name", "message_id")
 
 
@@ -85,6 +82,7 @@ def summarise_attempts(attempts: DataFrame, fetched: DataFrame) -> DataFrame:
         attempts.groupBy("run_id", "channel_handle")
         .agg(
             F.min("started_at").alias("started_at"),
+            F.max("started_at").alias("last_started_at"),
             F.max("attempt_id").alias("attempt_id"),
             F.max_by("error_reason", "attempt_id").alias("error_reason"),
         )
@@ -99,60 +97,19 @@ def summarise_attempts(attempts: DataFrame, fetched: DataFrame) -> DataFrame:
             figure("error_count", F.lit(0)),
             figure("dates_scraped", F.array()),
             "started_at",
+            "last_started_at",
         )
     )
 
 
-def run_documents(
-    summary: DataFrame, channels_per_document: int = CHANNELS_PER_DOCUMENT
-) -> DataFrame:
-    """One document per run: channels succeeded and failed, and each handle's outcome.
-
-    A very large run is divided into parts by handle, so that no document outgrows a task.
-    """
-    sizes = summary.groupBy("run_id").agg(
-        F.ceil(F.count("*") / channels_per_document).alias("parts")
-    )
-    outcome = F.struct(
-        "status", "reason", "total_messages", "total_images",
-        F.col("error_count").alias("errors"),
-        "dates_scraped",
-    )
-    outcomes = F.sort_array(F.collect_list(F.struct("channel_handle", outcome)))
-    return (
-        lookup(summary, sizes, ["run_id"], "inner")
-        .groupBy("run_id", F.pmod(F.xxhash64("channel_handle"), F.col("parts")).alias("part"))
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.count_if(F.col("status") == "success").alias("channels_ok"),
-            F.count_if(F.col("status") != "success").alias("channels_failed"),
-            F.map_from_entries(outcomes).alias("channels"),
-        )
-    )
-
-
-def document_entries(documents: DataFrame) -> DataFrame:
-    """Run documents unfolded again into one row per run and handle."""
-    return (
-        documents.select("run_id", F.explode("channels").alias("channel_handle", "outcome"))
-        .select("run_id", "channel_handle", "outcome.*")
-        .withColumnRenamed("errors", "error_count")
-    )
-
-
-def recap_runs(documents: DataFrame) -> DataFrame:
+def recap_runs(summary: DataFrame) -> DataFrame:
     """Per run: when it began, channels succeeded and failed, and its messages and images."""
-
-    def total(name: str) -> Column:
-        figures = F.array_compact(F.map_values("channels")[name])
-        return F.sum(F.aggregate(figures, F.lit(0).cast("bigint"), lambda a, b: a + b)).alias(name)
-
-    return documents.groupBy("run_id").agg(
+    totals = ("total_messages", "total_images")
+    return summary.groupBy("run_id").agg(
         F.min("started_at").alias("started_at"),
-        F.sum("channels_ok").alias("channels_ok"),
-        F.sum("channels_failed").alias("channels_failed"),
-        total("total_messages"),
-        total("total_images"),
+        F.count_if(F.col("status") == "success").alias("channels_ok"),
+        F.count_if(F.col("status") != "success").alias("channels_failed"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals],
     )
 
 

@@ -3,33 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.relational.grouping import first_per_key
-from postmart.relational.joins import narrow_to
+from postmart.relational.joins import lookup, narrow_to
+from postmart.storage.files import FILE_STATE
+from postmart.storage.scratch import materialize
 
 MESSAGE_KEY = ("channel_name", "message_id")
 
 
-def absent_records(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lake records that a load inserts.
+def first_absent(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``load_order`` of the first record of every key that ``stored`` lacks.
 
-    These are the first record, by ``load_order``, of every key that ``stored`` lacks, and all
-    records without a message id, which equal nothing and so bypass the shuffle. ``entries`` is
-    read more than once, so it should be cached or stored.
+    Only keys are shuffled, and of the stored ones only those that the entries may have.
     """
     key = list(MESSAGE_KEY)
-    records = entries.where(F.col("status") == "loaded")
-    keyed = records.where(F.col("message_id").isNotNull())
+    keyed = entries.where(F.col("message_id").isNotNull())
     held = narrow_to(stored.select(*key), keyed, key).distinct()
-    return (
-        first_per_key(keyed, key, ["load_order"])
-        .join(held, key, "left_anti")
-        .unionByName(records.where(F.col("message_id").isNull()))
-    )
+    firsts = keyed.groupBy(*key).agg(F.min("load_order").alias("load_order"))
+    return firsts.join(held, key, "left_anti").select("load_order")
+
+
+def absent_records(entries: DataFrame, stored: DataFrame, once: bool = False) -> DataFrame:
+    """The lake records that a load inserts: those of ``first_absent``, and all without an id.
+
+    With ``once``, a record without an id is left out if its file and position are stored.
+    ``entries`` is read more than once, so it should be cached or stored.
+    """
+    winners, no_id = materialize(first_absent(entries, stored)), F.col("message_id").isNull()
+    unkeyed = entries.where((F.col("status") == "loaded") & no_id)
+    if once:
+        place = ["file_path", "record_position"]
+        unkeyed = unkeyed.join(stored.where(no_id).select(*place).distinct(), place, "left_anti")
+    likely = narrow_to(entries, winners, ["load_order"])
+    return lookup(likely, winners, ["load_order"], "left_semi").unionByName(unkeyed)
 
 
 def load_accounts(entries: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Per lake file: its status and how many of its records were inserted and skipped."""
-    read = entries.groupBy("file_path", "status").agg(
+    """Per lake file: its state, its status and how many records were inserted and skipped."""
+    read = entries.groupBy(*FILE_STATE, "status").agg(
         F.count_if(F.col("status") == "loaded").alias("record_count")
     )
     written = inserted.groupBy("file_path").agg(F.count("*").alias("inserted"))

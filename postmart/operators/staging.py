@@ -9,24 +9,42 @@ from pyspark.sql import functions as F
 
 from postmart import schemas
 from postmart.functions.text import clean_label
-from postmart.functions.times import instant, utc_day
+from postmart.functions.times import in_utc, instant
 from postmart.relational.joins import lookup
 
 # The kinds of channel, and the one that a channel gets if it is not listed.
 CHANNEL_TYPES = ("Pharmaceutical", "Cosmetics", "Medical")
 DEFAULT_CHANNEL_TYPE = "Medical"
 
+# The rules are SQL, because the lasting staging view is defined by the same text.
+MESSAGE_DAY = "date_from_unix_date(int(floor(unix_seconds(message_date) / 86400)))"
+
+# Why a raw message may be rejected, most basic reason first. No condition is ever null.
+_FAULTS = {
+    "null_id": "message_id IS NULL",
+    "null_date": "message_date IS NULL",
+    "future_date": "message_date IS NOT NULL AND message_date > {now}",
+    "blank_channel": "channel_name IS NULL OR trim(channel_name) = ''",
+    "negative_views": "views IS NOT NULL AND views < 0",
+}
+
+_CLEANED = {
+    "channel_name": "lower(trim(channel_name))",
+    "message_date_day": MESSAGE_DAY,
+    "message_text": "trim(message_text)",
+    "message_length": "coalesce(length(trim(message_text)), 0)",
+    "has_text": "coalesce(trim(message_text) != '', false)",
+    "view_count": "coalesce(views, 0)",
+    "forward_count": "coalesce(forwards, 0)",
+    "has_image": "coalesce(has_photo, false)",
+    "media_type": "coalesce(media_type, 'none')",
+}
+_CHANNEL_TYPE = f"coalesce(channel_type, '{DEFAULT_CHANNEL_TYPE}')"
+
 
 def message_faults(as_of: datetime) -> dict[str, Column]:
-    """Why a raw message may be rejected, most basic reason first. No condition is ever null."""
-    date, channel, views = F.col("message_date"), F.col("channel_name"), F.col("views")
-    return {
-        "null_id": F.col("message_id").isNull(),
-        "null_date": date.isNull(),
-        "future_date": date.isNotNull() & (date > instant(as_of)),
-        "blank_channel": channel.isNull() | (F.trim(channel) == ""),
-        "negative_views": views.isNotNull() & (views < 0),
-    }
+    """Each reason to reject a raw message, with its condition."""
+    return {name: F.expr(rule.format(now=_now(as_of))) for name, rule in _FAULTS.items()}
 
 
 def clean_messages(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -35,20 +53,8 @@ def clean_messages(raw: DataFrame, as_of: datetime) -> DataFrame:
     Raw columns that cleaning does not replace, such as ``row_id``, are kept. Work that needs
     no channel type starts here and saves the join.
     """
-    text = F.trim("message_text")
-    return raw.where(~reduce(or_, message_faults(as_of).values())).withColumns(
-        {
-            "channel_name": clean_label("channel_name"),
-            "message_date_day": utc_day("message_date"),
-            "message_text": text,
-            "message_length": F.coalesce(F.length(text), F.lit(0)),
-            "has_text": F.coalesce(text != "", F.lit(False)),
-            "view_count": F.coalesce("views", F.lit(0)),
-            "forward_count": F.coalesce("forwards", F.lit(0)),
-            "has_image": F.coalesce("has_photo", F.lit(False)),
-            "media_type": F.coalesce("media_type", F.lit("none")),
-        }
-    )
+    valid = raw.where(~reduce(or_, message_faults(as_of).values()))
+    return valid.withColumns({name: F.expr(value) for name, value in _CLEANED.items()})
 
 
 def stage_messages(raw: DataFrame, channel_types: DataFrame, as_of: datetime) -> DataFrame:
@@ -61,11 +67,22 @@ def stage_messages(raw: DataFrame, channel_types: DataFrame, as_of: datetime) ->
     named = raw.withColumn("listed_name", F.lower("channel_name"))
     return (
         lookup(clean_messages(named, as_of), listed, ["listed_name"], "left")
-        .withColumn("channel_type", F.coalesce("channel_type", F.lit(DEFAULT_CHANNEL_TYPE)))
+        .withColumn("channel_type", F.expr(_CHANNEL_TYPE))
         .select(*schemas.column_names(schemas.STG_MESSAGES))
     )
 
 
+def staging_sql(raw: str, channel_types: str, as_of: datetime | None) -> str:
+    """``stage_messages`` as a query over two tables. Without ``as_of``, now is when it runs."""
+    values = {**_CLEANED, "channel_type": _CHANNEL_TYPE}
+    names = schemas.column_names(schemas.STG_MESSAGES)
+    return f"""
+        SELECT {", ".join(f"{values.get(name, name)} AS {name}" for name in names)}
+        FROM {raw} LEFT JOIN (SELECT channel_name listed_name, channel_type FROM {channel_types})
+            ON listed_name = lower(channel_name)
+        WHERE NOT ({" OR ".join(_FAULTS.values()).format(now=_now(as_of))})"""
+
+
 def rejected_messages(raw: DataFrame, as_of: datetime, every_reason: bool = True) -> DataFrame:
     """The raw rows that staging drops, unchanged, once per broken rule or for the first only.
 
@@ -98,3 +115,7 @@ def clean_detections(detections: DataFrame) -> DataFrame:
     """The stored detections that are fit for the marts, with cleaned labels."""
     named = F.col("image_path").isNotNull() & F.col("detected_class").isNotNull()
     return clean_detection_labels(detections.where(named & usable_confidence()))
+
+
+def _now(as_of: datetime | None) -> str:
+    return f"TIMESTAMP '{in_utc(as_of).isoformat()}'" if as_of else "current_timestamp()"

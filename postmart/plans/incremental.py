@@ -27,8 +27,8 @@ def update_channel_dimension(
     Returns the dimension afterwards, with each row's ``posts_added`` and ``change_kind``.
     """
     table = warehouse.dim_channels
-    before = table.read()
-    table.replace(extend_channel_dimension(before, batch, as_of), label)
+    version, before = table.version(), table.read()
+    table.replace(extend_channel_dimension(before, batch, as_of), label, version)
 
     earlier = before.select(*CHANNEL_GRAIN, F.col("total_posts").alias("posts_before"))
     added = F.col("total_posts") - F.coalesce("posts_before", F.lit(0))
@@ -44,8 +44,10 @@ def update_channel_dimension(
 def refresh_engagement(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
     """Update the raw table's views and forwards from later readings, all or nothing.
 
-    Only the changed rows are written. They are returned with their old counters.
+    Only the months that hold a changed row are written again. The changed rows are returned with
+    their old counters.
     """
-    changed = materialize(refreshed_rows(warehouse.raw_messages.read(), fetched))
-    warehouse.raw_messages.upsert(changed)
+    raw = warehouse.raw_messages
+    version, changed = raw.version(), materialize(refreshed_rows(raw.read(), fetched))
+    raw.upsert(changed, after=version)
     return changed

@@ -13,9 +13,11 @@ from postmart.operators import ingest
 from postmart.operators.loading import absent_records, load_accounts
 from postmart.plans.parallel import together
 from postmart.plans.warehouse import Warehouse
-from postmart.relational.grouping import next_row_id
+from postmart.relational.joins import lookup
 from postmart.sources.lake import RECORD_COLUMNS, Lake, bad_files
-from postmart.storage.scratch import cached, materialize
+from postmart.sources.summaries import write_summaries
+from postmart.storage.files import FileTree, as_text
+from postmart.storage.scratch import cached, materialize, store
 from postmart.storage.table import new_label
 
 log = logging.getLogger(__name__)
@@ -40,27 +42,60 @@ class LoadReport:
     errors: int
 
 
-def ingest_messages(lake: Lake, fetched: DataFrame, label: str | None = None) -> IngestReport:
+def ingest_messages(
+    lake: Lake, fetched: DataFrame, label: str | None = None, day_files_in: str | None = None
+) -> IngestReport:
     """Merge fetched messages into the lake, keeping what is already there.
 
     Only the files of days with fetched messages are parsed. Their list is bounded by the
     calendar, and as a literal it lets Spark skip the other files without opening them.
+
+    New records are added as JSON lines. For a lake that other tools read by day and channel,
+    ``day_files_in`` appends them to their day file instead, and names the folder of new ones.
     """
     *totals, days = fetched.agg(*ingest.fetch_totals()).first()
-    lake.ingested.append(
-        ingest.records_to_add(ingest.shape_records(fetched), lake.records(days)), label
-    )
+    shaped, version = ingest.shape_records(fetched), lake.ingested.version()
+    if day_files_in is None:
+        lake.ingested.append(ingest.records_to_add(shaped, lake.records(days)), label, version)
+    else:
+        _extend_day_files(lake, shaped, days, day_files_in)
     report = IngestReport(*totals)
     log.info("ingest: %s", report)
     return report
 
 
-def write_run_summaries(
-    warehouse: Warehouse, attempts: DataFrame, fetched: DataFrame, label: str | None = None
-) -> None:
-    """Add a JSON document for each ingest run to the ``run_summaries`` log."""
-    summary = ingest.summarise_attempts(attempts, fetched)
-    warehouse.run_summaries.append(ingest.run_documents(summary), label)
+def _extend_day_files(lake: Lake, shaped: DataFrame, days: list[str], folder: str) -> None:
+    """Append to the good file with the least path of each day and channel, or start one."""
+    group, status = ["lake_day", "channel_name"], F.col("status")
+    entries = store(lake.entries(days).select("file_path", "status", "origin", *ingest.LAKE_KEY))
+    added = ingest.records_to_add(shaped, entries.rows.where(status == "loaded"))
+    good = entries.rows.where((status != "error") & (F.col("origin") == "lake"))
+    targets = good.groupBy(*group).agg(F.min("file_path").alias("existing"))
+    fresh = F.concat(F.concat_ws("/", F.lit(folder or None), *group), F.lit(".json"))
+    record = F.struct(*shaped.drop(*group, "attempt_id", "fetch_id").columns)
+    new = store(
+        lookup(added, targets, group, "left").select(
+            F.coalesce("existing", fresh).alias("file_path"),
+            F.to_json(record, {"ignoreNullFields": "false"}).alias("member"),
+            "existing",
+            "attempt_id",
+            "fetch_id",
+        )
+    )
+    extended = new.rows.where("existing IS NOT NULL").select("file_path").distinct()
+    files = lake.delivered.read(lambda listed: lookup(listed, extended, ["file_path"], "left_semi"))
+    elements = F.regexp_extract("content", r"(?s)\[\s*+(.*\S)?\s*\]", 1).alias("member")
+    old = as_text(files).select("file_path", elements).where(F.col("member") != "")
+    members = store(old.unionByName(new.rows, allowMissingColumns=True))
+    lake.delivered.write_json(members.rows, [F.asc_nulls_first("attempt_id"), "fetch_id"], "[]")
+    for step in (entries, new, members):
+        step.release()
+
+
+def write_run_summaries(warehouse: Warehouse, attempts: DataFrame, fetched: DataFrame) -> None:
+    """Write one JSON file per ingest run into the warehouse's log folder."""
+    logs = FileTree(warehouse.spark, warehouse.log_folder)
+    write_summaries(logs, ingest.summarise_attempts(attempts, fetched))
 
 
 def run_ingest(
@@ -74,7 +109,7 @@ def run_ingest(
     report, _ = together(
         warehouse.spark,
         lambda: ingest_messages(lake, fetched, label),
-        lambda: write_run_summaries(warehouse, attempts, fetched, label),
+        lambda: write_run_summaries(warehouse, attempts, fetched),
     )
     return report
 
@@ -85,15 +120,25 @@ def load_lake(
     as_of: datetime,
     label: str | None = None,
     since: datetime | None = None,
+    only_new: bool = False,
+    by_arrival: bool = False,
 ) -> LoadReport:
     """Insert into the raw message table whatever it lacks of the lake, all or nothing.
 
-    Give the start of the previous load as ``since`` to leave the older files unopened.
+    Args:
+        since: leave the files that were written before this moment unopened.
+        only_new: open only the files that ``load_log`` does not show with their present time and
+            size, and insert a record without an id once, however often its file is rewritten.
+        by_arrival: of a message in several files, take that in the oldest, not the first by path.
+
+    Raises ``ConcurrentWrite``, and stores nothing, if another load finishes in the meantime.
     """
     if not lake.exists():
         raise MissingInput(f"there is no lake at {lake.root}")
     label = label or new_label()
-    load_entries(warehouse, lake.entries(since=since), as_of, label)
+    known = warehouse.load_log.read() if only_new and warehouse.load_log.exists() else None
+    entries = lake.entries(since=since, known=known, by_arrival=by_arrival)
+    load_entries(warehouse, entries, as_of, label, once=only_new)
     status = F.col("status")
     totals = warehouse.load_log.rows_of(label).agg(
         F.count_if(status == "loaded"),
@@ -106,16 +151,22 @@ def load_lake(
     return report
 
 
-def load_entries(warehouse: Warehouse, entries: DataFrame, as_of: datetime, label: str) -> None:
+def load_entries(
+    warehouse: Warehouse, entries: DataFrame, as_of: datetime, label: str, once: bool = False
+) -> None:
     """Insert the absent records among lake entries, and account for each file in ``load_log``.
 
     Bad files appear there with the status error. The JSON is parsed once for both writes.
     """
     raw = warehouse.raw_messages
-    stored = raw.read()
+    version, stored = raw.version(), raw.read()
     with cached(entries):
-        stamps = {"row_id": next_row_id(stored), "loaded_at": instant(as_of)}
-        raw.append(absent_records(entries, stored).withColumns(stamps), label)
+        if not raw.has_write(label):
+            stamps = {"row_id": F.lit(None), "loaded_at": instant(as_of)}
+            raw.append(absent_records(entries, stored, once).withColumns(stamps), label, version)
+        else:
+            # Files may have changed since those rows were inserted, so none counts as known.
+            entries = entries.withColumn("size_bytes", F.lit(None))
         warehouse.load_log.append(load_accounts(entries, raw.rows_of(label)), label)
 
 
@@ -130,11 +181,11 @@ def run_daily(
 ) -> tuple[IngestReport, LoadReport]:
     """The daily job: merge fetched messages into the lake, summarise the runs, load the lake.
 
-    Failed channels and bad files are logged and stop nothing. Running it again under the same
-    ``label`` only does what the first run left undone.
+    Failed channels and bad files are logged and stop nothing. Only new and changed files are
+    loaded. Running it again under the same ``label`` only does what the first run left undone.
     """
     ingested = run_ingest(warehouse, lake, attempts, fetched, label)
-    return ingested, load_lake(warehouse, lake, as_of, label, since)
+    return ingested, load_lake(warehouse, lake, as_of, label, since, only_new=True)
 
 
 def read_lake(warehouse: Warehouse, lake: Lake) -> DataFrame:

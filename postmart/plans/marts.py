@@ -13,18 +13,27 @@ from postmart.errors import InvalidParameter
 from postmart.functions.text import clean_label
 from postmart.operators.dimensions import channel_dimension, date_dimension
 from postmart.operators.facts import detection_fact, message_fact
-from postmart.operators.staging import clean_messages, rejected_messages, stage_messages
+from postmart.operators.staging import (
+    clean_messages,
+    rejected_messages,
+    stage_messages,
+    staging_sql,
+)
 from postmart.plans.parallel import together
 from postmart.plans.warehouse import Warehouse
 from postmart.quality.suites import channel_list_tests, model_tests
 from postmart.quality.verdict import Verdict, judge
+from postmart.reports.prices import offers
 from postmart.storage.folders import Folder
+from postmart.storage.scratch import materialize
 
 STAGING_VIEW = "stg_messages"
 
 # The mart tables, each after those that it reads.
 MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
 
+RAW_TABLES = ("channel_types", "raw_messages", "raw_detections")
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -82,7 +91,7 @@ class Models(Mapping[str, DataFrame]):
         if name == "dim_channels":
             return channel_dimension(self[STAGING_VIEW], self.as_of)
         if name == "dim_dates":
-            return date_dimension(self._posting_days(), self.as_of)
+            return date_dimension(self._messages(), self.as_of)
         if name == "fct_messages":
             return message_fact(self._messages(), self["dim_channels"])
         if name == "fct_image_detections":
@@ -90,27 +99,47 @@ class Models(Mapping[str, DataFrame]):
             return detection_fact(detections, self["dim_channels"], self["fct_messages"])
         raise InvalidParameter(f"there is no mart {name!r}; choose from {', '.join(MARTS)}")
 
+    def for_visual_content(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The message fact, the channel dimension and the detection fact.
+
+        If neither fact is built, the few columns that both need are derived once and shared.
+        """
+        facts, channels, warehouse = self["fct_messages"], self["dim_channels"], self.warehouse
+        if warehouse.fct_messages.exists() or warehouse.fct_image_detections.exists():
+            return facts, channels, self["fct_image_detections"]
+        needed = ("date_key", "view_count", "forward_count", "has_image")
+        facts = materialize(facts.select("channel_key", "message_id", *needed))
+        return facts, channels, detection_fact(warehouse.raw_detections.read(), channels, facts)
+
     def _messages(self) -> DataFrame:
         return clean_messages(self.warehouse.raw_messages.read(), self.as_of)
 
-    def _posting_days(self) -> DataFrame:
-        """Days that span all messages. A built channel dimension spares a scan for them."""
-        if not self.warehouse.dim_channels.exists():
-            return self._messages()
-        bounds = F.explode(F.array("first_post_date", "last_post_date"))
-        return self["dim_channels"].select(bounds.alias("message_date_day"))
-
 
 def create_staging_view(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Offer staging to SQL as the view ``stg_messages``, which follows this warehouse's loads."""
+    """Offer staging to this session as the view ``stg_messages``, which follows any job's loads."""
+    raw, types = (f"({table.sql()})" for table in (warehouse.raw_messages, warehouse.channel_types))
+    query = staging_sql(raw, types, as_of)
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {STAGING_VIEW} AS {query}")
+    return warehouse.spark.table(STAGING_VIEW)
 
-    def define() -> None:
-        Models(warehouse, as_of)[STAGING_VIEW].createOrReplaceTempView(STAGING_VIEW)
 
-    define()
-    for table in (warehouse.raw_messages, warehouse.channel_types):
-        table.after_write[STAGING_VIEW] = define
-    return warehouse.spark.table(STAGING_VIEW)
+def publish(warehouse: Warehouse, database: str, as_of: datetime | None = None) -> None:
+    """Name the raw tables, staging and the marts in a database of the catalog, for all sessions.
+
+    The names follow every later load and rebuild by any job. They hold no data, so where the
+    catalog does not outlast the application, publishing again after a restart rebuilds nothing.
+    Without ``as_of``, staging takes the time of each query as now.
+    """
+    if not database.isidentifier():
+        raise InvalidParameter(f"{database!r} is no name for a database")
+    views = {name: getattr(warehouse, name).sql() for name in (*RAW_TABLES, *MARTS)}
+    views[STAGING_VIEW] = staging_sql(
+        f"{database}.raw_messages", f"{database}.channel_types", as_of
+    )
+    location = f"{warehouse.root}/catalog".replace("'", "\\'")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for name, query in views.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 
 def rebuild_mart(warehouse: Warehouse, name: str, as_of: datetime) -> None:
@@ -122,13 +151,22 @@ def rebuild_mart(warehouse: Warehouse, name: str, as_of: datetime) -> None:
 def rebuild_message_marts(warehouse: Warehouse, as_of: datetime) -> None:
     """Replace the channel dimension, then the calendar and the message fact, which read it."""
     rebuild_mart(warehouse, "dim_channels", as_of)
+    # The dimension is fresh, so its first and last days spare the calendar a scan of the messages.
+    bounds = F.explode(F.array("first_post_date", "last_post_date")).alias("message_date_day")
+    calendar = date_dimension(warehouse.dim_channels.read().select(bounds), as_of)
     together(
         warehouse.spark,
-        lambda: rebuild_mart(warehouse, "dim_dates", as_of),
+        lambda: warehouse.dim_dates.replace(calendar),
         lambda: rebuild_mart(warehouse, "fct_messages", as_of),
     )
 
 
+def rebuild_offer_fact(warehouse: Warehouse, as_of: datetime) -> None:
+    """Replace ``fct_product_offers`` by the priced offers in all valid messages."""
+    messages = clean_messages(warehouse.raw_messages.read(), as_of)
+    warehouse.fct_product_offers.replace(offers(messages))
+
+
 def judge_models(models: Models, names: Collection[str], severity: str) -> Verdict:
     """Run the declared tests of the named models at one severity."""
     declared = [check for check in model_tests(models.as_of) if check.table in names]

@@ -24,7 +24,7 @@ class RunLog:
 
     def start_attempt(self) -> int:
         attempt = 1 + sum(name.startswith("attempt-") for name in self._folder.names())
-        self._folder.write_text(f"attempt-{attempt}", "")
+        self._folder.write(f"attempt-{attempt}", "")
         return attempt
 
     def finished(self, stage: str) -> FinishedStage | None:
@@ -33,4 +33,4 @@ class RunLog:
         return FinishedStage(**json.loads(self._folder.read_text(f"{stage}.json")))
 
     def record(self, stage: str, outcome: FinishedStage) -> None:
-        self._folder.write_text(f"{stage}.json", json.dumps(outcome._asdict()))
+        self._folder.write(f"{stage}.json", json.dumps(outcome._asdict()))

@@ -5,11 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from postmart import schemas
+from postmart.operators.detections import DETECTION_KEY
 from postmart.operators.dimensions import CHANNEL_GRAIN
 from postmart.operators.loading import MESSAGE_KEY
+from postmart.operators.staging import MESSAGE_DAY
+from postmart.relational.sizes import Limit
 from postmart.sources.detection_csv import CSV_COLUMNS, export_table
 from postmart.storage.table import Table
 
+# Tables without a date are written in this many buckets of keys. It may be raised at any time.
+KEY_PARTITIONS = Limit("spark.postmart.keyPartitions", 8)
+
+# Facts lie by month and within it by channel, so a report on one channel skips most row groups.
+_FACT_LAYOUT = {
+    "partition_by": "month_key",
+    "partition_as": "date_key div 100",
+    "sort_by": ["channel_key", "message_id"],
+}
+
 
 class Warehouse:
     """The tables below one root folder. A table that was never written reads as empty.
@@ -27,18 +40,36 @@ class Warehouse:
             seed = seeds.get(place.rpartition("/")[2])
             return Table(spark, f"{self.root}/{place}", schema, seed=seed, **layout)
 
+        def by_month(day: str) -> dict[str, str]:
+            month = f"year({day}) * 100 + month({day})"
+            return {"partition_by": "month_key", "partition_as": month}
+
+        def by_bucket(*key: str) -> dict:
+            bucket = f"pmod(xxhash64({', '.join(key)}), {KEY_PARTITIONS.of(spark)})"
+            return {"partition_by": "bucket", "partition_as": bucket, "sort_by": key}
+
         self.channel_types = table("raw/channel_types", schemas.CHANNEL_TYPES)
         self.raw_messages = table(
-            "raw/raw_messages", schemas.STORED_MESSAGES, key=["row_id"], read_mostly=True
+            "raw/raw_messages",
+            schemas.STORED_MESSAGES,
+            key=["row_id"],
+            numbered=True,
+            sort_by=MESSAGE_KEY,
+            **by_month(MESSAGE_DAY),
         )
         self.raw_detections = table(
-            "raw/raw_detections", schemas.STORED_DETECTIONS, key=["row_id"], required=CSV_COLUMNS
+            "raw/raw_detections",
+            schemas.STORED_DETECTIONS,
+            key=DETECTION_KEY,
+            required=CSV_COLUMNS,
+            numbered=True,
+            **by_bucket("image_path"),
         )
         self.image_scores = table("raw/image_scores", schemas.IMAGE_SCORES)
         self.compacted_lake = table(
             "raw/compacted_lake",
             schemas.COMPACTED_LAKE,
-            partition_by=["lake_day"],
+            partition_by="lake_day",
             sort_by=["channel_name"],
         )
         self.detection_export = export_table(spark, f"{self.root}/exports/detections")
@@ -47,41 +78,44 @@ class Warehouse:
         self.messages_by_day = table(
             "staging/messages_by_day",
             schemas.MESSAGES_BY_DAY,
-            partition_by=["message_date_day"],
+            partition_by="message_date_day",
             sort_by=["channel_name"],
         )
         self.quarantine = table("staging/quarantine", schemas.QUARANTINE)
 
         self.dim_channels = table("marts/dim_channels", schemas.DIM_CHANNELS)
         self.dim_dates = table("marts/dim_dates", schemas.DIM_DATES)
-        self.fct_messages = table("marts/fct_messages", schemas.FCT_MESSAGES)
+        self.fct_messages = table("marts/fct_messages", schemas.FCT_MESSAGES, **_FACT_LAYOUT)
         self.fct_image_detections = table(
-            "marts/fct_image_detections", schemas.FCT_IMAGE_DETECTIONS
+            "marts/fct_image_detections", schemas.FCT_IMAGE_DETECTIONS, **_FACT_LAYOUT
         )
+        self.fct_product_offers = table("marts/fct_product_offers", schemas.FCT_PRODUCT_OFFERS)
         self.image_sketches = table("marts/image_sketches", schemas.IMAGE_SKETCHES)
 
         self.live_channels = table("live/channels", schemas.LIVE_CHANNELS, key=CHANNEL_GRAIN)
         self.daily_activity = table(
-            "live/daily_activity", schemas.DAILY_ACTIVITY, key=["channel_name", "activity_date"]
+            "live/daily_activity",
+            schemas.DAILY_ACTIVITY,
+            key=["channel_name", "activity_date"],
+            sort_by=["channel_name"],
+            **by_month("activity_date"),
         )
         self.monthly_terms = table(
             "live/monthly_terms",
             schemas.MONTHLY_TERMS,
             key=["month_start_date", "term"],
-            partition_by=["month_start_date"],
+            partition_by="month_start_date",
         )
         self.latest_engagement = table(
-            "live/latest_engagement", schemas.LATEST_ENGAGEMENT, key=MESSAGE_KEY
+            "live/latest_engagement",
+            schemas.LATEST_ENGAGEMENT,
+            key=MESSAGE_KEY,
+            **by_bucket(*MESSAGE_KEY),
         )
         self.seen_readings = table("live/seen_readings", schemas.SEEN_READINGS)
         self.search_matches = table("live/search_matches", schemas.SEARCH_MATCHES)
 
-        self.run_summaries = table(
-            "logs/run_summaries",
-            schemas.RUN_SUMMARIES,
-            file_format="json",
-            options={"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-        )
+        self.log_folder = f"{self.root}/logs"
         self.load_log = table("logs/load_log", schemas.LOAD_LOG)
         self.bad_lake_files = table("logs/bad_lake_files", schemas.BAD_LAKE_FILES)
         self.csv_log = table("logs/csv_log", schemas.CSV_LOG)

@@ -113,7 +113,7 @@ class WeeklyRun:
         return {"total_messages": report.total_messages, "total_images": report.total_images}
 
     def _load_raw(self) -> Metrics:
-        report = ingest.load_lake(self.warehouse, self.lake, self.as_of, self.run_id)
+        report = ingest.load_lake(self.warehouse, self.lake, self.as_of, self.run_id, only_new=True)
         self._offer_stop("load_raw")
         return {"rows_inserted": report.inserted}
 
@@ -130,10 +130,11 @@ class WeeklyRun:
         return self._gate(counted.values(), {key: models[name] for key, name in counted.items()})
 
     def _detect(self) -> Metrics:
-        inventory = detections.list_images(self.warehouse, self.images)
-        scores = detections.store_scores(self.warehouse, inventory, self.detector, self.run_id)
+        images = detections.open_images(self.warehouse, self.images)
+        scores = detections.store_scores(self.warehouse, images, self.detector, self.run_id)
         self._offer_stop("detect")
         self.warehouse.detection_export.replace(detection_rows(scores), self.run_id)
+        inventory = detections.list_images(self.warehouse, self.images)
         return {"jpg_files": inventory.where("is_jpg").count()}
 
     def _load_detections(self) -> Metrics:

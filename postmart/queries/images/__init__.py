@@ -73,5 +73,5 @@ def load_detection_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored detections by the CSV export, and return them."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    jobs.load_csv(warehouse, snapshot["detection_csv_lines"], AS_OF)
+    jobs.load_csv(warehouse, snapshot["detection_csv_lines"], AS_OF, force=True)
     return warehouse.raw_detections.read().select(*CSV_COLUMNS, "detected_at")

@@ -10,6 +10,8 @@ WITH first_boxes AS (
         arg_min(model_name, result_id) AS model_name,
         max(result_id) AS last_result_id
     FROM first_boxes GROUP BY ALL
+), stored AS (
+    FROM raw_detections QUALIFY row_id = min(row_id) OVER (PARTITION BY image_path, detected_class)
 )
 SELECT
     image_path,
@@ -24,4 +26,4 @@ SELECT
     CASE WHEN row_id IS NULL THEN 'inserted' WHEN last_result_id IS NULL THEN 'kept'
         ELSE 'updated' END
         AS change_kind
-FROM raw_detections s FULL JOIN incoming i USING (image_path, detected_class)
+FROM stored s FULL JOIN incoming i USING (image_path, detected_class)

@@ -1,17 +1,25 @@
 """Ingest, the lake and the loader."""
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmart.functions.times import instant
 from postmart.operators import ingest as operators
 from postmart.operators.loading import MESSAGE_KEY, absent_records, load_accounts
 from postmart.plans import ingest as jobs
 from postmart.queries.snapshot import AS_OF, Snapshot
-from postmart.sources.lake import file_entries
-from postmart.sources.summaries import run_totals
+from postmart.sources import summaries
+from postmart.storage.files import FILE_STATE, FileTree, packed_texts
 from postmart.storage.scratch import materialize
 from postmart.storage.table import new_label
 
+# A growing lake gets the messages fetched before this moment first, and new day files go here.
+FIRST_MERGE_BEFORE = datetime(2025, 6, 27, 6, tzinfo=timezone.utc)
+DAY_FILES = "data/raw/messages"
+
 
 def shape_message_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched messages as nested lake records, with their day and clean channel name."""
@@ -60,12 +68,32 @@ def daily_ingest_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_growing_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three loads of new and changed files add, while ingest rewrites day files between."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, lake, fetched = snapshot.warehouse(), snapshot.lake(), snapshot["fetched_messages"]
+
+    def load(number: int) -> DataFrame:
+        jobs.load_lake(warehouse, lake, AS_OF, f"load-{number}", only_new=True)
+        return warehouse.raw_messages.rows_of(f"load-{number}").withColumn("load_no", F.lit(number))
+
+    loads, is_early = [load(1)], F.col("fetched_at") < instant(FIRST_MERGE_BEFORE)
+    for number, merged in ((2, is_early), (3, ~is_early)):
+        jobs.ingest_messages(lake, fetched.where(merged), day_files_in=DAY_FILES)
+        loads.append(load(number))
+    return reduce(DataFrame.unionByName, loads).select(
+        "load_no", "file_path", "record_position", "message_id", "channel_name", "message_date",
+        "message_text", "views", "forwards", "has_photo",
+    )
+
+
 def lake_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would do with each lake file, worked out from the records' keys alone."""
     snapshot = Snapshot(spark, data_dir)
-    entries = file_entries(snapshot["lake_files"])
-    keys = materialize(entries.select("file_path", "status", "load_order", *MESSAGE_KEY))
-    return load_accounts(keys, absent_records(keys, snapshot["raw_messages"]))
+    entries = snapshot.lake().entries()
+    keys = materialize(entries.select(*FILE_STATE, "status", "load_order", *MESSAGE_KEY))
+    accounts = load_accounts(keys, absent_records(keys, snapshot["raw_messages"]))
+    return accounts.drop("modified_at", "size_bytes")
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +117,31 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON summary of each ingest run, and return its entries, one per handle."""
-    return operators.document_entries(_run_documents(Snapshot(spark, data_dir)))
+    snapshot = Snapshot(spark, data_dir)
+    logs = FileTree(spark, snapshot.empty_warehouse().log_folder)
+    summaries.write_summaries(logs, _attempt_summary(snapshot))
+    return summaries.summary_entries(summaries.read_summaries(logs))
 
 
 def ingest_run_recap(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per ingest run: channels succeeded and failed, messages and images."""
-    return operators.recap_runs(_run_documents(Snapshot(spark, data_dir)))
+    return operators.recap_runs(_attempt_summary(Snapshot(spark, data_dir)))
 
 
 def run_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of each stored run summary, with the latest one marked."""
-    return run_totals(Snapshot(spark, data_dir)["summary_files"])
+    return summaries.run_totals(Snapshot(spark, data_dir)["summary_files"])
+
+
+def keep_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add one summary file per ingest run to the log folder, then total all its files."""
+    snapshot = Snapshot(spark, data_dir)
+    older = packed_texts(snapshot["summary_files"])
+    logs = FileTree(spark, snapshot.empty_warehouse().log_folder, older, prefix="logs/")
+    summaries.write_summaries(logs, _attempt_summary(snapshot))
+    written = logs.listing().select("file_path", summaries.run_id_of("file_path").alias("run_id"))
+    totals = summaries.run_totals(materialize(summaries.read_summaries(logs)))
+    return written.join(totals, "file_path", "right")
 
 
 def pending_image_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +156,5 @@ def channel_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.scrape_health(snapshot["scrape_attempts"], snapshot["fetched_messages"])
 
 
-def _run_documents(snapshot: Snapshot) -> DataFrame:
-    warehouse = snapshot.warehouse()
-    jobs.write_run_summaries(warehouse, snapshot["scrape_attempts"], snapshot["fetched_messages"])
-    return warehouse.run_summaries.read()
+def _attempt_summary(snapshot: Snapshot) -> DataFrame:
+    return operators.summarise_attempts(snapshot["scrape_attempts"], snapshot["fetched_messages"])

@@ -9,8 +9,11 @@ from postmart.functions.text import clean_label
 from postmart.functions.times import instant
 from postmart.operators.dimensions import channel_dimension
 from postmart.plans import detections, incremental, marts
+from postmart.plans.warehouse import Warehouse
 from postmart.queries.snapshot import AS_OF, Snapshot
+from postmart.schemas import column_names
 from postmart.storage.scratch import literal_rows
+from postmart.storage.table import new_label
 
 # Incremental jobs treat the messages loaded in this last stretch as the new batch.
 LATEST_LOADS = timedelta(days=7)
@@ -20,6 +23,17 @@ CHANNEL_STATISTICS = (
     "total_posts", "avg_views", "avg_forwards", "total_images", "total_text_posts",
 )
 
+# What a SQL user asks of each model, besides its number of rows: its views and its last day.
+_KEYED_DAY = "to_date(string(max(date_key)), 'yyyyMMdd')"
+_MODEL_FIGURES = {
+    "stg_messages": "sum(view_count), max(message_date_day)",
+    "dim_channels": "NULL, max(last_post_date)",
+    "dim_dates": f"NULL, {_KEYED_DAY}",
+    "fct_messages": f"sum(view_count), {_KEYED_DAY}",
+    "fct_image_detections": f"sum(view_count), {_KEYED_DAY}",
+}
+_PHASES = "phase int, model_name string, row_count bigint, total_views bigint, last_day date"
+
 
 def stg_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: valid raw messages, cleaned, with the type of their channel."""
@@ -48,6 +62,43 @@ def fct_image_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fct_image_detections.read().drop("row_id")
 
 
+def fct_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact of priced offers, with product, strength and form, and return it."""
+    warehouse = Snapshot(spark, data_dir).warehouse()
+    marts.rebuild_offer_fact(warehouse, AS_OF)
+    return warehouse.fct_product_offers.read()
+
+
+def publish_named_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session sees by name after a build, a late load, and two partial rebuilds."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, database, reader = snapshot.warehouse(), f"marts_{new_label()}", spark.newSession()
+    raw = warehouse.raw_messages.read()
+    is_early = F.col("message_date") < instant(AS_OF - LATEST_LOADS)
+    figures = []
+
+    def finish_phase(phase: int, *rebuilt: str) -> None:
+        for name in rebuilt:
+            marts.rebuild_mart(warehouse, name, AS_OF)
+        query = " UNION ALL ".join(
+            f"SELECT {phase}, '{name}', count(*), {asked} FROM {database}.{name}"
+            for name, asked in _MODEL_FIGURES.items()
+        )
+        figures.extend(reader.sql(query).toDF(*column_names(_PHASES)).collect())
+
+    warehouse.raw_messages.replace(raw.where(is_early))
+    marts.publish(warehouse, database, AS_OF)
+    try:
+        finish_phase(1, *marts.MARTS)
+        Warehouse(spark, warehouse.root).raw_messages.append(raw.where(~is_early.eqNullSafe(True)))
+        finish_phase(2)
+        finish_phase(3, "dim_dates")
+        finish_phase(4, "dim_channels", "fct_messages", "fct_image_detections")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return literal_rows(spark, figures, _PHASES)
+
+
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and test all five models. One row per model, with the gate's verdict."""
     report = marts.refresh_marts(Snapshot(spark, data_dir).warehouse(), AS_OF)
@@ -58,7 +109,7 @@ def rebuild_detection_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV export into a built warehouse, then rebuild the detection fact alone."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse(*marts.MARTS)
-    detections.load_csv(warehouse, snapshot["detection_csv_lines"], AS_OF)
+    detections.load_csv(warehouse, snapshot["detection_csv_lines"], AS_OF, force=True)
     marts.rebuild_mart(warehouse, "fct_image_detections", AS_OF)
     return warehouse.fct_image_detections.read().select(
         "detection_key", "message_id", "channel_key", "date_key", "image_path",

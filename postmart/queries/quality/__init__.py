@@ -10,7 +10,6 @@ from postmart.queries.snapshot import AS_OF, Snapshot
 from postmart.reports.parameters import validate_requests
 from postmart.sources.detection_csv import judge_csv_files, parse_csv_lines
 from postmart.sources.images import image_inventory
-from postmart.sources.lake import file_entries
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how far the raw table is a copy of the lake."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.reconcile_lake(file_entries(snapshot["lake_files"]), snapshot["raw_messages"])
+    return audits.reconcile_lake(snapshot.lake().entries(), snapshot["raw_messages"])
 
 
 def image_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postmart.operators.mentions import mention_rank
 from postmart.operators.threads import thread_engagement, thread_members
+from postmart.queries.marts import fct_product_offers
 from postmart.queries.snapshot import AS_OF, Snapshot
 from postmart.reports import activity, prices, search, terms, visual
 from postmart.reports.entities import entity_counts
@@ -30,10 +31,7 @@ def report_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_visual_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's image rate, detections per category and lift in views from images."""
-    models = Snapshot(spark, data_dir).models()
-    return visual.visual_content(
-        models["fct_messages"], models["dim_channels"], models["fct_image_detections"]
-    )
+    return visual.visual_content(*Snapshot(spark, data_dir).models().for_visual_content())
 
 
 def report_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +87,7 @@ def terms_by_image_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price of each offered product varies between posts and channels."""
-    return prices.price_ranges(Snapshot(spark, data_dir).messages())
+    return prices.price_ranges(fct_product_offers(spark, data_dir))
 
 
 def entity_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

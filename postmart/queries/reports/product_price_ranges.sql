@@ -1,20 +1,12 @@
--- uses: valid_messages
-WITH lines AS (
-    SELECT channel_name, unnest(string_split(message_text, chr(10))) AS line FROM valid_messages
-), offers AS (
-    SELECT channel_name, unnest(regexp_extract(
-        line, '^ *([A-Za-z][A-Za-z0-9 ]*), (?i:price) (\d+(?:[.,]\d)?)', ['named', 'price']
-    ))
-    FROM lines
-)
+-- uses: fct_product_offers
 SELECT
-    lower(trim(named, ' ')) AS item,
+    product,
     count(*) AS offer_count,
     count(DISTINCT channel_name) AS channel_count,
-    min(price::INT) AS min_price,
-    median(price::DOUBLE) AS median_price,
-    max(price::INT) AS max_price,
-    first(channel_name ORDER BY price::INT, channel_name) AS cheapest_channel
-FROM offers
-WHERE regexp_full_match(price, '\d{1,9}')
-GROUP BY item
+    count(DISTINCT (product, strength, form)) AS variant_count,
+    min(price) AS min_price,
+    median(round(price, 2)) AS median_price,
+    max(price) AS max_price,
+    first(channel_name ORDER BY price, channel_name) AS cheapest_channel
+FROM fct_product_offers
+GROUP BY product

@@ -13,11 +13,11 @@ from postmart.operators.detectors import STAND_IN
 from postmart.operators.engagement import engagement_growth
 from postmart.plans.warehouse import Warehouse
 from postmart.queries.marts import CHANNEL_STATISTICS
+from postmart.queries.replay import replay, replay_in_order
 from postmart.queries.snapshot import AS_OF, Snapshot
 from postmart.reports.search import SearchSet, summarise_matches
 from postmart.sources.detection_csv import CSV_COLUMNS
 from postmart.streaming import images, messages
-from postmart.streaming.replay import replay, replay_in_order
 
 
 def stream_load_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's statistics and latest message as the stream of raw messages leaves them."""
     warehouse = _replay_messages(Snapshot(spark, data_dir), messages.track_channels)
-    return warehouse.live_channels.read().select(*CHANNEL_STATISTICS, "latest_message_id")
+    latest = F.col("latest.message_id").alias("latest_message_id")
+    return warehouse.live_channels.read().select(*CHANNEL_STATISTICS, latest)
 
 
 def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

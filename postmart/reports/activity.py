@@ -25,6 +25,12 @@ def daily_activity(messages: DataFrame) -> DataFrame:
     return messages.groupBy("channel_name", day).agg(*_daily_figures())
 
 
+def merge_daily_activity(counts: DataFrame) -> DataFrame:
+    """One row per channel and day from several partial ``daily_activity`` counts."""
+    sums = [F.sum(name).alias(name) for name in _DAILY]
+    return counts.groupBy("channel_name", "activity_date").agg(*sums)
+
+
 def channel_activity(
     facts: DataFrame,
     channels: DataFrame,

@@ -1,41 +1,72 @@
-"""What products cost, from the price lists that channels post."""
+"""What products cost, from the offers that channels post."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmart.relational.grouping import exact_median
 from postmart.relational.sizes import spread
-from postmart.storage.scratch import materialize
 
-# An offer is a line like "Examplol 500mg tablets, price 250". The groups are item and price.
-OFFER = r"(?imd)^ *([a-z][a-z0-9 ]*+), price ([0-9]{1,9})(?![0-9]|[.,][0-9])"
+# An offer reads like "Examplol 500 mg tablets, price 1,250.50" or "**Examplol** PRICE:90".
+# The groups are product, strength, form and price.
+_WORD = r"\p{L}[\p{L}\p{M}\p{Nd}]*+"
+_GAP = r"[ \t*,:]++"
+_NUMBER = r"[0-9]++(?:,[0-9]{3}(?![0-9]))*+(?:\.[0-9]++)?+"
+OFFER = (
+    rf"(?<![\p{{L}}\p{{M}}\p{{Nd}}])({_WORD})"
+    rf"(?:{_GAP}({_NUMBER} ?(?:mg|ml|g))(?:{_GAP}({_WORD}))?)?{_GAP}price{_GAP}({_NUMBER})%?"
+)
+
+_ITEM = ("product", "strength", "form")
 
 
 def offers(messages: DataFrame) -> DataFrame:
-    """One row per offer in a message: channel_name, the lower-cased ``item`` and its ``price``."""
-    items, prices = (F.regexp_extract_all("message_text", F.lit(OFFER), group) for group in (1, 2))
-    found = F.arrays_zip(items.alias("item"), prices.alias("price"))
-    return (
-        spread(messages, "message_id")
-        .select("channel_name", F.inline(found))
-        .withColumns({"item": F.lower(F.trim("item")), "price": F.col("price").cast("int")})
+    """One row per offer anywhere in a text, numbered from 1, in lower case.
+
+    Strength and form are null where absent. A number followed by a percent sign is no price.
+    """
+
+    def part(group: int) -> Column:
+        return F.nullif(F.regexp_extract("offer", OFFER, group), F.lit(""))
+
+    text = F.lower("message_text")
+    found = F.filter(F.regexp_extract_all(text, F.lit(OFFER), 0), lambda at: ~at.endswith("%"))
+    priced = spread(messages, "row_id").where(text.contains("price"))
+    return priced.select("*", F.posexplode(found).alias("place", "offer")).select(
+        "row_id",
+        (F.col("place") + 1).alias("offer_position"),
+        "channel_name",
+        "message_id",
+        "message_date",
+        part(1).alias("product"),
+        F.replace(part(2), F.lit(" ")).alias("strength"),
+        part(3).alias("form"),
+        F.replace(part(4), F.lit(",")).cast("double").alias("price"),
     )
 
 
-def price_ranges(messages: DataFrame) -> DataFrame:
-    """Per item: its offers and channels, its range of prices, and who asks the least."""
-    found = materialize(offers(messages))
-    bounds = found.groupBy("item").agg(
+def price_ranges(offer_fact: DataFrame, by: tuple[str, ...] = _ITEM[:1]) -> DataFrame:
+    """Per product: its offers, channels and variants, its range of prices, and who asks the least.
+
+    Add strength and form to ``by`` to compare only like with like. The median is exact to the cent.
+    """
+    items = offer_fact.withColumn("item", F.struct(*by))
+    bounds = items.groupBy("item").agg(
+        F.count("*").alias("offer_count"),
         F.count_distinct("channel_name").alias("channel_count"),
+        F.count_distinct(F.struct(*_ITEM)).alias("variant_count"),
         F.min(F.struct("price", "channel_name")).alias("cheapest"),
         F.max("price").alias("max_price"),
     )
-    return bounds.join(exact_median(found, ["item"], "price"), "item").select(
-        "item",
-        F.col("row_count").alias("offer_count"),
+    # A price beyond 32 bits of cents still ranks above all others, which is all a median needs.
+    cents = F.least(F.round(F.col("price") * 100), F.lit(2**31 - 1)).cast("int")
+    medians = exact_median(items.withColumn("cents", cents), ["item"], "cents")
+    return bounds.join(medians, "item").select(
+        "item.*",
+        "offer_count",
         "channel_count",
+        "variant_count",
         F.col("cheapest.price").alias("min_price"),
-        F.col("median").alias("median_price"),
+        (F.col("median") / 100).alias("median_price"),
         "max_price",
         F.col("cheapest.channel_name").alias("cheapest_channel"),
     )

@@ -111,14 +111,19 @@ FCT_IMAGE_DETECTIONS = """
     image_category string, has_detection boolean, object_group string, view_count int,
     forward_count int, model_name string, detected_at timestamp, channel_type string"""
 
+FCT_PRODUCT_OFFERS = """
+    row_id bigint, offer_position int, channel_name string, message_id bigint,
+    message_date timestamp, product string, strength string, form string, price double"""
+
 # Logs and rejects.
 
-RUN_SUMMARIES = """
-    run_id bigint, part int, started_at timestamp, channels_ok bigint, channels_failed bigint,
-    channels map<string, struct<status: string, reason: string, total_messages: bigint,
+RUN_SUMMARY = """
+    map<string, struct<status: string, reason: string, total_messages: bigint,
         total_images: bigint, errors: bigint, dates_scraped: array<string>>>"""
 
-LOAD_LOG = "file_path string, status string, record_count bigint, inserted bigint, skipped bigint"
+LOAD_LOG = """
+    file_path string, modified_at timestamp, size_bytes bigint, status string,
+    record_count bigint, inserted bigint, skipped bigint"""
 
 BAD_LAKE_FILES = "file_path string"
 
@@ -134,7 +139,7 @@ DAILY_ACTIVITY = """
     channel_name string, activity_date date, message_count bigint, total_views bigint,
     image_count bigint"""
 
-LIVE_CHANNELS = f"{DIM_CHANNELS}, latest_message_id bigint"
+LIVE_CHANNELS = f"{DIM_CHANNELS}, latest struct<message_date: timestamp, message_id: bigint>"
 
 MONTHLY_TERMS = """
     month_start_date date, term string, mention_count bigint, message_count bigint,

@@ -13,10 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this a cached batch keeps every shuffle partition, and writes a file for each.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Streams keep their counts without a time limit, so those belong on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Unlike the default INT96, this lets filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Image bytes reach the detector in batches bounded by size, not only by row count.

@@ -3,7 +3,7 @@
 The lake has two parts. Delivered files lie at ``<root>/.../<day>/<channel>.json`` and hold one
 JSON array each. What ingest adds lies at ``<root>/_ingested/.../lake_day=<day>/`` as JSON
 lines sorted by channel, so that a busy day is written by many tasks and a quiet channel costs
-no file of its own. Ingest never rewrites a file.
+no file of its own. Files are known by their path from the root.
 """
 
 import json
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from postmart import schemas
 from postmart.functions.paths import file_stem, parent_folder
 from postmart.functions.times import instant, parse_iso
+from postmart.relational.joins import lookup
 from postmart.relational.sizes import spread
 from postmart.sources.strict_json import parse_document
-from postmart.storage.folders import Folder, as_text, read_files, source_path, watch_files
-from postmart.storage.scratch import literal_rows
+from postmart.storage.files import FILE_STATE, FileTree, as_text, packed_texts
+from postmart.storage.folders import Folder, source_path
 from postmart.storage.table import Table
 
+_INGESTED = "_ingested"
+
 # Text fields are read as variants, because a string column would accept any JSON value.
 _RECORD_FIELDS = """
     message_id: bigint, date: string, text: variant, views: int, forwards: int,
@@ -56,6 +59,7 @@ def file_entries(files: DataFrame, by_arrival: bool = False, nested: bool = Fals
     ``status`` is loaded, empty or error, and the record's columns are null for the last two.
 
     Args:
+        files: rows as ``FileTree.read`` gives them.
         by_arrival: make ``load_order`` follow the files' times before their paths.
         nested: keep media and entities as they are, instead of making the raw table's flat
             columns. Only then are entities parsed; a wrong type there spoils no file.
@@ -70,8 +74,8 @@ def file_entries(files: DataFrame, by_arrival: bool = False, nested: bool = Fals
     arrival = F.unix_micros("modified_at") if by_arrival else F.lit(0)
     order = _load_order(F.lit(""), arrival, F.col("file_path"), F.col("record_position"))
     entries = (
-        spread(files.where(F.col("file_path").endswith(".json")), "file_path")
-        .select("file_path", "modified_at", typed.alias("records"))
+        as_text(spread(files.where(F.col("file_path").endswith(".json")), "file_path"))
+        .select(*FILE_STATE, typed.alias("records"))
         .withColumns(
             {
                 "lake_day": parent_folder("file_path"),
@@ -81,7 +85,7 @@ def file_entries(files: DataFrame, by_arrival: bool = False, nested: bool = Fals
         )
         .select("*", F.posexplode_outer(F.when(sound, records)).alias("record_position", "record"))
         .select(
-            "file_path", "record_position", "lake_day", "channel_name", "status", "record.*",
+            *FILE_STATE, "record_position", "lake_day", "channel_name", "status", "record.*",
             F.lit("lake").alias("origin"),
             order.alias("load_order"),
         )
@@ -100,42 +104,30 @@ def bad_files(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("status") == "error").select("file_path")
 
 
-def watch_lake_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Delivered lake files as a stream, the oldest first. A path is read once, when it appears."""
-    return as_text(watch_files(spark, root, "*.json", files_per_batch))
-
-
 class Lake:
     """The lake at ``root``.
 
     Where the delivered files have been packed into a table of file_path, modified_at and
-    content, pass that as ``files``; ``root`` then only takes what ingest adds.
+    content, pass that as ``files``; ``root`` then takes what is added or rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
         self.spark = spark
         self.root = str(root)
-        self._packed_files = files
+        packed = None if files is None else packed_texts(files)
+        self.delivered = FileTree(spark, self.root, packed, skipped=[_INGESTED])
         self.ingested = Table(
             spark,
-            f"{root}/_ingested",
+            f"{root}/{_INGESTED}",
             schemas.LAKE_RECORDS,
-            partition_by=["lake_day"],
+            partition_by="lake_day",
             sort_by=["channel_name", "attempt_id", "fetch_id"],
             file_format="json",
             options={"ignoreNullFields": "false"},
         )
 
     def exists(self) -> bool:
-        return self._packed_files is not None or Folder(self.spark, self.root).exists()
-
-    def files(self) -> DataFrame:
-        """The delivered files: file_path, modified_at and content."""
-        if self._packed_files is not None:
-            return self._packed_files
-        if not self.exists():
-            return literal_rows(self.spark, [], schemas.LAKE_FILES)
-        return as_text(read_files(self.spark, self.root, "*.json"))
+        return self.delivered.packed is not None or Folder(self.spark, self.root).exists()
 
     def entries(
         self,
@@ -143,10 +135,13 @@ class Lake:
         channel: str | None = None,
         since: datetime | None = None,
         nested: bool = False,
+        known: DataFrame | None = None,
+        by_arrival: bool = False,
     ) -> DataFrame:
         """``file_entries`` of the whole lake, or only of the files that are asked for.
 
-        Files are chosen by day, by channel, or by having been written ``since`` a moment.
+        Files are chosen by day, by channel, by having been written ``since`` a moment, or by not
+        being among the ``known`` ones with their present time and size. No other is opened.
         ``origin`` is lake for delivered records and fetched for ingested ones. ``load_order``
         puts the former first, by path and position, and the latter in the order of fetching.
         """
@@ -159,9 +154,16 @@ class Lake:
                 rows = rows.where(name == channel)
             return rows if since is None else rows.where(F.col(written) >= instant(since))
 
-        path = F.col("file_path")
-        files = chosen(self.files(), parent_folder(path), file_stem(path), "modified_at")
-        delivered = file_entries(files, nested=nested)
+        def wanted(files: DataFrame) -> DataFrame:
+            path, state = F.col("file_path"), F.struct(*FILE_STATE).alias("state")
+            files = files.where(path.endswith(".json"))
+            files = chosen(files, parent_folder(path), file_stem(path), "modified_at")
+            if known is None:
+                return files
+            changed = lookup(files.select("*", state), known.select(state), ["state"], "left_anti")
+            return changed.drop("state")
+
+        delivered = file_entries(self.delivered.read(wanted), by_arrival, nested)
         if not self.ingested.exists():
             return delivered
         stored = chosen(
@@ -170,6 +172,10 @@ class Lake:
             F.col("channel_name"),
             "_metadata.file_modification_time",
         )
+        if known is not None:
+            # What an ingest wrote never changes and is loaded whole, so its name will do.
+            write = F.regexp_extract("file_path", f"^{_INGESTED}/write=([^/]+)", 1)
+            stored = stored.where(~F.col("write").isin(known.agg(F.collect_set(write)).first()[0]))
         ingested = _ingested_entries(stored)
         return delivered.unionByName(ingested if nested else _flatten(ingested))
 
@@ -180,13 +186,17 @@ class Lake:
 
 def _ingested_entries(stored: DataFrame) -> DataFrame:
     order = _load_order(F.col("write"), F.col("attempt_id"), F.lit(""), F.col("fetch_id"))
+    # Copies of one reading differ only in their place in the scan.
+    order = order.withField("copy", F.monotonically_increasing_id())
     return stored.select(
         "lake_day", "channel_name", "message_id", "text", "views", "forwards",
         "reply_to_msg_id", "from_id", "media", "entities",
         parse_iso(F.col("date")).alias("message_date"),
         F.col("_raw_channel").alias("raw_channel"),
         parse_iso(F.col("_scraped_at")).alias("scraped_at"),
-        source_path().alias("file_path"),
+        F.substring_index(source_path(), "/", -4).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         F.lit(None).cast("int").alias("record_position"),
         F.lit("loaded").alias("status"),
         F.lit("fetched").alias("origin"),
@@ -211,6 +221,7 @@ def _load_order(volume: Column, turn: Column, path: Column, position: Column) ->
         turn.cast("bigint").alias("turn"),
         path.alias("path"),
         position.cast("bigint").alias("position"),
+        F.lit(0).cast("bigint").alias("copy"),
     )
 
 

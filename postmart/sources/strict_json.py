@@ -16,9 +16,11 @@ def parse_document(content: Column, schema: str) -> Column:
     ``from_json`` ignores text after the value, takes a lone object for an array and turns a
     mistyped field into null. Parsing the content inside an envelope exposes all three: the
     envelope's last field is only reached after exactly one value, and its fault column is
-    filled if anything inside was mistyped.
+    filled if anything inside was mistyped. Text that would extend or close that envelope is an
+    error within an array, so the content must be an array's only element too.
     """
     text = F.concat(F.lit('{"document":'), content, F.lit(',"complete":true}'))
     envelope = F.from_json(text, f"document {schema}, complete boolean, fault string", _STRICT)
     sound = F.filter(F.array(envelope), lambda e: e["complete"] & e["fault"].isNull())
-    return F.get(sound, 0)["document"]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
+    return F.when(is_one_value, F.get(sound, 0)["document"])

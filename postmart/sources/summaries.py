@@ -1,22 +1,71 @@
 """Stored summaries of ingest runs: one JSON object per run, from handle to outcome."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmart import schemas
 from postmart.functions.paths import file_name
+from postmart.functions.times import utc_clock
 from postmart.relational.grouping import last_per_key
+from postmart.relational.joins import lookup
 from postmart.sources.strict_json import parse_document
-from postmart.storage.folders import as_text, read_files
+from postmart.storage.files import FileTree, as_text
+from postmart.storage.folders import Folder
 
-# Summary files are named scrape_summary_<YYYYMMDD>_<HHMMSS>.json, so names sort by time.
+# Summary files are named scrape_summary_<YYYYMMDD>_<HHMMSS>_<run_id>.json, so names sort by time.
+# Older ones lack the run id.
 _PREFIX, _SUFFIX = "scrape_summary_", ".json"
 
 _OUTCOME = "status string, total_messages bigint, total_images bigint"
 
 
+def write_summaries(logs: FileTree, summary: DataFrame) -> None:
+    """Write one file per run of ``summary``, stamped with the run's last start, in any size."""
+    stamp = F.date_format(utc_clock(F.max("last_started_at")), "yyyyMMdd_HHmmss")
+    name = F.concat(F.lit(logs.prefix + _PREFIX), F.concat_ws("_", stamp, "run_id"), F.lit(_SUFFIX))
+    paths = summary.groupBy("run_id").agg(name.alias("file_path"))
+    outcome = F.struct(
+        "status", "reason", "total_messages", "total_images",
+        F.col("error_count").alias("errors"),
+        "dates_scraped",
+    )
+    alone = F.to_json(F.create_map("channel_handle", outcome))
+    member = F.regexp_extract(alone, r"(?s)\{(.*)\}", 1)
+    members = lookup(summary, paths, ["run_id"], "inner").withColumn("member", member)
+    logs.write_json(members, ["channel_handle"], "{}")
+
+
+def read_summaries(logs: FileTree) -> DataFrame:
+    """The summary files among the logs: file_path and content."""
+    summaries = logs.read(lambda files: files.where(_is_summary()))
+    return as_text(summaries).select("file_path", "content")
+
+
 def read_summary_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The summary files below a log folder: file_path and content."""
-    return as_text(read_files(spark, folder, f"{_PREFIX}*{_SUFFIX}")).drop("modified_at")
+    """``read_summaries`` of a folder, which must exist."""
+    return read_summaries(FileTree(spark, Folder(spark, folder).require()))
+
+
+def run_id_of(path: Column | str) -> Column:
+    """The run that a summary file is named after; null for an older name."""
+    return F.regexp_extract(path, r"_[0-9]{8}_[0-9]{6}_(-?[0-9]+)\.json$", 1).try_cast("bigint")
+
+
+def summary_entries(files: DataFrame) -> DataFrame:
+    """The files of ``write_summaries`` unfolded again into one row per run and handle."""
+    entries = F.explode(F.from_json("content", schemas.RUN_SUMMARY))
+    run_id = run_id_of("file_path").alias("run_id")
+    return (
+        files.select(run_id, entries.alias("channel_handle", "outcome"))
+        .select("run_id", "channel_handle", "outcome.*")
+        .withColumnRenamed("errors", "error_count")
+    )
+
+
+def latest_totals(files: DataFrame) -> dict[str, int]:
+    """The newest summary's messages and images; zeros if it is unreadable or there is none."""
+    latest = run_totals(files).where("is_latest").first()
+    return {name: latest[name] if latest else 0 for name in ("total_messages", "total_images")}
 
 
 def run_totals(files: DataFrame) -> DataFrame:
@@ -25,8 +74,7 @@ def run_totals(files: DataFrame) -> DataFrame:
     Only entries that are objects count, and of a repeated handle the last. A total that is
     absent or no integer counts 0. A file that is no JSON object is unreadable and gives zeros.
     """
-    name = file_name("file_path")
-    summaries = files.where(name.startswith(_PREFIX) & name.endswith(_SUFFIX))
+    name, summaries = file_name("file_path"), files.where(_is_summary())
 
     # Entries are read as text, where objects are told by their opening brace. A space put
     # inside strings that open with a brace keeps those from passing for objects.
@@ -53,3 +101,7 @@ def run_totals(files: DataFrame) -> DataFrame:
         )
         .withColumn("is_latest", F.col("file_path") == latest)
     )
+
+
+def _is_summary() -> Column:
+    return file_name("file_path").startswith(_PREFIX) & F.col("file_path").endswith(_SUFFIX)

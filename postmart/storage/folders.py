@@ -25,6 +25,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def uri(self) -> str:
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
+    def full_path(self) -> str:
+        """The path with its scheme, as ``source_path`` spells it."""
+        return self._files.makeQualified(self._root).toString()
+
     def require(self) -> str:
         """The folder's path; raises ``MissingInput`` if there is nothing at it."""
         if not self.exists():
@@ -47,21 +54,24 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write(self, name: str, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f".draft-{uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
+        if not self.try_rename(name, new_name):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
+    def try_rename(self, name: str, new_name: str) -> bool:
         target = self._entry(new_name)
         self._files.mkdirs(target.getParent())
-        if self.holds(new_name) or not self._files.rename(self._entry(name), target):
-            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+        return not self.holds(new_name) and self._files.rename(self._entry(name), target)
 
     def _entry(self, name: str):
         return self._path_of(self._root, name)
@@ -91,35 +101,18 @@ def source_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file below ``folder``: file_path, modified_at, size_bytes and content.
-
-    As everywhere in Spark, empty files and names starting with ``_`` or ``.`` are not listed.
-    """
-    reader = spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _file_columns(reader.load(Folder(spark, folder).require()))
-
-
 def watch_files(
     spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = 100_000
 ) -> DataFrame:
-    """The rows of ``read_files`` as a stream: each file once, the oldest first."""
+    """file_path, modified_at, size_bytes and content as a stream: each file once, the oldest first.
+
+    As everywhere in Spark, empty files and names starting with ``_`` or ``.`` are not listed.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     reader = reader.options(
         **WATCH_OPTIONS, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch
     )
-    return _file_columns(reader.load(Folder(spark, folder).require()))
-
-
-def as_text(files: DataFrame) -> DataFrame:
-    """Files with their content as text, which is null where it is not valid UTF-8."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select("file_path", "modified_at", text.alias("content"))
-
-
-def _file_columns(files: DataFrame) -> DataFrame:
-    return files.select(
+    return reader.load(Folder(spark, folder).require()).select(
         source_path().alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),

@@ -1,40 +1,37 @@
 """A table as a folder of ordinary Spark writes, each of which counts wholly or not at all.
 
-Every write goes to a new subfolder, ``write=<number>-<mode>-<label>``, and counts once Spark
-has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job may read
-the table that it replaces, a stop while writing loses nothing, and readers never see half a
-write. A write whose label has been committed before is skipped, which makes retries safe.
-A table has one writer at a time.
+Every write goes to a new subfolder and counts once it is committed. Nothing is overwritten or
+deleted, so a job may read the table that it replaces, a stop while writing loses nothing, and
+readers never see half a write. A write whose label has been committed before is skipped, which
+makes retries safe. Of two writers that overlap, the one that finishes second fails.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
-from itertools import islice
-from typing import NamedTuple
+from functools import cached_property
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from postmart.errors import InvalidParameter, MissingInput
-from postmart.relational.grouping import last_per_key
-from postmart.relational.sizes import fits_broadcast, is_small_input, spread
+from postmart.relational.grouping import next_row_id
+from postmart.relational.joins import narrow_to
+from postmart.relational.sizes import is_small_input, spread
+from postmart.storage.commits import Commit, Commits
 from postmart.storage.folders import Folder
-from postmart.storage.scratch import literal_rows
+from postmart.storage.scratch import cached, literal_rows
 
-UPSERTS_PER_COMPACTION = 16
+_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
-_LABEL = r"[A-Za-z0-9_.-]+"
-_WRITE_FOLDER = re.compile(rf"write=(\d+)-(replace|append|upsert)-({_LABEL})")
-
-
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    label: str
-    name: str
+# The seed counts as a write of one partition, with a name that sorts before all others.
+_SEED = "0"
 
 
 def new_label() -> str:
@@ -48,171 +45,221 @@ class Table:
 
     Attributes:
         key: the columns by which ``upsert`` matches rows.
-        read_mostly: fold upserts in as soon as reading past them would take a shuffle.
         required: columns in which a null makes the whole write fail.
-        partition_by: columns that become folders, so that one value can be read alone.
+        numbered: give every written row that lacks a ``row_id`` a new one.
+        partition_by: a column that becomes folders, so that one value is read or rewritten alone.
+        partition_as: the SQL expression for that column, if it is not in the schema.
         sort_by: the order of rows within the files of a partitioned table.
         seed: existing Parquet data to start from. It is read in place and never changed.
-        after_write: what to call after each write, by name, such as redefining a view.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
-    read_mostly: bool = False
     required: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    numbered: bool = False
+    partition_by: str | None = None
+    partition_as: str | None = None
     sort_by: Sequence[str] = ()
     seed: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    after_write: dict[str, Callable[[], None]] = field(default_factory=dict)
 
     def exists(self) -> bool:
-        return self.seed is not None or bool(self._live_writes())
+        return self.seed is not None or self.version() > 0
+
+    def version(self) -> int:
+        """How many writes have been committed."""
+        return len(self._commits.all())
 
     def read(self) -> DataFrame:
         """The table as it stands. Later writes do not change the returned rows."""
-        live = self._live_writes()
-        whole = [write for write in live if write.mode != "upsert"]
-        seeded = self.seed and not any(write.mode == "replace" for write in live)
-        parts = [self.spark.read.schema(self.schema).parquet(self.seed)] if seeded else []
-        if whole or not seeded:
-            parts.append(self._scan(whole).drop("write"))
-        rows = reduce(DataFrame.unionByName, parts)
-        upserts = [write for write in live if write.mode == "upsert"]
-        if not upserts:
-            return rows
-        changes = self._scan(upserts)
-        unchanged = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        if len(upserts) > 1:
-            changes = last_per_key(changes, self.key, ["write"])
-        return unchanged.unionByName(changes.drop("write")).select(*rows.columns)
+        return self._live_rows().drop("partition")
 
     def history(self) -> DataFrame:
-        """The rows written since the last replacement, with a ``write`` column in write order."""
-        return self._scan(self._live_writes())
+        """The rows of all writes, with a ``write`` column that sorts in their order."""
+        rows = self._scan([commit.write for commit in self._commits.all()])
+        return rows.select(*self._fields.names, "write")
 
     def rows_of(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
-        return self._scan([self._require_write(label)]).drop("write")
+        writes = [commit.write for commit in self._commits.all() if commit.label == label]
+        if not writes:
+            raise MissingInput(f"{self.path} has no finished write labelled {label}")
+        return self._scan(writes).selectExpr(*self._fields.names)
 
-    def folder_of(self, label: str) -> str:
-        """Where the write with this label put its files."""
-        return f"{self.path}/{self._require_write(label).name}"
+    def has_write(self, label: str | None) -> bool:
+        return any(commit.label == label for commit in self._commits.all())
 
-    def has_write(self, label: str) -> bool:
-        return self._find_write(label) is not None
+    def replace(self, rows: DataFrame, label: str | None = None, after: int | None = None) -> None:
+        """Make ``rows`` the whole table.
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "replace", label)
+        If they were derived from the table, pass the ``version`` taken before reading it as
+        ``after``. The write then fails if any other has been committed since.
+        """
+        self._write(rows, label, after, replaces=True)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, after: int | None = None) -> None:
         """Add ``rows``. In a table with a key, their keys must be new."""
-        self._write(rows, "append", label)
+        self._write(rows, label, after)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None, after: int | None = None) -> None:
         """Add ``rows``, one per key, in place of the stored rows with their keys.
 
-        Only these rows are written. Every so many upserts the table is rewritten whole, which
-        keeps reads cheap.
+        Only the partitions that hold such rows are written again.
         """
         if not self.key:
             raise InvalidParameter(f"{self.path} has no key to upsert by")
-        self._write(rows, "upsert", label)
-        upserts = [write for write in self._live_writes() if write.mode == "upsert"]
-        if len(upserts) >= UPSERTS_PER_COMPACTION or (
-            self.read_mostly and not fits_broadcast(self._scan(upserts).select(*self.key))
-        ):
-            self.compact()
+        if self.has_write(label):
+            return
+        after, key = self.version() if after is None else after, list(self.key)
+        stored = self._live_rows()
+        with cached(rows.selectExpr(*self._fields.names)) as changes:
+            matched = narrow_to(stored, changes, key).join(changes, key, "left_semi")
+            touched = matched.agg(F.collect_set("partition")).first()[0]
+            others = stored.where(F.col("partition").isin(touched)).join(changes, key, "left_anti")
+            rewritten = changes.unionByName(others.drop("partition"))
+            self._write(rewritten, label, after, retired=touched)
 
     def compact(self) -> None:
         """Rewrite the table as one write, so that the earlier ones need not be read."""
-        self.replace(self.read())
+        version = self.version()
+        self.replace(self.read(), after=version)
+
+    def sql(self) -> str:
+        """A query that gives a Parquet table as it stands whenever it runs, for use in views.
+
+        It has the partition column too, so that filters on that skip folders.
+        """
+        self._leave_schema_file()
+        derived = [f"int({self.partition_by}) {self.partition_by}"] if self.partition_as else []
+        columns = ", ".join([*self._fields.names, *derived])
+
+        def is_live(write: str, partition: str) -> str:
+            last_replaced = "(SELECT coalesce(max(write), '') FROM commits WHERE replaces)"
+            retired = "(SELECT flatten(collect_list(retired)) FROM commits)"
+            return f"{write} >= {last_replaced} AND NOT array_contains({retired}, {partition})"
+
+        query = f"""WITH commits AS ({self._commits.sql()})
+            SELECT {columns} FROM parquet.`{self.path}`
+            WHERE array_contains((SELECT collect_list(write) FROM commits), write)
+                AND {is_live("write", self._partition_name)}"""
+        if not self.seed:
+            return query
+        given = self.spark.read.parquet(self.seed).columns
+        values = [name if name in given else "NULL" for name in self._fields.names]
+        values += [self.partition_as] if self.partition_as else []
+        return f"""{query}
+            UNION ALL SELECT {", ".join(values)} FROM parquet.`{self.seed}`
+            WHERE {is_live(repr(_SEED), repr(_SEED))}"""
 
     def unused_folders(self) -> list[str]:
-        """Replaced and abandoned writes, which a retention policy may clear away.
+        """Superseded and abandoned writes, which a retention policy may clear away.
 
         A write is listed only once two later ones have finished. Until then it may still be
         under way, have readers, or bear the label of a batch that is about to be replayed.
         """
-        writes, live = self._writes(), self._live_writes()
-        newest = list(islice(filter(self._is_committed, reversed(writes)), 2))
-        older = [write for write in writes if len(newest) == 2 and write < newest[1]]
-        return [f"{self.path}/{write.name}" for write in older if write not in live]
+        recent, (live, _) = f"write={self.version() - 1:09d}", self._live_writes()
+        older = [name for name in self._folder.names() if "write=0" < name < recent]
+        return [f"{self.path}/{name}" for name in older if name.removeprefix("write=") not in live]
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, f"{self.path}/_commits")
+
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
-        return sorted(_Write(int(match[1]), match[2], match[3], match[0]) for match in matches)
-
-    def _is_committed(self, write: _Write) -> bool:
-        return self._folder.holds(f"{write.name}/_SUCCESS")
-
-    def _live_writes(self) -> list[_Write]:
-        """The last committed replacement and the committed writes after it."""
-        live = []
-        for write in filter(self._is_committed, reversed(self._writes())):
-            live.append(write)
-            if write.mode == "replace":
-                break
-        return live[::-1]
-
-    def _find_write(self, label: str) -> _Write | None:
-        labelled = (write for write in self._writes() if write.label == label)
-        return next(filter(self._is_committed, labelled), None)
-
-    def _require_write(self, label: str) -> _Write:
-        write = self._find_write(label)
-        if write is None:
-            raise MissingInput(f"{self.path} has no finished write labelled {label}")
-        return write
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    @property
+    def _partition_name(self) -> str:
+        return f"concat_ws('/', write, string({self.partition_by or 'NULL'}))"
+
+    def _live_writes(self) -> tuple[list[str], list[str]]:
+        """The writes that still hold rows of the table, and their retired partitions."""
+        sizes, retired = {_SEED: 1} if self.seed else {}, []
+        for commit in self._commits.all():
+            if commit.replaces:
+                sizes.clear()
+            sizes[commit.write] = commit.partitions
+            retired += commit.retired
+        left = Counter(sizes) - Counter(name.split("/")[0] for name in retired)
+        return list(left), [name for name in retired if name.split("/")[0] in left]
+
+    def _live_rows(self) -> DataFrame:
+        writes, retired = self._live_writes()
+        own = [write for write in writes if write != _SEED]
+        if _SEED in writes:
+            seed = self.spark.read.schema(self.schema).parquet(self.seed)
+            seed = seed.withColumn("partition", F.lit(_SEED))
+            if not own:
+                return seed
+        rows = self._scan(own).selectExpr(*self._fields.names, f"{self._partition_name} partition")
+        rows = rows.where(~F.col("partition").isin(retired)) if retired else rows
+        return seed.unionByName(rows) if _SEED in writes else rows
+
+    def _scan(self, writes: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, write string"
+        schema += f", {self.partition_by} int" if self.partition_as else ""
         if not writes:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
         reader = reader.options(**self.options, basePath=self.path)
-        rows = reader.load([f"{self.path}/{write.name}" for write in writes])
-        return rows.selectExpr(*self._fields.names, "write") if self.partition_by else rows
-
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
-        if label is not None and not re.fullmatch(_LABEL, label):
+        return reader.load([f"{self.path}/write={write}" for write in writes])
+
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str | None,
+        after: int | None,
+        replaces: bool = False,
+        retired: Sequence[str] = (),
+    ) -> None:
+        if label is not None and not _LABEL.fullmatch(label):
             raise InvalidParameter(f"a label is made of letters, digits and _.- but got {label!r}")
-        if label is not None and self.has_write(label):
+        number = 1 + (self.version() if after is None else after)
+        if self.has_write(label):
             return
-        number = max((write.number for write in self._writes()), default=0) + 1
+        write = f"{number:09d}-{new_label()}"
+        writer = self._laid_out(rows).write.format(self.file_format).options(**self.options)
+        writer.save(f"{self.path}/write={write}", partitionBy=self.partition_by)
+        names = Folder(self.spark, f"{self.path}/write={write}").names()
+        partitions = sum("=" in name for name in names) if self.partition_by else 1
+        commit = Commit(write, label or new_label(), partitions, replaces, sorted(retired))
+        self._commits.add(number, commit)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*map(self._stored_column, self._fields))
+        if self.partition_as:
+            rows = rows.selectExpr("*", f"int({self.partition_as}) {self.partition_by}")
         if self.partition_by:
-            rows = self._cluster(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        (
-            rows.write.format(self.file_format)
-            .options(**self.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .save(f"{self.path}/write={number:09d}-{mode}-{label or new_label()}")
-        )
-        for follow_up in self.after_write.values():
-            follow_up()
+            rows = self._cluster(rows).sortWithinPartitions(self.partition_by, *self.sort_by)
+        if self.numbered:
+            rows = rows.withColumn("row_id", F.coalesce("row_id", next_row_id(self.read())))
+        return rows
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file. Rebalancing splits a huge one among several tasks."""
         if is_small_input(rows):
-            return spread(rows, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+            return spread(rows, self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
 
     def _stored_column(self, column: StructField) -> str:
         value = f"cast({column.name} as {column.dataType.simpleString()})"
         if column.name in self.required:
             value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
         return f"{value} as {column.name}"
+
+    def _leave_schema_file(self) -> None:
+        """SQL takes a folder's columns from its files, so even an empty table needs one."""
+        partition = f"{self.partition_by}=__HIVE_DEFAULT_PARTITION__/" if self.partition_by else ""
+        name = f"write=-schema/{partition}no-rows.parquet"
+        if not self._folder.holds(name):
+            sink = pa.BufferOutputStream()
+            pq.write_table(to_arrow_schema(self._fields).empty_table(), sink)
+            self._folder.write(name, sink.getvalue().to_pybytes())

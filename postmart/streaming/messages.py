@@ -1,36 +1,50 @@
 """Streams of lake files, raw messages and readings.
 
-Counts per channel or per channel and day are small, and live in Spark's state store. What
-grows with the vocabulary or with the messages is merged into its table batch by batch instead,
-so that no executor has to hold it.
+Each batch's partial results are merged into a table. No job keeps state in Spark's state store,
+where it would grow for ever, since no message may be too late.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postmart.operators.dimensions import channel_totals, describe_channels
+from postmart.operators.dimensions import channel_totals, describe_channels, merge_channel_totals
 from postmart.operators.engagement import merge_reading_states, reading_states
 from postmart.operators.staging import clean_messages, rejected_messages, stage_messages
-from postmart.plans.ingest import load_entries
+from postmart.plans.ingest import load_entries, load_lake
 from postmart.plans.warehouse import Warehouse
 from postmart.relational.joins import narrow_to
-from postmart.reports.activity import daily_activity
+from postmart.reports.activity import daily_activity, merge_daily_activity
 from postmart.reports.search import SearchSet
 from postmart.reports.terms import merge_monthly_term_counts, monthly_term_counts
-from postmart.sources.lake import file_entries
+from postmart.sources.lake import Lake, file_entries
+from postmart.storage.files import packed_texts
 from postmart.storage.scratch import cached
-from postmart.streaming.runner import for_each_batch, upsert_updates
+from postmart.storage.table import Table
+from postmart.streaming.runner import for_each_batch
+
+
+def follow_lake(lake: Lake, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
+    """At each trigger, load what is new in a lake folder: delivered, rewritten or ingested.
+
+    The source is only a clock, because Spark's file source never reads a path a second time.
+    """
+
+    def load(_: DataFrame, label: str) -> None:
+        load_lake(warehouse, lake, as_of, label, only_new=True, by_arrival=True)
+
+    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(ticks, load)
 
 
 def load_lake_files(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
-    """Load lake files into the raw table as they land. Of a message, the earliest file wins."""
+    """Load packed lake files as their rows arrive. Of a message, the earliest file wins."""
 
     def load(batch: DataFrame, label: str) -> None:
-        load_entries(warehouse, file_entries(batch, by_arrival=True), as_of, label)
+        load_entries(warehouse, file_entries(packed_texts(batch), by_arrival=True), as_of, label)
 
     return for_each_batch(files, load)
 
@@ -48,28 +62,35 @@ def split_staging(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Data
 
 def track_daily_activity(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
     """Keep ``daily_activity`` current. A late message updates the row of its own day."""
-    counts = daily_activity(clean_messages(raw, as_of))
-    return upsert_updates(counts, warehouse.daily_activity)
+
+    def count(batch: DataFrame, label: str) -> None:
+        counts = daily_activity(clean_messages(batch, as_of))
+        _merge_into(warehouse.daily_activity, counts, merge_daily_activity, label)
+
+    return for_each_batch(raw, count)
 
 
 def track_channels(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
     """Keep ``live_channels`` current: the channel dimension, with each one's latest message."""
-    latest = F.max(F.struct("message_date", "message_id"))["message_id"]
-    staged = stage_messages(raw, warehouse.channel_types.read(), as_of)
-    channels = describe_channels(channel_totals(staged, latest.alias("latest_message_id")), as_of)
-    return upsert_updates(channels, warehouse.live_channels)
+
+    def merge(totals: DataFrame) -> DataFrame:
+        merged = merge_channel_totals(totals, F.max("latest").alias("latest"))
+        return describe_channels(merged, as_of)
+
+    def count(batch: DataFrame, label: str) -> None:
+        latest = F.max(F.struct("message_date", "message_id")).alias("latest")
+        staged = stage_messages(batch, warehouse.channel_types.read(), as_of)
+        _merge_into(warehouse.live_channels, channel_totals(staged, latest), merge, label)
+
+    return for_each_batch(raw, count)
 
 
 def track_terms(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
     """Keep ``monthly_terms`` current, so that term reports need not read the texts again."""
-    table = warehouse.monthly_terms
 
     def count(batch: DataFrame, label: str) -> None:
-        with cached(monthly_term_counts(clean_messages(batch, as_of))) as counts:
-            # Only the batch's months are read back. The calendar bounds their number.
-            months = counts.agg(F.collect_set("month_start_date")).first()[0]
-            stored = table.read().where(F.col("month_start_date").isin(months))
-            table.upsert(merge_monthly_term_counts(_with_stored(counts, stored, table.key)), label)
+        counts = monthly_term_counts(clean_messages(batch, as_of))
+        _merge_into(warehouse.monthly_terms, counts, merge_monthly_term_counts, label)
 
     return for_each_batch(raw, count)
 
@@ -92,19 +113,22 @@ def track_engagement(fetched: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     again changes nothing, however late. It is written last: if the stream stops before, the
     replayed batch finds the same readings to be new.
     """
-    table = warehouse.latest_engagement
 
     def merge(batch: DataFrame, label: str) -> None:
         seen = narrow_to(warehouse.seen_readings.read(), batch, ["fetch_id"])
         with cached(reading_states(batch).join(seen, "fetch_id", "left_anti")) as readings:
             states = readings.drop("fetch_id")
-            stored = narrow_to(table.read(), states, table.key)
-            table.upsert(merge_reading_states(_with_stored(states, stored, table.key)), label)
+            _merge_into(warehouse.latest_engagement, states, merge_reading_states, label)
             warehouse.seen_readings.append(readings, label)
 
     return for_each_batch(fetched, merge)
 
 
-def _with_stored(partial: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A batch's partial results together with the stored rows of their keys."""
-    return partial.unionByName(stored.join(partial.select(*key), list(key), "left_semi"))
+def _merge_into(
+    table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str
+) -> None:
+    """Upsert the ``merge`` of a batch's partial results with the stored rows of their keys."""
+    version, key = table.version(), list(table.key)
+    with cached(partial):
+        stored = narrow_to(table.read(), partial, key).join(partial, key, "left_semi")
+        table.upsert(merge(partial.unionByName(stored.select(partial.columns))), label, version)

@@ -15,36 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from postmart.storage.folders import WATCH_OPTIONS, Folder
-from postmart.storage.table import Table
 
 # Spark sets this on the thread of a running stream. It stays the same across restarts from
 # one checkpoint, so a stream begun afresh never takes an earlier one's batches for its own.
 _STREAM_ID = "sql.streaming.queryId"
 
 
-def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], output_mode: str = "append"
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that calls ``write`` with each batch and the label for that batch's writes."""
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
         write(batch, f"{stream_id}.{batch_id}")
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(labelled)
-
-
-def upsert_updates(aggregate: DataFrame, table: Table) -> DataStreamWriter:
-    """A writer that upserts the rows of a streaming aggregate that each batch changes."""
-
-    def write(changed: DataFrame, label: str) -> None:
-        if table.has_write(label):
-            # The table has this batch already, but the state only advances if it is computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, label)
-
-    return for_each_batch(aggregate, write, "update")
+    return stream.writeStream.foreachBatch(labelled)
 
 
 def watch_parquet(

@@ -27,6 +27,7 @@ def test_from_files_to_reports(run, tmp_path, odd_dir):
         "images/shop/1.jpg": b"\xff\xd8",
         "types.csv": "channel_name,channel_type\nShop,Cosmetics\n",
         "export.csv": f"{HEADER}\np,shop,1,cup,0.5,product_display,boxes_v1\n",
+        "bad.csv": f"{HEADER}\np,shop,one,cup,0.5,product_display,boxes_v1\n",
     }
     root = write_files(tmp_path, contents)
     into = f"--warehouse {root}/warehouse"
@@ -39,6 +40,7 @@ def test_from_files_to_reports(run, tmp_path, odd_dir):
     assert "images_processed=0" in run(f"detect {into} {images} --only-new")
     run(f"upsert-detections {into} --results {odd_dir}/detector_results.parquet")
     assert "rows_inserted=1" in run(f"load-detections {into} --csv {root}/export.csv")
+    assert "no row is left" in run(f"load-detections {into} --csv {root}/bad.csv", status=1)
     assert "'fct_image_detections': 1" in run(f"refresh {into}")
 
     assert "0 of 8 tests" in run(f"test detections {into}")
@@ -57,6 +59,7 @@ def test_the_daily_job_and_upkeep(run, warehouse, tmp_path, odd_dir):
     attempts = f"--attempts {odd_dir}/scrape_attempts.parquet"
 
     assert "inserted=11" in run(f"daily {into} {lake} {attempts} {fetched} --since 2000-01-01")
+    assert "total_messages" in run(f"latest-run --logs {warehouse.log_folder}")
     assert "'changed': 1" in run(f"refresh-counts {into} {fetched}")
     run(f"compact {into} {lake}")
     assert warehouse.compacted_lake.read().count() == 15

@@ -2,19 +2,20 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from postmart import schemas
-from postmart.errors import MissingInput
-from postmart.operators import ingest as operators
+from postmart.errors import ConcurrentWrite, MissingInput
 from postmart.plans import ingest
 from postmart.plans.ingest import IngestReport, LoadReport
+from postmart.plans.warehouse import Warehouse
 from postmart.queries.snapshot import AS_OF
 from postmart.sources.lake import Lake
-from postmart.sources.summaries import read_summary_folder, run_totals
+from postmart.sources.summaries import latest_totals, read_summary_folder, run_totals
 from tests.odd_rows import PHOTO, numbered, reading
 from tests.support import at, files_below, frame, rows_of, write_files
 
@@ -71,7 +72,54 @@ def test_loading_again_inserts_only_the_records_without_id(warehouse, lake):
     assert len(set(rows_of(raw.read(), "row_id"))) == 6
 
 
-@pytest.mark.parametrize("content", ["[{'views': 1}]", '[{"x": NaN}]', "[{},]", '[{"x": "a\nb"}]'])
+def test_every_json_file_is_seen_whatever_its_name_or_size(warehouse, lake):
+    contents = {"d/good.json": records(1), "d/_shop.json": records(1), "d/nothing.json": ""}
+    fill(lake, {**contents, "_restored/d/.b.json": records(1), "top.json": records(1)})
+    assert ingest.load_lake(warehouse, lake, AS_OF) == LoadReport(4, 4, 0, 1)
+
+
+def test_a_scheduled_load_opens_only_new_and_changed_files(warehouse, lake, fetched):
+    def load():
+        return ingest.load_lake(warehouse, lake, AS_OF, only_new=True)
+
+    fill(lake, {"2025-06-10/pharma.json": records(1, None), "2025-06-10/vet.json": records(1)})
+    ingest.ingest_messages(lake, fetched(reading(1, 9, "shop")))
+    assert load() == LoadReport(3, 4, 0, 0)
+
+    # If this file were opened again it would count as bad.
+    unchanged = Path(lake.root, "2025-06-10/vet.json")
+    before = unchanged.stat()
+    unchanged.write_text("?" * before.st_size)
+    os.utime(unchanged, ns=(before.st_atime_ns, before.st_mtime_ns))
+    batch = fetched(reading(1, 1), reading(1, 2), reading(1, 5, "new"))
+    ingest.ingest_messages(lake, batch, day_files_in="")
+    grown = json.loads(Path(lake.root, "2025-06-10/pharma.json").read_text())
+    assert [record["message_id"] for record in grown] == [1, None, 2]
+    assert load() == LoadReport(2, 2, 2, 0)
+    assert load() == LoadReport(0, 0, 0, 0)
+
+
+def test_overlapping_loads_store_no_message_twice(spark, warehouse, lake):
+    fill(lake, {"2025-06-10/pharma.json": records(1, 2)})
+    writers = [Warehouse(spark, warehouse.root) for _ in range(2)]
+    with ThreadPoolExecutor(2) as pool:
+        loads = [pool.submit(ingest.load_lake, writer, lake, AS_OF) for writer in writers]
+    assert all(isinstance(load.exception(), ConcurrentWrite | None) for load in loads)
+    assert rows_of(warehouse.raw_messages.read(), "message_id") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        "[{'views': 1}]",
+        '[{"x": NaN}]',
+        "[{},]",
+        '[{"x": "a\nb"}]',
+        '[{}],"x":1',
+        '[{}],"complete":true} junk',
+        '[{"date": "2025-0601T10:00"}]',
+    ],
+)
 def test_lenient_dialects_of_json_are_bad_files(warehouse, lake, content):
     fill(lake, {"2025-06-10/pharma.json": content, "2025-06-10/good.json": records(1)})
     assert rows_of(ingest.read_lake(warehouse, lake), "channel_name") == ["good"]
@@ -147,22 +195,29 @@ def test_the_daily_job_starts_a_lake_and_writes_one_summary_per_run(warehouse, l
     )
     assert (ingested.total_messages, ingested.total_images, loaded.inserted) == (17, 2, 11)
 
-    files = Path(warehouse.run_summaries.path).rglob("*.json")
-    documents = [json.loads(line) for path in files for line in path.read_text().splitlines()]
-    recap = sorted((run["run_id"], run["channels_ok"], run["channels_failed"]) for run in documents)
-    assert recap == [(1, 3, 0), (2, 0, 3), (3, 1, 1)]
-    (last,) = [run["channels"] for run in documents if run["run_id"] == 3]
+    files = sorted(Path(warehouse.log_folder).glob("*.json"))
+    summaries = read_summary_folder(warehouse.spark, warehouse.log_folder)
+    totals = run_totals(summaries).orderBy("file_path").collect()
+    recap = sorted((run.file_path[-6], run.channels_ok, run.channels_failed) for run in totals)
+    assert recap == [("1", 3, 0), ("2", 0, 3), ("3", 1, 1)]
+    (last,) = [json.loads(path.read_text()) for path in files if path.stem.endswith("_3")]
     assert last["GONE"] == {"status": "error", "reason": "still not found"}
     assert last["@ spaced"]["dates_scraped"] == ["2025-06-10"]
+    assert totals[-1].is_latest
+    assert latest_totals(summaries)["total_messages"] == totals[-1].total_messages
 
 
-def test_a_large_run_is_summarised_in_parts_without_loss(spark, fetched):
-    rows = [{"attempt_id": n, "run_id": 1, "channel_handle": f"c{n}"} for n in range(100)]
-    summary = operators.summarise_attempts(frame(spark, schemas.SCRAPE_ATTEMPTS, rows), fetched())
-    documents = operators.run_documents(summary, channels_per_document=20)
-    assert documents.count() == 5
-    assert operators.document_entries(documents).count() == 100
-    assert rows_of(operators.recap_runs(documents), "channels_ok") == [100]
+def test_a_large_run_is_one_file_whatever_its_handles_hold(spark, warehouse, fetched):
+    handles = [f'c{n}"\\{{\n💊' for n in range(10_001)]
+    run = {"run_id": 7, "started_at": at("2025-06-10 01:02:03.9")}
+    rows = numbered("attempt_id", [{**run, "channel_handle": handle} for handle in handles])
+    for _ in range(2):
+        ingest.write_run_summaries(
+            warehouse, frame(spark, schemas.SCRAPE_ATTEMPTS, rows), fetched()
+        )
+        (written,) = Path(warehouse.log_folder).iterdir()
+        assert written.name == "scrape_summary_20250610_010203_7.json"
+        assert list(json.loads(written.read_text())) == sorted(handles)
 
 
 def test_compaction_keeps_nested_fields_and_a_rerun_does_not_double(warehouse, lake, fetched):

@@ -10,7 +10,8 @@ from postmart import schemas
 from postmart.errors import DataTestsFailed, InvalidParameter
 from postmart.operators.staging import stage_messages
 from postmart.plans import incremental, marts
-from postmart.queries.marts import rebuild_detection_fact
+from postmart.plans.warehouse import Warehouse
+from postmart.queries.marts import publish_named_marts, rebuild_detection_fact
 from postmart.queries.snapshot import AS_OF
 from tests.odd_rows import message, numbered
 from tests.support import assert_same_rows, at, duckdb_over, files_below, frame, rows_of, sql_result
@@ -34,7 +35,8 @@ def test_a_padded_spelling_of_a_listed_channel_gets_the_default_type(raw, odd):
 def test_the_staging_view_follows_the_raw_table(spark, warehouse, raw):
     marts.create_staging_view(warehouse, at("2025-06-15"))
     assert spark.table("stg_messages").isEmpty()
-    warehouse.raw_messages.append(raw(message(1), message(2, message_date=at("2025-06-16"))))
+    other_writer = Warehouse(spark, warehouse.root)
+    other_writer.raw_messages.append(raw(message(1), message(2, message_date=at("2025-06-16"))))
     assert rows_of(spark.sql("SELECT * FROM stg_messages"), "message_id") == [1]
 
 
@@ -52,6 +54,29 @@ def test_the_calendar_has_margins_and_a_start(warehouse, raw, posted, first, las
     assert (min(days, default=None), max(days, default=None)) == (first, last)
 
 
+def test_the_calendar_alone_is_rebuilt_from_current_staging(warehouse, raw):
+    warehouse.raw_messages.append(raw(message(1, message_date=at("2025-01-10"))))
+    marts.rebuild_mart(warehouse, "dim_channels", AS_OF)
+    warehouse.raw_messages.append(raw(message(2)))
+    marts.rebuild_mart(warehouse, "dim_dates", AS_OF)
+    assert max(rows_of(warehouse.dim_dates.read(), "full_date")) == date(2025, 7, 10)
+
+
+def test_published_names_follow_loads_and_rebuilds_in_another_session(spark, sample_dir):
+    seen = {row[:2]: row[2:] for row in rows_of(publish_named_marts(spark, sample_dir))}
+    models = (marts.STAGING_VIEW, *marts.MARTS)
+
+    def changed_in(phase):
+        return {name for name in models if seen[phase, name] != seen[phase - 1, name]}
+
+    assert (changed_in(2), changed_in(3)) == ({"stg_messages"}, {"dim_dates"})
+    with duckdb_over(sample_dir) as connection:
+        for name in models:
+            whole = sql_result(connection, name).to_pandas()
+            views = whole.view_count.sum() if "view_count" in whole else None
+            assert seen[4, name][:2] == (len(whole), views)
+
+
 def test_a_failed_gate_leaves_its_tables_and_warnings_do_not_fail(warehouse, raw):
     warehouse.raw_messages.append(raw(message(1)))
     assert marts.refresh_marts(warehouse, AS_OF).verdict.status == "success"

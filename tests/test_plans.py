@@ -2,10 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from postmart.operators.loading import first_absent
+from postmart.plans.detections import open_images
 from postmart.queries.catalog import QUERIES
-from postmart.queries.snapshot import Snapshot
+from postmart.queries.snapshot import AS_OF, Snapshot
+from postmart.reports.activity import channel_activity
+from postmart.storage.scratch import materialize
 from tests.support import plan_of
 
 STANDARD_REPORTS = [name for name in QUERIES if name.startswith("report_")]
@@ -59,3 +64,33 @@ def test_a_lake_file_is_parsed_once_and_where_it_lies(plan, wary_spark, odd_dir)
 
 def test_all_tests_of_a_table_share_one_scan(plan):
     assert plan("source_data_tests").count("FileScan") == 2
+
+
+def test_the_loader_finds_first_records_without_their_texts(wary_spark, odd_dir):
+    snapshot = Snapshot(wary_spark, odd_dir)
+    winners = first_absent(materialize(snapshot.lake().entries()), snapshot["raw_messages"])
+    assert "message_text" not in plan_of(winners)
+
+
+def test_scored_images_are_filtered_out_before_any_exchange(wary_spark, odd_dir):
+    snapshot = Snapshot(wary_spark, odd_dir)
+    paths = materialize(snapshot["image_files"].select("file_path").limit(1))
+    steps = plan_of(open_images(snapshot.warehouse(), snapshot["image_files"], paths)).splitlines()
+    scan = next(at for at, step in enumerate(steps) if re.search("FileScan.*content", step))
+    above = [step for step in steps[:scan] if re.search("Join|Exchange", step)]
+    assert "BroadcastHashJoin" in above[-1]
+
+
+def test_visual_content_reads_no_raw_message_a_second_time(plan):
+    assert "raw_messages" not in plan("report_visual_content")
+
+
+def test_a_report_on_one_channel_can_skip_row_groups(odd):
+    warehouse = odd.warehouse("dim_channels", "fct_messages")
+    facts, channels = warehouse.fct_messages.read(), warehouse.dim_channels.read()
+    for path in facts.inputFiles():
+        keys = pq.read_table(path, partitioning=None)["channel_key"].to_pylist()
+        assert "month_key=" in path and keys == sorted(keys)
+    scans = plan_of(channel_activity(facts, channels, AS_OF, channel="vet")).splitlines()
+    (fact_scan,) = [scan for scan in scans if re.search("FileScan.*has_image", scan)]
+    assert "EqualTo(channel_key" in fact_scan

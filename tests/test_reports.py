@@ -3,11 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from postmart import schemas
 from postmart.errors import InvalidParameter, UnknownChannel
+from postmart.functions.wildcards import fits_pattern, search_pattern
+from postmart.plans.marts import Models
 from postmart.queries.snapshot import AS_OF
 from postmart.reports import activity, search, terms, visual
-from tests.support import rows_of
+from tests.odd_rows import JUNE, detection, message, numbered
+from tests.support import at, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -57,12 +62,56 @@ def test_search_reads_whole_texts_and_shows_their_start(star):
     assert best.message_text == "x" * 499 + "💊"
 
 
-def test_a_batch_too_large_to_inline_finds_the_same_matches(odd):
-    def matches(**limits):
-        found = search.SearchSet(odd["report_requests"], **limits).matches(odd.messages())
-        return rows_of(found, "request_id", "row_id")
-
-    assert matches(max_inline=0) == matches() != []
+def test_a_batch_finds_what_a_test_of_every_pair_finds(spark, odd):
+    queries = ["cream", "CREAM", "l_ng%ago", "g a", "  ", "%%", "__", "💊 c"]
+    queries += ["e%e", "\\%", "a_", "zzz"]
+    asked = numbered("request_id", [{"report": "search", "query_text": text} for text in queries])
+    requests, messages = frame(spark, schemas.REPORT_REQUESTS, asked), odd.messages()
+    pairs = messages.where("has_text").crossJoin(
+        requests.withColumn("p", search_pattern("query_text"))
+    )
+    expected = pairs.where(
+        fits_pattern(F.lower("message_text"), F.col("p.needle"), F.col("p.regex"))
+    )
+    found = search.SearchSet(requests).matches(messages)
+    assert rows_of(found, "request_id", "row_id") == rows_of(expected, "request_id", "row_id") != []
+
+
+def test_the_five_reports_give_the_rows_worked_out_by_hand(spark, warehouse):
+    earlier, day = at("2025-05-01"), JUNE.date()
+    posts = [
+        message(1, "shop", "Night cream, night balm", views=100, has_photo=True),
+        message(2, "shop", "Cream", views=20, forwards=4, message_date=earlier),
+        message(1, "vet", "cream with balm", views=30),
+    ]
+    found = [
+        detection(1, "person", 0.9, "shop", "promotional"),
+        detection(1, "bottle", 0.6, "shop", "promotional"),
+    ]
+    warehouse.raw_messages.append(frame(spark, schemas.STORED_MESSAGES, posts))
+    warehouse.raw_detections.append(frame(spark, schemas.STORED_DETECTIONS, found))
+    models = Models(warehouse, AS_OF)
+    facts, (_, channels, detections) = models["fct_messages"], models.for_visual_content()
+
+    assert rows_of(terms.top_terms(models["stg_messages"])) == [
+        (1, "cream", 3, 2, 50.0),
+        (2, "balm", 2, 2, 65.0),
+        (3, "night", 2, 1, 100.0),
+    ]
+    assert rows_of(activity.channel_activity(facts, channels, AS_OF, channel="shop")) == [
+        ("shop", "Medical", 2, 120, 60.0, 2.5, earlier.date(), day, 50.0, day, 1, 100, 1)
+    ]
+    assert rows_of(search.search_messages(facts, channels, "CREAM", limit=2)) == [
+        (1, 1, "shop", JUNE, "Night cream, night balm", 100, 1, True, "Medical", 3),
+        (2, 1, "vet", JUNE, "cream with balm", 30, 1, False, "Medical", 3),
+    ]
+    assert rows_of(visual.visual_content(facts, channels, detections)) == [
+        ("shop", "Medical", 2, 1, 50.0, 2, 0, 0, 0, 100.0, 20.0, 400.0, 1, 33.3),
+        ("vet", "Medical", 1, 0, 0.0, 0, 0, 0, 0, 0.0, 30.0, -100.0, 1, 33.3),
+    ]
+    assert rows_of(visual.detection_summary(detections)) == [
+        ("promotional", 1, 100.0, 0.75, 100.0, 1, "v1")
+    ]
 
 
 def test_image_reports_list_the_largest_first(models, star):

@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,11 +11,12 @@ import pytest
 from postmart import schemas
 from postmart.operators.detectors import STAND_IN
 from postmart.operators.engagement import engagement_growth
+from postmart.plans.ingest import ingest_messages
+from postmart.queries.replay import replay, replay_in_order
 from postmart.queries.snapshot import AS_OF
-from postmart.sources.lake import watch_lake_folder
+from postmart.sources.lake import Lake
 from postmart.storage.folders import watch_files
 from postmart.streaming import images, messages
-from postmart.streaming.replay import replay, replay_in_order
 from postmart.streaming.runner import drain, for_each_batch, watch_parquet
 from tests.odd_rows import message, reading, result
 from tests.support import at, frame, rows_of, write_files
@@ -60,6 +62,7 @@ def test_a_late_message_updates_its_own_day_once(feed, warehouse):
         ("pharma", date(2024, 1, 1), 2, 20, 1),
         ("pharma", date(2025, 6, 10), 1, 10, 0),
     ]
+    assert not Path(stream.checkpoint, "state").exists()
 
 
 def test_a_replayed_batch_is_not_added_to_the_term_counts_again(feed, warehouse):
@@ -74,8 +77,9 @@ def test_a_replayed_batch_is_not_added_to_the_term_counts_again(feed, warehouse)
 def test_a_stop_between_two_outputs_loses_and_doubles_nothing(feed, warehouse):
     stream = feed(schemas.RAW_MESSAGES, messages.split_staging, AS_OF)
     stream.deliver(message(1), message(None, views=-1))
-    (marker,) = Path(warehouse.quarantine.path).glob("*/_SUCCESS")
-    marker.unlink()
+    (commit,) = Path(warehouse.quarantine.path).glob("_commits/0*")
+    commit.rename(commit.with_name(".draft"))
+    warehouse.quarantine = replace(warehouse.quarantine)
     stream.forget_last_commit()
     stream.resume()
     assert rows_of(warehouse.staged_messages.read(), "message_id") == [1]
@@ -108,8 +112,7 @@ def test_lake_files_are_loaded_as_they_land(spark, warehouse, tmp_path):
         os.utime(lake / volume / "2025-06-10/pharma.json", (second, second))
 
     def load():
-        files = watch_lake_folder(spark, str(lake))
-        drain(messages.load_lake_files(files, warehouse, AS_OF), f"{tmp_path}/checkpoint")
+        drain(messages.follow_lake(Lake(spark, lake), warehouse, AS_OF), f"{tmp_path}/checkpoint")
         return rows_of(warehouse.raw_messages.read(), "message_id", "message_text")
 
     year = 365 * 86_400
@@ -121,6 +124,11 @@ def test_lake_files_are_loaded_as_they_land(spark, warehouse, tmp_path):
     land("restored", json.dumps([{"message_id": 1}, {"message_id": 2}]), 1)
     assert load() == [(None, ""), (1, "earliest"), (2, "")]
 
+    land("z", json.dumps([{"message_id": 1}, {}, {"message_id": 3, "text": "grown"}]), year)
+    fetched = frame(spark, schemas.FETCHED_MESSAGES, [reading(1, 4, text="ingested", fetch_id=1)])
+    ingest_messages(Lake(spark, lake), fetched)
+    assert load() == [(None, ""), (1, "earliest"), (2, ""), (3, "grown"), (4, "ingested")]
+
 
 def test_a_failing_image_does_not_stop_the_stream(spark, warehouse, tmp_path):
     # Made-up content: the start of a JPEG, and a text file with an image's name.

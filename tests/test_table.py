@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,9 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from postmart.errors import InvalidParameter, MissingInput, WarehouseError
-from postmart.storage import table as tables
-from postmart.storage.scratch import materialize, scratch_folder
+from postmart.errors import ConcurrentWrite, InvalidParameter, MissingInput, WarehouseError
+from postmart.storage.commits import Commit, Commits
+from postmart.storage.scratch import materialize, scratch_folder, store
 from postmart.storage.table import Table
 from tests.support import files_below, frame, plan_of, rows_of
 
@@ -46,11 +47,12 @@ def test_appends_upserts_and_replacements(table, rows):
 
 def test_replaced_folders_are_listed_once_two_later_writes_have_finished(table, rows):
     table.append(rows((1, "a")), "old")
+    (old,) = Path(table.path).glob("write=*")
     table.compact()
     assert table.unused_folders() == []
     for key in (2, 3, 4):
         table.append(rows((key, "b")))
-        assert table.unused_folders() == [table.folder_of("old")]
+        assert table.unused_folders() == [str(old)]
 
 
 def test_a_label_is_written_once(table, rows):
@@ -70,10 +72,29 @@ def test_a_failed_write_changes_nothing_and_can_be_retried(table, rows):
     assert rows_of(table.read()) == [(2, "b")]
 
 
-def test_files_without_the_success_marker_do_not_count(table, rows):
-    table.append(rows((1, "a")), "stopped")
-    Path(table.folder_of("stopped"), "_SUCCESS").unlink()
+def test_files_without_a_commit_do_not_count(table, rows):
+    rows((1, "a")).write.parquet(f"{table.path}/write=000000001-stopped")
     assert table.read().isEmpty() and not table.has_write("stopped")
+    assert table.spark.sql(table.sql()).isEmpty()
+
+
+def test_the_second_of_two_overlapping_writers_fails(table, rows):
+    version = table.version()
+    replace(table).append(rows((1, "first")))
+    with pytest.raises(ConcurrentWrite):
+        table.append(rows((1, "second")), after=version)
+    assert rows_of(table.read()) == [(1, "first")]
+
+
+def test_of_simultaneous_commits_exactly_one_wins(spark, tmp_path):
+    def commit(number, name):
+        Commits(spark, str(tmp_path)).add(number, Commit(name, name, 1, False, []))
+
+    with ThreadPoolExecutor(6) as pool:
+        for number in range(1, 11):
+            tries = {name: pool.submit(commit, number, name) for name in "abcdef"}
+            (winner,) = [name for name, outcome in tries.items() if not outcome.exception()]
+            assert Commits(spark, str(tmp_path)).all()[-1].write == winner
 
 
 def test_a_seed_is_read_in_place_and_never_changed(table, rows, tmp_path):
@@ -87,16 +108,35 @@ def test_a_seed_is_read_in_place_and_never_changed(table, rows, tmp_path):
     assert seeded.read().isEmpty() and files_below(seed) == before
 
 
-def test_many_upserts_are_folded_into_one_write(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", 3)
-    for number in (0, 1, 2, 2):
-        table.upsert(rows((9, str(number)), (number, "x")), f"batch-{number}")
-    assert rows_of(table.read()) == [(0, "x"), (1, "x"), (2, "x"), (9, "2")]
-    assert "Join" not in plan_of(table.read())
+def test_upserts_rewrite_only_the_partitions_that_they_touch(table, rows):
+    by_tens = replace(table, partition_by="tens", partition_as="k div 10")
+    by_tens.append(rows((1, "a"), (11, "b"), (12, "c"), (None, "d")))
+    others = {path for path in by_tens.read().inputFiles() if "tens=1" not in path}
+    for number in (*range(20), 3):
+        by_tens.upsert(rows((11, str(number))), f"batch-{number}")
+    assert rows_of(by_tens.read()) == [(None, "d"), (1, "a"), (11, "19"), (12, "c")]
+    assert {path for path in by_tens.history().inputFiles() if "tens=1" not in path} == others
+    assert "Join" not in plan_of(by_tens.read())
+    assert len(by_tens.unused_folders()) == 18
+
+
+def test_plain_sql_follows_every_kind_of_write(spark, table, rows, tmp_path):
+    rows((1, "a"), (12, "b")).write.parquet(f"{tmp_path}/seed")
+    table = replace(table, seed=f"{tmp_path}/seed", partition_by="tens", partition_as="k div 10")
+    query = table.sql()
+    assert rows_of(spark.sql(query)) == [(1, "a", 0), (12, "b", 1)]
+    for write, key in (
+        (table.append, 2),
+        (table.upsert, 1),
+        (table.upsert, 12),
+        (table.replace, 3),
+    ):
+        write(rows((key, "new")))
+        assert rows_of(spark.sql(query), "k", "v") == rows_of(table.read())
 
 
 def test_one_partition_can_be_read_alone(table, rows):
-    by_key = replace(table, partition_by=["k"])
+    by_key = replace(table, partition_by="k")
     by_key.append(rows((1, "a"), (2, "b")))
     by_key.append(rows())
     by_key.append(rows((2, "c")))
@@ -113,7 +153,14 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark, tmp_path):
     assert stored.count() == 3 and all(str(tmp_path) in path for path in stored.inputFiles())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_released_scratch_table_leaves_no_files(spark):
+    stored = store(spark.range(3))
+    stored.release()
+    assert not stored.folder.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
