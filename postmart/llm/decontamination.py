@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postmart.llm import templates
 from postmart.llm.arrays import list_rows, slabs, window_fits, window_hashes
-from postmart.llm.frames import bytes_of, checkpoint, identified_texts, variant, without
+from postmart.llm.frames import bytes_of, checkpoint, keyed_texts, without
 from postmart.llm.words import WordEncoder
 from postmart.relational.joins import lookup
 from postmart.relational.sizes import spread
@@ -54,8 +54,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """One row per document and item of ``benchmark`` (item_id, text) that it holds.
 
     Columns: doc_id, variant, item_id, matched_tokens, item_tokens, and reparameterised, which
-    says that a slot has another value. Null and empty texts match nothing on either side, nor do
-    rows without a doc_id. Repeated rows give one match. Items need no id.
+    says that a slot has another value. Null and empty texts match nothing on either side.
+    Repeated rows give one match. Neither documents nor items need an id.
     """
     items = benchmark.select("item_id", bytes_of().alias("text")).distinct()
     items = items.withColumn("item", F.xxhash64("text"))
@@ -66,7 +66,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         sizes=F.collect_set(F.size("tokens")),
     )
     screen = _bloom_filter(index.rows, index.measures["windows"])
-    suspects = spread(identified_texts(docs)).mapInArrow(
+    suspects = spread(keyed_texts(docs)).mapInArrow(
         partial(_document_windows, screen, sorted(index.measures["sizes"])),
         f"doc_id long, variant int, {_WINDOWS}",
     )
@@ -95,15 +95,17 @@ def assess_contamination(
     Those are item_id, matched_tokens and reparameterised: null, 0 and false for a clean document.
     """
     longest = F.max(F.struct("matched_tokens", "item_id", "reparameterised")).alias("longest")
-    leaks = find_leaks(docs, benchmark, rules).groupBy(*_DOCUMENT)
+    document = F.struct(*_DOCUMENT).alias("document")
+    leaks = find_leaks(docs, benchmark, rules).groupBy(document)
     leaks = leaks.agg(F.count("*").alias("n_items"), longest)
-    return docs.select("doc_id", variant().alias("variant")).join(leaks, _DOCUMENT, "left").select(
+    joined = keyed_texts(docs).select(document).join(leaks, "document", "left")
+    return joined.select("document.doc_id", "n_items", "longest.*").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        "longest.item_id",
-        F.coalesce("longest.matched_tokens", F.lit(0)).cast("long").alias("matched_tokens"),
-        F.coalesce("longest.reparameterised", F.lit(False)).alias("reparameterised"),
+        "item_id",
+        F.coalesce("matched_tokens", F.lit(0)).cast("long").alias("matched_tokens"),
+        F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
     )
 
 

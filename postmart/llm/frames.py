@@ -49,10 +49,14 @@ def variant() -> Column:
     return F.hash(text_of())
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, variant and the text as bytes."""
+    return docs.select(doc_id(), variant().alias("variant"), bytes_of().alias("text"))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """doc_id, variant and the text as bytes, of the rows that have an id."""
-    identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.select(doc_id(), variant().alias("variant"), bytes_of().alias("text"))
+    """``keyed_texts`` of the rows that have an id."""
+    return keyed_texts(docs.where(F.col("doc_id").isNotNull()))
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
@@ -63,8 +67,8 @@ def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """
     name = f"found_{uuid4().hex}"
     packed = findings.select(F.struct("*").alias(name))
-    same = (F.col("doc_id") == F.col(name)["doc_id"]) & (variant() == F.col(name)["variant"])
-    return docs.join(packed, same, "left"), name
+    same_id = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"])
+    return docs.join(packed, same_id & (variant() == F.col(name)["variant"]), "left"), name
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

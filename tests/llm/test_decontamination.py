@@ -51,10 +51,11 @@ def test_leaks_are_found_as_they_are_and_with_other_values(choppy_spark):
 
 
 def test_only_the_rows_with_a_leak_are_dropped(spark):
-    docs = documents(spark, [(1, ORIGINAL), (1, "clean"), (2, prose(1, 30)), (3, None)])
+    rows = [(1, ORIGINAL), (1, "clean"), (2, prose(1, 30)), (3, None), (None, ORIGINAL), (None, "")]
+    docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
     assert kept.columns == docs.columns
-    assert ordered(kept.select("doc_id", "text").collect()) == [(1, "clean"), (3, None)]
+    assert ordered(kept.select("doc_id", "text").collect()) == [(1, "clean"), (3, None), (None, "")]
 
 
 def test_empty_tables(spark):
