@@ -110,7 +110,7 @@ def test_the_five_reports_give_the_rows_worked_out_by_hand(spark, warehouse):
         ("vet", "Medical", 1, 0, 0.0, 0, 0, 0, 0, 0.0, 30.0, -100.0, 1, 33.3),
     ]
     assert rows_of(visual.detection_summary(detections)) == [
-        ("promotional", 1, 100.0, 0.75, 100.0, 1, "v1")
+        ("promotional", 1, 100.0, 100.0, 0.75, 1, "v1")
     ]
 
 
