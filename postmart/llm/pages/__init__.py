@@ -8,7 +8,7 @@ The tree is a table with a row per node, built by aggregates, so a host of any s
 all tasks. Verdicts are worked out once per layout, the set of paths that a page uses.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ from postmart.llm.words import as_list
 from postmart.relational.joins import lookup
 from postmart.relational.sizes import spread
 
+Describe = Callable[[Page], dict]
+
 _BLOCKS = "layout long, nodes array<long>, blocks array<string>"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
@@ -33,10 +35,10 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, min_pages: int =
     """Per row of ``pages`` (page_id, url, html): page_id, url and text.
 
     The text is the page's blocks in order, one per line, with character references decoded and
-    white space collapsed. Left out are branches whose importance is below ``threshold``, and what
-    the markup itself sets apart from the article: that covers reader comments and rotating
-    adverts, which vary as much as content does. A node on fewer than ``min_pages`` pages is not
-    judged by its repeats.
+    white space collapsed. Left out are branches whose importance is below ``threshold``. Reader
+    comments and rotating adverts vary as much as content does; they go because the markup sets them
+    apart, or because they lie beside the branch that holds a site's titles and most of its content.
+    A node on fewer than ``min_pages`` pages is not judged by its repeats.
 
     Null, empty or textless html gives an empty text, and broken markup is read as far as it goes.
     Pages without a host form one site. Each row counts as a page, repeated or not; even if a
@@ -64,7 +66,7 @@ def _article_blocks(page: Page) -> dict:
     }
 
 
-def _per_page(sources: DataFrame, describe, columns: str) -> DataFrame:
+def _per_page(sources: DataFrame, describe: Describe, columns: str) -> DataFrame:
     """Replace host and text by the ``columns`` that ``describe`` gives for the parsed page."""
     added = StructType.fromDDL(columns)
     schema = StructType([*sources.drop("host", "text").schema, *added])
@@ -72,7 +74,7 @@ def _per_page(sources: DataFrame, describe, columns: str) -> DataFrame:
 
 
 def _describe_pages(
-    describe, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    describe: Describe, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         sources = zip(as_list(slab["text"]), as_list(slab["host"]))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmart.llm.pages.dom import Page, digest
+from postmart.llm.pages.markup import PROSE
 from postmart.relational.joins import lookup
 
 OUTLINE = (
-    "layout long, tree array<struct<node: long, parent: long, in_article: boolean>>, "
+    "layout long, "
+    "tree array<struct<node: long, parent: long, in_article: boolean, has_title: boolean>>, "
     "features array<struct<node: long, feature: long, chars: int, prose_chars: int>>"
 )
 
@@ -23,14 +25,19 @@ def outline_of(page: Page) -> dict:
     """A page's part of the site tree.
 
     A node's features are its style, which is the sequence of its children and has no characters,
-    and its texts. Outside marked content, links are no prose.
+    and its texts. Links are no prose, unless they stand in the paragraphs of marked content.
     """
     features = {(node.path, digest(repr(list(node.children))), 0, 0) for node in page.nodes}
-    for node, _, text, link_chars in page.blocks:
-        prose_chars = len(text) if node.in_content else len(text) - link_chars
+    for node, tag, text, link_chars in page.blocks:
+        is_prose = node.in_content and tag in PROSE and tag != "li"
+        prose_chars = len(text) if is_prose else len(text) - link_chars
         features.add((node.path, digest(f"text {text}"), len(text), prose_chars))
     article = {block.node for block in page.article}
-    tree = [(node.path, node.parent and node.parent.path, node in article) for node in page.nodes]
+    titled = {block.node for block in page.article if block.tag == "h1"}
+    tree = [
+        (node.path, node.parent and node.parent.path, node in article, node in titled)
+        for node in page.nodes
+    ]
     return {"layout": page.layout, "tree": tree, "features": sorted(features)}
 
 
@@ -76,25 +83,54 @@ def noisy_branches(outlines: DataFrame, threshold: float, min_pages: int) -> Dat
     others = [name for name in rated.columns if name not in ("layout", "place")]
     parents_first = F.sort_array(F.collect_list(F.struct("place", *others)))
     trees = rated.groupBy("layout").agg(parents_first.alias("tree"))
-    judged = trees.mapInArrow(partial(_judge_layouts, threshold), "layout long, noise array<long>")
+    judged = trees.mapInArrow(
+        partial(_judge_layouts, threshold, min_pages), "layout long, noise array<long>"
+    )
     return judged.where(F.size("noise") > 0)
 
 
-def _judge_layouts(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judge_layouts(
+    threshold: float, min_pages: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        noise = [_noise(tree.as_py(), threshold) for tree in batch["tree"]]
+        noise = [_noise(tree.as_py(), threshold, min_pages) for tree in batch["tree"]]
         yield batch.select(["layout"]).append_column("noise", pa.array(noise, pa.list_(pa.int64())))
 
 
-def _noise(tree: list[dict], threshold: float) -> list[int]:
-    """A branch's importance blends its root's presentation with the importance of all the text
-    below. The way to the layout's weightiest content is never cut."""
+def _noise(tree: list[dict], threshold: float, min_pages: int) -> list[int]:
+    """The article's nodes in branches of low importance, or beside the branch of the story."""
+    _weigh(tree)
+    article = [node for node in tree if node["in_article"]]
+    if not article:
+        return []
+    main = max(article, key=lambda node: (round(node["chars"] * node["content"], 6), node["chars"]))
+    spine = {main["node"]}
+    for node in reversed(tree):
+        if node["node"] in spine:
+            spine.add(node["parent"])
+
+    # The story is the least branch with the weightiest content, the title and half of all worth.
+    story = tree[0]
+    for node in tree:
+        is_known = node["node"] in spine and node["pages"] >= min_pages
+        if is_known and node["has_title"] and 2 * node["worth"] >= tree[0]["worth"] > 0:
+            story = node
+    kept = {story["node"]}
+    for node in tree:
+        if node["parent"] in kept and (node["importance"] >= threshold or node["node"] in spine):
+            kept.add(node["node"])
+    return [node["node"] for node in article if node["node"] not in kept]
+
+
+def _weigh(tree: list[dict]) -> None:
+    """Give each node the ``size`` of the text in its branch, and the ``worth`` of that text.
+
+    A branch's ``importance`` blends its root's presentation with the worth per character below.
+    """
     by_path = {node["node"]: node for node in tree}
     for node in tree:
-        node["size"], node["worth"] = node["chars"], node["chars"] * node["content"]
-    article = [node for node in tree if node["in_article"]]
-    main = max(article, key=lambda node: (round(node["worth"], 6), node["size"]), default=tree[0])
-    protected = {main["node"]}
+        node["size"] = node["chars"] * node["in_article"]
+        node["worth"] = node["size"] * node["content"]
     for node in reversed(tree):
         own_share = 1 - _ATTENUATION ** node["styles"]
         below = node["worth"] / node["size"] if node["size"] else 0.0
@@ -102,11 +138,4 @@ def _noise(tree: list[dict], threshold: float) -> list[int]:
         if parent := by_path.get(node["parent"]):
             parent["size"] += node["size"]
             parent["worth"] += node["size"] * max(below, node["importance"])
-        if node["node"] in protected:
-            protected.add(node["parent"])
-    noisy = set()
-    for node in tree:
-        is_weak = node["importance"] < threshold and node["node"] not in protected
-        if is_weak or node["parent"] in noisy:
-            noisy.add(node["node"])
-    return [node["node"] for node in article if node["node"] in noisy]
+            parent["has_title"] |= node["has_title"]

@@ -11,6 +11,7 @@ from tests.support import frame
 UNMARKED = """<body><div><div class="q1">{template}</div>
     <div class="q2"><h1>{title}</h1><p>{first}<div class="q3">Tell a friend about us!</div>
       <p>Thanks for reading.<p>{last}</div>
+    <div class="q5">A reader writes: {last}</div>
     <div class="q4"><a href="/{title}">More on {title}</a></div></div><div>Since 1999</div>"""
 
 
