@@ -17,7 +17,7 @@ from postmart.relational.joins import lookup
 from postmart.sources.lake import RECORD_COLUMNS, Lake, bad_files
 from postmart.sources.summaries import write_summaries
 from postmart.storage.files import FileTree, as_text
-from postmart.storage.scratch import cached, materialize, store
+from postmart.storage.scratch import cached, materialize, scratch_scope
 from postmart.storage.table import new_label
 
 log = logging.getLogger(__name__)
@@ -64,16 +64,18 @@ def ingest_messages(
     return report
 
 
+@scratch_scope()
 def _extend_day_files(lake: Lake, shaped: DataFrame, days: list[str], folder: str) -> None:
     """Append to the good file with the least path of each day and channel, or start one."""
     group, status = ["lake_day", "channel_name"], F.col("status")
-    entries = store(lake.entries(days).select("file_path", "status", "origin", *ingest.LAKE_KEY))
-    added = ingest.records_to_add(shaped, entries.rows.where(status == "loaded"))
-    good = entries.rows.where((status != "error") & (F.col("origin") == "lake"))
+    needed = ("file_path", "status", "origin", *ingest.LAKE_KEY)
+    entries = materialize(lake.entries(days).select(*needed))
+    added = ingest.records_to_add(shaped, entries.where(status == "loaded"))
+    good = entries.where((status != "error") & (F.col("origin") == "lake"))
     targets = good.groupBy(*group).agg(F.min("file_path").alias("existing"))
     fresh = F.concat(F.concat_ws("/", F.lit(folder or None), *group), F.lit(".json"))
     record = F.struct(*shaped.drop(*group, "attempt_id", "fetch_id").columns)
-    new = store(
+    new = materialize(
         lookup(added, targets, group, "left").select(
             F.coalesce("existing", fresh).alias("file_path"),
             F.to_json(record, {"ignoreNullFields": "false"}).alias("member"),
@@ -82,14 +84,12 @@ def _extend_day_files(lake: Lake, shaped: DataFrame, days: list[str], folder: st
             "fetch_id",
         )
     )
-    extended = new.rows.where("existing IS NOT NULL").select("file_path").distinct()
+    extended = new.where("existing IS NOT NULL").select("file_path").distinct()
     files = lake.delivered.read(lambda listed: lookup(listed, extended, ["file_path"], "left_semi"))
     elements = F.regexp_extract("content", r"(?s)\[\s*+(.*\S)?\s*\]", 1).alias("member")
     old = as_text(files).select("file_path", elements).where(F.col("member") != "")
-    members = store(old.unionByName(new.rows, allowMissingColumns=True))
-    lake.delivered.write_json(members.rows, [F.asc_nulls_first("attempt_id"), "fetch_id"], "[]")
-    for step in (entries, new, members):
-        step.release()
+    members = materialize(old.unionByName(new, allowMissingColumns=True))
+    lake.delivered.write_json(members, [F.asc_nulls_first("attempt_id"), "fetch_id"], "[]")
 
 
 def write_run_summaries(warehouse: Warehouse, attempts: DataFrame, fetched: DataFrame) -> None:
@@ -114,6 +114,7 @@ def run_ingest(
     return report
 
 
+@scratch_scope()
 def load_lake(
     warehouse: Warehouse,
     lake: Lake,

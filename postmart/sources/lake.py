@@ -175,7 +175,8 @@ class Lake:
         if known is not None:
             # What an ingest wrote never changes and is loaded whole, so its name will do.
             write = F.regexp_extract("file_path", f"^{_INGESTED}/write=([^/]+)", 1)
-            stored = stored.where(~F.col("write").isin(known.agg(F.collect_set(write)).first()[0]))
+            loaded = known.where("size_bytes IS NOT NULL").agg(F.collect_set(write)).first()[0]
+            stored = stored.where(~F.col("write").isin(loaded))
         ingested = _ingested_entries(stored)
         return delivered.unionByName(ingested if nested else _flatten(ingested))
 

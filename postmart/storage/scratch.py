@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from postmart.storage.folders import TemporaryFolder
 # Masters whose executors are threads of one process, and so see the same local disk.
 _ONE_PROCESS = re.compile(r"local(\[.*\])?")
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 class Stored(NamedTuple):
     """A scratch table, with the aggregates that were taken while it was written."""
@@ -43,9 +46,10 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None, **measures:
     """Compute ``rows`` once into a scratch table, taking the named aggregates in the same pass.
 
     This cuts the lineage, and it gives later joins a measured size to plan with. The table lasts
-    until it is released or the application ends. ``options`` go to the Parquet writer.
+    until it is released, or its scope or the application ends. ``options`` go to the writer.
     """
     folder, observation = scratch_folder(rows.sparkSession), Observation()
+    _SCOPE.get([]).append(folder)
     path = f"{folder.path}/rows"
     named = [measure.alias(name) for name, measure in measures.items()]
     written = rows.observe(observation, *named) if named else rows
@@ -55,7 +59,7 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None, **measures:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """The rows of a scratch table that lasts as long as the application."""
+    """``store``, for a caller that needs only the rows."""
     return store(rows).rows
 
 
@@ -64,6 +68,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return store(rows, **measures)[:2]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[TemporaryFolder]]:
+    """Release the tables that this thread stores within a block, but for those that are taken
+    off the yielded list."""
+    folders: list[TemporaryFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield folders
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block. Lost parts are computed again."""

@@ -78,8 +78,8 @@ class Table:
         return self._live_rows().drop("partition")
 
     def history(self) -> DataFrame:
-        """The rows of all writes, with a ``write`` column that sorts in their order."""
-        rows = self._scan([commit.write for commit in self._commits.all()])
+        """The rows of the writes that still count, with a ``write`` column in write order."""
+        rows = self._scan([write for write in self._live_writes()[0] if write != _SEED])
         return rows.select(*self._fields.names, "write")
 
     def rows_of(self, label: str) -> DataFrame:

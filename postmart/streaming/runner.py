@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from postmart.storage.folders import WATCH_OPTIONS, Folder
+from postmart.storage.scratch import scratch_scope
 
 # Spark sets this on the thread of a running stream. It stays the same across restarts from
 # one checkpoint, so a stream begun afresh never takes an earlier one's batches for its own.
@@ -26,7 +27,8 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
-        write(batch, f"{stream_id}.{batch_id}")
+        with scratch_scope():
+            write(batch, f"{stream_id}.{batch_id}")
 
     return stream.writeStream.foreachBatch(labelled)
 

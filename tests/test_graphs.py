@@ -9,6 +9,7 @@ import pytest
 from postmart.operators.mentions import mention_rank
 from postmart.operators.threads import thread_members
 from postmart.queries.snapshot import Snapshot
+from postmart.storage.scratch import scratch_scope
 from tests.support import data_dir, frame, rows_of
 
 
@@ -76,7 +77,10 @@ def test_ranks_of_the_sample_solve_the_linear_system(spark):
 
 
 def test_ranks_with_self_mentions_and_channels_that_never_post(odd):
-    assert_ranks(odd.messages())
+    with scratch_scope() as tables:
+        assert_ranks(odd.messages())
+        assert sum(table.exists() for table in tables) == 1 < len(tables)
+    assert not any(table.exists() for table in tables)
 
 
 def test_no_messages_give_no_ranks(spark, empty_dir):

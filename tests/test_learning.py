@@ -24,6 +24,13 @@ def sample(spark):
     return Snapshot(spark, data_dir("sf0.01"))
 
 
+def test_a_rare_feature_counts_however_large_the_training_set(spark):
+    label = "CASE WHEN id = 0 THEN NULL WHEN id < 4 OR id % 3 = 0 THEN 'b' ELSE 'a' END AS label"
+    feature = "explode(array(NULL, if(id < 4, 'small channel', 'common'))) AS feature"
+    features = spark.range(20_000).selectExpr("id", label, feature, "1 AS weight")
+    assert classify_documents(features, ["id"]).where("id = 0").first().prediction == "b"
+
+
 def test_naive_bayes_by_hand(spark):
     documents = {1: ("a", {"x": 3, "y": 1}), 2: ("b", {"y": 2}), 3: (None, {"x": 2, "new": 9})}
     rows = [
@@ -160,6 +167,13 @@ def test_planted_themes_are_found_again(spark):
     assert all(row.theme_terms.count(row.channel_name[:4]) == 8 for row in leading)
 
 
+def test_no_theme_of_the_sample_holds_numbers_or_is_a_splinter(spark):
+    themed = queries.term_themes(spark, data_dir("sf0.1")).where(F.col("theme_id") != GENERAL)
+    assert themed.where(F.col("term").rlike("^[0-9]+$")).isEmpty()
+    sizes = rows_of(themed.groupBy("theme_id").count(), "count")
+    assert len(sizes) >= 3 and min(sizes) >= 20
+
+
 @pytest.mark.parametrize(
     "query",
     [

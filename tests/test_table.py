@@ -111,11 +111,16 @@ def test_a_seed_is_read_in_place_and_never_changed(table, rows, tmp_path):
 def test_upserts_rewrite_only_the_partitions_that_they_touch(table, rows):
     by_tens = replace(table, partition_by="tens", partition_as="k div 10")
     by_tens.append(rows((1, "a"), (11, "b"), (12, "c"), (None, "d")))
-    others = {path for path in by_tens.read().inputFiles() if "tens=1" not in path}
+
+    def other_files():
+        files = Path(table.path).glob("*/tens=[!1]*/*.parquet")
+        return {path: path.stat().st_mtime_ns for path in files}
+
+    before = other_files()
     for number in (*range(20), 3):
         by_tens.upsert(rows((11, str(number))), f"batch-{number}")
     assert rows_of(by_tens.read()) == [(None, "d"), (1, "a"), (11, "19"), (12, "c")]
-    assert {path for path in by_tens.history().inputFiles() if "tens=1" not in path} == others
+    assert other_files() == before and len(before) == 2
     assert "Join" not in plan_of(by_tens.read())
     assert len(by_tens.unused_folders()) == 18
 
