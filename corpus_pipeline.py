@@ -15,6 +15,7 @@ from postmart.llm.packing import pack_examples
 from postmart.llm.quality import drop_low_quality
 from postmart.llm.queries import quality_model, table, word_vocabulary
 from postmart.llm.simhash import drop_near_duplicates
+from postmart.storage.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, previous = table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = checkpoint(stage(spark, docs, sf_dir))
+        with scratch_scope() as steps:
+            written = checkpoint(stage(spark, docs, sf_dir))
+            steps.remove(written.folder)
         if previous:
             previous.release()
         docs, previous = written.rows, written
