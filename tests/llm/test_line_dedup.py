@@ -1,40 +1,14 @@
 """Removal of recurring lines, against plain counting."""
 
 import random
-from collections import defaultdict
 
 import pytest
 
 from postmart.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from tests.llm.brute_force import plain_lines
 from tests.llm.support import ODD_ROWS, documents, ordered, prose
 
 
-def brute_force(rows, min_documents, keep_first):
-    def key(line):
-        return line.encode().strip().lower()
-
-    places = defaultdict(set)
-    for doc_id, text in rows:
-        for at, line in enumerate((text or "").split("\n")):
-            if doc_id is not None and key(line):
-                places[key(line)].add((doc_id, at))
-    recurring = {
-        line: min(found)
-        for line, found in places.items()
-        if len({doc_id for doc_id, _ in found}) >= min_documents
-    }
-    for doc_id, text in rows:
-        lines = (text or "").split("\n")
-        kept = [
-            line
-            for at, line in enumerate(lines)
-            if doc_id is None
-            or key(line) not in recurring
-            or (keep_first and recurring[key(line)] == (doc_id, at))
-        ]
-        yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
-
-
 def corpus():
     dice = random.Random(3)
     pool = [prose(number, 3) for number in range(60)] + ["", " ", "É", "é", "x"]
@@ -51,7 +25,7 @@ def test_keys_that_span_batches_and_partitions(choppy_spark, min_documents, keep
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first), count_as="lost")
     assert cleaned.columns == [*docs.columns, "lost"]
     found = cleaned.select("doc_id", "text", "lost").collect()
-    assert ordered(found) == ordered(brute_force(corpus(), min_documents, keep_first))
+    assert ordered(found) == ordered(plain_lines(corpus(), min_documents, keep_first))
 
 
 def test_bitmaps_are_run_lengths_and_untouched_documents_have_none(spark):

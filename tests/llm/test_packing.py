@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from postmart.llm.packing import Limits, Vocabulary, pack_examples, place
@@ -66,6 +67,21 @@ def test_prompts_bear_no_loss_and_all_limits_hold_at_once(spark):
         assert sum(piece.loss_tokens for piece in own) == len(answer) + 1
 
 
+def test_a_task_that_runs_again_on_reordered_rows_builds_the_same_sequences(spark):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    rows = [(number, prose(number, 200)) for number in range(40)]
+    first, again = (
+        pack_examples(documents(spark, given).coalesce(1), word_vocabulary())
+        for given in (rows, rows[::-1])
+    )
+    assert again.mapInArrow(dying_once, again.schema).collect() == first.collect()
+
+
 def test_items_that_need_different_resources_share_a_bin():
     demands = np.array([[5, 5, 5, 5, 1, 1, 1, 1], [1, 1, 1, 1, 5, 5, 5, 5]])
     order, bounds = place(demands, np.array([12, 12]))

@@ -8,38 +8,11 @@ import pytest
 from postmart.llm.pii import find_personal_data
 from postmart.llm.pii.examples import starter_examples
 from postmart.llm.pii.model import train_pii_model
+from tests.llm.brute_force import plain_spans
 from tests.llm.support import ODD_ROWS, documents, ordered
 from tests.support import plan_of
 
 
-def digits(value):
-    return [int(sign) for sign in value if sign in "0123456789"]
-
-
-def is_card(value):
-    backwards = digits(value)[::-1]
-    total = sum(backwards[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in backwards[1::2])
-    return 12 <= len(backwards) <= 19 and total % 10 == 0
-
-
-PLAIN = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def plain_spans(text):
-    spans = [
-        (kind, *match.span())
-        for kind, (pattern, accepts) in PLAIN.items()
-        for match in re.finditer(pattern, text or "")
-        if accepts(match[0])
-    ]
-    return sorted(spans, key=lambda span: span[1])
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     return train_pii_model(starter_examples(spark))

@@ -15,7 +15,7 @@ import corpus_pipeline
 from postmart.llm import queries
 from postmart.llm.frames import checkpoint
 from postmart.llm.sql import RECURRING_LINES
-from tests.llm import test_line_dedup, test_pii, test_simhash, test_suffixes
+from tests.llm.brute_force import plain_groups, plain_lines, plain_passages, plain_spans
 from tests.llm.support import ODD_ROWS, documents, ordered
 from tests.support import assert_same_rows
 
@@ -48,7 +48,7 @@ def test_recurring_lines_match_their_sql(spark, sample_dir):
 def test_repeated_passages(spark, sample_dir, docs):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
-        for doc_id, size, spans, kept in test_suffixes.brute_force(docs, 50)
+        for doc_id, size, spans, kept in plain_passages(docs, 50)
     ]
     assert ordered(queries.repeated_passages(spark, sample_dir).collect()) == ordered(expected)
 
@@ -56,7 +56,7 @@ def test_repeated_passages(spark, sample_dir, docs):
 def test_personal_data_adds_secrets_and_leaves_clean_texts_alone(spark, sample_dir, docs):
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
     for doc_id, text in docs:
-        base = ",".join(":".join(map(str, span)) for span in test_pii.plain_spans(text))
+        base = ",".join(":".join(map(str, span)) for span in plain_spans(text))
         assert found[doc_id].base_sha256 == sha256(base.encode())
         assert (found[doc_id].spans != base) == bool(re.search("AKIA|password=|token = ", text))
 
@@ -76,8 +76,8 @@ def test_the_pipeline_equals_its_stages_done_by_brute_force(spark, sample_dir, d
         row.doc_id for row in queries.document_quality(spark, sample_dir).collect() if row.kept
     }
     rows = [row for row in docs if row[0] in passed]
-    rows = [row[:2] for row in test_line_dedup.brute_force(rows, 10, keep_first=False)]
-    leaders = {leader for _, _, leader in test_simhash.brute_force(rows, 3)}
+    rows = [row[:2] for row in plain_lines(rows, 10, keep_first=False)]
+    leaders = {leader for _, _, leader in plain_groups(rows, 3)}
     items = [text for _, text in pairs("benchmark", "item_id", "text")]
     rows = [row for row in rows if row[0] in leaders and not any(item in row[1] for item in items)]
     assert len(rows) < len(leaders) < len(passed) < len(docs)

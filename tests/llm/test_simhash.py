@@ -3,35 +3,14 @@
 import random
 
 import pytest
-import xxhash
 
 from postmart.llm.components import connected_components
 from postmart.llm.simhash import anchor_offsets, drop_near_duplicates, near_duplicate_groups
+from tests.llm.brute_force import plain_groups
 from tests.llm.support import ODD_ROWS, documents, ordered, prose
 from tests.support import frame
 
 
-def plain_fingerprint(text, size=3):
-    words = (text or "").encode().lower().split()
-    shingles = [words[at : at + size] for at in range(max(1, len(words) - size + 1)) if words]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-def brute_force(rows, distance):
-    prints = [plain_fingerprint(text) for _, text in rows]
-    leader = {}
-    for doc_id, start in sorted((row[0], at) for at, row in enumerate(rows) if row[0] is not None):
-        waiting = [start]
-        while waiting:
-            at = waiting.pop()
-            if at not in leader and rows[at][0] is not None:
-                leader[at] = doc_id
-                gaps = ((prints[at] ^ other).bit_count() for other in prints)
-                waiting += [near for near, gap in enumerate(gaps) if gap <= distance]
-    return [(row[0], prints[at], leader.get(at)) for at, row in enumerate(rows)]
-
-
 def corpus():
     """Chains of small edits, and one crowd of near copies."""
     dice, texts = random.Random(4), []
@@ -48,7 +27,7 @@ def corpus():
 def test_groups_equal_those_of_all_pairs(choppy_spark, distance, tile_rows):
     groups = near_duplicate_groups(documents(choppy_spark, corpus()), 3, distance, tile_rows)
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
-    assert ordered(found) == ordered(brute_force(corpus(), distance))
+    assert ordered(found) == ordered(plain_groups(corpus(), distance))
     assert 10 < len({row[2] for row in found}) < len({row[1] for row in found}) / 2
 
 

@@ -7,29 +7,14 @@ import pytest
 
 from postmart.llm.suffixes import remove_repeated_passages
 from postmart.llm.suffixes.sorting import BUCKET_BYTES, SAMPLE_BYTES, multikey_quicksort
+from tests.llm.brute_force import plain_passages
 from tests.llm.support import ODD_ROWS, documents, ordered, prose
 
 
-def brute_force(rows, size):
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    earliest = {}
-    for doc_id, data in sorted(row for row in texts if row[0] is not None):
-        for at in range(len(data) - size + 1):
-            earliest.setdefault(data[at : at + size], doc_id)
-    for doc_id, data in texts:
-        gone = np.zeros(len(data), bool)
-        for at in range(len(data) - size + 1):
-            if doc_id is not None and earliest[data[at : at + size]] < doc_id:
-                gone[at : at + size] = True
-        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-        yield doc_id, len(data), list(zip(edges[::2], edges[1::2])), kept
-
-
 def check(spark, rows, size=50):
     found = remove_repeated_passages(documents(spark, rows), size).collect()
     plain = [(doc_id, n, list(map(tuple, spans)), bytes(kept)) for doc_id, n, spans, kept in found]
-    assert ordered(plain) == ordered(brute_force(rows, size))
+    assert ordered(plain) == ordered(plain_passages(rows, size))
 
 
 def test_copies_edits_common_passages_and_odd_rows(choppy_spark):
