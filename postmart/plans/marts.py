@@ -115,12 +115,11 @@ class Models(Mapping[str, DataFrame]):
         return clean_messages(self.warehouse.raw_messages.read(), self.as_of)
 
 
-def create_staging_view(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def create_staging_view(warehouse: Warehouse, as_of: datetime) -> None:
     """Offer staging to this session as the view ``stg_messages``, which follows any job's loads."""
     raw, types = (f"({table.sql()})" for table in (warehouse.raw_messages, warehouse.channel_types))
     query = staging_sql(raw, types, as_of)
     warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {STAGING_VIEW} AS {query}")
-    return warehouse.spark.table(STAGING_VIEW)
 
 
 def publish(warehouse: Warehouse, database: str, as_of: datetime | None = None) -> None:
@@ -178,8 +177,11 @@ def refresh_marts(warehouse: Warehouse, as_of: datetime, severity: str = "error"
 
     The tables stay even if tests fail. The report's verdict says so, and its ``enforce`` raises.
     """
-    create_staging_view(warehouse, as_of)
-    rebuild_message_marts(warehouse, as_of)
+    together(
+        warehouse.spark,
+        lambda: create_staging_view(warehouse, as_of),
+        lambda: rebuild_message_marts(warehouse, as_of),
+    )
     rebuild_mart(warehouse, "fct_image_detections", as_of)
     models = Models(warehouse, as_of)
     row_counts, verdict = together(

@@ -40,9 +40,9 @@ class Warehouse:
             seed = seeds.get(place.rpartition("/")[2])
             return Table(spark, f"{self.root}/{place}", schema, seed=seed, **layout)
 
-        def by_month(day: str) -> dict[str, str]:
+        def by_month(day: str) -> dict:
             month = f"year({day}) * 100 + month({day})"
-            return {"partition_by": "month_key", "partition_as": month}
+            return {"partition_by": "month_key", "partition_as": month, "fixed_partitions": True}
 
         def by_bucket(*key: str) -> dict:
             bucket = f"pmod(xxhash64({', '.join(key)}), {KEY_PARTITIONS.of(spark)})"
@@ -105,6 +105,7 @@ class Warehouse:
             schemas.MONTHLY_TERMS,
             key=["month_start_date", "term"],
             partition_by="month_start_date",
+            fixed_partitions=True,
         )
         self.latest_engagement = table(
             "live/latest_engagement",

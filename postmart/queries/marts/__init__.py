@@ -37,7 +37,8 @@ _PHASES = "phase int, model_name string, row_count bigint, total_views bigint, l
 
 def stg_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: valid raw messages, cleaned, with the type of their channel."""
-    return marts.create_staging_view(Snapshot(spark, data_dir).warehouse(), AS_OF)
+    marts.create_staging_view(Snapshot(spark, data_dir).warehouse(), AS_OF)
+    return spark.table(marts.STAGING_VIEW)
 
 
 def dim_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,7 +164,7 @@ class Lake:
             return changed.drop("state")
 
         delivered = file_entries(self.delivered.read(wanted), by_arrival, nested)
-        if not self.ingested.exists():
+        if not self.ingested.writes():
             return delivered
         stored = chosen(
             self.ingested.history(),

@@ -47,9 +47,14 @@ class Commits:
             raise ConcurrentWrite(f"another job wrote to {self._folder.path} meanwhile; run again")
 
     def sql(self) -> str:
-        """A query for the commits as they stand whenever it runs: write, replaces and retired."""
+        """A scalar subquery for the commits as they stand whenever it runs: the ``writes``, the
+        ``first`` that still counts, and the ``retired`` partitions."""
         if not self._folder.holds("0-none"):
             self._folder.write("0-none", "")
         fields = "write string, replaces boolean, retired array<string>"
-        records = f"text.`{self._folder.path}/[0-9]*`"
-        return f"SELECT inline(array(from_json(value, '{fields}'))) FROM {records}"
+        return f"""(
+            SELECT named_struct(
+                'writes', collect_list(c.write),
+                'first', coalesce(array_max(collect_list(if(c.replaces, c.write, NULL))), ''),
+                'retired', flatten(collect_list(c.retired)))
+            FROM (SELECT from_json(value, '{fields}') c FROM text.`{self._folder.path}/[0-9]*`))"""

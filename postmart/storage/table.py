@@ -49,6 +49,7 @@ class Table:
         numbered: give every written row that lacks a ``row_id`` a new one.
         partition_by: a column that becomes folders, so that one value is read or rewritten alone.
         partition_as: the SQL expression for that column, if it is not in the schema.
+        fixed_partitions: a key never changes its partition, so a batch need read only its own.
         sort_by: the order of rows within the files of a partitioned table.
         seed: existing Parquet data to start from. It is read in place and never changed.
     """
@@ -61,6 +62,7 @@ class Table:
     numbered: bool = False
     partition_by: str | None = None
     partition_as: str | None = None
+    fixed_partitions: bool = False
     sort_by: Sequence[str] = ()
     seed: str | None = None
     file_format: str = "parquet"
@@ -69,6 +71,14 @@ class Table:
     def exists(self) -> bool:
         return self.seed is not None or self.version() > 0
 
+    def writes(self) -> list[str]:
+        """The names of the writes that still hold data of the table."""
+        return [write for write in self._live_writes()[0] if write != _SEED]
+
+    def reads_seed(self) -> bool:
+        """Whether the seed's rows still count, or have all been written anew."""
+        return _SEED in self._live_writes()[0]
+
     def version(self) -> int:
         """How many writes have been committed."""
         return len(self._commits.all())
@@ -77,10 +87,13 @@ class Table:
         """The table as it stands. Later writes do not change the returned rows."""
         return self._live_rows().drop("partition")
 
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows with a key of ``batch``, which is read more than once."""
+        return self._matching(self._live_rows(), batch).drop("partition")
+
     def history(self) -> DataFrame:
-        """The rows of the writes that still count, with a ``write`` column in write order."""
-        rows = self._scan([write for write in self._live_writes()[0] if write != _SEED])
-        return rows.select(*self._fields.names, "write")
+        """The rows of all ``writes``, with a ``write`` column in write order."""
+        return self._scan(self.writes()).select(*self._fields.names, "write")
 
     def rows_of(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
@@ -116,8 +129,7 @@ class Table:
         after, key = self.version() if after is None else after, list(self.key)
         stored = self._live_rows()
         with cached(rows.selectExpr(*self._fields.names)) as changes:
-            matched = narrow_to(stored, changes, key).join(changes, key, "left_semi")
-            touched = matched.agg(F.collect_set("partition")).first()[0]
+            touched = self._matching(stored, changes).agg(F.collect_set("partition")).first()[0]
             others = stored.where(F.col("partition").isin(touched)).join(changes, key, "left_anti")
             rewritten = changes.unionByName(others.drop("partition"))
             self._write(rewritten, label, after, retired=touched)
@@ -134,16 +146,14 @@ class Table:
         """
         self._leave_schema_file()
         derived = [f"int({self.partition_by}) {self.partition_by}"] if self.partition_as else []
-        columns = ", ".join([*self._fields.names, *derived])
+        columns, state = ", ".join([*self._fields.names, *derived]), "(SELECT * FROM commits)"
 
         def is_live(write: str, partition: str) -> str:
-            last_replaced = "(SELECT coalesce(max(write), '') FROM commits WHERE replaces)"
-            retired = "(SELECT flatten(collect_list(retired)) FROM commits)"
-            return f"{write} >= {last_replaced} AND NOT array_contains({retired}, {partition})"
+            return f"{write} >= {state}.first AND NOT array_contains({state}.retired, {partition})"
 
-        query = f"""WITH commits AS ({self._commits.sql()})
+        query = f"""WITH commits AS {self._commits.sql()}
             SELECT {columns} FROM parquet.`{self.path}`
-            WHERE array_contains((SELECT collect_list(write) FROM commits), write)
+            WHERE array_contains({state}.writes, write)
                 AND {is_live("write", self._partition_name)}"""
         if not self.seed:
             return query
@@ -203,6 +213,13 @@ class Table:
         rows = rows.where(~F.col("partition").isin(retired)) if retired else rows
         return seed.unionByName(rows) if _SEED in writes else rows
 
+    def _matching(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        if self.fixed_partitions:
+            wanted = F.expr(f"coalesce(string({self.partition_as or self.partition_by}), '')")
+            values = batch.agg(F.collect_set(wanted)).first()[0]
+            stored = stored.where(F.regexp_extract("partition", "/(.*)", 1).isin("", *values))
+        return narrow_to(stored, batch, self.key).join(batch, list(self.key), "left_semi")
+
     def _scan(self, writes: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, write string"
         schema += f", {self.partition_by} int" if self.partition_as else ""

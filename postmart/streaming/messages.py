@@ -128,7 +128,6 @@ def _merge_into(
     table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str
 ) -> None:
     """Upsert the ``merge`` of a batch's partial results with the stored rows of their keys."""
-    version, key = table.version(), list(table.key)
     with cached(partial):
-        stored = narrow_to(table.read(), partial, key).join(partial, key, "left_semi")
-        table.upsert(merge(partial.unionByName(stored.select(partial.columns))), label, version)
+        version, stored = table.version(), table.matching(partial).select(partial.columns)
+        table.upsert(merge(partial.unionByName(stored)), label, version)

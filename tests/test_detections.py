@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from postmart import schemas
 from postmart.errors import MissingInput
 from postmart.operators.detections import classify
-from postmart.operators.detectors import Detector
+from postmart.operators.detectors import STAND_IN, Detector
 from postmart.plans import detections
 from postmart.plans.detections import CsvLoadReport
 from postmart.queries.snapshot import AS_OF
@@ -98,6 +98,13 @@ def test_a_model_that_cannot_be_loaded_fails_the_job(warehouse, images):
     assert not warehouse.image_scores.exists()
 
 
+def test_empty_and_hidden_files_are_counted_too(warehouse, images):
+    # Made-up content: the start of a JPEG.
+    folder = images({"_shop/1.jpg": b"\xff\xd8", "a/2.jpg": "", "a/_3.jpg": b"\xff\xd8"})
+    report = detections.detect_images(warehouse, folder, STAND_IN, AS_OF)
+    assert (report.images_processed, report.images_skipped) == (1, 2)
+
+
 def test_scored_images_never_reach_the_detector_again(warehouse, images, spark):
     calls = spark.sparkContext.accumulator(0)
 

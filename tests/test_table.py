@@ -125,6 +125,15 @@ def test_upserts_rewrite_only_the_partitions_that_they_touch(table, rows):
     assert len(by_tens.unused_folders()) == 18
 
 
+def test_a_batch_opens_only_its_own_partitions(table, rows):
+    by_tens = replace(table, partition_by="tens", partition_as="k div 10", fixed_partitions=True)
+    by_tens.append(rows((1, "a"), (11, "b")))
+    (elsewhere,) = Path(table.path).glob("*/tens=0/*.parquet")
+    elsewhere.write_text("spoilt on purpose")
+    by_tens.upsert(rows((11, "c")))
+    assert rows_of(by_tens.matching(rows((11, "?")))) == [(11, "c")]
+
+
 def test_plain_sql_follows_every_kind_of_write(spark, table, rows, tmp_path):
     rows((1, "a"), (12, "b")).write.parquet(f"{tmp_path}/seed")
     table = replace(table, seed=f"{tmp_path}/seed", partition_by="tens", partition_as="k div 10")
