@@ -95,7 +95,7 @@ def pack_examples(
     repeated one and one without a doc_id.
     """
     definition = Tokenizer.from_file(vocabulary.path).to_str()
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(definition, vocabulary.by_word))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     examples = docs.select(
         doc_id(),
         (bytes_of(prompt) if prompt else F.lit(b"")).alias("prompt"),
@@ -104,7 +104,7 @@ def pack_examples(
     # With its rows in a fixed order, a task that runs again builds the same sequences.
     ordered = examples.sortWithinPartitions("doc_id", "prompt", "text")
     numbered = ordered.withColumn("partition", F.spark_partition_id())
-    return numbered.mapInArrow(partial(_pack_partition, shared, vocabulary.end_id, limits), _PIECES)
+    return numbered.mapInArrow(partial(_pack_partition, shared, vocabulary, limits), _PIECES)
 
 
 def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +140,7 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _pack_partition(
-    encoder: Broadcast, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, vocabulary: Vocabulary, limits: Limits, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     next_id, pool = 0, []
     for slab in slabs(batches, _SLAB_BYTES):
@@ -151,7 +151,8 @@ def _pack_partition(
             packed, carried, next_id = _pack_pool(pool, limits, next_id, _CARRIED_SHARE)
             yield from packed
             pool = [carried]
-        pool.append(_pieces(slab, encoder.value, end_id, limits))
+        tokenize = _tokenizer(shared.value, vocabulary.by_word)
+        pool.append(_pieces(slab, tokenize, vocabulary.end_id, limits))
     if pool:
         yield from _pack_pool(pool, limits, next_id, 0.0)[0]
 
@@ -214,24 +215,18 @@ def _pieces(
     )
 
 
-class _Encoder:
-    """A tokenizer that loads on first use. As a broadcast value it outlives a task, so a worker
-    loads it once and keeps the words that it has encoded."""
-
-    def __init__(self, definition: str, by_word: bool):
-        self._definition, self._by_word, self._tokenize = definition, by_word, None
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        self._tokenize = self._tokenize or self._load()
-        return self._tokenize(texts)
-
-    def _load(self) -> Tokenize:
-        tokenizer = Tokenizer.from_str(self._definition)
+def _tokenizer(shared: dict, by_word: bool) -> Tokenize:
+    """It is kept in the broadcast value, which outlives a task, so that a worker loads it once and
+    remembers the words that it has encoded."""
+    if "tokenize" not in shared:
+        tokenizer = Tokenizer.from_str(shared["definition"])
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self._by_word:
-            return WordEncoder(partial(_encode_words, tokenizer), np.uint32)
-        return partial(_encode_texts, tokenizer)
+        if by_word:
+            shared["tokenize"] = WordEncoder(partial(_encode_words, tokenizer), np.uint32)
+        else:
+            shared["tokenize"] = partial(_encode_texts, tokenizer)
+    return shared["tokenize"]
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
