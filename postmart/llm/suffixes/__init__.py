@@ -8,8 +8,8 @@ and then refined, with the same result as the full one:
    document go on (``seeds``). Equal windows have equal seeds, so no repeat is lost.
 2. The first suffix of each run is sorted, to the run's length. This settles the inside of every
    long repeat with one record per run.
-3. The runs that were not repeated whole are sieved again, and all their suffixes are sorted. This
-   finds the exact edges of long repeats, and the short ones.
+3. The runs that were not repeated whole are sieved again with longer seeds, and all suffixes that
+   pass are sorted. This finds the exact edges of long repeats, and the short ones.
 
 The earliest occurrence of a window is never settled in step 2, so step 3 still sees it. Hashes only
 ever select suffixes; every removal rests on a comparison of bytes.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postmart.llm.frames import attach, bytes_of, identified_texts
 from postmart.llm.suffixes.blocks import spans_of, text_blocks
-from postmart.llm.suffixes.seeds import longest_run, shared_runs
+from postmart.llm.suffixes.seeds import Mesh, shared_runs
 from postmart.llm.suffixes.sorting import sort_suffixes
 from postmart.llm.words import as_list
 from postmart.relational.sizes import spread
@@ -43,12 +43,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     if not 8 <= min_bytes <= 1000:
         raise ValueError("min_bytes must be from 8 to 1000")
+    wide = Mesh(min_bytes, seed=max(8, min_bytes // 16 * 8))
+    narrow = Mesh(min_bytes, seed=min_bytes // 8 * 8)
     texts = text_blocks(spread(identified_texts(docs)), min_bytes)
-    runs = shared_runs(texts, min_bytes)
+    runs = shared_runs(texts, wide)
     texts.release()
-    coarse = sort_suffixes(runs, longest_run(min_bytes), keep_firsts=True)
+    coarse = sort_suffixes(runs, wide.longest_run, keep_firsts=True)
     runs.release()
-    unsettled = shared_runs(coarse, min_bytes)
+    unsettled = shared_runs(coarse, narrow)
     fine = sort_suffixes(unsettled, min_bytes, keep_firsts=False)
     unsettled.release()
 

@@ -1,8 +1,8 @@
 """The sieve that passes only text which may be repeated in another document.
 
-A window's seed is the least hash among its substrings of about half its length (a minimiser), so
-it depends on nothing but the window's bytes. A run is a stretch of neighbouring windows with one
-seed. Only four bytes per run are shuffled; a collision among them passes a run needlessly.
+A window's seed is the least hash among its substrings of one length (a minimiser), so it depends
+on nothing but the window's bytes. A run is a stretch of neighbouring windows with one seed. Only
+four bytes per run are shuffled; a collision among them passes a run needlessly.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from postmart.llm.arrays import binary_rows, bounds_of, flat_bytes, mix, ragged, run_bounds
+from postmart.llm.arrays import (
+    binary_rows,
+    bounds_of,
+    flat_bytes,
+    lengths_of,
+    mix,
+    ragged,
+    run_bounds,
+)
 from postmart.llm.frames import shuffle_partitions
 from postmart.llm.suffixes.blocks import (
     BLOCKS,
@@ -34,6 +42,19 @@ _WINDOWS_AT_ONCE = 2**14
 _HALF = np.uint64(32)
 
 
+class Mesh(NamedTuple):
+    """The bytes of a window and of a seed, the latter in whole 8-byte words. Short seeds give few,
+    long runs; long ones pass less text that is not repeated."""
+
+    window: int
+    seed: int
+
+    @property
+    def longest_run(self) -> int:
+        """The bytes of all windows around one occurrence of a seed."""
+        return 2 * self.window - self.seed
+
+
 class _Runs(NamedTuple):
     """Each run's piece, place in the block's bytes, length, and seed as bucket and 32-bit tag."""
 
@@ -43,26 +64,21 @@ class _Runs(NamedTuple):
     seeds: np.ndarray
 
 
-def longest_run(window: int) -> int:
-    """The most bytes in a run: those of all windows around one occurrence of a seed."""
-    return 2 * window - _seed_bytes(window)
-
-
-def shared_runs(stored: Stored, window: int) -> Stored:
+def shared_runs(stored: Stored, mesh: Mesh) -> Stored:
     """Blocks of those runs in the ``stored`` text whose seed may be in two documents."""
     texts = stored.rows.where("NOT repeated").select("block", "payload")
     buckets = max(shuffle_partitions(texts), stored.measures["n_bytes"] // _TEXT_PER_BUCKET)
-    tags = texts.mapInArrow(partial(_tags, window, buckets), "bucket long, block long, tags binary")
+    tags = texts.mapInArrow(partial(_tags, mesh, buckets), "bucket long, block long, tags binary")
     shared = tags.groupBy("bucket").applyInArrow(_shared_seeds, "block long, seeds binary")
     paired = texts.groupBy("block").cogroup(shared.groupBy("block"))
-    return store_blocks(paired.applyInArrow(partial(_sieve, window, buckets), BLOCKS))
+    return store_blocks(paired.applyInArrow(partial(_sieve, mesh, buckets), BLOCKS))
 
 
-def _tags(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tags(mesh: Mesh, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct seeds, in one row per bucket."""
     for batch in batches:
         for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-            seeds = np.sort(_runs(unpack(payload), window, buckets).seeds)
+            seeds = np.sort(_runs(unpack(payload), mesh, buckets).seeds)
             seeds = seeds[run_bounds(seeds)[:-1]]
             bucket = (seeds >> _HALF).astype(np.int64)
             bounds = run_bounds(bucket)
@@ -79,12 +95,12 @@ def _shared_seeds(rows: pa.Table) -> pa.Table:
     shared[order] = np.repeat(counts > 1, counts)
     seeds = np.uint64(rows["bucket"][0].as_py() << 32) | tags[shared].astype("<u8")
     per_block = binary_rows(seeds, bounds_of(shared)[bounds // tags.itemsize])
-    return pa.table({"block": rows["block"], "seeds": per_block})
+    return pa.table({"block": rows["block"], "seeds": per_block}).filter(lengths_of(per_block) > 0)
 
 
-def _sieve(window: int, buckets: int, block: pa.Table, elsewhere: pa.Table) -> pa.Table:
+def _sieve(mesh: Mesh, buckets: int, block: pa.Table, elsewhere: pa.Table) -> pa.Table:
     pieces = unpack(block["payload"][0])
-    runs = _runs(pieces, window, buckets)
+    runs = _runs(pieces, mesh, buckets)
     order = np.argsort(runs.seeds)
     bounds = run_bounds(runs.seeds[order])
     docs = pieces["doc_id"].to_numpy()[runs.pieces[order]]
@@ -95,7 +111,7 @@ def _sieve(window: int, buckets: int, block: pa.Table, elsewhere: pa.Table) -> p
     passed = np.sort(order[np.repeat(shared, np.diff(bounds))])
     sources, starts, lengths = runs.pieces[passed], runs.starts[passed], runs.lengths[passed]
     data, piece_bounds = flat_bytes(pieces["text"])
-    rows, within = padded_rows(data, starts, lengths, longest_run(window))
+    rows, within = padded_rows(data, starts, lengths, mesh.longest_run)
     owners = pieces.drop_columns("text").take(sources)
     offsets = owners["offset"].to_numpy() + starts - piece_bounds[sources]
     texts = binary_rows(rows[within], bounds_of(lengths))
@@ -103,11 +119,11 @@ def _sieve(window: int, buckets: int, block: pa.Table, elsewhere: pa.Table) -> p
     return pa.Table.from_batches(pack(kept), BLOCK_FIELDS)
 
 
-def _runs(pieces: pa.RecordBatch, window: int, buckets: int) -> _Runs:
-    data, bounds = flat_bytes(pieces["text"])
+def _runs(pieces: pa.RecordBatch, mesh: Mesh, buckets: int) -> _Runs:
+    (data, bounds), window = flat_bytes(pieces["text"]), mesh.window
     stretches = range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
     seeds = np.concatenate(
-        [_window_seeds(data[at : at + _WINDOWS_AT_ONCE + window - 1], window) for at in stretches]
+        [_window_seeds(data[at : at + _WINDOWS_AT_ONCE + window - 1], mesh) for at in stretches]
     )
     cuts = np.ones(len(seeds) + 1, bool)
     cuts[1:-1] = seeds[1:] != seeds[:-1]
@@ -117,7 +133,7 @@ def _runs(pieces: pa.RecordBatch, window: int, buckets: int) -> _Runs:
     counts = np.where(edges[:-1] + window <= bounds[owners + 1], np.diff(edges), 0)
 
     # Periodic text keeps one seed for any length, and is cut into runs of the usual size.
-    most = longest_run(window) - window + 1
+    most = mesh.longest_run - window + 1
     run, part = ragged(-(-counts // most))
     starts = edges[run] + part * most
     lengths = np.minimum(counts[run] - part * most, most) + window - 1
@@ -126,8 +142,8 @@ def _runs(pieces: pa.RecordBatch, window: int, buckets: int) -> _Runs:
     return _Runs(owners[run], starts, lengths, bucket << _HALF | hashes.astype(np.uint32))
 
 
-def _window_seeds(data: np.ndarray, window: int) -> np.ndarray:
-    size = _seed_bytes(window)
+def _window_seeds(data: np.ndarray, mesh: Mesh) -> np.ndarray:
+    window, size = mesh
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
     least = np.zeros(len(data) - size + 1, np.uint64)
     for at in range(0, size, 8):
@@ -137,8 +153,3 @@ def _window_seeds(data: np.ndarray, window: int) -> np.ndarray:
         step = min(covered, places - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     return least
-
-
-def _seed_bytes(window: int) -> int:
-    """Half a window, in whole 8-byte words."""
-    return max(8, window // 16 * 8)
