@@ -66,18 +66,12 @@ def near_duplicate_groups(
     columns = doc_id(), variant().alias("variant"), fingerprint(shingle_words).alias("fingerprint")
     prints = checkpoint(spread(docs).select(*columns)).rows
     identified = prints.where(F.col("doc_id").isNotNull())
-    merged = identified.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    distinct = checkpoint(merged).rows
-
-    parents = connected_components(_links(distinct, max_distance, tile_rows))
-    members = parents.select(F.col("node").alias("fingerprint"), "parent").unionByName(
-        parents.select(F.col("parent").alias("fingerprint"), "parent").distinct()
+    merged = identified.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("least"), (F.count("*") > 1).alias("is_shared")
     )
-    leaders = members.join(distinct, "fingerprint").groupBy("parent")
-    leaders = checkpoint(leaders.agg(F.min("least").alias("leader"))).rows
-    led = distinct.join(lookup(members, leaders, ["parent"], "inner"), "fingerprint", "left")
-    groups = led.select("fingerprint", F.coalesce("leader", "least").alias("component_id"))
-    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
+    distinct = checkpoint(merged).rows
+    groups = _groups(distinct, connected_components(_links(distinct, max_distance, tile_rows)))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("leader", "doc_id"))
     return lookup(prints, groups, ["fingerprint"], "left").select(
         "doc_id", "variant", "fingerprint", component.alias("component_id")
     )
@@ -145,6 +139,18 @@ def _fingerprints(texts: pa.Array, size: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
+def _groups(distinct: DataFrame, parents: DataFrame) -> DataFrame:
+    """The least doc_id of its group, as ``leader``, for every fingerprint that is not alone."""
+    members = parents.select(F.col("node").alias("fingerprint"), "parent").unionByName(
+        parents.select(F.col("parent").alias("fingerprint"), "parent").distinct()
+    )
+    joined = distinct.join(members, "fingerprint", "left").where("is_shared OR parent IS NOT NULL")
+    rooted = checkpoint(joined.withColumn("parent", F.coalesce("parent", "fingerprint"))).rows
+    leaders = checkpoint(rooted.groupBy("parent").agg(F.min("least").alias("leader"))).rows
+    led = lookup(rooted, leaders, ["parent"], "inner")
+    return checkpoint(led.select("fingerprint", "leader")).rows
+
+
 def _links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Enough links (node, parent) between fingerprints to connect all that are close."""
     visits = _visits(distinct, 1 + max_distance // 2)
