@@ -103,10 +103,10 @@ def turns_as_replies(conversations: DataFrame) -> DataFrame:
     Every row is kept. Rows of equal turn go by role and text, and those without one come last.
     """
     said = text_of("role").alias("role"), text_of().alias("text")
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    order = Window.partitionBy("tree_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     number = F.row_number().over(order)
-    return conversations.select("conv_id", "turn", *said).select(
-        F.col("conv_id").alias("tree_id"),
+    return conversations.select(F.col("conv_id").alias("tree_id"), "turn", *said).select(
+        "tree_id",
         number.alias("message_id"),
         (number - 1).alias("parent_id"),
         "role",
