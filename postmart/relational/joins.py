@@ -66,11 +66,22 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     """``stored``, without most of the rows that cannot match ``batch``.
 
     A join from a batch to a huge table would shuffle the table. Passing the table through here
-    first reduces that to a scan. What is broadcast is a Bloom filter of the batch's keys, whose
-    size is bounded; it passes about 7 % of the other rows for a batch of ten million keys.
+    first reduces that to a scan.
     """
     if planned_bytes(stored) <= BROADCAST_BYTES.of(stored.sparkSession):
         return stored
+    return split_by_keys(stored, batch, key)[0]
+
+
+def split_by_keys(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``stored`` that may have a key of ``batch``, and those that surely have none.
+
+    Neither part is shuffled. What is broadcast is a Bloom filter of the batch's keys, whose size
+    is bounded; it passes about 7 % of the other rows for a batch of ten million keys. Null counts
+    as a key like any other.
+    """
     hashed = _key_hash(key)
     cell = F.shiftrightunsigned(hashed, 12) % _FILTER_CELLS
 
@@ -80,8 +91,9 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
 
     bits = bit(0).bitwiseOR(bit(6))
     cells = batch.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    is_held = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return stored.join(F.broadcast(cells), is_held, "left_semi")
+    is_held = (cell == cells["_cell"]) & (cells["_bits"].bitwiseAND(bits) == bits)
+    screen = F.broadcast(cells)
+    return stored.join(screen, is_held, "left_semi"), stored.join(screen, is_held, "left_anti")
 
 
 def _key_hash(key: Sequence[str]) -> Column:
