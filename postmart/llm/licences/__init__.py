@@ -7,11 +7,12 @@ paragraphs and lines, which is how a notice within a longer document is found. A
 by a single word matches nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.llm.frames import text_of, variant
 from postmart.llm.licences.known import known_licences
+from postmart.llm.licences.long_texts import long_licence_digests
 from postmart.relational.joins import lookup
 from postmart.relational.sizes import spread
 
@@ -34,7 +35,7 @@ EQUIVALENT_SPELLINGS = {
 # A copyright line names a year, a sign or a blank to fill in; "copyright notice" does not open one.
 # It ends before "all rights reserved", which is a notice of its own.
 _COPYRIGHT = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*(?:\(c\)|[©0-9<\[])|©|\(c\)\h*[0-9]{4})"
+    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*(?:\(c\)|[©0-9<{\[])|©|\(c\)\h*[0-9]{4})"
     r".*?(?=all rights reserved|$)"
 )
 _LIST_MARK = r"(?m)^[^\p{L}\p{N}\n]*+(?:[0-9]{1,2}|[a-z])[.)]\h"
@@ -48,10 +49,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     defaults to the built-in licences and notices. Null and blank texts match nothing on either
     side. Rows that are repeated or lack a doc_id are scanned like any other.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
-    digests = known.select("licence_id", _digest(canonical_lines(text_of())).alias("digest"))
-    digests = digests.dropna().distinct()
-
+    digests = _built_in_digests(docs.sparkSession) if known is None else licence_digests(known)
     owner = F.struct("doc_id", variant().alias("variant")).alias("owner")
     canonical = spread(docs).select(owner, canonical_lines(text_of()).alias("lines"))
     units = F.concat(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n"))
@@ -69,6 +67,12 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def licence_digests(known: DataFrame) -> DataFrame:
+    """licence_id and the digest of each distinct canonical text of ``known`` that is not blank."""
+    digest = _digest(canonical_lines(text_of())).alias("digest")
+    return known.select("licence_id", digest).dropna().distinct()
+
+
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count, with the line breaks still between them."""
     plain = F.regexp_replace(F.lower(text), f"{_COPYRIGHT}|{_LIST_MARK}", "")
@@ -82,6 +86,10 @@ def canonical_lines(text: Column) -> Column:
     return plain
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    return licence_digests(known_licences(spark)).unionByName(long_licence_digests(spark))
+
+
 def _digest(lines: Column) -> Column:
     """Null for an empty text. A line that only reserves rights counts where it is all there is."""
     rest = F.replace(F.replace(lines, F.lit(f"{_RESERVED}\n")), F.lit("\n"))

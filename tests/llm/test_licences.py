@@ -3,13 +3,20 @@
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from postmart.llm.licences import scan_licences
+from postmart.llm.licences.long_texts import WHOLE_TEXTS, WITHOUT_APPENDIX
 from tests.llm.support import ODD_ROWS, documents, ordered, prose
 from tests.support import frame, plan_of
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Where Debian and its relatives keep the published texts of the long licences.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+
 
 def body(licence):
     """A licence's text without its copyright line."""
@@ -45,6 +52,23 @@ def test_copies_match_however_they_are_set_and_changed_ones_do_not(spark):
     assert ordered(found.collect()) == ordered(expected)
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no licence texts")
+def test_long_licences_match_whole_filled_in_and_without_their_appendix(spark):
+    def published(licence):
+        name = re.sub(r"(\.0)?-only|-1\.0-Perl", "", licence)
+        return (SYSTEM_TEXTS / name).read_text()
+
+    end = "END OF TERMS AND CONDITIONS"
+    cases = [(licence, published(licence)) for licence in WHOLE_TEXTS]
+    cases += [(licence, published(licence).split(end)[0] + end) for licence in WITHOUT_APPENDIX]
+    for holder in ("2020 Jo Example", "{yyyy} {name of copyright owner}"):
+        filled = published("Apache-2.0").replace("[yyyy] [name of copyright owner]", holder)
+        cases.append(("Apache-2.0", filled))
+    docs = documents(spark, [(number, text) for number, (_, text) in enumerate(cases)])
+    for row, (licence, _) in zip(sorted(scan_licences(docs).collect()), cases, strict=True):
+        assert row.is_licence_text and licence in row.licences
+
+
 def test_a_list_of_ones_own_and_empty_tables(spark):
     schema = "licence_id string, text string"
     known = frame(
