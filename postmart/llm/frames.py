@@ -5,8 +5,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmart.relational.joins import split_by_keys
+from postmart.relational.sizes import Limit
 from postmart.storage.scratch import Stored, store
 
+# Findings about documents are broadcast up to this size, measured before compression.
+FINDINGS_BYTES = Limit("spark.postmart.findingsBytes", 32 * 2**20)
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups keep a reader's memory low even where one cell holds a megabyte.
@@ -59,19 +64,30 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs.where(F.col("doc_id").isNotNull()))
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+def store_findings(findings: DataFrame, **measures: Column) -> Stored:
+    """``checkpoint`` for ``attach``. It also measures the rows' size before compression."""
+    size = F.sum(F.octet_length(F.to_json(F.struct(*findings.columns))))
+    return checkpoint(findings, plain_bytes=F.coalesce(size, F.lit(0)), **measures)
+
+
+def attach(docs: DataFrame, findings: Stored) -> tuple[DataFrame, str]:
     """Join each document to its row of ``findings``, if any, by doc_id and variant.
 
     The row arrives as one struct under a fresh name, which is returned too, so it can clash
-    with no column of ``docs``.
+    with no column of ``docs``. Findings within ``FINDINGS_BYTES`` are broadcast and no text moves.
+    Beyond that, a Bloom filter lets the documents without findings pass by the shuffle.
     """
-    name = f"found_{uuid4().hex}"
-    packed = findings.select(F.struct("*").alias(name))
-    same_id = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"])
-    return docs.join(packed, same_id & (variant() == F.col(name)["variant"]), "left"), name
+    name, key = f"found_{uuid4().hex}", f"id_{uuid4().hex}"
+    packed, keyed = findings.rows.select(F.struct("*").alias(name)), docs.withColumn(key, doc_id())
+    is_own = F.col(key).eqNullSafe(F.col(name)["doc_id"]) & (variant() == F.col(name)["variant"])
+    if findings.measures["plain_bytes"] <= FINDINGS_BYTES.of(docs.sparkSession):
+        return keyed.join(F.broadcast(packed), is_own, "left").drop(key), name
+    likely, others = split_by_keys(keyed, findings.rows.select(doc_id().alias(key)), [key])
+    joined = likely.join(packed.hint("merge"), is_own, "left")
+    return joined.union(others.withColumn(name, F.lit(None))).drop(key), name
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs``, less the rows whose doc_id and variant are in ``rejected``."""
-    joined, found = attach(docs, rejected.select("doc_id", "variant"))
+    joined, found = attach(docs, store_findings(rejected.select("doc_id", "variant").distinct()))
     return joined.where(F.col(found).isNull()).drop(found)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmart.llm.arrays import ragged, run_bounds, slabs
-from postmart.llm.frames import attach, checkpoint, identified_texts
+from postmart.llm.frames import attach, checkpoint, identified_texts, store_findings
 from postmart.llm.words import as_list
 
 _OCCURRENCES = "high long, low long, doc_id long, variant int, n_lines int, positions array<int>"
@@ -67,7 +67,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, count_as: str | None = No
     No row goes: a document that loses every line is left with an empty text. A null text stays
     null. With ``count_as``, a column of that name gives the number of dropped lines.
     """
-    joined, found = attach(docs, bitmaps)
+    joined, found = attach(docs, store_findings(bitmaps))
     runs = F.col(found)["keep_runs"]
     touched = F.when(runs.isNotNull(), F.col("text").cast("binary"))
     kept = F.arrow_udf(_keep_lines, "binary")(touched, runs).cast("string")

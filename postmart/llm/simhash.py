@@ -32,7 +32,7 @@ from postmart.llm.arrays import (
     window_fits,
 )
 from postmart.llm.components import connected_components, spanning_stars
-from postmart.llm.frames import attach, bytes_of, checkpoint, doc_id, variant
+from postmart.llm.frames import attach, bytes_of, checkpoint, doc_id, store_findings, variant
 from postmart.llm.words import as_list, split_words
 from postmart.relational.joins import lookup
 from postmart.relational.sizes import spread
@@ -85,13 +85,15 @@ def drop_near_duplicates(
     Rows without a doc_id are in no group, and all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where("doc_id = component_id").groupBy("doc_id", "variant").count()
-    stored = checkpoint(leaders, repeated=F.count_if(F.col("count") > 1))
-    joined, found = attach(docs, stored.rows)
-    copies = F.col(found)["count"]
-    kept = joined.where(F.col("doc_id").isNull() | (copies == 1))
-    if stored.measures["repeated"]:
-        kept = kept.union(joined.where(copies > 1).dropDuplicates([found]))
+    members = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "variant").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("copies")
+    )
+    surplus = members.where("NOT leads OR copies > 1").drop("copies")
+    stored = store_findings(surplus, repeated_leaders=F.count_if("leads"))
+    joined, found = attach(docs, stored)
+    kept = joined.where(F.col(found).isNull())
+    if stored.measures["repeated_leaders"]:
+        kept = kept.union(joined.where(F.col(found)["leads"]).dropDuplicates([found]))
     return kept.drop(found)
 
 
@@ -200,11 +202,8 @@ def _seats() -> Column:
         return F.sequence(F.lit(0).cast("long"), F.col(slices) - 1)
 
     def seat(home: Column, visitor: Column, is_host: bool) -> Column:
-        return F.struct(
-            home.alias("home_slice"), visitor.alias(
-                "visitor_slice"
-            ), F.lit(is_host).alias("is_host")
-        )
+        tile = home.alias("home_slice"), visitor.alias("visitor_slice")
+        return F.struct(*tile, F.lit(is_host).alias("is_host"))
 
     visiting = F.transform(every("home_slices"), lambda at: seat(at, own("visitor_slices"), False))
     hosting = F.transform(every("visitor_slices"), lambda at: seat(own("home_slices"), at, True))
