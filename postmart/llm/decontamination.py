@@ -30,6 +30,7 @@ from postmart.relational.sizes import spread
 _MOST_FILTER_CELLS = 2**22
 
 _WINDOWS = "window long, by_template boolean, position int, n_tokens int, tokens array<long>"
+_WINDOW_KEY = ["window", "by_template"]
 _DOCUMENT = ["doc_id", "variant"]
 
 
@@ -38,14 +39,17 @@ class LeakRules:
     """When a document counts as holding an item.
 
     Windows have ``window`` tokens; a shorter item is one window, and one below
-    ``min_item_tokens`` is too common a phrase to look for. A template window needs
-    ``min_word_share`` of its tokens to be words and not slots. An item has leaked once matches
+    ``min_item_tokens`` is too common a phrase to look for. An item has leaked once matches
     cover ``min_tokens`` of its tokens, or ``min_share`` of them.
+
+    Slots alone fit any list of values, so an alignment by template needs a token that is no slot,
+    and ``min_literal_words`` in all. Names and units that it leaves unchanged count among those:
+    the capital of an opening verb makes it look like a name.
     """
 
     window: int = 8
     min_item_tokens: int = 5
-    min_word_share: float = 0.5
+    min_literal_words: int = 3
     min_tokens: int = 13
     min_share: float = 0.7
 
@@ -64,6 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         texts.mapInArrow(partial(_item_windows, rules), f"item long, {_WINDOWS}"),
         windows=F.count("*"),
         sizes=F.collect_set(F.size("tokens")),
+        bare=F.count_if(_only_slots("tokens")),
     )
     screen = _bloom_filter(index.rows, index.measures["windows"])
     suspects = spread(keyed_texts(docs)).mapInArrow(
@@ -72,9 +77,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
     wanted = index.rows.withColumnsRenamed({"position": "item_position", "tokens": "expected"})
     found = checkpoint(suspects.drop("n_tokens")).rows
-    matches = lookup(found, wanted, ["window", "by_template"], "inner")
+    matches = lookup(found.where(~_only_slots("tokens")), wanted, _WINDOW_KEY, "inner")
+    if index.measures["bare"]:
+        matches = matches.unionByName(_bare_matches(found, wanted, matches))
 
-    covered = _consistent_alignments(matches).withColumn("place", F.explode("places"))
+    covered = _consistent_alignments(matches, rules).withColumn("place", F.explode("places"))
     leaks = covered.groupBy(*_DOCUMENT, "item", F.col("n_tokens").alias("item_tokens")).agg(
         F.size(F.collect_set("place")).alias("matched_tokens"),
         F.max("reparameterised").alias("reparameterised"),
@@ -116,20 +123,46 @@ def drop_contaminated(
     return without(docs, find_leaks(docs, benchmark, rules))
 
 
-def _consistent_alignments(matches: DataFrame) -> DataFrame:
+def _bare_matches(found: DataFrame, wanted: DataFrame, worded: DataFrame) -> DataFrame:
+    """The matching windows of nothing but slots, within the alignments that ``worded`` opens.
+
+    Joined by hash alone, each place in a table of numbers would meet each place in every list.
+    """
+    document = F.struct(*_DOCUMENT).alias("document")
+    opened = worded.where("by_template").select(document, "item", _shift()).distinct()
+    awaited = lookup(opened, wanted.where(_only_slots("expected")), ["item"], "inner")
+    awaited = awaited.withColumn("position", F.col("item_position") + F.col("shift"))
+    bare = found.where(_only_slots("tokens")).select("*", document)
+    bare = bare.join(awaited, ["document", "position", *_WINDOW_KEY])
+    return bare.drop("document", "shift")
+
+
+def _only_slots(tokens: str) -> Column:
+    return F.col("by_template") & F.forall(tokens, lambda code: _kind(code) != templates.WORD)
+
+
+def _kind(code: Column) -> Column:
+    return code.bitwiseAND(2**templates.KIND_BITS - 1)
+
+
+def _shift() -> Column:
+    return (F.col("position") - F.col("item_position")).alias("shift")
+
+
+def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
     """Per alignment whose slots agree: the item's places that it covers, and if a value is new."""
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
     alignment = [*_DOCUMENT, "item", "n_tokens", "by_template"]
     paired = F.posexplode(F.arrays_zip("expected", "tokens")).alias("step", "pair")
-    tokens = matches.select(*alignment, shift, "item_position", paired)
-    kind = F.col("pair.expected").bitwiseAND(2**templates.KIND_BITS - 1)
-    slot = F.struct(
-        kind.alias("kind"), F.col("pair.expected").alias("old"), F.col("pair.tokens").alias("new")
-    )
+    tokens = matches.select(*alignment, _shift(), "item_position", paired)
+    old, new = F.col("pair.expected"), F.col("pair.tokens")
+    kind, place = _kind(old), F.col("item_position") + F.col("step")
+    slot = F.struct(kind.alias("kind"), old.alias("old"), new.alias("new"))
     aligned = tokens.groupBy(*alignment, "shift").agg(
-        F.collect_set(F.col("item_position") + F.col("step")).alias("places"),
+        F.collect_set(place).alias("places"),
+        F.collect_set(F.when((old == new) & (kind != templates.NUMBER), place)).alias("literal"),
         F.collect_set(F.when(F.col("by_template") & (kind != templates.WORD), slot)).alias("slots"),
     )
+    aligned = aligned.where(~F.col("by_template") | (F.size("literal") >= rules.min_literal_words))
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
@@ -163,14 +196,10 @@ def _item_windows(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterat
         codes, bounds = encode(slab["text"])
         lengths = np.diff(bounds)
         sizes = np.where(lengths < rules.min_item_tokens, 0, np.minimum(lengths, rules.window))
-        words_before = np.cumsum(np.append(0, templates.kinds_of(codes) == templates.WORD))
         for size in set(sizes.tolist()) - {0}:
             starts = np.flatnonzero(window_fits(bounds, size) & np.repeat(sizes == size, lengths))
-            words = words_before[starts + size] - words_before[starts]
-            wordy = words >= rules.min_word_share * size
             for by_template, hashes in _hashed_views(codes, size):
-                chosen = starts[wordy] if by_template else starts
-                yield _window_rows(slab, codes, bounds, size, chosen, hashes, by_template)
+                yield _window_rows(slab, codes, bounds, size, starts, hashes, by_template)
 
 
 def _document_windows(

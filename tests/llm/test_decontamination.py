@@ -50,6 +50,37 @@ def test_leaks_are_found_as_they_are_and_with_other_values(choppy_spark):
     assert ordered(shown.collect()) == ordered(expected)
 
 
+def test_questions_of_mostly_values_are_found_but_bare_values_are_not(choppy_spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who is faster?"
+    scores, others = (" ".join(map(str, range(first, first + 20))) for first in (1, 101))
+    items = [
+        (1, race.format("Tom", 5, 30, "Ann", 8, 45)),
+        (2, "Convert 3 hours 25 minutes and 10 seconds to seconds."),
+        (3, f"Find the median: {scores}"),
+        (4, "Tom 5 km 30 minutes, Ann 8 km 45 minutes"),
+        (5, "2, 3, 5, 7, 11, 13 and 17"),
+    ]
+    cases = [
+        (race.format("Priya", 7, 40, "Omar", 9, 50), 1, 18, True),
+        ("Convert 4 hours 15 minutes and 50 seconds to seconds.", 2, 10, True),
+        ("Convert 2 days 6 hours and 30 minutes to minutes.", 2, 10, True),
+        (f"Find the median: {others}", 3, 23, True),
+        (items[3][1], 4, 10, False),
+        (race.format("Omar", 7, 40, "Omar", 9, 50), None, 0, False),
+        (others, None, 0, False),
+        ("Priya 7 km 40 minutes, Omar 9 km 50 minutes", None, 0, False),
+        ("4, 6, 8, 9, 10, 12 and 14", None, 0, False),
+    ]
+    named = [*enumerate(cases), (None, cases[3])]
+    rows = [(n, f"{prose(3, 20)} {case[0]} {prose(4, 20)}") for n, case in named]
+    docs, questions = documents(choppy_spark, rows), benchmark(choppy_spark, items)
+    found = assess_contamination(docs, questions)
+    shown = found.select("doc_id", "item_id", "matched_tokens", "reparameterised")
+    assert ordered(shown.collect()) == ordered((n, *case[1:]) for n, case in named)
+    kept = drop_contaminated(docs, questions).select("doc_id")
+    assert ordered(kept.collect()) == [(n,) for n, case in named if case[1] is None]
+
+
 def test_only_the_rows_with_a_leak_are_dropped(spark):
     rows = [(1, ORIGINAL), (1, "clean"), (2, prose(1, 30)), (3, None), (None, ORIGINAL), (None, "")]
     docs = documents(spark, rows)
