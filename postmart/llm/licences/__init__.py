@@ -5,15 +5,18 @@ space, copyright lines or list marks, and one spelling of equivalent words. The
 entire document is then joined to the digests of known texts. So are those of its entire
 paragraphs and lines, which is how a notice within a longer document is found. A text that differs
 by a single word matches nothing.
+
+A document with a line that opens like a known text is read once more. There every run of entire
+lines that has the opening and the length of a known text is digested, whatever its paragraphs.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postmart.llm.frames import text_of, variant
+from postmart.llm.frames import checkpoint, text_of, variant
 from postmart.llm.licences.known import known_licences
 from postmart.llm.licences.long_texts import long_licence_digests
-from postmart.relational.joins import lookup
+from postmart.relational.joins import lookup, narrow_to
 from postmart.relational.sizes import spread
 
 # Spellings that licence texts use interchangeably, each with the one that stands for it.
@@ -41,6 +44,9 @@ _COPYRIGHT = (
 _LIST_MARK = r"(?m)^[^\p{L}\p{N}\n]*+(?:[0-9]{1,2}|[a-z])[.)]\h"
 _RESERVED = "allrightsreserved"
 
+# An opening is shorter than a digest, so one lookup serves both and neither passes for the other.
+_OPENING_BYTES = 30
+
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per row: doc_id, licences, the sorted ids of those found, and is_licence_text.
@@ -50,13 +56,25 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     side. Rows that are repeated or lack a doc_id are scanned like any other.
     """
     digests = _built_in_digests(docs.sparkSession) if known is None else licence_digests(known)
+    digests = checkpoint(digests).rows
     owner = F.struct("doc_id", variant().alias("variant")).alias("owner")
     canonical = spread(docs).select(owner, canonical_lines(text_of()).alias("lines"))
     units = F.concat(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n"))
     listed = canonical.select("owner", F.posexplode(F.array_distinct(units)).alias("index", "unit"))
+    both = F.array(_digest(F.col("unit")), _opening(_ended(F.col("unit"))))
     # Behind a generator, the digest is not computed a second time for the join's null check.
-    hashed = listed.withColumn("digest", F.explode(F.array(_digest(F.col("unit")))))
-    found = lookup(hashed, digests, ["digest"], "inner").groupBy("owner").agg(
+    keyed = listed.withColumn("key", F.explode(both))
+    by_digest = digests.select(F.col("digest").alias("key"), "licence_id").distinct()
+    openings = checkpoint(_openings(digests)).rows
+    keys = by_digest.unionByName(openings.select("key").distinct(), allowMissingColumns=True)
+    hits = checkpoint(lookup(keyed, keys, ["key"], "inner").drop("key", "unit")).rows
+
+    opened = checkpoint(hits.where(F.col("licence_id").isNull()).select("owner").distinct()).rows
+    suspects = narrow_to(spread(docs).select(owner, "text"), opened, ["owner"])
+    suspects = lookup(suspects, opened, ["owner"], "left_semi")
+    suspects = checkpoint(suspects.select("owner", canonical_lines(text_of()).alias("lines"))).rows
+    runs = lookup(_runs(suspects, openings), by_digest, ["key"], "inner")
+    found = hits.unionByName(_outermost(runs), allowMissingColumns=True).groupBy("owner").agg(
         F.array_sort(F.collect_set("licence_id")).alias("licences"),
         (F.min("index") == 0).alias("is_licence_text"),
     )
@@ -68,9 +86,20 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """licence_id and the digest of each distinct canonical text of ``known`` that is not blank."""
-    digest = _digest(canonical_lines(text_of())).alias("digest")
-    return known.select("licence_id", digest).dropna().distinct()
+    """licence_id and the digest of each distinct canonical text of ``known`` that is not blank.
+
+    opening and length are the text's first bytes and the number of all its bytes.
+    """
+    lines = F.col("lines")
+    texts = known.select("licence_id", canonical_lines(text_of()).alias("lines"))
+    texts = texts.withColumn("lines", F.explode(F.array(lines, _ended(lines))))
+    described = texts.select(
+        "licence_id",
+        _digest(lines).alias("digest"),
+        _opening(lines).alias("opening"),
+        F.length(_unbroken(lines)).alias("length"),
+    )
+    return described.dropna().distinct()
 
 
 def canonical_lines(text: Column) -> Column:
@@ -90,8 +119,62 @@ def _built_in_digests(spark: SparkSession) -> DataFrame:
     return licence_digests(known_licences(spark)).unionByName(long_licence_digests(spark))
 
 
+def _openings(digests: DataFrame) -> DataFrame:
+    """The length of each known text, by each key that its first line may have, however short."""
+    size = F.explode(F.sequence(F.lit(1), F.length("opening")))
+    cut = digests.where(F.col("length") > 0).withColumn("size", size)
+    return cut.select(F.substring("opening", 1, F.col("size")).alias("key"), "length").distinct()
+
+
+def _runs(texts: DataFrame, openings: DataFrame) -> DataFrame:
+    """owner, start, end and the digest as key of each run of lines that may be a known text."""
+    ended, line = _ended(F.col("lines")), _ended(F.col("line"))
+    lines = texts.select("owner", F.posexplode(F.split("lines", "\n")).alias("place", "line"))
+    size = F.length(_unbroken(line)).alias("size")
+    lines = lines.select("owner", "place", _opening(line).alias("key"), size).where("size > 0")
+    so_far = Window.partitionBy("owner").orderBy("place")
+    lines = lines.distinct().withColumn("end", F.sum("size").over(so_far).cast("int"))
+
+    start = F.col("end") - F.col("size")
+    spans = lookup(lines, openings, ["key"], "inner").select(
+        "owner", start.alias("start"), (start + F.col("length")).alias("end")
+    )
+    spans = spans.join(lines.select("owner", "end"), ["owner", "end"], "left_semi")
+    spans = spans.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    def digested(span: Column) -> Column:
+        run = F.substring("unbroken", span["start"] + 1, span["end"] - span["start"])
+        return span.withField("key", F.unhex(F.sha2(run, 256)))
+
+    spanned = lookup(texts, checkpoint(spans).rows, ["owner"], "inner")
+    spanned = spanned.withColumn("unbroken", _unbroken(ended))
+    return spanned.select("owner", F.inline(F.transform("spans", digested)))
+
+
+def _outermost(runs: DataFrame) -> DataFrame:
+    """owner and licence_id, less what a longer text only quotes, as the GPL does its header."""
+    spans = runs.groupBy("owner", "start", "end").agg(F.collect_set("licence_id").alias("ids"))
+    in_order = Window.partitionBy("owner").orderBy("start", F.desc("end"))
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outer = spans.withColumn("reached", F.coalesce(reached, F.lit(0))).where("end > reached")
+    return outer.select("owner", F.explode("ids").alias("licence_id"))
+
+
+def _ended(lines: Column) -> Column:
+    return F.concat(lines, F.lit("\n"))
+
+
+def _unbroken(lines: Column) -> Column:
+    """The bytes that are digested: no line breaks, and no reserving of rights before one."""
+    return F.replace(F.replace(lines, F.lit(f"{_RESERVED}\n")), F.lit("\n")).cast("binary")
+
+
+def _opening(lines: Column) -> Column:
+    return F.substring(_unbroken(lines), 1, _OPENING_BYTES)
+
+
 def _digest(lines: Column) -> Column:
     """Null for an empty text. A line that only reserves rights counts where it is all there is."""
-    rest = F.replace(F.replace(lines, F.lit(f"{_RESERVED}\n")), F.lit("\n"))
+    rest = _unbroken(lines).cast("string")
     alone = F.when(F.contains(lines, F.lit(_RESERVED)), F.lit(_RESERVED))
     return F.unhex(F.sha2(F.coalesce(F.nullif(rest, F.lit("")), alone), 256))

@@ -31,11 +31,35 @@ WITHOUT_APPENDIX = {
     "LGPL-2.1-only": "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
 }
 
+# Per text in canonical form: its opening, its length in bytes, and that without the appendix.
+EXTENTS = {
+    "Apache-2.0": (b"apachelicenseversion20january2", 8273, 7428),
+    "Artistic-1.0-Perl": (b"theartisticlicensepreamblethei", 4832, None),
+    "CC0-1.0": (b"creativecommonslegalcodecc010u", 5595, None),
+    "GFDL-1.2-only": (b"gnufreedocumentationlicensever", 16237, None),
+    "GFDL-1.3-only": (b"gnufreedocumentationlicensever", 18252, None),
+    "GPL-1.0-only": (b"gnugeneralpubliclicenseversion", 9679, 7755),
+    "GPL-2.0-only": (b"gnugeneralpubliclicenseversion", 14120, 11957),
+    "GPL-3.0-only": (b"gnugeneralpubliclicenseversion", 27680, 25685),
+    "LGPL-2.0-only": (b"gnulibrarygeneralpubliclicense", 19897, 18379),
+    "LGPL-2.1-only": (b"gnulessergeneralpubliclicensev", 20782, 19266),
+    "LGPL-3.0-only": (b"gnulessergeneralpubliclicensev", 5854, None),
+    "MPL-1.1": (b"mozillapubliclicenseversion11d", 18628, None),
+    "MPL-2.0": (b"mozillapubliclicenseversion20d", 11895, None),
+}
+
 
 def long_licence_digests(spark: SparkSession) -> DataFrame:
-    """licence_id and digest, with a row for each accepted extent of a text."""
+    """The columns of ``licence_digests``, with a row for each accepted extent of a text."""
     rows = [
-        {"licence_id": licence, "digest": bytes.fromhex(digest)}
-        for licence, digest in (*WHOLE_TEXTS.items(), *WITHOUT_APPENDIX.items())
+        {
+            "licence_id": licence,
+            "digest": bytes.fromhex(digests[licence]),
+            "opening": opening,
+            "length": length,
+        }
+        for licence, (opening, *lengths) in EXTENTS.items()
+        for digests, length in zip((WHOLE_TEXTS, WITHOUT_APPENDIX), lengths)
+        if licence in digests
     ]
-    return literal_rows(spark, rows, "licence_id string, digest binary")
+    return literal_rows(spark, rows, "licence_id string, digest binary, opening binary, length int")

@@ -52,6 +52,24 @@ def test_copies_match_however_they_are_set_and_changed_ones_do_not(spark):
     assert ordered(found.collect()) == ordered(expected)
 
 
+def test_texts_of_several_paragraphs_are_found_within_longer_documents(choppy_spark):
+    names = [path.name[:-4] for path in (files("postmart.llm.licences") / "texts").iterdir()]
+    mit, header = body("MIT"), textwrap.indent(body("Apache-2.0"), "# ", lambda line: True)
+    cases = [(body(name), [name]) for name in names if name != "MPL-2.0"]
+    cases += [
+        (f"{mit}\n{prose(3, 9)}\n\n{body('ISC')}\n{mit}", ["ISC", "MIT"]),
+        (f"#!/bin/sh\n{header}echo done", ["Apache-2.0"]),
+        ("\n".join(mit.split()), ["MIT"]),
+        (mit.replace("shall be included", "may be included"), []),
+        (mit.replace("\n\n", "\n\nNot for sale.\n\n", 1), []),
+        (f"{mit.strip()} Except on Sundays.", []),
+    ]
+    named = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
+    rows = [(n, f"{prose(1, 40)}\n\n{text}\n\n{prose(2, 40)}") for n, (text, _) in named]
+    found = scan_licences(documents(choppy_spark, rows))
+    assert ordered(found.collect()) == ordered((n, held, False) for n, (_, held) in named)
+
+
 @pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no licence texts")
 def test_long_licences_match_whole_filled_in_and_without_their_appendix(spark):
     def published(licence):
@@ -68,6 +86,19 @@ def test_long_licences_match_whole_filled_in_and_without_their_appendix(spark):
     for row, (licence, _) in zip(sorted(scan_licences(docs).collect()), cases, strict=True):
         assert row.is_licence_text and licence in row.licences
 
+    rows = [(n, f"{prose(1, 9)}\n\n{text}\n\n{prose(2, 9)}") for n, (_, text) in enumerate(cases)]
+    # One line of MPL 1.1 says only "All Rights Reserved", which is a notice of its own.
+    held = [[RESERVED, licence] if licence == "MPL-1.1" else [licence] for licence, _ in cases]
+    expected = [(n, licences, False) for n, licences in enumerate(held)]
+    assert ordered(scan_licences(documents(spark, rows)).collect()) == ordered(expected)
+
+
+def test_a_text_of_ones_own_is_found_within_a_document(spark):
+    terms = "Déjà vu\n\nDo as you like.\n\nAll rights reserved."
+    known = frame(spark, "licence_id string, text string", [{"licence_id": "Own", "text": terms}])
+    docs = documents(spark, [(1, f"日本語\n\n{terms}\n\nThe end")])
+    assert ordered(scan_licences(docs, known).collect()) == [(1, ["Own"], False)]
+
 
 def test_a_list_of_ones_own_and_empty_tables(spark):
     schema = "licence_id string, text string"
