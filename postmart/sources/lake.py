@@ -155,7 +155,9 @@ class Lake:
             return rows if since is None else rows.where(F.col(written) >= instant(since))
 
         def wanted(files: DataFrame) -> DataFrame:
-            path, state = F.col("file_path"), F.struct(*FILE_STATE).alias("state")
+            # A scan and a listing give the same time only to the millisecond.
+            path, time = F.col("file_path"), F.unix_millis("modified_at").alias("modified_at")
+            state = F.struct(path, time, "size_bytes").alias("state")
             files = files.where(path.endswith(".json"))
             files = chosen(files, parent_folder(path), file_stem(path), "modified_at")
             if known is None:
@@ -163,7 +165,9 @@ class Lake:
             changed = lookup(files.select("*", state), known.select(state), ["state"], "left_anti")
             return changed.drop("state")
 
-        delivered = file_entries(self.delivered.read(wanted), by_arrival, nested)
+        goes_by_time = known is not None or since is not None or by_arrival
+        read = self.delivered.read if goes_by_time else self.delivered.scan
+        delivered = file_entries(read(wanted), by_arrival, nested)
         if not self.ingested.writes():
             return delivered
         stored = chosen(

@@ -37,7 +37,7 @@ def write_summaries(logs: FileTree, summary: DataFrame) -> None:
 
 def read_summaries(logs: FileTree) -> DataFrame:
     """The summary files among the logs: file_path and content."""
-    summaries = logs.read(lambda files: files.where(_is_summary()))
+    summaries = logs.scan(lambda files: files.where(_is_summary()))
     return as_text(summaries).select("file_path", "content")
 
 

@@ -1,9 +1,11 @@
-"""All files below a folder as rows, listed, read and written by tasks.
+"""All files below a folder as rows.
 
-Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, cannot
-open just the paths that a join selects, and choose the names of what they write.
+Whole folders are read by Spark's binaryFile source. Arrow tasks do what Spark's file sources
+cannot: find and open empty files and names that start with ``_`` or ``.``, open just the paths that
+a join selects, and write files of given names.
 """
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 
 from postmart.relational.joins import lookup
 from postmart.storage.file_tasks import add_content, list_below, write_members
-from postmart.storage.folders import Folder
-from postmart.storage.scratch import literal_rows, materialize_measured
+from postmart.storage.folders import Folder, source_path
+from postmart.storage.scratch import literal_rows, materialize, materialize_measured
 
 FILE_STATE = ("file_path", "modified_at", "size_bytes")
 
@@ -24,6 +26,13 @@ _LISTING = "file_path string, modified_at timestamp, size_bytes bigint"
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_OPENING = 2**16
 
+# Hadoop's local checksum files go stale when anything else rewrites a file, so they are not used.
+_SCAN_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class FileTree:
@@ -41,6 +50,18 @@ class FileTree:
     prefix: str = ""
     skipped: Collection[str] = ()
 
+    def scan(self, choose: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+        """``read`` for a ``choose`` that only filters by file_path, through Spark's file source.
+
+        Of the files that this source reads, modified_at is exact to the millisecond.
+        """
+        if not self._top_names():
+            return self.read(choose)
+        ordinary = choose(self._ordinary_files())
+        seen = materialize(ordinary.select("file_path"))
+        others = self.read(lambda files: lookup(choose(files), seen, ["file_path"], "left_anti"))
+        return ordinary.unionByName(others)
+
     def read(self, choose: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
         """file_path, modified_at, size_bytes and content of the files that ``choose`` keeps.
 
@@ -83,6 +104,18 @@ class FileTree:
         )
         written.write.format("noop").mode("append").save()
 
+    def _ordinary_files(self) -> DataFrame:
+        root = Folder(self.spark, self.root).full_path()
+        reader = self.spark.read.format("binaryFile").options(**_SCAN_OPTIONS)
+        files = reader.load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root))
+        path = F.substr(source_path(), F.lit(len(root) + 2))
+        return files.where(~F.substring_index(path, "/", 1).isin(*self.skipped)).select(
+            F.concat(F.lit(self.prefix), path).alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            "content",
+        )
+
     def _relative_path(self) -> Column:
         return F.substr("file_path", F.lit(len(self.prefix) + 1)).alias("relative_path")
 
