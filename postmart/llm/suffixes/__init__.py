@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.llm.frames import attach, bytes_of, identified_texts
+from postmart.llm.frames import attach, bytes_of, identified_texts, store_findings
 from postmart.llm.suffixes.blocks import spans_of, text_blocks
 from postmart.llm.suffixes.seeds import Mesh, shared_runs
 from postmart.llm.suffixes.sorting import sort_suffixes
@@ -55,7 +55,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     unsettled.release()
 
     spans = spans_of(coarse.rows.union(fine.rows).where("repeated")).groupBy("doc_id", "variant")
-    spans = spans.agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = store_findings(spans.agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    coarse.release()
+    fine.release()
     joined, found = attach(docs.select("doc_id", "text"), spans)
     cut = F.arrow_udf(_cut, _CUT)(bytes_of(), F.col(found)["spans"])
     return joined.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")

@@ -46,6 +46,13 @@ def test_a_document_takes_nothing_from_itself(spark):
     check(spark, [(1, prose(1, 30) * 3), (2, prose(2, 30))])
 
 
+def test_a_later_document_loses_the_passage_that_it_quotes(spark):
+    passage = prose(1, 30)
+    docs = documents(spark, [(1, passage), (2, f"<{passage}>")])
+    kept = remove_repeated_passages(docs).select("doc_id", "kept").collect()
+    assert dict(kept) == {1: passage.encode(), 2: b"<>"}
+
+
 def test_an_empty_table(spark):
     check(spark, [])
 
