@@ -7,10 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from postmart.llm.arrays import bounds_of, lengths_of, ranges
+from postmart.llm.arrays import bounds_of, lengths_of, ranges, row_sums, text_slabs
 
-# An encoder forgets the words that it has seen once they take this many bytes.
-_MOST_CACHED_BYTES = 96 * 2**20
+# An encoder forgets its rare words once all take this many bytes. Most words never come again.
+_MOST_CACHED_BYTES = 16 * 2**20
+
+# What a remembered word takes besides its letters and codes: its offset, size and uses.
+_ENTRY_BYTES = 16
+
+_FADING = 0.8
+_SLAB_BYTES = 2**20
 
 # Turns words into their codes, one word's after the other, and the number of codes of each word.
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -39,23 +45,29 @@ def index_words(texts: pa.Array) -> Words:
 
 
 class WordEncoder:
-    """Encodes texts word by word, paying for each distinct word once."""
+    """Encodes texts word by word, remembering the codes of frequent words in bounded memory."""
 
     def __init__(self, encode: Encode, dtype: type):
         self._encode, self._dtype = encode, dtype
-        self._forget()
+        self._words, self._codes = pa.array([], pa.binary()), np.empty(0, dtype)
+        self._sizes, self._uses = np.empty(0, np.int64), np.empty(0, np.float32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all words in order, and each text's bounds among them."""
-        words = index_words(texts)
-        entries = self._entries(words.distinct)[words.indexes]
-        sizes = self._sizes[entries]
-        codes = self._codes[ranges(bounds_of(self._sizes)[entries], sizes)]
-        return codes, bounds_of(sizes)[words.bounds]
+        codes, sizes = [np.empty(0, self._dtype)], [np.empty(0, np.int64)]
+        for slab in text_slabs(texts, _SLAB_BYTES):
+            words = index_words(slab)
+            entries = self._entries(words.distinct)[words.indexes]
+            codes.append(self._codes_of(entries))
+            sizes.append(row_sums(self._sizes[entries], words.bounds))
+        # Arrow would keep what it has freed, and a worker outlives its tasks.
+        pa.default_memory_pool().release_unused()
+        return np.concatenate(codes), bounds_of(np.concatenate(sizes))
 
     def _entries(self, words: pa.Array) -> np.ndarray:
-        if self._words.nbytes + self._codes.nbytes + self._sizes.nbytes > _MOST_CACHED_BYTES:
-            self._forget()
+        held = (self._words, self._codes, self._sizes, self._uses)
+        if sum(part.nbytes for part in held) > _MOST_CACHED_BYTES:
+            self._forget_rare()
         entries = np.full(len(words), -1)
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
@@ -67,11 +79,20 @@ class WordEncoder:
             self._words = pa.concat_arrays([self._words, new])
             self._codes = np.concatenate([self._codes, codes.astype(self._dtype)])
             self._sizes = np.concatenate([self._sizes, sizes])
+            self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entries] += 1
         return entries
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._codes, self._sizes = np.empty(0, self._dtype), np.empty(0, np.int64)
+    def _codes_of(self, entries: np.ndarray) -> np.ndarray:
+        return self._codes[ranges(bounds_of(self._sizes)[entries], self._sizes[entries])]
+
+    def _forget_rare(self) -> None:
+        """Keep the most used words, in half the room. Uses fade, so that new words can get in."""
+        costs = lengths_of(self._words) + self._sizes * self._codes.itemsize + _ENTRY_BYTES
+        ranked = np.argsort(-self._uses, kind="stable")
+        kept = ranked[np.cumsum(costs[ranked]) <= _MOST_CACHED_BYTES // 2]
+        self._words, self._codes = self._words.take(kept), self._codes_of(kept)
+        self._sizes, self._uses = self._sizes[kept], self._uses[kept] * _FADING
 
 
 def as_list(texts: pa.Array) -> list:
