@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from postmart.plans import ingest
 from postmart.sources.lake import Lake
 from postmart.sources.summaries import read_summary_folder
@@ -32,6 +34,28 @@ def test_whole_lakes_and_log_folders_are_scanned(spark, tmp_path):
         assert "FileScan binaryFile" in plan_of(rows)
 
 
+def test_a_tree_of_many_files_is_read_whole_without_the_drivers_listing(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.postmart.scannedFiles", "5")
+    contents = {name: name for name in ORDINARY + PASSED_OVER} | {"d/nothing.json": ""}
+    files = FileTree(session, write_files(tmp_path, contents)).scan()
+    found = [(row.file_path, row.content.decode()) for row in files.collect()]
+    assert sorted(found) == sorted(contents.items())
+    assert "FileScan binaryFile" not in plan_of(files)
+
+
+def test_only_changed_files_are_broadcast_to_a_scheduled_load(spark, tmp_path, monkeypatch):
+    record, broadcast, sent = '[{"message_id": 1}]', F.broadcast, []
+    older = [{"file_path": f"d/packed{n}.json", "content": record} for n in range(20)]
+    root = write_files(tmp_path, {f"d/written{n}.json": record for n in range(20)})
+    lake = Lake(spark, root, frame(spark, "file_path string, content string", older))
+    known = lake.entries(by_arrival=True)
+    write_files(tmp_path, {"d/packed3.json": '[{"message_id": 2}]'})
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    assert rows_of(lake.entries(known=known), "file_path", "message_id") == [("d/packed3.json", 2)]
+    assert max(sent) == 1
+
+
 def test_a_scanned_file_is_known_to_the_next_scheduled_load(spark, warehouse, tmp_path):
     root = write_files(tmp_path / "lake", {"2025-06-10/pharma.json": '[{"text": "no id"}]'})
     os.utime(f"{root}/2025-06-10/pharma.json", ns=(0, 1_700_000_000_123_999_000))
