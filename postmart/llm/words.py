@@ -89,7 +89,7 @@ class WordEncoder:
     def _forget_rare(self) -> None:
         """Keep the most used words, in half the room. Uses fade, so that new words can get in."""
         costs = lengths_of(self._words) + self._sizes * self._codes.itemsize + _ENTRY_BYTES
-        ranked = np.argsort(-self._uses, kind="stable")
+        ranked = np.argsort(self._uses, kind="stable")[::-1]
         kept = ranked[np.cumsum(costs[ranked]) <= _MOST_CACHED_BYTES // 2]
         self._words, self._codes = self._words.take(kept), self._codes_of(kept)
         self._sizes, self._uses = self._sizes[kept], self._uses[kept] * _FADING
