@@ -15,7 +15,6 @@ The earliest occurrence of a window is never settled in step 2, so step 3 still
 ever select suffixes; every removal rests on a comparison of bytes.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +45,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     wide = Mesh(min_bytes, seed=max(8, min_bytes // 16 * 8))
     narrow = Mesh(min_bytes, seed=min_bytes // 8 * 8)
     texts = text_blocks(spread(identified_texts(docs)), min_bytes)
-    runs = shared_runs(texts, wide)
+    runs, size = shared_runs(texts, wide), texts.measures["n_bytes"]
     texts.release()
-    coarse = sort_suffixes(runs, wide.longest_run, keep_firsts=True)
+    coarse = sort_suffixes(runs, wide.longest_run, min_bytes, size, keep_firsts=True)
     runs.release()
     unsettled = shared_runs(coarse, narrow)
-    fine = sort_suffixes(unsettled, min_bytes, keep_firsts=False)
+    fine = sort_suffixes(unsettled, min_bytes, min_bytes, size, keep_firsts=False)
     unsettled.release()
 
-    spans = spans_of(coarse.rows.union(fine.rows).where("repeated")).groupBy("doc_id", "variant")
-    spans = store_findings(spans.agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    spans = store_findings(spans_of(coarse.rows.union(fine.rows).where("repeated")))
     coarse.release()
     fine.release()
     joined, found = attach(docs.select("doc_id", "text"), spans)
@@ -64,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's spans, given as start and end in turn, and keep what lies between."""
+    """Keep what lies between each text's spans, which are given as start and end in turn."""
     sizes, removed, kept = [], [], []
     for text, row in zip(as_list(texts), spans):
         sizes.append(len(text))
@@ -72,9 +70,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
             removed.append([])
             kept.append(text)
             continue
-        starts, ends = np.sort(row.values.to_numpy().reshape(-1, 2).T)
-        gaps = starts[1:] > ends[:-1]
-        starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
+        starts, ends = row.values.to_numpy().reshape(-1, 2).T.tolist()
         removed.append(list(zip(starts, ends)))
         kept.append(b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, None])))
     columns = [pa.array(sizes, pa.int64()), pa.array(removed, _SPANS), pa.array(kept, pa.binary())]

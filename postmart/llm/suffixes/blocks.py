@@ -1,20 +1,29 @@
 """Pieces of text, stored and shuffled in compressed blocks because a row each would cost more.
 
-A piece is (doc_id, variant, offset, length, text). A block of pieces that are known to be
-repeated leaves their text out.
+A block keeps its pieces in the order of the text, and holds the bytes in which they overlap once.
+A block of pieces that are known to be repeated leaves their text out.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.llm.arrays import list_rows, portions, run_bounds, slabs
+from postmart.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    list_rows,
+    portions,
+    ragged,
+    run_bounds,
+    slabs,
+)
 from postmart.llm.frames import checkpoint
-from postmart.llm.words import as_list
 from postmart.storage.scratch import Stored
 
 BLOCKS = "repeated boolean, n_pieces long, n_bytes long, payload binary"
@@ -24,6 +33,39 @@ BLOCK_FIELDS = pa.schema(
 
 _BLOCK_BYTES = 2 * 2**20
 _PIECE_WINDOWS = 2**16
+_SPANS = "doc_id long, variant int, spans array<int>"
+
+
+class Pieces(NamedTuple):
+    """Each piece's document, offset in it, length, and start in ``data``. Pieces may share bytes,
+    but no window."""
+
+    doc_ids: np.ndarray
+    variants: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+    starts: np.ndarray
+    data: np.ndarray
+
+
+def parts_of(pieces: Pieces, rows: np.ndarray, skips: np.ndarray, lengths: np.ndarray) -> Pieces:
+    """Of each piece in ``rows``, the ``lengths`` bytes that follow its first ``skips``."""
+    doc_ids, variants, offsets, _, starts, data = pieces
+    return Pieces(
+        doc_ids[rows], variants[rows], offsets[rows] + skips, lengths, starts[rows] + skips, data
+    )
+
+
+def some_of(pieces: Pieces, rows: np.ndarray | slice) -> Pieces:
+    return Pieces(*(column[rows] for column in pieces[:-1]), pieces.data)
+
+
+def joined(pieces: Pieces, window: int) -> Pieces:
+    """The same windows in as few pieces as possible."""
+    ends, breaks = pieces.starts + pieces.lengths, np.ones(len(pieces.starts) + 1, bool)
+    breaks[1:-1] = pieces.starts[1:] != ends[:-1] - window + 1
+    firsts = some_of(pieces, breaks[:-1])
+    return firsts._replace(lengths=ends[breaks[1:]] - firsts.starts)
 
 
 def text_blocks(texts: DataFrame, window: int) -> Stored:
@@ -41,67 +83,76 @@ def store_blocks(blocks: DataFrame) -> Stored:
     return checkpoint(numbered, n_pieces=total("n_pieces"), n_bytes=total("n_bytes"))
 
 
-def pieces_of(doc_ids, variants, offsets, lengths, texts: pa.Array | None) -> pa.RecordBatch:
-    columns = {
-        "doc_id": pa.array(doc_ids, pa.int64()),
-        "variant": pa.array(variants, pa.int32()),
-        "offset": pa.array(offsets, pa.int32()),
-        "length": pa.array(lengths, pa.int32()),
-    }
-    return pa.record_batch(columns if texts is None else {**columns, "text": texts})
+def pack(pieces: Pieces, repeated: bool = False) -> list[pa.RecordBatch]:
+    """The row of the block that holds ``pieces``, if there are any."""
+    doc_ids, variants, offsets, lengths, starts, data = pieces
+    if not len(starts):
+        return []
+    steps = np.minimum(lengths, np.diff(starts, append=starts[-1] + lengths[-1]))
+    # Along neighbouring pieces only the length varies, so the other columns compress to nothing.
+    columns = [doc_ids, variants, offsets - bounds_of(steps)[:-1], lengths, lengths - steps]
+    numbers = np.concatenate([[len(starts)], *columns], dtype="<i8").tobytes()
+    text = b"" if repeated else _excerpts(data, starts, steps).tobytes()
+    row = [repeated, len(starts), lengths.sum(), zstandard.compress(numbers + text, 1)]
+    return [pa.record_batch([[value] for value in row], BLOCK_FIELDS)]
 
 
-def pack(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of the blocks that hold ``pieces``."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    lengths, repeated = pieces["length"].to_numpy(), "text" not in pieces.column_names
-    for first, end in portions(lengths, _BLOCK_BYTES):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, pieces.schema, options=options) as writer:
-            writer.write_batch(pieces[first:end])
-        row = [repeated, end - first, lengths[first:end].sum(), sink.getvalue().to_pybytes()]
-        yield pa.record_batch([[value] for value in row], BLOCK_FIELDS)
+def unpack(payload: pa.Scalar) -> Pieces:
+    plain = zstandard.decompress(payload.as_buffer())
+    count = int.from_bytes(plain[:8], "little")
+    numbers = np.frombuffer(plain, "<i8", 1 + 5 * count)
+    doc_ids, variants, shifts, lengths, overlaps = numbers[1:].reshape(5, count)
+    starts = bounds_of(lengths - overlaps)[:-1]
+    data = np.frombuffer(plain, np.uint8)[numbers.nbytes :]
+    return Pieces(doc_ids, variants, starts + shifts, lengths, starts, data)
 
 
-def unpack(payload: pa.Scalar) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(payload.as_buffer(), options=options).read_next_batch()
-
-
-def padded_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int):
-    """The ``width`` bytes from each start as rows of a matrix, and a mask of their ``lengths``."""
-    padded = np.concatenate([data, np.zeros(width, np.uint8)])
-    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
-    return rows, length_mask(lengths, width)
-
+def spans_of(blocks: DataFrame) -> DataFrame:
+    """Per document: doc_id, variant and the maximal spans that its pieces cover, as start and end
+    in turn."""
+    by_text = blocks.select("payload").mapInArrow(_spans, _SPANS).groupBy("doc_id", "variant")
+    gathered = by_text.agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return gathered.mapInArrow(_merge_spans, _SPANS)
 
-def length_mask(lengths: np.ndarray, width: int) -> np.ndarray:
-    return np.tri(width + 1, width, -1, bool).take(lengths, axis=0)
 
-
-def spans_of(blocks: DataFrame) -> DataFrame:
-    """Per block and document in it: doc_id, variant and spans, as start and end in turn."""
-    return blocks.select("payload").mapInArrow(_spans, "doc_id long, variant int, spans array<int>")
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes of ascending ranges that do not overlap, one range after the other."""
+    edges = np.column_stack([starts, starts + lengths]).ravel()
+    within = np.repeat(np.tile([False, True], len(starts)), np.diff(edges, prepend=0))
+    return data[: len(within)][within]
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pieces in map(unpack, batch["payload"]):
-            starts = pieces["offset"].to_numpy()
-            edges = np.column_stack([starts, starts + pieces["length"].to_numpy()]).ravel()
-            bounds = run_bounds(pieces["doc_id"].to_numpy(), pieces["variant"].to_numpy())
-            owners = pieces.select(["doc_id", "variant"]).take(bounds[:-1])
-            yield owners.append_column("spans", list_rows(edges, 2 * bounds))
+            edges = np.column_stack([pieces.offsets, pieces.offsets + pieces.lengths]).ravel()
+            bounds = run_bounds(pieces.doc_ids, pieces.variants)
+            owners = some_of(pieces, bounds[:-1])
+            keys = {"doc_id": owners.doc_ids, "variant": owners.variants.astype(np.int32)}
+            yield pa.record_batch({**keys, "spans": list_rows(edges.astype(np.int32), 2 * bounds)})
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # With its row in the upper half, an edge sorts and merges only within its own text.
+        rows = np.arange(len(batch) + 1) << 32
+        edges = np.repeat(rows[:-1], batch["spans"].value_lengths().to_numpy())
+        starts, ends = np.sort((edges + batch["spans"].flatten().to_numpy()).reshape(-1, 2).T)
+        gaps = np.ones(len(starts) + 1, bool)
+        gaps[1:-1] = starts[1:] > ends[:-1]
+        merged = np.column_stack([starts[gaps[:-1]], ends[gaps[1:]]]).ravel()
+        spans = list_rows(merged.astype(np.int32), np.searchsorted(merged, rows))
+        yield batch.drop_columns("spans").append_column("spans", spans)
 
 
 def _cut_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, _BLOCK_BYTES):
-        cuts = [
-            (row, offset, text[offset : offset + _PIECE_WINDOWS + window - 1])
-            for row, text in enumerate(as_list(slab["text"]))
-            for offset in range(0, len(text) - window + 1, _PIECE_WINDOWS)
-        ]
-        if cuts:
-            rows, offsets, texts = zip(*cuts)
-            doc_ids, variants = (slab[name].take(list(rows)) for name in ("doc_id", "variant"))
-            yield from pack(pieces_of(doc_ids, variants, offsets, map(len, texts), pa.array(texts)))
+        data, bounds = flat_bytes(slab["text"])
+        windows = np.maximum(np.diff(bounds) - window + 1, 0)
+        rows, part = ragged(-(-windows // _PIECE_WINDOWS))
+        offsets = part * _PIECE_WINDOWS
+        lengths = np.minimum(windows[rows] - offsets, _PIECE_WINDOWS) + window - 1
+        doc_ids, variants = (slab[name].to_numpy()[rows] for name in ("doc_id", "variant"))
+        pieces = Pieces(doc_ids, variants, offsets, lengths, bounds[rows] + offsets, data)
+        for first, end in portions(lengths, _BLOCK_BYTES):
+            yield from pack(some_of(pieces, slice(first, end)))

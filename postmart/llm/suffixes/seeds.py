@@ -12,29 +12,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from postmart.llm.arrays import (
-    binary_rows,
-    bounds_of,
-    flat_bytes,
-    lengths_of,
-    mix,
-    ragged,
-    run_bounds,
-)
-from postmart.llm.frames import shuffle_partitions
+from postmart.llm.arrays import binary_rows, flat_bytes, mix, ragged, run_bounds
+from postmart.llm.frames import checkpoint, shuffle_partitions
 from postmart.llm.suffixes.blocks import (
     BLOCKS,
     BLOCK_FIELDS,
+    Pieces,
     pack,
-    padded_rows,
-    pieces_of,
+    parts_of,
+    some_of,
     store_blocks,
     unpack,
 )
 from postmart.storage.scratch import Stored
 
-# The seeds of this much text are counted together.
-_TEXT_PER_BUCKET = 4 * 2**20
+# About this many seeds are counted together.
+_SEEDS_PER_BUCKET = 2**20
 
 # Windows are hashed in stretches that fit a processor's cache.
 _WINDOWS_AT_ONCE = 2**14
@@ -54,31 +47,33 @@ class Mesh(NamedTuple):
         """The bytes of all windows around one occurrence of a seed."""
         return 2 * self.window - self.seed
 
-
-class _Runs(NamedTuple):
-    """Each run's piece, place in the block's bytes, length, and seed as bucket and 32-bit tag."""
-
-    pieces: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    seeds: np.ndarray
+    @property
+    def windows_per_run(self) -> float:
+        """The mean number of neighbouring windows with one seed, in text that is not periodic."""
+        return (self.window - self.seed + 2) / 2
 
 
 def shared_runs(stored: Stored, mesh: Mesh) -> Stored:
     """Blocks of those runs in the ``stored`` text whose seed may be in two documents."""
     texts = stored.rows.where("NOT repeated").select("block", "payload")
-    buckets = max(shuffle_partitions(texts), stored.measures["n_bytes"] // _TEXT_PER_BUCKET)
+    seeds = int(stored.measures["n_bytes"] / mesh.windows_per_run)
+    buckets = max(shuffle_partitions(texts), seeds // _SEEDS_PER_BUCKET)
     tags = texts.mapInArrow(partial(_tags, mesh, buckets), "bucket long, block long, tags binary")
-    shared = tags.groupBy("bucket").applyInArrow(_shared_seeds, "block long, seeds binary")
-    paired = texts.groupBy("block").cogroup(shared.groupBy("block"))
-    return store_blocks(paired.applyInArrow(partial(_sieve, mesh, buckets), BLOCKS))
+    # Storing the answers frees the shuffled tags before the texts are shuffled.
+    shared = checkpoint(
+        tags.groupBy("bucket").applyInArrow(_shared_seeds, "bucket long, block long, shared binary")
+    )
+    paired = texts.groupBy("block").cogroup(shared.rows.groupBy("block"))
+    runs = store_blocks(paired.applyInArrow(partial(_sieve, mesh, buckets), BLOCKS))
+    shared.release()
+    return runs
 
 
 def _tags(mesh: Mesh, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct seeds, in one row per bucket."""
     for batch in batches:
         for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-            seeds = np.sort(_runs(unpack(payload), mesh, buckets).seeds)
+            seeds = np.sort(_runs(unpack(payload), mesh, buckets)[1])
             seeds = seeds[run_bounds(seeds)[:-1]]
             bucket = (seeds >> _HALF).astype(np.int64)
             bounds = run_bounds(bucket)
@@ -87,50 +82,39 @@ def _tags(mesh: Mesh, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _shared_seeds(rows: pa.Table) -> pa.Table:
-    """For each block, those of its seeds in this bucket that another block has too."""
+    """For each block and each of its seeds in this bucket, whether another block has it too."""
     data, bounds = flat_bytes(rows["tags"].combine_chunks())
     tags = data.view("<u4")
     order, shared = np.argsort(tags), np.zeros(len(tags), bool)
     counts = np.diff(run_bounds(tags[order]))
     shared[order] = np.repeat(counts > 1, counts)
-    seeds = np.uint64(rows["bucket"][0].as_py() << 32) | tags[shared].astype("<u8")
-    per_block = binary_rows(seeds, bounds_of(shared)[bounds // tags.itemsize])
-    return pa.table({"block": rows["block"], "seeds": per_block}).filter(lengths_of(per_block) > 0)
+    per_block = binary_rows(shared, bounds // tags.itemsize)
+    return rows.select(["bucket", "block"]).append_column("shared", per_block)
 
 
 def _sieve(mesh: Mesh, buckets: int, block: pa.Table, elsewhere: pa.Table) -> pa.Table:
-    pieces = unpack(block["payload"][0])
-    runs = _runs(pieces, mesh, buckets)
-    order = np.argsort(runs.seeds)
-    bounds = run_bounds(runs.seeds[order])
-    docs = pieces["doc_id"].to_numpy()[runs.pieces[order]]
+    runs, seeds = _runs(unpack(block["payload"][0]), mesh, buckets)
+    order = np.argsort(seeds)
+    bounds, docs = run_bounds(seeds[order]), runs.doc_ids[order]
     shared = np.minimum.reduceat(docs, bounds[:-1]) < np.maximum.reduceat(docs, bounds[:-1])
-    told = flat_bytes(elsewhere["seeds"].combine_chunks())[0].view("<u8")
-    shared[np.searchsorted(runs.seeds[order[bounds[:-1]]], told)] = True
-
+    shared |= flat_bytes(elsewhere.sort_by("bucket")["shared"].combine_chunks())[0].view(bool)
     passed = np.sort(order[np.repeat(shared, np.diff(bounds))])
-    sources, starts, lengths = runs.pieces[passed], runs.starts[passed], runs.lengths[passed]
-    data, piece_bounds = flat_bytes(pieces["text"])
-    rows, within = padded_rows(data, starts, lengths, mesh.longest_run)
-    owners = pieces.drop_columns("text").take(sources)
-    offsets = owners["offset"].to_numpy() + starts - piece_bounds[sources]
-    texts = binary_rows(rows[within], bounds_of(lengths))
-    kept = pieces_of(owners["doc_id"], owners["variant"], offsets, lengths, texts)
-    return pa.Table.from_batches(pack(kept), BLOCK_FIELDS)
-
-
-def _runs(pieces: pa.RecordBatch, mesh: Mesh, buckets: int) -> _Runs:
-    (data, bounds), window = flat_bytes(pieces["text"]), mesh.window
+    return pa.Table.from_batches(pack(some_of(runs, passed)), BLOCK_FIELDS)
+
+
+def _runs(pieces: Pieces, mesh: Mesh, buckets: int) -> tuple[Pieces, np.ndarray]:
+    """The runs of the pieces, and each run's seed as bucket and 32-bit tag."""
+    data, ends, window = pieces.data, pieces.starts + pieces.lengths, mesh.window
     stretches = range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
     seeds = np.concatenate(
         [_window_seeds(data[at : at + _WINDOWS_AT_ONCE + window - 1], mesh) for at in stretches]
     )
     cuts = np.ones(len(seeds) + 1, bool)
     cuts[1:-1] = seeds[1:] != seeds[:-1]
-    cuts[bounds[:-1]] = cuts[bounds[1:] - window + 1] = True
+    cuts[pieces.starts] = cuts[ends - window + 1] = True
     edges = np.flatnonzero(cuts)
-    owners = np.searchsorted(bounds, edges[:-1], "right") - 1
-    counts = np.where(edges[:-1] + window <= bounds[owners + 1], np.diff(edges), 0)
+    owners = np.searchsorted(pieces.starts, edges[:-1], "right") - 1
+    counts = np.where(edges[:-1] + window <= ends[owners], np.diff(edges), 0)
 
     # Periodic text keeps one seed for any length, and is cut into runs of the usual size.
     most = mesh.longest_run - window + 1
@@ -139,7 +123,8 @@ def _runs(pieces: pa.RecordBatch, mesh: Mesh, buckets: int) -> _Runs:
     lengths = np.minimum(counts[run] - part * most, most) + window - 1
     hashes = mix(mix(seeds[starts]))
     bucket = (hashes >> _HALF) * np.uint64(buckets) >> _HALF
-    return _Runs(owners[run], starts, lengths, bucket << _HALF | hashes.astype(np.uint32))
+    runs = parts_of(pieces, owners[run], starts - pieces.starts[owners[run]], lengths)
+    return runs, bucket << _HALF | hashes.astype(np.uint32)
 
 
 def _window_seeds(data: np.ndarray, mesh: Mesh) -> np.ndarray:
